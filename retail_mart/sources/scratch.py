@@ -1,0 +1,30 @@
+"""Working space that every executor can reach."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder the cluster names in `spark.checkpoint.dir`, made ready for `checkpoint()`.
+
+    A temporary folder stands in only when nothing is set and Spark runs on this machine alone.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SETTING, None) or in_use
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="retail-mart-")
+    if in_use is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
