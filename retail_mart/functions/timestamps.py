@@ -4,6 +4,7 @@
 that fall into a daylight-saving gap. Subtraction, intervals and casts to date do not.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -22,6 +23,12 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast(TIME)
 
 
+def is_one_of(day: ColumnOrName, days: Iterable[date | None]) -> Column:
+    """Whether a date is among the given ones, None standing for null. Works for any year."""
+    text = F.coalesce(as_column(day).cast("date").cast("string"), F.lit(""))
+    return text.isin([other.isoformat() if other else "" for other in days])
+
+
 def duration(days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
     return F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_mart import schemas
-from retail_mart.functions.timestamps import month_of
+from retail_mart.functions.timestamps import is_one_of, month_of
 from retail_mart.operators.joins import broadcast_if_small, lookup, with_key_in
 from retail_mart.operators.lineage import materialize
 from retail_mart.plans import direct, reports
@@ -71,7 +71,7 @@ def restate_monthly_revenue(warehouse: Warehouse) -> DataFrame:
     if inputs is None:
         rebuild_table(warehouse, "agg_monthly_revenue")
     elif stale := fact.months_changed_since(inputs["fact_sales"]):
-        kept = before.where(~F.col("month").cast("date").isin(list(stale)))
+        kept = before.where(~is_one_of("month", stale))
         recomputed = reports.monthly_revenue(fact.read(months=stale))
         report.replace(kept.unionByName(recomputed), inputs={"fact_sales": fact.version().number})
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_mart import schemas
+from retail_mart.functions.timestamps import is_one_of
 from retail_mart.operators.frames import union_all
 from retail_mart.operators.joins import lookup
 from retail_mart.schemas import DATE, TEXT
@@ -92,8 +93,7 @@ class LandingFolder:
         """
         (table,) = {export.table for export in exports}
         path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-        drops = [export.drop_date or date.min for export in exports]
-        in_drops = F.coalesce(self._drop_date(path), F.lit(date.min)).isin(drops)
+        in_drops = is_one_of(self._drop_date(path), [export.drop_date for export in exports])
         # Conditions on file metadata prune the listing, so other files are never opened.
         wanted = (self.table_of(path) == table) & in_drops
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retail_mart.functions.timestamps import month_of
+from retail_mart.functions.timestamps import is_one_of, month_of
 from retail_mart.operators.frames import no_rows
 from retail_mart.operators.joins import lookup
 from retail_mart.operators.ranking import first_per_key
@@ -90,7 +90,7 @@ class Table:
         changes = self._latest_changes(version, schema)
         kept = lookup(rows, changes.select(version.key), version.key, "anti", nulls_match=True)
         if months is not None:
-            changes = changes.where(month_of(self.monthly_by).isin(list(months)))
+            changes = changes.where(is_one_of(month_of(self.monthly_by), months))
         return kept.unionByName(changes.where(~F.col(DELETED)).select(schema.names))
 
     def create_if_absent(self, schema: StructType) -> None:
