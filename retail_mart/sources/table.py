@@ -152,11 +152,25 @@ class Table:
         earlier, current = self.version(number), self.compact()
         return {_month(name) for name in set(earlier.folders) ^ set(current.folders)}
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier or failed writes, for whoever decides how long to keep them."""
+        version = self.version()
+        used = set(version.folders + version.changes)
+        unused = []
+        for write in self.folder.names("data/*"):
+            name = f"data/{write}"
+            parts = [f"{name}/{month}" for month in self.folder.names(f"{name}/{_MONTH}=*")]
+            unused += set(parts if used.intersection(parts) else [name]) - used
+        return sorted(self.paths(unused))
+
+    def paths(self, folders: Sequence[str]) -> list[str]:
+        """Full paths of the folders that a version lists. Attached ones are full already."""
+        return [name if ":" in name else f"{self.folder.path}/{name}" for name in folders]
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        paths = [name if ":" in name else f"{self.folder.path}/{name}" for name in folders]
-        return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+        return self.spark.read.schema(schema).parquet(*map(literal_path, self.paths(folders)))
 
     def _latest_changes(self, version: Version, schema: StructType) -> DataFrame:
         stamped = StructType(list(schema)).add(DELETED, BOOLEAN).add(_WRITTEN_IN, BIGINT)

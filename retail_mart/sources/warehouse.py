@@ -28,6 +28,10 @@ LAYERS = {
 MONTHLY_BY = {"fact_sales": "time_id"}
 
 
+def layer_of(table: str) -> str:
+    return LAYERS.get(table.partition("_")[0], "raw")
+
+
 class Warehouse:
     """A warehouse in a folder that every executor can reach."""
 
@@ -49,13 +53,18 @@ class Warehouse:
         log.info("Reached %s at %s; the session's database is %s", root.path, now, database)
 
     def table(self, name: str) -> Table:
-        layer = LAYERS.get(name.partition("_")[0], "raw")
-        return Table(self.spark, f"{self.path}/{layer}/{name}", MONTHLY_BY.get(name))
+        return Table(self.spark, f"{self.path}/{layer_of(name)}/{name}", MONTHLY_BY.get(name))
+
+    def table_names(self) -> list[str]:
+        folders = Folder(self.spark, self.path).names(f"{{{','.join(set(LAYERS.values()))}}}/*")
+        return sorted(name for name in folders if self.table(name).exists())
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def attach_raw(self, data_dir: str, names: Iterable[str] = schemas.RAW) -> None:
-        """Use the Parquet extracts `<data_dir>/<name>.parquet` as raw tables, where they lie."""
+    def attach_raw(self, data_dir: str, names: Iterable[str] = schemas.SOURCES) -> None:
+        """Use the extracts `<data_dir>/<name>.parquet` that exist as raw tables, where they lie."""
+        extracts = Folder(self.spark, data_dir)
         for name in names:
-            self.table(name).attach(f"{data_dir}/{name}.parquet", schemas.SOURCES[name])
+            if extracts.exists(f"{name}.parquet"):
+                self.table(name).attach(f"{extracts.path}/{name}.parquet", schemas.SOURCES[name])

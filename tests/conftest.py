@@ -33,6 +33,11 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=7))
@@ -76,3 +81,8 @@ def as_if_large(configure):
             "spark.sql.shuffle.partitions": "5",
         }
     )
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,12 +10,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from retail_mart import schemas
+from retail_mart.definitions import standalone_sql
 from retail_mart.operators.frames import literal_rows
+from retail_mart.sources.table import Table
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -58,6 +62,44 @@ def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def with_updated_orders(data_dir: str, folder: Path) -> str:
+    """A copy of a data folder in which the change feed has been applied to the orders."""
+    tables = {name: read_table(data_dir, name) for name in schemas.RAW}
+    names = schemas.RAW["raw_orders"].names
+    updated = run_sql(data_dir, standalone_sql("orders_upsert")).fetchall()
+    return write_tables(folder, **tables | {"raw_orders": [dict(zip(names, row)) for row in updated]})
+
+
+@contextmanager
+def stop_before_publishing(name: str) -> Iterator[None]:
+    """Expect the block to die after writing a table's files but before they become visible."""
+    publish = Table._publish
+
+    def stop(table: Table, *args) -> None:
+        if table.folder.path.endswith(f"/{name}"):
+            raise RuntimeError("planted stop")
+        publish(table, *args)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planted stop"):
+        patch.setattr(Table, "_publish", stop)
+        yield
+
+
+@contextmanager
+def stop_after_publishing(name: str) -> Iterator[None]:
+    """Expect the block to die right after a table's new rows have become visible."""
+    publish = Table._publish
+
+    def stop(table: Table, *args) -> None:
+        publish(table, *args)
+        if table.folder.path.endswith(f"/{name}"):
+            raise RuntimeError("planted stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planted stop"):
+        patch.setattr(Table, "_publish", stop)
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in schemas.SOURCES:
@@ -65,6 +107,11 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def rows_of_definition(data_dir: str, name: str) -> list[dict]:
+    result = run_sql(data_dir, standalone_sql(name))
+    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows."""
     expected = run_sql(data_dir, sql)
