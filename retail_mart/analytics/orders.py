@@ -52,13 +52,13 @@ def backlog(raw_orders: DataFrame) -> DataFrame:
     bought, delivered, promised = (
         F.col(step).cast("date") for step in ("purchased_at", "delivered_at", "estimated_delivery_at")
     )
-    overdue = F.when(present(promised), F.greatest(bought, promised))
+    overdue = F.when(promised.isNotNull(), F.greatest(bought, promised))
 
     def change(day: Column, to_open: int, to_overdue: int) -> Column:
         return F.struct(day.alias("day"), F.lit(to_open).alias("open"), F.lit(to_overdue).alias("overdue"))
 
     def leaves(entered: Column) -> Column:
-        return F.when(present(entered, delivered), F.greatest(entered, delivered))
+        return F.when(entered.isNotNull() & delivered.isNotNull(), F.greatest(entered, delivered))
 
     changes = F.array(
         change(bought, 1, 0),

@@ -156,7 +156,8 @@ def _start_stream(
         case "order-lines":
             return sales.ingest_order_lines(inbox, *target)
         case "sales-fact":
-            return sales.load_sales_fact(arriving("raw_order_items"), stored, *target)
+            lookups = sales.prepared_lookups(stored)
+            return sales.load_sales_fact(arriving("raw_order_items"), lookups, *target)
         case "order-states":
             return orders.track_order_states(arriving("order_updates"), *target)
         case "status-counts":

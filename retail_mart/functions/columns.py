@@ -1,8 +1,5 @@
 """Small conveniences for naming and testing columns."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +10,9 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def present(*columns: ColumnOrName) -> Column:
+def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
-    return reduce(and_, (as_column(column).isNotNull() for column in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def pass_or_fail(passed: Column) -> Column:

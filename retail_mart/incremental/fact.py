@@ -67,20 +67,21 @@ def restate_monthly_revenue(warehouse: Warehouse) -> DataFrame:
     """
     fact, report = warehouse.table("fact_sales"), warehouse.table("agg_monthly_revenue")
     before = report.read()
-    inputs = report.version().notes.get("inputs")
-    if inputs is None:
+    built_from = report.version().notes.get("inputs", {}).get("fact_sales")
+    if fact.version(built_from).number != built_from:
         rebuild_table(warehouse, "agg_monthly_revenue")
-    elif stale := fact.months_changed_since(inputs["fact_sales"]):
+    elif stale := fact.months_changed_since(built_from):
         kept = before.where(~is_one_of("month", stale))
         recomputed = reports.monthly_revenue(fact.read(months=stale))
         report.replace(kept.unionByName(recomputed), inputs={"fact_sales": fact.version().number})
 
     same = F.col("old").eqNullSafe(F.col("new"))
     kind = F.when(F.isnull("old"), "new").when(same, "same").otherwise("restated")
+    previous_revenue = F.col("old.revenue").alias("previous_revenue")
     return (
         _packed(report.read(), ["month"], "new")
         .join(_packed(before, ["month"], "old"), "month", "left")
-        .select("month", "new.*", F.col("old.revenue").alias("previous_revenue"), kind.alias("change_type"))
+        .select("month", "new.*", previous_revenue, kind.alias("change_type"))
     )
 
 

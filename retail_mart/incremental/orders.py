@@ -24,8 +24,8 @@ def upsert_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     _quarantine_anonymous(warehouse, updates)
     table = warehouse.table("raw_orders")
     arriving = conform(updates.where(present("order_id")), TRACKED_ORDERS)
-    changed_before = table.read(TRACKED_ORDERS).where(present("update_id"))
-    versions = arriving.unionByName(with_key_in(changed_before, arriving, "order_id"))
+    stored = table.read(TRACKED_ORDERS, matching=arriving.select("order_id"))
+    versions = arriving.unionByName(stored.where(present("update_id")))
     newest = [F.desc("changed_at"), F.desc("update_id")]
     current = materialize(first_per_key(versions, ["order_id"], newest))
     table.upsert(current, ["order_id"])

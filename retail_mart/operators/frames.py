@@ -5,7 +5,6 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,8 +17,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.sql(no_rows_sql(schema))
+
+
+def no_rows_sql(schema: StructType) -> str:
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return f"SELECT {', '.join(nulls)} LIMIT 0"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,4 +31,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick the declared columns by name and cast them to the declared types."""
-    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+    casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema]
+    return rows.selectExpr(*casts)

@@ -33,7 +33,7 @@ def lookup(
         if how in ("inner", "semi"):
             rows = rows.where(present(*keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
@@ -50,12 +50,3 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     rows = materialize(rows)
     (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return F.broadcast(rows) if (size or 0) <= limit else rows
-
-
-def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` lies between its extremes in `others`.
-
-    Ahead of a join on that column, this lets the scan skip files by their statistics.
-    """
-    least, greatest = (others.agg(extreme(column)).scalar() for extreme in (F.min, F.max))
-    return rows.where((F.col(column) >= least) & (F.col(column) <= greatest))

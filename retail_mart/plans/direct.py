@@ -5,13 +5,20 @@ keeps the least. Taking the least category and state per id before the joins giv
 and nothing multiplies.
 """
 
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_mart.operators.skew import has_hot_key
 from retail_mart.plans import staging, star
 
+# These follow from the ids here, so they never decide between copies. Leaving them out of the
+# comparison lets Spark skip them, and the work behind them, in jobs that don't use them.
+_SETTLED = {"category_en", "seller_state", "customer_state"}
+_LINE_PREFERENCE = [name for name in star.LINE_PREFERENCE if name not in _SETTLED]
+_ORDER_PREFERENCE = [name for name in star.ORDER_PREFERENCE if name not in _SETTLED]
+
 
 class RawTables(Protocol):
     """Anything that hands out raw tables by name, such as a dict or `Tables`."""
@@ -19,29 +26,42 @@ class RawTables(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
-def sales_fact(raw: RawTables) -> DataFrame:
-    lines = staging.order_items(raw["raw_order_items"], product_categories(raw), seller_states(raw))
-    return star.fact_rows(lines, order_figures(raw))
-
+class FactLookups(NamedTuple):
+    """What order lines are joined to, each with one row per id."""
 
-def product_categories(raw: RawTables) -> DataFrame:
-    products = staging.products(raw["raw_products"], raw["raw_category_translation"])
-    return products.groupBy("product_id").agg(F.min("category_en").alias("category_en"))
+    products: DataFrame
+    sellers: DataFrame
+    orders: DataFrame
 
 
-def seller_states(raw: RawTables) -> DataFrame:
-    return _least_state(staging.sellers(raw["raw_sellers"]), "seller_id")
+def sales_fact(raw: RawTables) -> DataFrame:
+    """The same rows as `star.sales_fact` gives on the staged tables."""
+    items = raw["raw_order_items"]
+    return fact_of_lines(items, fact_lookups(raw), has_hot_key(items, "order_id"))
 
 
-def order_figures(raw: RawTables) -> DataFrame:
+def fact_lookups(raw: RawTables) -> FactLookups:
+    """Everything the fact needs from the raw tables other than the lines."""
+    products = staging.products(raw["raw_products"], raw["raw_category_translation"])
     customers = _least_state(staging.customers(raw["raw_customers"]), "customer_id")
-    return star.order_figures(
-        staging.orders(raw["raw_orders"], customers),
-        staging.reviews(raw["raw_order_reviews"]),
-        staging.payments(raw["raw_order_payments"]),
+    return FactLookups(
+        products=products.groupBy("product_id").agg(F.min("category_en").alias("category_en")),
+        sellers=_least_state(staging.sellers(raw["raw_sellers"]), "seller_id"),
+        orders=star.order_figures(
+            staging.orders(raw["raw_orders"], customers),
+            staging.reviews(raw["raw_order_reviews"]),
+            staging.payments(raw["raw_order_payments"]),
+            _ORDER_PREFERENCE,
+        ),
     )
 
 
+def fact_of_lines(raw_items: DataFrame, lookups: FactLookups, has_hot_order: bool) -> DataFrame:
+    """The fact rows that some raw order lines give."""
+    lines = staging.order_items(raw_items, lookups.products, lookups.sellers)
+    return star.fact_rows(lines, lookups.orders, has_hot_order, _LINE_PREFERENCE)
+
+
 def _least_state(staged: DataFrame, key: str) -> DataFrame:
     """One row per id, shaped like a staged address. The fact has no use for the city."""
     states = staged.groupBy(key).agg(F.min("state").alias("state"))

@@ -1,14 +1,15 @@
 """Loading landed CSV exports into the raw layer."""
 
 import logging
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retail_mart import schemas
 from retail_mart.concurrency import side_by_side
 from retail_mart.operators.frames import literal_rows, no_rows, union_all
-from retail_mart.operators.lineage import cached
 from retail_mart.schemas import BIGINT, DATE, TEXT
 from retail_mart.sources.landing import QUARANTINE, Export, LandingFolder, accepted, rejected
 from retail_mart.sources.warehouse import Warehouse
@@ -42,57 +43,67 @@ def load_raw(landing: LandingFolder, warehouse: Warehouse, resume: bool = False)
     side_by_side(warehouse.spark, load, landing.routes)
 
 
-def _load_export(landing: LandingFolder, export: Export, warehouse: Warehouse, resume: bool) -> None:
-    table, names = warehouse.table(export.table), schemas.SOURCES[export.table].names
+def _load_export(
+    landing: LandingFolder, export: Export, warehouse: Warehouse, resume: bool
+) -> None:
+    table, schema = warehouse.table(export.table), schemas.SOURCES[export.table]
     drop_date = export.drop_date and export.drop_date.isoformat()
     source = [landing.path, drop_date, export.total_bytes, export.modified_millis]
     if resume and table.version().notes.get("source") == source:
         log.info("%s is up to date", export.table)
         return
 
-    with cached(landing.read([export])) as lines:
-        files, loaded_rows, rejected_rows = lines.agg(
-            F.count_distinct("file_name", "header_line"),
-            F.count_if(accepted()),
-            F.count_if(rejected()),
-        ).first()
-        bad = lines.where(rejected()).select(QUARANTINE.names)
-        warehouse.table(quarantine_of(export.table)).replace(bad.hint("rebalance"))
-        good = lines.where(accepted()).select(names)
-        table.replace(good, source=source, drop_date=drop_date, files=files)
+    folder = table.new_folder()
+    counts = _write_by_verdict(landing.read([export]), schema, folder)
+    bad = table.scan([f"{folder}/accepted=false"] if counts["rejected"] else [], QUARANTINE)
+    warehouse.table(quarantine_of(export.table)).replace(bad)
+    good = [f"{folder}/accepted=true"] if counts["accepted"] else []
+    table.attach(good, schema, source=source, drop_date=drop_date, files=export.files)
     log.info(
         "Loaded %s: %d rows from %d files, %d rejected, columns %s",
         export.table,
-        loaded_rows,
-        files,
-        rejected_rows,
-        ", ".join(names),
+        counts["accepted"],
+        export.files,
+        counts["rejected"],
+        ", ".join(schema.names),
     )
 
 
+def _write_by_verdict(records: DataFrame, schema: StructType, folder: str) -> dict[str, int]:
+    """Parse, count and write the records in one pass, the sound and the bad in a folder each."""
+    counts = Observation()
+    observed = records.observe(
+        counts, F.count_if(accepted()).alias("accepted"), F.count("reason").alias("rejected")
+    )
+    evidence = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in QUARANTINE.names]
+    judged = observed.selectExpr(*schema.names, *evidence, "reason IS NULL AS accepted")
+    judged.write.partitionBy("accepted").parquet(folder)
+    return counts.get
+
+
 def load_totals(warehouse: Warehouse) -> DataFrame:
     """Per raw table, the drop it holds and the rows now in it and in its quarantine."""
 
     def origin(table: str) -> tuple:
         notes = warehouse.table(table).version().notes
-        return table, notes.get("drop_date"), notes.get("files", 0)
+        drop_date = notes.get("drop_date")
+        return table, drop_date and date.fromisoformat(drop_date), notes.get("files", 0)
 
-    def tagged(table: str, stored: str) -> DataFrame:
-        tags = F.lit(table).alias("table_name"), F.lit(stored == table).alias("loaded")
-        return warehouse.read(stored).select(*tags)
+    def tagged(table: str, is_loaded: bool) -> DataFrame:
+        rows = warehouse.read(table if is_loaded else quarantine_of(table))
+        return rows.selectExpr(f"'{table}' AS table_name", f"{is_loaded} AS is_loaded")
 
-    schema = schemas.columns(table_name=TEXT, drop_date=TEXT, files=BIGINT)
+    schema = schemas.columns(table_name=TEXT, drop_date=DATE, files=BIGINT)
     origins = literal_rows(warehouse.spark, map(origin, schemas.RAW), schema)
     counts = (
-        union_all(tagged(raw, stored) for raw in schemas.RAW for stored in (raw, quarantine_of(raw)))
+        union_all(tagged(table, is_loaded) for table in schemas.RAW for is_loaded in (True, False))
         .groupBy("table_name")
         .agg(
-            F.count_if("loaded").alias("loaded_rows"),
-            F.count_if(~F.col("loaded")).alias("rejected_rows"),
+            F.count_if("is_loaded").alias("loaded_rows"),
+            F.count_if(~F.col("is_loaded")).alias("rejected_rows"),
         )
     )
-    dated = origins.withColumn("drop_date", F.col("drop_date").cast(DATE))
-    return dated.join(counts, "table_name", "left").fillna(0)
+    return origins.join(counts, "table_name", "left").fillna(0)
 
 
 def validate_landing(landing: LandingFolder, warehouse: Warehouse) -> DataFrame:

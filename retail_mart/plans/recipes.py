@@ -59,6 +59,7 @@ class Tables:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._warehouse = Warehouse(spark, location)
+        self._stored = set(self._warehouse.table_names())
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -72,16 +73,14 @@ class Tables:
         Raw extracts are attached where they lie; only the other tables are written.
         """
         warehouse = Warehouse.in_scratch(self.spark)
-        stored = [name for name in schemas.RAW if self._warehouse.table(name).exists()]
-        written = {name: self[name] for name in [*stored, *names]}
+        written = {name: self[name] for name in [*self._stored.intersection(schemas.RAW), *names]}
         warehouse.attach_raw(self._warehouse.path, schemas.RAW.keys() - written.keys())
         side_by_side(self.spark, lambda name: warehouse.table(name).replace(written[name]), written)
         return warehouse
 
     def _open(self, name: str) -> DataFrame:
-        stored = self._warehouse.table(name)
-        if stored.exists():
-            return stored.read()
+        if name in self._stored:
+            return self._warehouse.read(name)
         if name in schemas.SOURCES:
             extract = literal_path(f"{self._warehouse.path}/{name}.parquet")
             return self.spark.read.schema(schemas.SOURCES[name]).parquet(extract)

@@ -4,6 +4,8 @@ Where staged rows conflict, the least one wins. The choice is arbitrary but repe
 an incremental merge and a stream all end with the same rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from retail_mart.functions.columns import present
 from retail_mart.operators.frames import conform, literal_rows
 from retail_mart.operators.joins import lookup
 from retail_mart.operators.ranking import least_per_key
+from retail_mart.operators.skew import has_hot_key
 from retail_mart.schemas import FACT_KEY, PRIMARY_KEYS, STAR
 
 COUNTRY = "Brazil"
@@ -28,7 +31,14 @@ REGIONS = {
 UNREVIEWED = 0
 
 # What decides between conflicting copies of a line and of an order.
-LINE_PREFERENCE = ["product_id", "seller_id", "price", "freight_value", "category_en", "seller_state"]
+LINE_PREFERENCE = [
+    "product_id",
+    "seller_id",
+    "price",
+    "freight_value",
+    "category_en",
+    "seller_state",
+]
 ORDER_PREFERENCE = ["customer_id", "customer_state", "purchased_at", "delivery_days", "is_on_time"]
 
 
@@ -73,37 +83,55 @@ def sales_fact(
     staged_payments: DataFrame,
 ) -> DataFrame:
     """One row per order and line number, with the order's delivery, review and payment."""
-    return fact_rows(staged_items, order_figures(staged_orders, staged_reviews, staged_payments))
+    orders = order_figures(staged_orders, staged_reviews, staged_payments)
+    return fact_rows(staged_items, orders, has_hot_key(staged_items, "order_id"))
 
 
 def order_figures(
-    staged_orders: DataFrame, staged_reviews: DataFrame, staged_payments: DataFrame
+    staged_orders: DataFrame,
+    staged_reviews: DataFrame,
+    staged_payments: DataFrame,
+    preference: Sequence[str] = ORDER_PREFERENCE,
 ) -> DataFrame:
     """One row per order with everything that the fact repeats on each of its lines.
 
-    All three sides are reduced to one row per order, so the joins share that one partitioning.
+    Reducing each side to one row per order leaves it partitioned and sorted by order, so merge
+    joins need no further shuffle and no side is worth broadcasting.
     """
     copies = staged_orders.where(present("order_id")).select("order_id", *ORDER_PREFERENCE)
     # Grouping tells the optimizer that the key is unique, so it drops the join when it is unused.
     scores = staged_reviews.groupBy("order_id").agg(F.min("review_score").alias("review_score"))
     return (
-        least_per_key(copies, ["order_id"])
-        .join(scores, "order_id", "left")
-        .join(staged_payments, "order_id", "left")
+        least_per_key(copies, ["order_id"], preference)
+        .join(scores.hint("merge"), "order_id", "left")
+        .join(staged_payments.hint("merge"), "order_id", "left")
         .fillna({"review_score": UNREVIEWED})
         .withColumn("time_id", F.col("purchased_at").cast("date"))
     )
 
 
-def fact_rows(staged_items: DataFrame, orders: DataFrame) -> DataFrame:
+def fact_rows(
+    staged_items: DataFrame,
+    orders: DataFrame,
+    has_hot_order: bool,
+    preference: Sequence[str] = LINE_PREFERENCE,
+) -> DataFrame:
     """Join staged lines to the result of `order_figures`.
 
     The best pair of a line copy and an order copy is the best line with the best order. Settling
     each side first means that copies never multiply each other.
+
+    Usually one shuffle by order serves the choice between copies, the join, and whatever the
+    caller then counts per order. If an order may be too large for one task, copies are instead
+    dropped before a shuffle by line, and a second shuffle feeds a join that can be split.
     """
     keyed = staged_items.where(present(*FACT_KEY)).withColumnRenamed("category", "category_en")
-    lines = least_per_key(keyed, FACT_KEY, LINE_PREFERENCE)
-    return conform(lookup(lines, orders, "order_id"), STAR["fact_sales"])
+    if has_hot_order:
+        joined = lookup(least_per_key(keyed, FACT_KEY, preference), orders, "order_id")
+    else:
+        lines = least_per_key(keyed.repartition("order_id"), FACT_KEY, preference)
+        joined = lines.join(orders.hint("merge"), "order_id")
+    return conform(joined, STAR["fact_sales"])
 
 
 def unnumbered_lines(staged_items: DataFrame, staged_orders: DataFrame) -> DataFrame:

@@ -24,6 +24,10 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own JVM, as under `local[8]`."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,14 +1,19 @@
 """CSV files as typed rows, with a verdict on every record.
 
 Spark's CSV source does not fit these exports. It assigns columns by position while every file has
-its own column order, it turns bad values into nulls without keeping the record's text, and it
-cannot split a file whose quoted fields span lines. So the files are read as text and taken apart
-with built-in string functions.
+its own column order, it cannot tell an empty surplus field from a missing one, and it cannot split
+a file whose quoted fields span lines. So the files are read as text and taken apart with built-in
+string functions, which also keeps the exact text of each record for quarantine.
 
 Commas separate fields. Double quotes enclose commas, line breaks and doubled quotes. A backslash is
 an ordinary character. Lines end in LF or CR LF.
+
+Both readers return the `origin` columns, `header_line`, `record_text`, the schema's columns, and
+`reason`, which is null for a sound record. `origin` may use the column `path`.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType, TimestampNTZType
@@ -24,6 +29,7 @@ NULL_MARKERS = ["NA", "NULL", "nan"]
 # An unreadable time becomes null, instead of rejecting its record, in columns with such a name.
 LENIENT_TIME_NAMES = ["timestamp", "date"]
 
+# How a value of each type must be written. The group is the part that gets cast.
 VALUE_PATTERNS = {
     IntegerType: r"\A([+-]?\d+)(?:\.0)?\z",
     DecimalType: r"\A([+-]?(?:\d+\.?\d*|\.\d+))\z",
@@ -34,25 +40,25 @@ VALUE_PATTERNS = {
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 
+_SPLIT = ["path", "offset"]
 
-def whole_file_records(files: DataFrame) -> DataFrame:
-    """`path`, `header_line` and `record_text` of small files read with `wholetext`. No shuffle."""
-    records = F.regexp_extract_all("value", F.lit(_RECORD))
-    split = files.select(F.col("_metadata.file_path").alias("path"), records.alias("records"))
-    numbered = split.select("path", F.get("records", 0).alias("header"), "records").select(
-        "path", "header", F.posexplode("records").alias("number", "text")
-    )
-    return _as_records(numbered, is_header=F.col("number") == 0)
+
+def read_whole(files: DataFrame, schema: StructType, origin: Mapping[str, Column]) -> DataFrame:
+    """The records of small files from the `binaryFile` source. Needs no shuffle."""
+    records = F.regexp_extract_all(F.col("content").cast(TEXT), F.lit(_RECORD)).alias("records")
+    split = files.select(F.col("_metadata.file_path").alias("path"), records)
+    described = _with_layout(split.withColumn("header", F.get("records", 0)), schema, origin)
+    below_header = F.slice("records", 2, F.size("records"))
+    return _parse(described.withColumn("text", F.explode(below_header)), schema, list(origin))
 
 
-def split_file_records(lines: DataFrame) -> DataFrame:
-    """The same for files of any size, read line by line in parallel splits.
+def read_split(lines: DataFrame, schema: StructType, origin: Mapping[str, Column]) -> DataFrame:
+    """The records of files of any size that were read line by line, in parallel splits.
 
     A line break is inside a field when an odd number of quotes precede it, so these files must
-    not contain stray quotes. If no line has an odd number of quotes, every line is a record.
-    Otherwise the lines of each multi-line record are found and put together again.
+    not contain stray quotes. If no line has an odd number of quotes, every line is a record and
+    none is shuffled. Otherwise the lines of each multi-line record are put together again.
     """
-    split = ["path", "offset"]
     # Where Spark splits a file depends on the cluster's size at the time, so it must happen once.
     lines = materialize(
         lines.select(
@@ -63,94 +69,104 @@ def split_file_records(lines: DataFrame) -> DataFrame:
             (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
         )
     )
+    splits = broadcast_if_small(_with_layout(_splits(lines), schema, origin))
+    if not splits.where("odd_lines > 0").isEmpty():
+        lines = _rejoined(lines, splits)
+    records = lookup(lines, splits, _SPLIT).where("number != header_number")
+    return _parse(records, schema, list(origin))
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: its file's header, and the lines with an odd number of quotes in and before it."""
     file_so_far = Window.partitionBy("path").orderBy("offset")
-    splits = (
-        lines.groupBy(*split)
+    return (
+        lines.groupBy(*_SPLIT)
         .agg(F.sum("odd").alias("odd_lines"), F.min(F.struct("number", "text")).alias("first"))
         .select(
-            *split,
+            *_SPLIT,
             F.first("first.text").over(file_so_far).alias("header"),
             F.first("first.number").over(file_so_far).alias("header_number"),
+            "odd_lines",
             (F.sum("odd_lines").over(file_so_far) - F.col("odd_lines")).alias("odd_before"),
         )
     )
-    placed = lookup(lines, broadcast_if_small(splits), split)
-    is_header = F.col("number") == F.col("header_number")
-    if lines.where(F.col("odd") == 1).isEmpty():
-        return _as_records(placed, is_header)
 
-    odd_so_far = F.sum("odd").over(Window.partitionBy(*split).orderBy("number"))
-    placed = placed.withColumn("continues", (F.col("odd_before") + odd_so_far - F.col("odd")) % 2)
-    stands_alone = (F.col("continues") == 0) & (F.col("odd") == 0)
-    rejoined = _rejoin(placed.where(~stands_alone))
-    whole = placed.where(stands_alone).select(rejoined.columns)
-    return _as_records(whole.unionByName(rejoined), is_header)
 
+def _rejoined(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """One row per record, in the place of its first line."""
+    odd_so_far = F.sum("odd").over(Window.partitionBy(*_SPLIT).orderBy("number"))
+    continues = (F.col("odd_before") + odd_so_far - F.col("odd")) % 2
+    placed = lookup(lines, splits, _SPLIT).select(*lines.columns, continues.alias("continues"))
+    stands_alone = (F.col("continues") == 0) & (F.col("odd") == 0)
 
-def _rejoin(pieces: DataFrame) -> DataFrame:
-    """One row for each run of lines that form a record."""
     starts = {"record": 1 - F.col("continues")}
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "number", "text")))
-    return (
-        running_totals(pieces, ["path"], ["offset", "number"], starts)
-        .groupBy("path", "header", "header_number", "record")
-        .agg(in_order[0]["number"].alias("number"), F.array_join(in_order["text"], "\n").alias("text"))
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "number", "text")))
+    multi_line = (
+        running_totals(placed.where(~stands_alone), ["path"], ["offset", "number"], starts)
+        .groupBy("path", "record")
+        .agg(
+            pieces[0]["offset"].alias("offset"),
+            pieces[0]["number"].alias("number"),
+            F.array_join(pieces["text"], "\n").alias("text"),
+        )
         .drop("record")
     )
+    return placed.where(stands_alone).select(multi_line.columns).unionByName(multi_line)
 
 
-def _as_records(rows: DataFrame, is_header: Column) -> DataFrame:
-    """Headers and empty lines stay with a null `record_text`, so a file without records shows."""
-    text = F.rtrim("text", F.lit("\r"))
-    return rows.select(
-        "path",
-        F.btrim("header", F.lit("\N{BYTE ORDER MARK}\r")).alias("header_line"),
-        F.when(~is_header & (text != ""), text).alias("record_text"),
+def _with_layout(files: DataFrame, schema: StructType, origin: Mapping[str, Column]) -> DataFrame:
+    """Work out once per file what all its records share: where each column stands, from 0."""
+    header_line = F.btrim("header", F.lit("\N{BYTE ORDER MARK}\r"))
+    positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in schema.names)
+    return (
+        files.withColumns({**origin, "header_line": header_line})
+        .withColumn("names", _fields("header_line"))
+        .selectExpr("*", f"array({positions}) AS positions", "size(names) AS width")
     )
 
 
-def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns, matched by header name, and `reason`, null for a sound record.
+def _parse(records: DataFrame, schema: StructType, origin: list[str]) -> DataFrame:
+    """Type the fields of each non-empty `text` and judge the record.
 
     Empty fields, missing trailing fields and columns that the header lacks are null. Surplus
     fields give the reason 'extra_fields', and a value that doesn't fit its column 'bad_value'.
     """
-    split = records.withColumns({"_names": _fields("header_line"), "_fields": _fields("record_text")})
-    texts = split.select(
-        *records.columns,
-        (F.size("_fields") > F.size("_names")).alias("_has_surplus"),
-        *(_field_text(field).alias(f"_text_{field.name}") for field in schema),
+    kept = [*origin, "header_line", "record_text"]
+    texts = [f"get(fields, positions[{n}]) AS text_{name}" for n, name in enumerate(schema.names)]
+    reason = F.when(F.col("has_surplus"), "extra_fields").when(_has_bad_value(schema), "bad_value")
+    return (
+        records.withColumn("record_text", F.rtrim("text", F.lit("\r")))
+        .where("record_text != ''")
+        # Through a generator, or a later filter would split the record anew for every column.
+        .withColumn("fields", F.explode(F.array(_fields("record_text"))))
+        .selectExpr(*kept, *texts, "size(fields) > width AS has_surplus")
+        .selectExpr("*", *(f"{_value(field)} AS {field.name}" for field in schema))
+        .withColumn("reason", reason)
+        .selectExpr(*kept, *schema.names, "reason")
     )
-    typed = texts.withColumns({field.name: _value(field) for field in schema})
-
-    unreadable = F.lit(False)
-    for field in filter(_is_strict, schema):
-        unreadable |= F.col(f"_text_{field.name}").isNotNull() & F.col(field.name).isNull()
-    reason = F.when(F.col("_has_surplus"), "extra_fields").when(unreadable, "bad_value")
-    return typed.select(*records.columns, *schema.names, reason.alias("reason"))
 
 
 def _fields(line: str) -> Column:
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(F.col(line).contains('"'), quoted).otherwise(F.split(line, ","))
+    """The fields of a record, without their quotes. Most records have none and are just split."""
+    with_quotes = f"regexp_extract_all({line} || ',', r'({_FIELD}),')"
+    inner = r"""replace(regexp_replace(field, r'\A"|"\z', ''), '""', '"')"""
+    unquoted = f"""transform({with_quotes}, field -> if(startswith(field, '"'), {inner}, field))"""
+    return F.expr(f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))""")
 
 
-def _field_text(field: StructField) -> Column:
-    plain, quoted = (F.array_position("_names", name) for name in (field.name, f'"{field.name}"'))
-    text = F.get("_fields", (F.greatest(plain, quoted) - 1).cast("int"))
-    enclosed = text.startswith('"') & text.endswith('"') & (F.octet_length(text) > 1)
-    inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    nothing = [""] if field.dataType == TEXT else ["", *NULL_MARKERS]
-    is_null = text.isin(*nothing, *(f'"{marker}"' for marker in nothing))
-    return F.when(is_null, None).when(enclosed, inner).otherwise(text)
+def _value(field: StructField) -> str:
+    if field.dataType == TEXT:
+        return f"nullif(text_{field.name}, '')"
+    well_formed = f"regexp_extract(text_{field.name}, r'{VALUE_PATTERNS[type(field.dataType)]}')"
+    return f"try_cast({well_formed} AS {field.dataType.simpleString()})"
 
 
-def _value(field: StructField) -> Column:
-    text = F.col(f"_text_{field.name}")
-    if field.dataType == TEXT:
-        return text
-    well_formed = F.regexp_extract(text, VALUE_PATTERNS[type(field.dataType)], 1)
-    return well_formed.try_cast(field.dataType)
+def _has_bad_value(schema: StructType) -> Column:
+    """Whether a strict column came out null although its field says something."""
+    nothing = ", ".join(f"'{marker}'" for marker in ["", *NULL_MARKERS])
+    strict = [field.name for field in schema if _is_strict(field)]
+    unreadable = [f"({name} IS NULL AND text_{name} NOT IN ({nothing}))" for name in strict]
+    return F.expr(" OR ".join(unreadable) or "false")
 
 
 def _is_strict(field: StructField) -> bool:

@@ -8,7 +8,7 @@ and both levels may be spelled the way Spark writes partitions: `drop_date=.../f
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_mart import schemas
+from retail_mart.functions.columns import present
 from retail_mart.functions.timestamps import is_one_of
 from retail_mart.operators.frames import union_all
 from retail_mart.operators.joins import lookup
@@ -27,8 +28,9 @@ from retail_mart.sources.files import Folder, literal_path
 # The file names that feed each raw table. `*` stands for any text, and case matters.
 ROUTES = {table: f"{table.removeprefix('raw_')}-*.csv" for table in schemas.RAW}
 
-# Files up to this size are read whole by one task. Larger ones are split between tasks.
+# Files up to this size are read whole by one task. Larger or compressed ones are read by line.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
 
 # What quarantine keeps of a rejected record: enough to repair it and land it again.
 QUARANTINE = schemas.columns(
@@ -42,10 +44,11 @@ class Export:
 
     table: str
     drop_date: date | None
+    files: int
     total_bytes: int
-    smallest_file: int
-    largest_file: int
     modified_millis: int
+    has_small_files: bool
+    has_large_files: bool
 
 
 class LandingFolder:
@@ -68,17 +71,19 @@ class LandingFolder:
     @cached_property
     def exports(self) -> list[Export]:
         """One entry per table and drop, oldest first, from the file listing alone."""
-        path = F.col("_metadata.file_path")
+        whole_file = F.regexp_replace("_metadata.file_path", r"/part=\d+/[^/]*\z", "")
+        tables = F.array(*(F.when(self.feeds(table), table) for table in self.routes))
         found = (
-            self._open("binaryFile")
-            .groupBy(self.table_of(path).alias("table"), self._drop_date(path))
+            self._files.select("*", "_metadata", F.explode(tables).alias("target"))
+            .where(present("target"))
+            .groupBy("target", self._drop_of_file)
             .agg(
+                F.count_distinct(whole_file),
                 F.sum("length"),
-                F.min("length"),
-                F.max("length"),
                 F.unix_millis(F.max("modificationTime")),
+                F.bool_or(self._is_small),
+                F.bool_or(~self._is_small),
             )
-            .where(F.col("table").isNotNull())
         )
         exports = [Export(*row) for row in found.collect()]
         return sorted(exports, key=lambda export: export.drop_date or date.min)
@@ -87,67 +92,80 @@ class LandingFolder:
         return [export for export in self.exports if export.table == table]
 
     def read(self, exports: Sequence[Export]) -> DataFrame:
-        """The lines of some exports of one table: its own columns and those of `QUARANTINE`.
+        """The records of some exports of one table: its own columns and those of `QUARANTINE`.
 
         Use `accepted` and `rejected` to tell them apart.
         """
         (table,) = {export.table for export in exports}
-        path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-        in_drops = is_one_of(self._drop_date(path), [export.drop_date for export in exports])
+        drops = [export.drop_date for export in exports]
         # Conditions on file metadata prune the listing, so other files are never opened.
-        wanted = (self.table_of(path) == table) & in_drops
+        wanted = self.feeds(table) & is_one_of(self._drop_of_file, drops)
 
         parts = []
-        if any(export.smallest_file <= self._whole_file_bytes for export in exports):
-            files = self._whole_files.where(wanted & (size <= self._whole_file_bytes))
-            parts.append(csv_files.whole_file_records(files))
-        if any(export.largest_file > self._whole_file_bytes for export in exports):
-            lines = self._open("text", lineSep="\n").where(wanted & (size > self._whole_file_bytes))
-            parts.append(csv_files.split_file_records(lines))
-        records = union_all(parts).select(
-            self._drop_date(F.col("path")).alias("drop_date"),
-            self._file_name(F.col("path")).alias("file_name"),
-            "header_line",
-            "record_text",
-        )
-        return csv_files.parse_records(records, schemas.SOURCES[table])
+        if any(export.has_small_files for export in exports):
+            files = self._files.where(wanted & self._is_small)
+            parts.append(csv_files.read_whole(files, schemas.SOURCES[table], self._origin))
+        if any(export.has_large_files for export in exports):
+            lines = self._open("text", lineSep="\n").where(wanted & ~self._is_small)
+            parts.append(csv_files.read_split(lines, schemas.SOURCES[table], self._origin))
+        return union_all(parts)
+
+    def feeds(self, table: str) -> Column:
+        """On a file source: whether the row's file is an export of the table."""
+        return self._name_of_file.rlike(_as_regex([self.routes[table]]))
+
+    @cached_property
+    def _name_of_file(self) -> Column:
+        return self._file_name("_metadata.file_path")
 
-    def table_of(self, path: Column) -> Column:
-        """The table that the file at a URL-encoded path feeds, or null."""
-        return _route(self._file_name(path), self.routes)
+    @cached_property
+    def _drop_of_file(self) -> Column:
+        return self._drop_date("_metadata.file_path")
+
+    @cached_property
+    def _origin(self) -> dict[str, Column]:
+        return {"drop_date": self._drop_date("path"), "file_name": self._file_name("path")}
 
     @cached_property
-    def _whole_files(self) -> DataFrame:
-        return self._open("text", wholetext=True)
+    def _is_small(self) -> Column:
+        fits = F.col("_metadata.file_size") <= self._whole_file_bytes
+        return fits & ~F.col("_metadata.file_name").rlike(COMPRESSED)
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        """One row per file. Listed once, so that all tables are loaded from the same listing."""
+        return self._open("binaryFile")
 
     def _open(self, source: str, **options) -> DataFrame:
         return self.spark.read.load(self._paths, source, recursiveFileLookup=True, **options)
 
-    def _layout_part(self, path: Column, group: int) -> Column:
-        depth = re.sub(r"^[^/]*(//[^/]*)?", "", self.path).rstrip("/").count("/")
-        root = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}"
-        layout = root + r"(?:/(?:drop_date=)?(\d{4}-\d\d-\d\d))?/(?:file_name=([^/]+)|([^/]+))"
-        return F.regexp_extract(path, layout, group)
-
-    def _drop_date(self, path: Column) -> Column:
+    def _drop_date(self, path: str) -> Column:
         return self._layout_part(path, 1).try_cast("date")
 
-    def _file_name(self, path: Column) -> Column:
+    def _file_name(self, path: str) -> Column:
+        """Spark URL-encodes a file's path, in which a partition's value is encoded once more."""
         as_partition, as_file = self._layout_part(path, 2), self._layout_part(path, 3)
         return _unescaped(F.concat(_unescaped(as_partition), as_file))
 
+    def _layout_part(self, path: str, group: int) -> Column:
+        """Skips the landing folder by its depth, since its spelling in the path may differ."""
+        depth = re.sub(r"^[^/]*(//[^/]*)?", "", self.path).rstrip("/").count("/")
+        root = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}"
+        layout = root + r"(?:/(?:drop_date=)?(\d{4}-\d\d-\d\d))?/(?:file_name=([^/]+)|([^/]+))"
+        return F.regexp_extract(path, layout, group)
+
 
 def accepted() -> Column:
-    return F.col("record_text").isNotNull() & F.col("reason").isNull()
+    return F.isnull("reason")
 
 
 def rejected() -> Column:
-    return F.col("reason").isNotNull()
+    return F.isnotnull("reason")
 
 
 def routed(archive: DataFrame, routes: Mapping[str, str]) -> DataFrame:
     """The archived records of the files that feed some table."""
-    return archive.where(_route(F.col("file_name"), routes).isNotNull())
+    return archive.where(F.col("file_name").rlike(_as_regex(routes.values())))
 
 
 def restore(archive: DataFrame, path: str, part_bytes: int = WHOLE_FILE_BYTES // 4) -> None:
@@ -156,24 +174,28 @@ def restore(archive: DataFrame, path: str, part_bytes: int = WHOLE_FILE_BYTES //
     A large file comes back as several parts, each with the header, so no task writes it whole.
     """
     file = ["drop_date", "file_name", "header_line"]
-    parts = F.ceil(F.sum(F.octet_length("record_text") + 1) / part_bytes)
-    sized = lookup(archive, archive.groupBy(*file).agg(parts.alias("parts")), file)
-    part = F.concat_ws("-", F.md5("header_line"), F.pmod(F.xxhash64("record_id"), "parts"))
+    parts = F.ceil(F.sum(F.octet_length("record_text") + 1) / part_bytes).alias("parts")
+    files = archive.groupBy(*file).agg(parts).withColumn("header", F.md5("header_line"))
 
-    layout = ["drop_date", "file_name", "part"]
+    layout = ["drop_date", "file_name", "header", "part"]
     is_first = F.row_number().over(Window.partitionBy(*layout).orderBy("record_id")) == 1
     text = F.concat_ws("\n", F.when(is_first, F.col("header_line")), "record_text")
-    lines = sized.withColumn("part", part).withColumn("value", text)
-    in_order = lines.sortWithinPartitions(*layout, "record_id").select(*layout, "value")
-    in_order.write.mode("append").partitionBy(*layout).text(path)
-
-
-def _route(name: Column, routes: Mapping[str, str]) -> Column:
-    return F.coalesce(*(F.when(name.like(_like(glob)), table) for table, glob in routes.items()))
-
-
-def _like(pattern: str) -> str:
-    return re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%")
+    (
+        lookup(archive, files, file)
+        .withColumn("part", F.pmod(F.xxhash64("record_id"), "parts"))
+        .withColumn("value", text)
+        .sortWithinPartitions(*layout, "record_id")
+        .select(*layout, "value")
+        .write.mode("append")
+        .partitionBy(*layout)
+        .text(path)
+    )
+
+
+def _as_regex(patterns: Iterable[str]) -> str:
+    """Matches the whole names that fit any of the wildcard patterns."""
+    choices = "|".join(".*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
+    return rf"(?s)\A(?:{choices})\z"
 
 
 def _unescaped(text: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from retail_mart.functions.timestamps import is_one_of, month_of
 from retail_mart.operators.frames import no_rows
-from retail_mart.operators.joins import lookup
+from retail_mart.operators.joins import lookup, with_key_in
 from retail_mart.operators.ranking import first_per_key
 from retail_mart.schemas import BIGINT, BOOLEAN
 from retail_mart.sources.files import Folder, literal_path
@@ -31,6 +31,7 @@ DELETED = "_deleted"
 MAX_CHANGE_FOLDERS = 16
 _WRITTEN_IN = "_version"
 _MONTH = "part_month"
+_VERSION_FILES = "version-*.json"
 
 
 class MissingTable(LookupError):
@@ -65,29 +66,34 @@ class Table:
         self.monthly_by = monthly_by
 
     def version(self, number: int | None = None) -> Version:
-        """The current version, or an earlier one."""
-        name = _version_file(number) if number else self.folder.last_name("version-*.json")
+        """The current version, or an earlier one. Version 0 stands in where there is none."""
+        name = self.folder.last_name(_version_file(number) if number else _VERSION_FILES)
         return Version(**json.loads(self.folder.read_text(name))) if name else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
 
     def read(
-        self, schema: StructType | None = None, months: Collection[date] | None = None
+        self,
+        schema: StructType | None = None,
+        months: Collection[date] | None = None,
+        matching: DataFrame | None = None,
     ) -> DataFrame:
         """The rows as they are now; later writes don't change the result.
 
         With a `schema`, columns the table lacks are null and a table never written is empty.
+        `matching` has some of the key columns and picks the rows with those values. It applies
+        right at the scan, so the other rows of an upserted table are not shuffled.
         """
         version = self.version()
         if schema is None and version.schema is None:
             raise MissingTable(f"No table has been written to {self.folder.path}")
         schema = schema or StructType.fromJson(version.schema)
         folders = [name for name in version.folders if months is None or _month(name) in months]
-        rows = self._scan(folders, schema)
+        rows = _only(self.scan(folders, schema), matching)
         if not version.changes:
             return rows
-        changes = self._latest_changes(version, schema)
+        changes = self._latest_changes(version, schema, matching)
         kept = lookup(rows, changes.select(version.key), version.key, "anti", nulls_match=True)
         if months is not None:
             changes = changes.where(is_one_of(month_of(self.monthly_by), months))
@@ -97,10 +103,14 @@ class Table:
         if not self.exists():
             self._publish(Version(), schema, {})
 
-    def attach(self, path: str, schema: StructType) -> None:
-        """Let Parquet files that lie elsewhere be the table's rows, without copying them."""
-        external = Folder(self.spark, path).path
-        self._publish(Version(self.version().number, folders=[external]), schema, {})
+    def new_folder(self) -> str:
+        """An unused path within the table, to write Parquet files to and then `attach` them."""
+        return f"{self.folder.path}/data/{uuid4().hex}"
+
+    def attach(self, paths: Sequence[str], schema: StructType, **notes) -> None:
+        """Let the Parquet files at these full paths be the table's rows, without copying them."""
+        folders = [self._name_of(path) for path in paths]
+        self._publish(Version(self.version().number, folders=folders), schema, notes)
 
     def replace(
         self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None, **notes
@@ -109,7 +119,7 @@ class Table:
         number = self.version().number
         folders = self._write(rows)
         if audit:
-            audit(self._scan(folders, rows.schema))
+            audit(self.scan(folders, rows.schema))
         self._publish(Version(number, folders=folders), rows.schema, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
@@ -159,22 +169,29 @@ class Table:
         unused = []
         for write in self.folder.names("data/*"):
             name = f"data/{write}"
-            parts = [f"{name}/{month}" for month in self.folder.names(f"{name}/{_MONTH}=*")]
+            parts = [f"{name}/{part}" for part in self.folder.names(f"{name}/*=*")]
             unused += set(parts if used.intersection(parts) else [name]) - used
         return sorted(self.paths(unused))
 
+    def superseded_versions(self) -> list[str]:
+        """The version files before the current one."""
+        return self.paths(self.folder.names(_VERSION_FILES)[:-1])
+
     def paths(self, folders: Sequence[str]) -> list[str]:
         """Full paths of the folders that a version lists. Attached ones are full already."""
         return [name if ":" in name else f"{self.folder.path}/{name}" for name in folders]
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some folders, whether or not a version lists them."""
         if not folders:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(literal_path, self.paths(folders)))
 
-    def _latest_changes(self, version: Version, schema: StructType) -> DataFrame:
+    def _latest_changes(
+        self, version: Version, schema: StructType, matching: DataFrame | None = None
+    ) -> DataFrame:
         stamped = StructType(list(schema)).add(DELETED, BOOLEAN).add(_WRITTEN_IN, BIGINT)
-        changes = self._scan(version.changes, stamped)
+        changes = _only(self.scan(version.changes, stamped), matching)
         return first_per_key(changes, version.key, [F.desc(_WRITTEN_IN)])
 
     def _write(self, rows: DataFrame) -> list[str]:
@@ -186,16 +203,25 @@ class Table:
         return [f"{name}/{month}" for month in self.folder.names(f"{name}/{_MONTH}=*")]
 
     def _write_folder(self, rows: DataFrame, **options) -> str:
-        name = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self.folder.path}/{name}", **options)
-        return name
+        path = self.new_folder()
+        rows.write.parquet(path, **options)
+        return self._name_of(path)
+
+    def _name_of(self, path: str) -> str:
+        """The table's own folders are listed relative to it, so that it can be moved."""
+        return path.removeprefix(f"{self.folder.path}/")
 
     def _publish(self, draft: Version, schema: StructType, notes: dict) -> None:
         number = draft.number + 1
-        version = replace(draft, number=number, schema=schema.jsonValue(), notes=draft.notes | notes)
+        notes = draft.notes | notes
+        version = replace(draft, number=number, schema=schema.jsonValue(), notes=notes)
         self.folder.create_text(_version_file(number), json.dumps(asdict(version)))
 
 
+def _only(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    return rows if matching is None else with_key_in(rows, matching, *matching.columns)
+
+
 def _version_file(number: int) -> str:
     return f"version-{number:010d}.json"
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import StructType
 
+from retail_mart.operators.frames import no_rows_sql
 from retail_mart.sources.files import Folder, literal_path
 from retail_mart.sources.table import Table
 from retail_mart.sources.warehouse import Warehouse, layer_of
@@ -27,8 +28,7 @@ def _select_all(table: Table) -> str:
     version = table.compact()
     schema = StructType.fromJson(version.schema)
     if not version.folders:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-        return f"SELECT {', '.join(nulls)} LIMIT 0"
+        return no_rows_sql(schema)
     names = ", ".join(f"`{name}`" for name in schema.names)
     paths = (literal_path(path).replace("`", "``") for path in table.paths(version.folders))
     return " UNION ALL ".join(f"SELECT {names} FROM parquet.`{path}`" for path in paths)

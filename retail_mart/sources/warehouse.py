@@ -67,4 +67,4 @@ class Warehouse:
         extracts = Folder(self.spark, data_dir)
         for name in names:
             if extracts.exists(f"{name}.parquet"):
-                self.table(name).attach(f"{extracts.path}/{name}.parquet", schemas.SOURCES[name])
+                self.table(name).attach([f"{extracts.path}/{name}.parquet"], schemas.SOURCES[name])

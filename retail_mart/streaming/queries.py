@@ -43,7 +43,8 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines into a live fact; returns its revenue per seller and month."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.in_scratch(spark)
-    job = partial(sales.load_sales_fact, raw=tables, warehouse=warehouse)
+    lookups = sales.prepared_lookups(tables)
+    job = partial(sales.load_sales_fact, lookups=lookups, warehouse=warehouse)
     replay(job, _feed(tables, "raw_order_items"))
     return sales.seller_revenue_by_month(warehouse.read("live_fact_sales"))
 
@@ -51,14 +52,16 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current status according to the change feed."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.in_scratch(spark)
-    replay(partial(orders.track_order_states, warehouse=warehouse), _feed(tables, "order_updates"))
+    job = partial(orders.track_order_states, warehouse=warehouse)
+    replay(job, _feed(tables, "order_updates"))
     return warehouse.read("live_order_states")
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timely and late order changes per hour and status."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.in_scratch(spark)
-    replay(partial(orders.count_status_changes, warehouse=warehouse), _feed(tables, "order_updates"))
+    job = partial(orders.count_status_changes, warehouse=warehouse)
+    replay(job, _feed(tables, "order_updates"))
     return warehouse.read("live_status_counts")
 
 

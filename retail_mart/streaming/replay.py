@@ -11,7 +11,9 @@ from retail_mart.sources import scratch
 from retail_mart.sources.files import Folder, literal_path
 from retail_mart.streaming.sink import StreamOptions
 
-ROWS_PER_STATE_PARTITION = 5_000_000
+# Every state partition costs a commit per batch, which only pays off from some size upwards.
+MIN_ROWS_PER_STATE_PARTITION = 50_000
+MAX_ROWS_PER_STATE_PARTITION = 5_000_000
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -22,14 +24,15 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def replay(job: Callable[..., StreamingQuery], *feeds: Sequence[DataFrame]) -> None:
-    """Deliver each feed batch by batch to `job(*streams, options=...)`.
+    """Deliver each feed, in batches of similar size, to `job(*streams, options=...)`.
 
     The job stops after every delivery and resumes from its checkpoint for the next.
     """
     spark = feeds[0][0].sparkSession
     inboxes = [scratch.new_folder(spark, "inbox") for _ in feeds]
     streams = [parquet_stream(spark, inbox, feed[0].schema) for inbox, feed in zip(inboxes, feeds)]
-    options = _sized_for(feeds)
+    expected_rows = sum(feed[0].count() * len(feed) for feed in feeds)
+    options = StreamOptions(state_partitions=_state_partitions(spark, expected_rows))
     for delivery in zip_longest(*feeds):
         for inbox, batch in zip(inboxes, delivery):
             if batch is not None:
@@ -37,8 +40,7 @@ def replay(job: Callable[..., StreamingQuery], *feeds: Sequence[DataFrame]) -> N
         job(*streams, options=options).awaitTermination()
 
 
-def _sized_for(feeds: Sequence[Sequence[DataFrame]]) -> StreamOptions:
-    """Every state partition costs a commit per batch: use one per core, or more for large feeds."""
-    rows = sum(feed[0].count() * len(feed) for feed in feeds)
-    cores = feeds[0][0].sparkSession.sparkContext.defaultParallelism
-    return StreamOptions(state_partitions=max(cores, rows // ROWS_PER_STATE_PARTITION))
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """One per core, but fewer for a small feed and more for a large one."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_STATE_PARTITION)
+    return max(2, worthwhile, rows // MAX_ROWS_PER_STATE_PARTITION)

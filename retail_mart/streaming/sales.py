@@ -9,10 +9,11 @@ from retail_mart import schemas
 from retail_mart.concurrency import side_by_side
 from retail_mart.functions.numeric import money_sum
 from retail_mart.functions.timestamps import month_of
-from retail_mart.operators.joins import within_range_of
+from retail_mart.operators.joins import with_key_in
 from retail_mart.operators.lineage import cached, materialize
 from retail_mart.operators.ranking import least_per_key
-from retail_mart.plans import direct, reports, staging, star
+from retail_mart.operators.skew import has_hot_key
+from retail_mart.plans import direct, reports, star
 from retail_mart.schemas import FACT_KEY, TEXT
 from retail_mart.sources import landing
 from retail_mart.sources.files import Folder, literal_path
@@ -52,13 +53,13 @@ def ingest_order_lines(
 
     folder = Folder(spark, landing_path)
     folder.make()
-    table = landing.LandingFolder(spark, landing_path).table_of(F.col("_metadata.file_path"))
+    holds_lines = landing.LandingFolder(spark, landing_path).feeds("raw_order_items")
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .load(literal_path(folder.path))
-        .where((table == "raw_order_items") & (F.col("length") > 0))
+        .where(holds_lines & (F.col("length") > 0))
         .select("path")
     )
     return start(files, warehouse, "landed_order_lines", write, options)
@@ -79,32 +80,43 @@ def ingest_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def prepared_lookups(raw: direct.RawTables) -> direct.FactLookups:
+    """The static side of the fact, computed once from the raw tables as they stand now."""
+    lookups = direct.fact_lookups(raw)
+    return direct.FactLookups(*side_by_side(lookups.orders.sparkSession, materialize, lookups))
+
+
 def load_sales_fact(
     lines: DataFrame,
-    raw: direct.RawTables,
+    lookups: direct.FactLookups,
     warehouse: Warehouse,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keep `live_fact_sales` equal to the fact of all order lines so far.
 
-    The other raw tables are prepared once, as they stand when the job starts. A line whose key is
-    already stored competes with the stored row under the same preference as in a full refresh.
+    A line whose key is already stored competes with the stored row under the same preference as
+    in a full refresh. The lookups and the stored fact are first narrowed to the batch's keys, so a
+    small batch shuffles only the rows it matches.
     """
     fact = warehouse.table("live_fact_sales")
     fact.create_if_absent(schemas.STAR["fact_sales"])
-    static = [direct.product_categories(raw), direct.seller_states(raw), direct.order_figures(raw)]
-    products, sellers, orders = side_by_side(warehouse.spark, materialize, static)
 
     def write(rows: DataFrame, batch: int) -> None:
-        with cached(star.fact_rows(staging.order_items(rows, products, sellers), orders)) as new:
-            rivals = within_range_of(fact.read(), new, "purchased_at").join(new, FACT_KEY, "semi")
-            winners = least_per_key(new.unionByName(rivals), FACT_KEY, star.LINE_PREFERENCE)
-            fact.upsert(winners, FACT_KEY)
+        matched = direct.FactLookups(
+            with_key_in(lookups.products, rows, "product_id"),
+            with_key_in(lookups.sellers, rows, "seller_id"),
+            with_key_in(lookups.orders, rows, "order_id"),
+        )
+        new = direct.fact_of_lines(rows, matched, has_hot_key(rows, "order_id"))
+        rivals = fact.read(matching=rows.select(FACT_KEY))
+        winners = least_per_key(new.unionByName(rivals), FACT_KEY, star.LINE_PREFERENCE)
+        fact.upsert(winners, FACT_KEY)
 
     return start(lines, warehouse, "fact_sales", write, options)
 
 
 def seller_revenue_by_month(fact: DataFrame) -> DataFrame:
+    """Lines, orders and revenue of each seller in each purchase month."""
     return fact.groupBy("seller_id", month_of("purchased_at").alias("month")).agg(
         reports.total_items(), reports.total_orders(), money_sum("price").alias("revenue")
     )

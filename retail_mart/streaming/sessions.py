@@ -8,8 +8,8 @@ from retail_mart import schemas
 from retail_mart.analytics.buyers import buyer_of_account
 from retail_mart.functions.columns import present
 from retail_mart.functions.timestamps import duration, period_number
-from retail_mart.operators.joins import lookup, with_key_in, within_range_of
-from retail_mart.operators.lineage import cached, materialize
+from retail_mart.operators.joins import lookup, with_key_in
+from retail_mart.operators.lineage import cached
 from retail_mart.schemas import BIGINT, TEXT, TIME
 from retail_mart.sources.table import DELETED
 from retail_mart.sources.warehouse import Warehouse
@@ -35,15 +35,17 @@ def track_buyer_sessions(
     """
     sessions, seen = warehouse.table("live_buyer_sessions"), warehouse.table("live_purchases")
     sessions.create_if_absent(SESSIONS)
-    buyers = materialize(buyer_of_account(raw_customers))
 
     def write(rows: DataFrame, batch: int) -> None:
+        buyers = buyer_of_account(with_key_in(raw_customers, rows, "customer_id"))
         purchases = lookup(rows, buyers, "customer_id").select(PURCHASES.names).distinct()
-        known = within_range_of(seen.read(PURCHASES), rows, "purchased_at")
+        known = seen.read(PURCHASES, matching=rows.select("order_id", "purchased_at"))
         with cached(purchases.join(known, PURCHASES.names, "anti")) as unseen:
+            if unseen.count() == 0:
+                return
             # The purchases go last: until they are published, a retry finds the same ones new.
             if is_behind(sessions, batch):
-                stored = with_key_in(sessions.read(), unseen, "buyer_id")
+                stored = sessions.read(matching=unseen.select("buyer_id"))
                 changes = _changed_sessions(stored, unseen)
                 sessions.upsert(changes, ["buyer_id", "session_start"], batch=batch)
             seen.append(unseen.hint("rebalance"))

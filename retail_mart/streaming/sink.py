@@ -8,11 +8,12 @@ publishes the batch's number together with its rows, and is skipped when `is_beh
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from retail_mart.operators.frames import no_rows
 from retail_mart.operators.lineage import cached
 from retail_mart.sources.table import Table
 from retail_mart.sources.warehouse import Warehouse
@@ -26,6 +27,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ONE_START_AT_A_TIME = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -51,10 +54,9 @@ def start(
     spark = warehouse.spark
 
     def handle(batch: DataFrame, number: int) -> None:
-        # A stream's own session has adaptive execution, and so skew handling, turned off. The
-        # union moves the batch over to the caller's session.
-        with cached(no_rows(spark, batch.schema).union(batch)) as rows:
-            # Counting computes every partition once, which is what commits the stream's state.
+        with _seen_from(spark, batch) as moved, cached(moved) as rows:
+            # Counting computes every partition once, which commits the stream's state and tells
+            # the planner whether the batch is small enough to broadcast.
             if rows.count():
                 write(rows, number)
 
@@ -68,7 +70,7 @@ def start(
     settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with _session_settings(spark, settings):
+    with _ONE_START_AT_A_TIME, _session_settings(spark, settings):
         return writer.start()
 
 
@@ -77,6 +79,17 @@ def is_behind(table: Table, batch: int) -> bool:
     return table.version().notes.get("batch", -1) < batch
 
 
+@contextmanager
+def _seen_from(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """The batch in the caller's session. The stream's own has skew handling turned off."""
+    view = f"batch_{uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session when it starts, so the settings need last no longer."""
