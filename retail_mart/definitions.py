@@ -16,13 +16,15 @@ def definitions() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
 
 
-def standalone_sql(name: str) -> str:
-    """One statement that computes a result from the source tables alone."""
-    steps = ",\n".join(f"{step} AS (\n{definitions()[step]}\n)" for step in _steps(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+def definitions_behind(sql: str) -> list[str]:
+    """The definitions that a statement needs, each after those that it needs itself."""
+    sources = [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql) if name in definitions()]
+    steps = [step for name in sources for step in (*definitions_behind(definitions()[name]), name)]
+    return list(dict.fromkeys(steps))
 
 
-def _steps(name: str) -> list[str]:
-    sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions()[name])
-    earlier = [step for source in sources if source in definitions() for step in _steps(source)]
-    return list(dict.fromkeys([*earlier, name]))
+def standalone_sql(name: str) -> str:
+    """One statement that computes a result from the source tables alone."""
+    select = f"SELECT * FROM {name}"
+    steps = (f"{step} AS (\n{definitions()[step]}\n)" for step in definitions_behind(select))
+    return "WITH " + ",\n".join(steps) + "\n" + select

@@ -39,8 +39,8 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+    microsecond = F.expr("INTERVAL 1 MICROSECOND")
+    return F.call_function("div", as_column(end) - as_column(start), microsecond)
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:

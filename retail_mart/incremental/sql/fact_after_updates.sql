@@ -2,8 +2,8 @@
 SELECT order_id, order_item_id, customer_id, seller_id, purchased_at::DATE AS time_id,
        customer_state, purchased_at, price, freight_value, total_value, delivery_days, is_on_time,
        coalesce(review_score, 0) AS review_score
-FROM stg_order_items
-JOIN staged_orders_after_updates USING (order_id)
+FROM (SELECT DISTINCT * EXCLUDE (category, seller_city, seller_state) FROM stg_order_items)
+JOIN (SELECT DISTINCT * FROM staged_orders_after_updates) USING (order_id)
 LEFT JOIN stg_reviews USING (order_id)
 WHERE order_item_id IS NOT NULL
 QUALIFY row_number() OVER (

@@ -9,12 +9,12 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from retail_mart.operators.lineage import cached
+from retail_mart.sources import scratch
+from retail_mart.sources.files import literal_path
 from retail_mart.sources.table import Table
 from retail_mart.sources.warehouse import Warehouse
 
@@ -52,13 +52,15 @@ def start(
 ) -> StreamingQuery:
     """Call `write` with the rows and number of each batch, resuming where `name` last stopped."""
     spark = warehouse.spark
+    current_batch = scratch.new_folder(spark, "batch")
 
     def handle(batch: DataFrame, number: int) -> None:
-        with _seen_from(spark, batch) as moved, cached(moved) as rows:
-            # Counting computes every partition once, which commits the stream's state and tells
-            # the planner whether the batch is small enough to broadcast.
-            if rows.count():
-                write(rows, number)
+        # Going through files computes the batch, and commits its state, exactly once. It also gives
+        # the planner the batch's size, and leaves the stream's session, which cannot handle skew.
+        batch.write.mode("overwrite").parquet(current_batch)
+        rows = spark.read.schema(batch.schema).parquet(literal_path(current_batch))
+        if not rows.isEmpty():
+            write(rows, number)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = (
@@ -79,17 +81,6 @@ def is_behind(table: Table, batch: int) -> bool:
     return table.version().notes.get("batch", -1) < batch
 
 
-@contextmanager
-def _seen_from(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
-    """The batch in the caller's session. The stream's own has skew handling turned off."""
-    view = f"batch_{uuid4().hex}"
-    batch.createGlobalTempView(view)
-    try:
-        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session when it starts, so the settings need last no longer."""

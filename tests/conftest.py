@@ -6,13 +6,21 @@ import pytest
 from retail_mart.session import build_session
 from retail_mart.sources.warehouse import Warehouse
 from tests.messy import messy_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        # The inputs are tiny, so compiling quickly pays off more than compiling well.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks used to skip midnight, so that any use of the zone shows.
@@ -73,14 +81,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan small data like large: no automatic broadcasts, and no merging of small partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])

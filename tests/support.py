@@ -5,7 +5,10 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
+from threading import Lock
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -16,12 +19,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from retail_mart import schemas
-from retail_mart.definitions import standalone_sql
+from retail_mart.definitions import definitions, definitions_behind
 from retail_mart.operators.frames import literal_rows
 from retail_mart.sources.table import Table
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# Plans small data like large: no automatic broadcasts, and no merging of small partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
+_ONE_STATEMENT_AT_A_TIME = Lock()
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -66,8 +78,9 @@ def with_updated_orders(data_dir: str, folder: Path) -> str:
     """A copy of a data folder in which the change feed has been applied to the orders."""
     tables = {name: read_table(data_dir, name) for name in schemas.RAW}
     names = schemas.RAW["raw_orders"].names
-    updated = run_sql(data_dir, standalone_sql("orders_upsert")).fetchall()
-    return write_tables(folder, **tables | {"raw_orders": [dict(zip(names, row)) for row in updated]})
+    updated = run_sql(data_dir, "SELECT * FROM orders_upsert").rows
+    tables["raw_orders"] = [dict(zip(names, row)) for row in updated]
+    return write_tables(folder, **tables)
 
 
 @contextmanager
@@ -100,24 +113,44 @@ def stop_after_publishing(name: str) -> Iterator[None]:
         yield
 
 
-def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
-    connection = duckdb.connect()
+class SqlResult(NamedTuple):
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
+
+
+def run_sql(data_dir: str, sql: str) -> SqlResult:
+    """Run DuckDB on the source tables and the definitions, each computed once per data folder."""
+    with _ONE_STATEMENT_AT_A_TIME:
+        database = _database(data_dir)
+        for name in definitions_behind(sql):
+            database.execute(f"CREATE TABLE IF NOT EXISTS {name} AS {definitions()[name]}")
+        result = database.sql(sql)
+        types = [DUCKDB_TYPES.get(name, name) for name in (str(t).lower() for t in result.types)]
+        return SqlResult(list(zip(result.columns, types)), result.fetchall())
+
+
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
     for name in schemas.SOURCES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    return connection.sql(sql)
+        database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    return database
 
 
 def rows_of_definition(data_dir: str, name: str) -> list[dict]:
-    result = run_sql(data_dir, standalone_sql(name))
-    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+    dtypes, rows = run_sql(data_dir, f"SELECT * FROM {name}")
+    return [dict(zip(dict(dtypes), row)) for row in rows]
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows."""
     expected = run_sql(data_dir, sql)
-    types = [DUCKDB_TYPES.get(name, name) for name in (str(t).lower() for t in expected.types)]
-    assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.types)
-    assert_same_rows(result, expected.fetchall())
+    assert result.dtypes == expected.dtypes, (result.dtypes, expected.dtypes)
+    assert_same_rows(result, expected.rows)
+
+
+def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> None:
+    assert_matches_sql(result, data_dir, f"SELECT * FROM {name}")
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

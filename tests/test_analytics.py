@@ -6,9 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from retail_mart.analytics import payments, products, sellers
-from retail_mart.definitions import standalone_sql
 from retail_mart.plans.recipes import Tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, write_tables
+from tests.support import assert_matches_definition, assert_same_rows, frame, write_tables
 
 
 def test_large_overlapping_baskets_are_counted_exactly(spark, tmp_path, as_if_large):
@@ -21,7 +20,7 @@ def test_large_overlapping_baskets_are_counted_exactly(spark, tmp_path, as_if_la
     ]
     data_dir = write_tables(tmp_path, raw_order_items=lines)
     pairs = products.bought_together(Tables(spark, data_dir)["raw_order_items"], tile_products=16)
-    assert_matches_sql(pairs, data_dir, standalone_sql("products_bought_together"))
+    assert_matches_definition(pairs, data_dir, "products_bought_together")
 
 
 def test_one_huge_basket_counts_without_forming_its_five_billion_pairs(spark):

@@ -3,14 +3,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from retail_mart.definitions import standalone_sql
 from retail_mart.incremental import fact
 from retail_mart.incremental.history import status_history
 from retail_mart.incremental.orders import upsert_orders
 from retail_mart.plans.recipes import Tables
 from retail_mart.plans.refresh import rebuild_table
 from tests.support import (
-    assert_matches_sql,
+    assert_matches_definition,
     assert_same_rows,
     at,
     stop_before_publishing,
@@ -66,7 +65,7 @@ def test_batches_may_come_in_any_order_and_twice(warehouse, messy_dir):
     for batch in (newer, ~newer, newer):
         upsert_orders(warehouse, updates.where(batch))
 
-    assert_matches_sql(warehouse.read("raw_orders"), messy_dir, standalone_sql("orders_upsert"))
+    assert_matches_definition(warehouse.read("raw_orders"), messy_dir, "orders_upsert")
     anonymous = updates.where("order_id IS NULL").distinct()
     assert not anonymous.isEmpty()
     assert_same_rows(warehouse.read("rejected_order_updates"), anonymous)
@@ -118,4 +117,4 @@ def test_a_status_run_may_span_many_slices(spark, tmp_path, as_if_large):
     data_dir = write_tables(tmp_path, order_updates=updates)
     history = status_history(Tables(spark, data_dir)["order_updates"])
     assert history.where("version = 2").first().updates == 400
-    assert_matches_sql(history, data_dir, standalone_sql("order_status_history"))
+    assert_matches_definition(history, data_dir, "order_status_history")

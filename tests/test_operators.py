@@ -11,7 +11,7 @@ from retail_mart import schemas
 from retail_mart.operators.batches import in_arrival_order
 from retail_mart.operators.components import connected_components
 from retail_mart.operators.frames import literal_rows
-from retail_mart.operators.joins import lookup, within_range_of
+from retail_mart.operators.joins import lookup, with_key_in
 from retail_mart.operators.nearest import nearest_sites
 from retail_mart.operators.quantiles import quantile, twice_median, with_positions
 from retail_mart.operators.ranking import least_per_key
@@ -44,9 +44,10 @@ def test_lookup_can_match_nulls_without_mistaking_them_for_empty_text(spark):
     assert_same_rows(lookup(rows, table, "key", nulls_match=True), [(None, 9)])
 
 
-def test_within_range_of(spark):
-    assert_same_rows(within_range_of(spark.range(9), spark.range(3, 6, 2), "id"), [(3,), (4,), (5,)])
-    assert within_range_of(spark.range(9), spark.range(0), "id").isEmpty()
+def test_with_key_in_keeps_each_matching_row_once(spark):
+    others = spark.range(3, 6, 2)
+    assert_same_rows(with_key_in(spark.range(9), others.union(others), "id"), [(3,), (5,)])
+    assert with_key_in(spark.range(9), spark.range(0), "id").isEmpty()
 
 
 def test_least_per_key_keeps_one_whole_row_with_nulls_last(spark):

@@ -3,7 +3,6 @@ from collections import Counter
 import pytest
 
 from retail_mart import schemas
-from retail_mart.definitions import standalone_sql
 from retail_mart.plans.recipes import Tables
 from retail_mart.quality import queries
 from retail_mart.quality.reconciliation import reconcile_lines, reconcile_payments
@@ -27,7 +26,7 @@ def test_the_column_profile_equals_plain_counting(spark, any_dir):
 
 def test_the_run_summary_is_always_one_row(spark, any_dir):
     figures = "count(*), count(DISTINCT order_id), sum(price), count(DISTINCT seller_id)"
-    expected = run_sql(any_dir, f"SELECT {figures} FROM ({standalone_sql('fact_sales')})").fetchone()
+    (expected,) = run_sql(any_dir, f"SELECT {figures} FROM fact_sales").rows
     (summary,) = queries.run_summary(spark, any_dir).collect()
     assert summary[:4] == expected
     assert summary.completed_at is not None
