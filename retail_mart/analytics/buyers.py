@@ -1,4 +1,8 @@
-"""The people behind the accounts. The storefront opens a new account for nearly every order."""
+"""The people behind the accounts. The storefront opens a new account for nearly every order.
+
+The analyses take `account_buyers`, the result of `buyer_of_account`. They sum up the fact per
+account before they join it, so an account with very many sales is no burden.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ GRADES = 5
 
 
 def buyer_of_account(raw_customers: DataFrame) -> DataFrame:
-    """Each account's `buyer_id`: the least person id it carries. Accounts without one are absent."""
+    """Each account's `buyer_id`: its least person id. Accounts without one are absent."""
     return (
         raw_customers.where(present("customer_id", "customer_unique_id"))
         .groupBy("customer_id")
@@ -31,9 +35,15 @@ def with_buyer(fact: DataFrame, raw_customers: DataFrame) -> DataFrame:
     return lookup(fact, buyer_of_account(raw_customers), "customer_id")
 
 
-def cohorts(sales: DataFrame) -> DataFrame:
-    """For the buyers who began in each month, how many return n months later and what they spend."""
-    activity = sales.groupBy("buyer_id", month_of("purchased_at").alias("month")).agg(revenue())
+def cohorts(fact: DataFrame, account_buyers: DataFrame) -> DataFrame:
+    """For the buyers who began in each month: how many return n months later, and their spend."""
+    activity = (
+        fact.groupBy("customer_id", month_of("purchased_at").alias("month"))
+        .agg(revenue())
+        .join(account_buyers, "customer_id")
+        .groupBy("buyer_id", "month")
+        .agg(revenue("revenue"))
+    )
     # Both windows see at most one row per calendar month.
     first_month = F.min("month").over(Window.partitionBy("buyer_id"))
     cohort_size = F.max("active_buyers").over(Window.partitionBy("cohort"))
@@ -52,17 +62,21 @@ def cohorts(sales: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(sales: DataFrame) -> DataFrame:
+def rfm_scores(fact: DataFrame, account_buyers: DataFrame) -> DataFrame:
     """Grade each buyer from 1 to 5 on recency, frequency and spend.
 
     A grade rises by one for each fifth of all buyers who do strictly worse. That needs only four
     exact cut points per measure, so the buyers themselves are never sorted.
     """
     buyers = materialize(
-        sales.groupBy("buyer_id").agg(
+        fact.groupBy("customer_id")
+        .agg(F.max("time_id").alias("time_id"), total_orders(), revenue())
+        .join(account_buyers, "customer_id")
+        .groupBy("buyer_id")
+        .agg(
             F.unix_date(F.max("time_id")).alias("last_day"),
-            total_orders(),
-            money_sum_or_zero("price").alias("spend"),
+            F.sum("total_orders").alias("total_orders"),
+            money_sum_or_zero("revenue").alias("spend"),
         )
     )
     measures = ["last_day", "total_orders", "spend"]
@@ -107,10 +121,12 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     graph. Every account then follows its least person id into its group.
     """
     known = raw_customers.where(present("customer_id"))
-    accounts = materialize(known.groupBy("customer_id").agg(F.min("customer_unique_id").alias("person")))
-    roots = connected_components(lookup(known, accounts, "customer_id"), "person", "customer_unique_id")
+    least_person = F.min("customer_unique_id").alias("person")
+    accounts = materialize(known.groupBy("customer_id").agg(least_person))
+    links = lookup(known, accounts, "customer_id")
+    roots = connected_components(links, "person", "customer_unique_id").toDF("person", "root")
 
-    linked = lookup(accounts.where(present("person")), roots.toDF("person", "root"), "person", "left")
+    linked = lookup(accounts.where(present("person")), roots, "person", "left")
     members = linked.select("customer_id", F.coalesce("root", "person").alias("root"))
     groups = (
         members.groupBy("root")

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from retail_mart.analytics.reviews import LOW_SCORE
 from retail_mart.functions.columns import present
 from retail_mart.functions.numeric import fraction, money_sum
-from retail_mart.functions.timestamps import duration
+from retail_mart.functions.timestamps import days_between, duration
 from retail_mart.operators.joins import lookup
 from retail_mart.operators.quantiles import quantile, with_positions
 from retail_mart.operators.ranking import least_per_key
 from retail_mart.plans.reports import total_items, total_orders
-from retail_mart.plans.star import UNREVIEWED
+from retail_mart.plans.star import ORDER_PREFERENCE, UNREVIEWED
 
 
 def review_by_lateness(staged_orders: DataFrame, staged_reviews: DataFrame) -> DataFrame:
@@ -63,6 +63,37 @@ def routes(fact: DataFrame) -> DataFrame:
     )
 
 
+def promise_accuracy(staged_orders: DataFrame, kept_share: str = "0.95") -> DataFrame:
+    """Per customer state, the delivery time promised against the time taken, each order once.
+
+    `safe_promise_days` is the exact quantile of the time taken at `kept_share`: what to promise
+    in order to be on time that often.
+    """
+    copies = staged_orders.where(present("order_id"))
+    counts = (
+        least_per_key(copies, ["order_id"], [*ORDER_PREFERENCE, "estimated_delivery_at"])
+        .groupBy(F.col("customer_state").alias("state"), "delivery_days")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum(days_between("purchased_at", "estimated_delivery_at")).alias("promised"),
+            F.sum("delivery_days").alias("taken"),
+            F.count_if("is_on_time").alias("on_time"),
+        )
+    )
+    orders = F.sum("orders")
+    return (
+        with_positions(counts, ["state"], "delivery_days", "orders")
+        .groupBy("state")
+        .agg(
+            orders.alias("total_orders"),
+            fraction(F.sum("promised"), orders).alias("avg_promised_days"),
+            fraction(F.sum("taken"), orders).alias("avg_delivery_days"),
+            fraction(F.sum("on_time"), orders).alias("on_time_share"),
+            quantile("delivery_days", kept_share).alias("safe_promise_days"),
+        )
+    )
+
+
 def freight_by_weight(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Freight per started kilogram of product weight, within a state and across states."""
     weights = products.where(F.col("weight_g") > 0).select(

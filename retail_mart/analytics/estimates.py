@@ -23,10 +23,13 @@ MERGE_GROUPS = 256
 
 def state_counts(fact: DataFrame) -> DataFrame:
     """Distinct customers, orders and products per state, and in total from the same sketches."""
-    ids = {"approx_customers": "customer_id", "approx_orders": "order_id", "approx_products": "product_id"}
-    states = fact.groupBy(F.col("customer_state").alias("state")).agg(
-        total_items(), *(F.hll_sketch_agg(column, HLL_BITS).alias(name) for name, column in ids.items())
-    )
+    ids = {
+        "approx_customers": "customer_id",
+        "approx_orders": "order_id",
+        "approx_products": "product_id",
+    }
+    sketches = (_sketch(column).alias(name) for name, column in ids.items())
+    states = fact.groupBy(F.col("customer_state").alias("state")).agg(total_items(), *sketches)
     return (
         states.rollup("state")
         .agg(
@@ -47,10 +50,17 @@ def delivery_percentiles(fact: DataFrame) -> DataFrame:
     )
 
 
-def daily_buyer_sketches(sales: DataFrame) -> DataFrame:
+def daily_buyer_sketches(fact: DataFrame, account_buyers: DataFrame) -> DataFrame:
     """One sketch of `buyers` per day. `hll_union_agg` combines them for any range of days."""
-    return sales.groupBy("time_id").agg(
-        total_items(), F.hll_sketch_agg("buyer_id", HLL_BITS).alias("buyers")
+    return (
+        fact.groupBy("customer_id", "time_id")
+        .agg(total_items())
+        .join(account_buyers, "customer_id")
+        .groupBy("time_id")
+        .agg(
+            F.sum("total_items").alias("total_items"),
+            _sketch("buyer_id").alias("buyers"),
+        )
     )
 
 
@@ -94,3 +104,8 @@ def heavy_hitters(raw_items: DataFrame) -> DataFrame:
         .select("kind", F.inline(leaders).alias("member_id", "approx_lines"), "total_lines")
         .where(F.col("approx_lines") >= 0.0015 * F.col("total_lines"))
     )
+
+
+def _sketch(ids: str) -> Column:
+    """Aggregate: a sketch of distinct ids. The prefix makes it count the empty id as well."""
+    return F.hll_sketch_agg(F.concat(F.lit("#"), ids), HLL_BITS)

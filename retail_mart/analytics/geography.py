@@ -85,13 +85,15 @@ def revenue_grid(fact: DataFrame, customers: DataFrame, positions: DataFrame) ->
         F.floor("lng").cast("int").alias("cell_lng"),
     )
     return (
-        lookup(fact, cells, "customer_id", "left")
+        fact.groupBy("customer_id")
+        .agg(total_items(), revenue(), F.sum("delivery_days").alias("days"))
+        .join(cells, "customer_id", "left")
         .groupBy("cell_lat", "cell_lng")
         .agg(
-            total_items(),
-            F.count_distinct("customer_id").alias("total_customers"),
-            revenue(),
-            F.avg("delivery_days").alias("avg_delivery_days"),
+            F.sum("total_items").alias("total_items"),
+            F.count("*").alias("total_customers"),
+            revenue("revenue"),
+            fraction(F.sum("days"), F.sum("total_items")).alias("avg_delivery_days"),
         )
     )
 
@@ -108,10 +110,13 @@ def distance_bands(shipments: DataFrame, band_km: int = 250) -> DataFrame:
     )
 
 
-def nearest_sellers(customers: DataFrame, raw_sellers: DataFrame, positions: DataFrame) -> DataFrame:
+def nearest_sellers(
+    customers: DataFrame, raw_sellers: DataFrame, positions: DataFrame
+) -> DataFrame:
     """Each customer's nearest seller and the sellers within 50 km. Searched once per prefix."""
     homes = customers.select("customer_id", padded_prefix(PREFIX).alias("point"))
-    points = with_key_in(positions.select(F.col(PREFIX).alias("point"), "lat", "lng"), homes, "point")
+    prefixes = positions.select(F.col(PREFIX).alias("point"), "lat", "lng")
+    points = with_key_in(prefixes, homes, "point")
     sites = seller_positions(raw_sellers, positions).withColumnRenamed("seller_id", "site")
     answers = points.join(nearest_sites(points, sites, NEARBY_KM), "point", "left")
     return lookup(homes, answers, "point").select(

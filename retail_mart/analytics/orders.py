@@ -50,12 +50,14 @@ def backlog(raw_orders: DataFrame) -> DataFrame:
     """
     orders = order_milestones(raw_orders).where(present("purchased_at") & ~F.col("is_canceled"))
     bought, delivered, promised = (
-        F.col(step).cast("date") for step in ("purchased_at", "delivered_at", "estimated_delivery_at")
+        F.col(f"{step}_at").cast("date")
+        for step in ("purchased", "delivered", "estimated_delivery")
     )
     overdue = F.when(promised.isNotNull(), F.greatest(bought, promised))
 
     def change(day: Column, to_open: int, to_overdue: int) -> Column:
-        return F.struct(day.alias("day"), F.lit(to_open).alias("open"), F.lit(to_overdue).alias("overdue"))
+        counts = F.lit(to_open).alias("open"), F.lit(to_overdue).alias("overdue")
+        return F.struct(day.alias("day"), *counts)
 
     def leaves(entered: Column) -> Column:
         return F.when(entered.isNotNull() & delivered.isNotNull(), F.greatest(entered, delivered))

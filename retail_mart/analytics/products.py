@@ -44,7 +44,9 @@ def bought_together(raw_items: DataFrame, tile_products: int = TILE_PRODUCTS) ->
     can share only the smaller of its two, which one lookup settles. The counts are exact.
     """
     members = materialize(
-        raw_items.where(present("order_id", "product_id")).select("order_id", "product_id").distinct()
+        raw_items.where(present("order_id", "product_id"))
+        .select("order_id", "product_id")
+        .distinct()
     )
     baskets = members.groupBy("order_id").agg(F.count("*").alias("size"))
     sized = lookup(members, baskets, "order_id")

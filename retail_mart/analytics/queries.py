@@ -14,6 +14,7 @@ from retail_mart.analytics import (
     reviews,
     sellers,
 )
+from retail_mart.plans.direct import delivered_orders
 from retail_mart.plans.recipes import Tables
 from retail_mart.sources.warehouse import Warehouse
 
@@ -92,7 +93,7 @@ def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores of punctual and of increasingly late orders."""
     tables = Tables(spark, data_dir)
-    return delivery.review_by_lateness(tables["stg_orders"], tables["stg_reviews"])
+    return delivery.review_by_lateness(delivered_orders(tables), tables["stg_reviews"])
 
 
 def delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,11 @@ def delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.routes(_fact(spark, data_dir))
 
 
+def delivery_promise_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promised against actual delivery time per state, and the promise kept 19 times in 20."""
+    return delivery.promise_accuracy(delivered_orders(Tables(spark, data_dir)))
+
+
 def freight_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight by product weight, within a state and across states."""
     tables = Tables(spark, data_dir)
@@ -118,12 +124,12 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and spend in each month after buyers' first purchase."""
-    return buyers.cohorts(_sales_by_buyer(spark, data_dir))
+    return buyers.cohorts(*_fact_and_buyers(spark, data_dir))
 
 
 def buyer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer graded from 1 to 5 on recency, frequency and spend."""
-    return buyers.rfm_scores(_sales_by_buyer(spark, data_dir))
+    return buyers.rfm_scores(*_fact_and_buyers(spark, data_dir))
 
 
 def buyer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +156,8 @@ def revenue_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight, delivery time and punctuality in bands of 250 km from seller to customer."""
     tables, positions = Tables(spark, data_dir), dim_geolocation(spark, data_dir)
-    parties = tables["dim_customer"], tables["raw_sellers"]
-    return geography.distance_bands(geography.with_distance(tables["fact_sales"], *parties, positions))
+    inputs = (tables[name] for name in ("fact_sales", "dim_customer", "raw_sellers"))
+    return geography.distance_bands(geography.with_distance(*inputs, positions))
 
 
 def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +179,7 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's buyers; returns daily, 30-day and all-time estimates."""
     sketches = Warehouse.in_scratch(spark).table("agg_daily_buyer_sketches")
-    sketches.replace(estimates.daily_buyer_sketches(_sales_by_buyer(spark, data_dir)))
+    sketches.replace(estimates.daily_buyer_sketches(*_fact_and_buyers(spark, data_dir)))
     return estimates.rolling_buyers(sketches.read())
 
 
@@ -186,6 +192,6 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["fact_sales"]
 
 
-def _sales_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fact_and_buyers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, data_dir)
-    return buyers.with_buyer(tables["fact_sales"], tables["raw_customers"])
+    return tables["fact_sales"], buyers.buyer_of_account(tables["raw_customers"])

@@ -72,8 +72,9 @@ def region_rollup(fact: DataFrame, regions: DataFrame) -> DataFrame:
     so sellers are carried along and counted anew on each level.
     """
     sales = fact.withColumnRenamed("customer_state", "state")
+    by_order_and_by_seller = [["state", "order_id"], ["state", "seller_id"]]
     per_seller = (
-        sales.groupingSets([["state", "order_id"], ["state", "seller_id"]], "state", "order_id", "seller_id")
+        sales.groupingSets(by_order_and_by_seller, "state", "order_id", "seller_id")
         .agg(F.when(F.grouping("seller_id") == 0, F.sum("price")).alias("price"))
         .groupBy("state", "seller_id")
         .agg(F.count("order_id").alias("orders"), F.sum("price").alias("price"))
@@ -90,7 +91,8 @@ def region_rollup(fact: DataFrame, regions: DataFrame) -> DataFrame:
         )
     )
     total = F.max(F.when(F.col("level") == "total", F.col("revenue"))).over(Window.partitionBy())
-    return levels.select("level", *levels.drop("level").columns, fraction("revenue", total).alias("share"))
+    share = fraction("revenue", total).alias("share")
+    return levels.select("level", *levels.drop("level").columns, share)
 
 
 def star_cube(

@@ -28,7 +28,8 @@ def monthly_leaders(fact: DataFrame, leaders: int = 10) -> DataFrame:
     punctuality = fraction(F.count_if("is_on_time"), F.count("*")).alias("on_time_share")
     monthly = fact.withColumn("month", month_of("purchased_at")).groupBy(*key)
     sellers = materialize(monthly.agg(revenue(), total_orders(), punctuality))
-    best = top_per_key(sellers, ["month"], [F.desc("revenue"), "seller_id"], leaders, "revenue_rank")
+    best_first = [F.desc("revenue"), "seller_id"]
+    best = top_per_key(sellers, ["month"], best_first, leaders, "revenue_rank")
 
     month_before = best.select(F.add_months("month", -1).alias("month"), "seller_id")
     # Both broadcasts hold at most `leaders` rows per calendar month.
@@ -103,6 +104,7 @@ def track_record(raw_items: DataFrame, raw_orders: DataFrame, days: int = 90) ->
     )
     purchased_at, delivered_at = F.col("purchased_at"), F.col("delivered_at")
     window_start = purchased_at - duration(days=days)
+    in_own_window = (delivered_at >= window_start) & (delivered_at < purchased_at)
 
     def event(at: Column, reading: int) -> Column:
         is_delivery = F.lit(int(reading == 0))
@@ -112,7 +114,7 @@ def track_record(raw_items: DataFrame, raw_orders: DataFrame, days: int = 90) ->
     timeline = sales.select(
         *sale,
         F.when(_arrived_late(), 1).otherwise(0).alias("late"),
-        F.when((delivered_at >= window_start) & (delivered_at < purchased_at), 1).otherwise(0).alias("own"),
+        F.when(in_own_window, 1).otherwise(0).alias("own"),
         F.inline(F.array(event(window_start, -1), event(purchased_at, 1), event(delivered_at, 0))),
     ).where(present("at"))
     # At equal times readings sort first, so each counts the deliveries strictly before it.
@@ -122,13 +124,13 @@ def track_record(raw_items: DataFrame, raw_orders: DataFrame, days: int = 90) ->
         ["at", "delivery", "order_id"],
         {"deliveries": "delivery", "late_deliveries": F.col("delivery") * F.col("late")},
     )
-    sign, own = F.col("sign"), F.col("own")
+    sign, own, late = F.col("sign"), F.col("own"), F.col("late")
     return (
         counted.where(sign != 0)
         .groupBy(*sale)
         .agg(
             (F.sum(sign * F.col("deliveries")) - F.max(own)).alias("prior_deliveries"),
-            (F.sum(sign * F.col("late_deliveries")) - F.max(own * F.col("late"))).alias("prior_late"),
+            (F.sum(sign * F.col("late_deliveries")) - F.max(own * late)).alias("prior_late"),
         )
         .withColumn("late_share", fraction("prior_late", "prior_deliveries"))
     )

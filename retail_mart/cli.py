@@ -3,6 +3,7 @@
 import argparse
 import logging
 import os
+import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -14,13 +15,14 @@ from retail_mart import schemas
 from retail_mart.catalog import QUERIES
 from retail_mart.incremental.feed import apply_order_changes
 from retail_mart.plans import load, refresh, reports, totals
-from retail_mart.plans.publish import publish
+from retail_mart.plans.publish import PUBLISHED, publish
 from retail_mart.plans.recipes import Tables
 from retail_mart.quality import closing
+from retail_mart.quality.exports import export_changes
 from retail_mart.session import build_session
-from retail_mart.sources.database import BATCH_ROWS, Database
-from retail_mart.sources.landing import ROUTES, LandingFolder
-from retail_mart.sources.views import register_views
+from retail_mart.sources.database import BATCH_ROWS, MAX_CONNECTIONS, Database
+from retail_mart.sources.landing import FILE_NAMES, ROUTES, LandingFolder, routes_like
+from retail_mart.sources.views import name_in_layer, register_views
 from retail_mart.sources.warehouse import Warehouse
 from retail_mart.streaming import orders, reviews, sales, sessions
 from retail_mart.streaming.replay import parquet_stream
@@ -67,6 +69,16 @@ def _load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return load.load_totals(warehouse)
 
 
+def _validate(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Quarantine the unloadable records of every drop, without loading any."""
+    return load.validate_landing(_landing(warehouse, args), warehouse)
+
+
+def _compare(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Compare each table's latest export with the one before, without loading either."""
+    return export_changes(_landing(warehouse, args))
+
+
 def _attach(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Use a folder of Parquet extracts as the raw layer."""
     warehouse.attach_raw(args.extracts)
@@ -106,7 +118,8 @@ def _update(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _publish(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Replace the fact and the reports in a relational database."""
     properties = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-    return publish(warehouse, Database(warehouse.spark, args.url, properties, args.batch_rows))
+    database = Database(warehouse.spark, args.url, properties, args.batch_rows, args.connections)
+    return publish(warehouse, database, args.tables)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -123,19 +136,27 @@ def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run SQL on tables named like reporting.agg_state_revenue."""
-    register_views(warehouse)
+    words = set(re.findall(r"\w+", args.statement.lower()))
+    mentioned = [name for name in warehouse.table_names() if name_in_layer(name) in words]
+    register_views(warehouse, mentioned)
     return warehouse.spark.sql(args.statement)
 
 
-def _unused(warehouse: Warehouse, args: Namespace) -> None:
-    """List the folders that no current table uses."""
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite the tables that updates and streams have left in pieces. Stop the streams first."""
     for name in warehouse.table_names():
-        for folder in warehouse.table(name).unused_folders():
-            print(folder)
+        warehouse.table(name).compact()
+
+
+def _unused(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders and version files that no current table uses. Run it while no job writes."""
+    for table in map(warehouse.table, warehouse.table_folders()):
+        for path in table.unused_folders() + table.superseded_versions():
+            print(path)
 
 
 def _landing(warehouse: Warehouse, args: Namespace) -> LandingFolder:
-    return LandingFolder(warehouse.spark, args.landing, ROUTES | dict(args.route))
+    return LandingFolder(warehouse.spark, args.landing, routes_like(args.names) | dict(args.route))
 
 
 def _route(text: str) -> tuple[str, str]:
@@ -178,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = run.__name__.lstrip("_"), run.__doc__
-        sub = commands.add_parser(name, help=summary, description=summary, parents=[common, *shared])
+        parents = [common, *shared]
+        sub = commands.add_parser(name, help=summary, description=summary, parents=parents)
         sub.set_defaults(run=run, strict=False)
         return sub
 
@@ -187,13 +209,14 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output", help="write the result to this new Parquet folder")
     common.add_argument("--rows", type=int, default=50, help="rows to show without --output")
     landed.add_argument("landing", help="the folder in which the CSV exports land")
+    landed.add_argument("--names", default=FILE_NAMES, help="how files are named: %(default)s")
     landed.add_argument(
         "--route",
         type=_route,
         action="append",
         default=[],
         metavar="TABLE=PATTERN",
-        help="other file names for a table, such as raw_orders='*_orders.csv'",
+        help="other file names for one table, such as raw_orders='*_orders.csv'",
     )
     resumable.add_argument("--resume", action="store_true", help="skip tables that are up to date")
     checked.add_argument("--min-fact-rows", type=int, default=closing.MIN_FACT_ROWS)
@@ -201,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_refresh, landed, resumable, checked)
     command(_load, landed, resumable)
+    command(_validate, landed)
+    command(_compare, landed)
     command(_attach).add_argument("extracts", help="a folder with raw_orders.parquet and so on")
     for stage in (_stage, _star, _report):
         command(stage, resumable)
@@ -210,6 +235,8 @@ def _parser() -> argparse.ArgumentParser:
     publishing = command(_publish)
     publishing.add_argument("url", help=f"JDBC address; set {' and '.join(CREDENTIALS.values())}")
     publishing.add_argument("--batch-rows", type=int, default=BATCH_ROWS)
+    publishing.add_argument("--connections", type=int, default=MAX_CONNECTIONS)
+    publishing.add_argument("--tables", nargs="+", default=PUBLISHED, help="publish these instead")
 
     streaming = command(_stream)
     streaming.add_argument("job", choices=STREAMS)
@@ -218,5 +245,6 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_query).add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     command(_sql).add_argument("statement")
+    command(_compact)
     command(_unused)
     return parser

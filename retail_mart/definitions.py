@@ -18,13 +18,13 @@ def definitions() -> dict[str, str]:
 
 def definitions_behind(sql: str) -> list[str]:
     """The definitions that a statement needs, each after those that it needs itself."""
-    sources = [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql) if name in definitions()]
+    tables = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql)
+    sources = [name for name in tables if name in definitions()]
     steps = [step for name in sources for step in (*definitions_behind(definitions()[name]), name)]
     return list(dict.fromkeys(steps))
 
 
-def standalone_sql(name: str) -> str:
-    """One statement that computes a result from the source tables alone."""
-    select = f"SELECT * FROM {name}"
+def standalone_sql(select: str) -> str:
+    """A SELECT on definitions as one statement that needs the source tables alone."""
     steps = (f"{step} AS (\n{definitions()[step]}\n)" for step in definitions_behind(select))
     return "WITH " + ",\n".join(steps) + "\n" + select

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.columns import present
 from retail_mart.operators.frames import conform
-from retail_mart.operators.joins import with_key_in
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.ranking import first_per_key
 from retail_mart.schemas import ORDER_UPDATES, TRACKED_ORDERS

@@ -38,7 +38,9 @@ def impute_categories(
     else:
         model = training.saved_and_reloaded(_fit(examples), f"{folder}/model")
         scored, commonest = model.transform(described), model.stages[-1].getLabels()[0]
-    scored = materialize(scored.select("product_id", "category_pt", "held_out", "predicted_category"))
+    scored = materialize(
+        scored.select("product_id", "category_pt", "held_out", "predicted_category")
+    )
 
     actual = F.col("category_pt")
     accuracy = scored.where("held_out").agg(
@@ -66,7 +68,9 @@ def _described(products: DataFrame, raw_products: DataFrame, raw_items: DataFram
 def _fit(examples: DataFrame) -> PipelineModel:
     """A model that needs no label to score. Missing features take their training mean."""
     means = examples.agg(*map(F.avg, _FEATURES)).first()
-    filled = [f"coalesce({name}, {mean or 0.0}D) AS {name}_filled" for name, mean in zip(_FEATURES, means)]
+    filled = [
+        f"coalesce({name}, {mean or 0.0}D) AS {name}_filled" for name, mean in zip(_FEATURES, means)
+    ]
     labels = StringIndexer(inputCol="category_pt", outputCol="label").fit(examples)
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),

@@ -150,7 +150,9 @@ def predict_late_delivery(
         probability = training.positive_probability()
     else:
         scored, probability = later, training.unknown()
-    scored = materialize(scored.select("order_id", "is_late", probability.alias("late_probability")))
+    scored = materialize(
+        scored.select("order_id", "is_late", probability.alias("late_probability"))
+    )
     area = training.area_under_roc(scored, "is_late", "late_probability")
     return training.report(scored, folder, area_under_roc=area)
 

@@ -21,7 +21,8 @@ def demand_centres(
     MLlib's k-means picks its own start at random; a fixed start makes the sites repeatable. Each
     iteration is one aggregation, which returns one row per centre.
     """
-    weights = customers.groupBy(padded_prefix(PREFIX).alias(PREFIX)).agg(F.count("*").alias("weight"))
+    prefix = padded_prefix(PREFIX).alias(PREFIX)
+    weights = customers.groupBy(prefix).agg(F.count("*").alias("weight"))
     points = materialize(positions.join(weights, PREFIX).select(PREFIX, "lat", "lng", "weight"))
     centres = [(row.lat, row.lng) for row in points.orderBy(F.desc("weight"), PREFIX).take(depots)]
 

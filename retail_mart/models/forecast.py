@@ -77,7 +77,9 @@ def forecast_revenue(
 
 def _clipped_history(daily: DataFrame, until: date) -> DataFrame:
     """Every state on every day of history, with its `revenue` and that revenue `clipped`."""
-    known = daily.where(F.col("time_id") <= until).withColumn("revenue", F.col("revenue").cast("double"))
+    as_double = F.col("revenue").cast("double")
+    known = daily.where(F.col("time_id") <= until).withColumn("revenue", as_double)
+    clipped = F.greatest(F.least("revenue", "ceiling"), F.lit(0.0))
     first_day = known.agg(F.min("time_id")).scalar()
     return (
         known.groupBy("state")
@@ -86,5 +88,5 @@ def _clipped_history(daily: DataFrame, until: date) -> DataFrame:
         .withColumn("time_id", F.explode(F.sequence("first_day", F.lit(until))))
         .join(known, _DAY, "left")
         .fillna({"revenue": 0.0})
-        .select(*_DAY, "revenue", F.greatest(F.least("revenue", "ceiling"), F.lit(0.0)).alias("clipped"))
+        .select(*_DAY, "revenue", clipped.alias("clipped"))
     )

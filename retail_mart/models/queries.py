@@ -16,7 +16,8 @@ from retail_mart.sources.warehouse import Warehouse
 def demand_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight depot sites close to where customers live."""
     tables = Tables(spark, data_dir)
-    return depots.demand_centres(tables["dim_customer"], prefix_positions(tables["raw_geolocation"]))
+    positions = prefix_positions(tables["raw_geolocation"])
+    return depots.demand_centres(tables["dim_customer"], positions)
 
 
 def review_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,10 +88,11 @@ def _interests(owned: DataFrame) -> DataFrame:
 
 def _best_unowned(interests: DataFrame, shelves: DataFrame, owned: DataFrame) -> DataFrame:
     depth = F.col("owns") + PER_BUYER
+    first_places = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))
     last_in_task = F.least(F.col("first_place") + (_PLACES_PER_TASK - 1), depth)
     # Counting out the places in two steps spreads a reseller's long list over many tasks.
     places = (
-        interests.withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))))
+        interests.withColumn("first_place", F.explode(first_places))
         .repartition("buyer_id", "first_place")
         .withColumn("place", F.explode(F.sequence("first_place", last_in_task)))
     )
@@ -105,7 +106,8 @@ def _best_unowned(interests: DataFrame, shelves: DataFrame, owned: DataFrame) ->
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where(~F.col("is_owned"))
     )
-    best = top_per_key(unowned, ["buyer_id"], [F.desc("score"), "product_id"], PER_BUYER, "product_rank")
+    best_first = [F.desc("score"), "product_id"]
+    best = top_per_key(unowned, ["buyer_id"], best_first, PER_BUYER, "product_rank")
     return best.select("buyer_id", "product_rank", "product_id", "score")
 
 

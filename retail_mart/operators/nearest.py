@@ -15,6 +15,7 @@ from retail_mart.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from retail_mart.functions.numeric import or_zero
 from retail_mart.operators.joins import lookup
 from retail_mart.operators.lineage import materialize
+from retail_mart.session import shuffle_partitions
 
 # Cell sizes in degrees. Each divides the one before, and the first covers the globe.
 CELL_DEGREES = [512, 8, 2, 1 / 2, 1 / 8, 1 / 32]
@@ -33,18 +34,22 @@ def nearest_sites(points: DataFrame, sites: DataFrame, radius_km: float) -> Data
     `points` has a unique `point` and `sites` a `site`, each with `lat` and `lng`. Ties go to the
     least site. Without any site the result is empty.
     """
-    places = sites.groupBy("lat", "lng").agg(F.min("site").alias("site"), F.count("*").alias("sites"))
+    places = sites.groupBy("lat", "lng").agg(
+        F.min("site").alias("site"), F.count("*").alias("sites")
+    )
     places = materialize(_on_unit_sphere(places))
     radius = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)
 
     # Each point fans out into many rows, so keep the points spread however few bytes they take.
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(points.sparkSession)
     frontier = _on_unit_sphere(points.repartition(partitions, "point")).withColumns(
         {"cell": _cell(CELL_DEGREES[0]), "on_edge": F.lit(True), "counted": F.lit(0)}
     )
     for coarse, fine in zip(CELL_DEGREES, CELL_DEGREES[1:]):
         boxes = _boxes(places, coarse, fine)
-        frontier = _descend(frontier, F.broadcast(boxes) if fine >= BROADCAST_DEGREES else boxes, radius)
+        if fine >= BROADCAST_DEGREES:
+            boxes = F.broadcast(boxes)
+        frontier = _descend(frontier, boxes, radius)
 
     leaves = places.select(
         _cell(CELL_DEGREES[-1]).alias("cell"), "site", "sites", F.struct("lat", "lng").alias("at")
@@ -65,7 +70,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, radius_km: float) -> Data
 def _on_unit_sphere(rows: DataFrame) -> DataFrame:
     """Add x, y and z. The straight line between two such points grows with their distance."""
     lat, lng = F.radians("lat"), F.radians("lng")
-    return rows.withColumns({"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)})
+    x, y, z = F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)
+    return rows.withColumns({"x": x, "y": y, "z": z})
 
 
 def _cell(degrees: float) -> Column:
@@ -86,16 +92,17 @@ def _descend(frontier: DataFrame, boxes: DataFrame, radius: float) -> DataFrame:
     offsets = [(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}")) for a in _AXES]
     bounded = lookup(frontier, boxes, "cell").withColumns(
         {
-            "near": _length([F.greatest(below, above, F.lit(0.0)) for below, above in offsets]) - _SLACK,
-            "far": _length([F.least(below, above) for below, above in offsets]) + _SLACK,
+            "near": _length([F.greatest(*sides, F.lit(0.0)) for sides in offsets]) - _SLACK,
+            "far": _length([F.least(*sides) for sides in offsets]) + _SLACK,
         }
     )
     of_point = Window.partitionBy("point")
     inside = F.col("on_edge") & (F.col("far") < radius)
+    sites_inside = F.sum(F.when(inside, F.col("sites"))).over(of_point)
     judged = bounded.withColumns(
         {
             "may_be_nearest": F.col("near") <= F.min("far").over(of_point),
-            "counted": F.col("counted") + or_zero(F.sum(F.when(inside, F.col("sites"))).over(of_point)),
+            "counted": F.col("counted") + or_zero(sites_inside),
             "on_edge": F.col("on_edge") & ~inside & (F.col("near") <= radius),
             "cell": F.col("child"),
         }

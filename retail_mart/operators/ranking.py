@@ -25,9 +25,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def least_per_key(
-    rows: DataFrame, keys: Sequence[str], by: Sequence[str] | None = None
-) -> DataFrame:
-    """The least row per key, nulls last, comparing the columns `by` or else all the others."""
-    by = by or [name for name in rows.columns if name not in keys]
+def least_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The least row per key, comparing the columns `by` with nulls last."""
     return first_per_key(rows, keys, [F.asc_nulls_last(name) for name in by])
+
+
+def least_whole_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The least row per key, comparing all other columns with nulls last.
+
+    This is an aggregation that repeats cannot change, so Spark drops a `distinct` before it.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    sortable = F.struct(*(part for name in others for part in (F.isnull(name), name)))
+    least = rows.groupBy(*keys).agg(F.min(sortable).alias("least"))
+    return least.select(*keys, *(f"least.{name}" for name in others))

@@ -40,15 +40,20 @@ def sales_fact(raw: RawTables) -> DataFrame:
     return fact_of_lines(items, fact_lookups(raw), has_hot_key(items, "order_id"))
 
 
+def delivered_orders(raw: RawTables) -> DataFrame:
+    """The staged orders, each with only the least of its customer's states, and without a city."""
+    customers = _least_state(staging.customers(raw["raw_customers"]), "customer_id")
+    return staging.orders(raw["raw_orders"], customers)
+
+
 def fact_lookups(raw: RawTables) -> FactLookups:
     """Everything the fact needs from the raw tables other than the lines."""
     products = staging.products(raw["raw_products"], raw["raw_category_translation"])
-    customers = _least_state(staging.customers(raw["raw_customers"]), "customer_id")
     return FactLookups(
         products=products.groupBy("product_id").agg(F.min("category_en").alias("category_en")),
         sellers=_least_state(staging.sellers(raw["raw_sellers"]), "seller_id"),
         orders=star.order_figures(
-            staging.orders(raw["raw_orders"], customers),
+            delivered_orders(raw),
             staging.reviews(raw["raw_order_reviews"]),
             staging.payments(raw["raw_order_payments"]),
             _ORDER_PREFERENCE,

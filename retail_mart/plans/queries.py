@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_mart.plans import load, refresh, totals
 from retail_mart.plans.publish import publish
 from retail_mart.plans.recipes import Tables
-from retail_mart.sources import landing, scratch
 from retail_mart.sources.database import Database, embedded_database
+from retail_mart.sources.landing import ROUTES
 from retail_mart.sources.warehouse import Warehouse
 
 
@@ -109,19 +109,20 @@ def agg_delivery_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole warehouse from the archived CSV exports; returns its checks and summary."""
-    return refresh.refresh(_restored_landing(spark, data_dir), Warehouse.in_scratch(spark))
+    return refresh.refresh(Tables(spark, data_dir).restored_landing(), Warehouse.in_scratch(spark))
 
 
 def extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived CSV exports into the raw layer; returns what each table received."""
     warehouse = Warehouse.in_scratch(spark)
-    load.load_raw(_restored_landing(spark, data_dir), warehouse)
+    load.load_raw(Tables(spark, data_dir).restored_landing(), warehouse)
     return load.load_totals(warehouse)
 
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unloadable records of all drops; returns their number per file and reason."""
-    return load.validate_landing(_restored_landing(spark, data_dir), Warehouse.in_scratch(spark))
+    landing = Tables(spark, data_dir).restored_landing()
+    return load.validate_landing(landing, Warehouse.in_scratch(spark))
 
 
 def csv_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,17 +172,9 @@ def database_publish(
         return publish(_reported_warehouse(spark, data_dir), database)
 
 
-def _restored_landing(
-    spark: SparkSession, data_dir: str, routes: Mapping[str, str] = landing.ROUTES
-) -> landing.LandingFolder:
-    path = scratch.new_folder(spark, "landing")
-    landing.restore(landing.routed(Tables(spark, data_dir)["landing_records"], routes), path)
-    return landing.LandingFolder(spark, path, routes)
-
-
 def _load_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
-    load.load_raw(_restored_landing(spark, data_dir, {table: landing.ROUTES[table]}), warehouse)
+    load.load_raw(Tables(spark, data_dir).restored_landing({table: ROUTES[table]}), warehouse)
     return warehouse.read(table)
 
 

@@ -56,12 +56,26 @@ def category_performance(fact: DataFrame) -> DataFrame:
 
 
 def state_revenue(fact: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per customer state. Customers are accounts; a state outside the regions keeps its row."""
-    states = fact.groupBy(F.col("customer_state").alias("state")).agg(
-        F.count_distinct("customer_id").alias("total_customers"),
-        total_orders(),
-        money_sum("price").alias("total_revenue"),
-        _avg_delivery_days(),
+    """Per customer state. Customers are accounts; a state outside the regions keeps its row.
+
+    Two distinct counts in one aggregation would copy every line three times. An order has one
+    customer, so counting orders per customer first gives both.
+    """
+    states = (
+        fact.groupBy(F.col("customer_state").alias("state"), "customer_id")
+        .agg(
+            total_orders(),
+            F.sum("price").alias("price"),
+            F.sum(days_to_micros("delivery_days")).alias("micros"),
+            F.count("delivery_days").alias("spans"),
+        )
+        .groupBy("state")
+        .agg(
+            F.count("customer_id").alias("total_customers"),
+            F.sum("total_orders").alias("total_orders"),
+            money_sum("price").alias("total_revenue"),
+            _rounded_days(F.sum("micros"), F.sum("spans")).alias("avg_delivery_days"),
+        )
     )
     return states.join(regions, "state", "left").select("state", "region", *states.columns[1:])
 

@@ -94,8 +94,8 @@ def order_items(
     raw_items: DataFrame, staged_products: DataFrame, staged_sellers: DataFrame
 ) -> DataFrame:
     """Order lines of known products and sellers, with total value, category and origin."""
-    described = lookup(lookup(raw_items, staged_products, "product_id"), staged_sellers, "seller_id")
-    return described.select(
+    with_product = lookup(raw_items, staged_products, "product_id")
+    return lookup(with_product, staged_sellers, "seller_id").select(
         "order_id",
         "order_item_id",
         "product_id",

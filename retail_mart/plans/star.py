@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.columns import present
 from retail_mart.operators.frames import conform, literal_rows
-from retail_mart.operators.joins import lookup
-from retail_mart.operators.ranking import least_per_key
+from retail_mart.operators.joins import lookup, with_key_in
+from retail_mart.operators.ranking import least_per_key, least_whole_row_per_key
 from retail_mart.operators.skew import has_hot_key
 from retail_mart.schemas import FACT_KEY, PRIMARY_KEYS, STAR
 
@@ -55,7 +55,7 @@ def product_dimension(staged_products: DataFrame) -> DataFrame:
 
 
 def _one_row_per_key(staged: DataFrame, dimension: str) -> DataFrame:
-    return least_per_key(conform(staged, STAR[dimension]), PRIMARY_KEYS[dimension])
+    return least_whole_row_per_key(conform(staged, STAR[dimension]), PRIMARY_KEYS[dimension])
 
 
 def time_dimension(staged_orders: DataFrame) -> DataFrame:
@@ -137,4 +137,4 @@ def fact_rows(
 def unnumbered_lines(staged_items: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """Lines of delivered orders that cannot enter the fact because they have no line number."""
     unnumbered = staged_items.where(F.col("order_item_id").isNull())
-    return lookup(unnumbered, staged_orders.select("order_id").distinct(), "order_id", "semi")
+    return with_key_in(unnumbered, staged_orders, "order_id")

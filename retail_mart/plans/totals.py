@@ -22,7 +22,11 @@ AMOUNTS = {
 }
 
 # What a staging table is about, where that is not an order.
-SUBJECTS = {"stg_customers": "customer_id", "stg_sellers": "seller_id", "stg_products": "product_id"}
+SUBJECTS = {
+    "stg_customers": "customer_id",
+    "stg_sellers": "seller_id",
+    "stg_products": "product_id",
+}
 
 # The column by which the fact points to each dimension.
 FOREIGN_KEYS = {

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart import schemas
 from retail_mart.plans.recipes import Tables
-from retail_mart.quality import closing, columns, keys, reconciliation, values
+from retail_mart.quality import closing, columns, exports, keys, reconciliation, values
 from retail_mart.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,8 @@ def dq_checks(
 ) -> DataFrame:
     """The three checks that close a refresh, each with its value and PASS or FAIL."""
     tables = Tables(spark, data_dir)
-    return closing.closing_checks(tables["fact_sales"], tables["agg_monthly_revenue"], min_fact_rows)
+    fact, monthly = tables["fact_sales"], tables["agg_monthly_revenue"]
+    return closing.closing_checks(fact, monthly, min_fact_rows)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +32,27 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.key_violations(Tables(spark, data_dir))
 
 
+def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The natural keys whose rows disagree, with the columns in which they do."""
+    return keys.conflicting_records(Tables(spark, data_dir))
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Children without a parent and parents without a child, per link between raw tables."""
     return keys.orphan_references(Tables(spark, data_dir))
 
 
+def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region dimension with customers and sellers per state, and the codes that it lacks."""
+    tables = Tables(spark, data_dir)
+    return keys.region_coverage(tables["dim_region"], tables["dim_customer"], tables["dim_seller"])
+
+
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys added, removed and changed between each table's last two archived CSV exports."""
+    return exports.export_changes(Tables(spark, data_dir).restored_landing())
+
+
 def declared_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values of the star schema that are too long or too large for their declared size."""
     tables = Tables(spark, data_dir)
@@ -58,7 +75,8 @@ def fact_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose payments don't match what was billed."""
     tables = Tables(spark, data_dir)
-    return reconciliation.reconcile_payments(tables["raw_order_items"], tables["raw_order_payments"])
+    items, payments = tables["raw_order_items"], tables["raw_order_payments"]
+    return reconciliation.reconcile_payments(items, payments)
 
 
 def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from retail_mart.sources.table import Table
 
 TOLERANCE = Decimal("0.01")
 
+# Which raw copy of a line counts as the loaded one.
+_LINE_PREFERENCE = ["product_id", "seller_id", "price", "freight_value", "shipping_limit_date"]
+
 
 def reconcile_lines(raw: RawTables, quarantine: Table) -> DataFrame:
     """Count raw order lines and their price by outcome: loaded, or the reason why not.
@@ -25,7 +28,7 @@ def reconcile_lines(raw: RawTables, quarantine: Table) -> DataFrame:
     """
     # The id tells exact copies apart. Materializing fixes it before two branches rely on it.
     lines = materialize(_with_outcome(raw).withColumn("line", F.monotonically_increasing_id()))
-    preference = ["product_id", "seller_id", "price", "freight_value", "shipping_limit_date", "line"]
+    preference = [*_LINE_PREFERENCE, "line"]
     loaded = least_per_key(lines.where(F.isnull("outcome")), FACT_KEY, preference)
     lost = lines.join(loaded, "line", "anti").drop("line")
     quarantine.replace(lost.fillna({"outcome": "repeated_key"}))

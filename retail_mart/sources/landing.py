@@ -25,8 +25,17 @@ from retail_mart.schemas import DATE, TEXT
 from retail_mart.sources import csv_files
 from retail_mart.sources.files import Folder, literal_path
 
-# The file names that feed each raw table. `*` stands for any text, and case matters.
-ROUTES = {table: f"{table.removeprefix('raw_')}-*.csv" for table in schemas.RAW}
+
+def routes_like(template: str) -> dict[str, str]:
+    """The file names that feed each raw table, with `{source}` filled in as `orders` and so on.
+
+    `*` stands for any text, and case matters.
+    """
+    return {name: template.replace("{source}", name.removeprefix("raw_")) for name in schemas.RAW}
+
+
+FILE_NAMES = "{source}-*.csv"
+ROUTES = routes_like(FILE_NAMES)
 
 # Files up to this size are read whole by one task. Larger or compressed ones are read by line.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024

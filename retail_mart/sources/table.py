@@ -123,13 +123,13 @@ class Table:
         self._publish(Version(number, folders=folders), rows.schema, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        version = self.compact()
+        version = self._without_changes()
         folders = version.folders + self._write(rows)
         self._publish(replace(version, folders=folders), rows.schema, notes)
 
     def replace_months(self, rows: DataFrame, months: Collection[date], **notes) -> None:
         """Let `rows` take the place of the given months. A month without rows is cleared."""
-        version = self.compact()
+        version = self._without_changes()
         kept = [name for name in version.folders if _month(name) not in months]
         self._publish(replace(version, folders=kept + self._write(rows)), rows.schema, notes)
 
@@ -150,16 +150,16 @@ class Table:
         self._publish(replace(version, changes=changes, key=list(key)), schema, notes)
 
     def compact(self) -> Version:
-        """Fold upserted rows into the table, so that readers no longer have to."""
+        """Rewrite a table that upserts or appends have left in pieces, so that it reads faster."""
         version = self.version()
-        if not version.changes:
-            return version
-        self.replace(self.read(), **version.notes)
+        writes = {name.partition(f"/{_MONTH}=")[0] for name in version.folders}
+        if version.changes or len(writes) > 1:
+            self.replace(self.read(), **version.notes)
         return self.version()
 
     def months_changed_since(self, number: int) -> set[date]:
         """The months whose folders differ between an earlier version and the current one."""
-        earlier, current = self.version(number), self.compact()
+        earlier, current = self.version(number), self._without_changes()
         return {_month(name) for name in set(earlier.folders) ^ set(current.folders)}
 
     def unused_folders(self) -> list[str]:
@@ -187,6 +187,10 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(literal_path, self.paths(folders)))
 
+    def _without_changes(self) -> Version:
+        version = self.version()
+        return self.compact() if version.changes else version
+
     def _latest_changes(
         self, version: Version, schema: StructType, matching: DataFrame | None = None
     ) -> DataFrame:

@@ -1,34 +1,45 @@
 """The warehouse in Spark's catalog, so that SQL can read `dw.fact_sales` or `raw.orders`."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import StructType
 
 from retail_mart.operators.frames import no_rows_sql
+from retail_mart.sources import scratch
 from retail_mart.sources.files import Folder, literal_path
 from retail_mart.sources.table import Table
 from retail_mart.sources.warehouse import Warehouse, layer_of
 
 
-def register_views(warehouse: Warehouse) -> list[str]:
+def name_in_layer(table: str) -> str:
+    return table.removeprefix("raw_")
+
+
+def register_views(warehouse: Warehouse, tables: Iterable[str] | None = None) -> list[str]:
     """Create a database per layer and a view per table, and return the views' names.
 
     A view shows the version that is current now, so register again after a refresh.
     """
     spark, root = warehouse.spark, Folder(warehouse.spark, warehouse.path).path
     views = []
-    for name in warehouse.table_names():
+    for name in warehouse.table_names() if tables is None else tables:
         layer = layer_of(name)
         location = f"{root}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
-        views.append(f"{layer}.{name.removeprefix('raw_')}")
+        views.append(f"{layer}.{name_in_layer(name)}")
         spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS {_select_all(warehouse.table(name))}")
     return views
 
 
 def _select_all(table: Table) -> str:
-    version = table.compact()
-    schema = StructType.fromJson(version.schema)
-    if not version.folders:
+    version = table.version()
+    schema, paths = StructType.fromJson(version.schema), table.paths(version.folders)
+    if version.changes:
+        # A stream may be writing to the table, so upserted rows are folded into a copy.
+        paths = [scratch.new_folder(table.spark, "snapshot")]
+        table.read().write.parquet(paths[0])
+    if not paths:
         return no_rows_sql(schema)
     names = ", ".join(f"`{name}`" for name in schema.names)
-    paths = (literal_path(path).replace("`", "``") for path in table.paths(version.folders))
-    return " UNION ALL ".join(f"SELECT {names} FROM parquet.`{path}`" for path in paths)
+    quoted = (literal_path(path).replace("`", "``") for path in paths)
+    return " UNION ALL ".join(f"SELECT {names} FROM parquet.`{path}`" for path in quoted)

@@ -55,9 +55,13 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{layer_of(name)}/{name}", MONTHLY_BY.get(name))
 
+    def table_folders(self) -> list[str]:
+        """The tables that have a folder, including those whose first write has not finished."""
+        any_layer = "{" + ",".join(set(LAYERS.values())) + "}"
+        return sorted(Folder(self.spark, self.path).names(f"{any_layer}/*"))
+
     def table_names(self) -> list[str]:
-        folders = Folder(self.spark, self.path).names(f"{{{','.join(set(LAYERS.values()))}}}/*")
-        return sorted(name for name in folders if self.table(name).exists())
+        return [name for name in self.table_folders() if self.table(name).exists()]
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -112,7 +112,8 @@ def raise_dispatch_alerts(
         if not is_behind(watch, batch):
             return
         (latest,) = changed.agg(F.max("last_changed_at")).first()
-        clock = max(latest, datetime.fromisoformat(watch.version().notes.get("clock", "0001-01-01")))
+        earlier_clock = watch.version().notes.get("clock")
+        clock = max(latest, datetime.fromisoformat(earlier_clock)) if earlier_clock else latest
 
         due_at = F.col("approved_at") + duration(hours=DISPATCH_WITHIN_HOURS)
         approved = changed.where(present("order_id", "approved_at")).withColumn("due_at", due_at)

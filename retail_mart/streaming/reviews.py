@@ -36,7 +36,7 @@ def match_delivery_reviews(
         .dropDuplicates()
     )
     answers = (
-        reviews.select("order_id", F.col("review_answer_timestamp").alias("answered_at"), "review_score")
+        reviews.selectExpr("order_id", "review_answer_timestamp AS answered_at", "review_score")
         .where(present("order_id", "answered_at", "review_score"))
         .dropDuplicates()
     )

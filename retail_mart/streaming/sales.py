@@ -9,7 +9,6 @@ from retail_mart import schemas
 from retail_mart.concurrency import side_by_side
 from retail_mart.functions.numeric import money_sum
 from retail_mart.functions.timestamps import month_of
-from retail_mart.operators.joins import with_key_in
 from retail_mart.operators.lineage import cached, materialize
 from retail_mart.operators.ranking import least_per_key
 from retail_mart.operators.skew import has_hot_key
@@ -22,6 +21,9 @@ from retail_mart.streaming.sink import StreamOptions, is_behind, start
 
 LANDED_LINES = StructType(list(schemas.RAW["raw_order_items"])).add("file_name", TEXT)
 
+# The ids of a batch with no more lines than this, some 8 MB per column, may be broadcast.
+SMALL_BATCH_LINES = 200_000
+
 
 def ingest_order_lines(
     landing_path: str,
@@ -95,19 +97,17 @@ def load_sales_fact(
     """Keep `live_fact_sales` equal to the fact of all order lines so far.
 
     A line whose key is already stored competes with the stored row under the same preference as
-    in a full refresh. The lookups and the stored fact are first narrowed to the batch's keys, so a
-    small batch shuffles only the rows it matches.
+    in a full refresh. For a small batch the lookups are first narrowed to its keys, so that only
+    the rows it matches are shuffled.
     """
     fact = warehouse.table("live_fact_sales")
     fact.create_if_absent(schemas.STAR["fact_sales"])
 
     def write(rows: DataFrame, batch: int) -> None:
-        matched = direct.FactLookups(
-            with_key_in(lookups.products, rows, "product_id"),
-            with_key_in(lookups.sellers, rows, "seller_id"),
-            with_key_in(lookups.orders, rows, "order_id"),
-        )
-        new = direct.fact_of_lines(rows, matched, has_hot_key(rows, "order_id"))
+        if rows.count() <= SMALL_BATCH_LINES:
+            new = direct.fact_of_lines(rows, _narrowed(lookups, rows), has_hot_order=False)
+        else:
+            new = direct.fact_of_lines(rows, lookups, has_hot_key(rows, "order_id"))
         rivals = fact.read(matching=rows.select(FACT_KEY))
         winners = least_per_key(new.unionByName(rivals), FACT_KEY, star.LINE_PREFERENCE)
         fact.upsert(winners, FACT_KEY)
@@ -115,6 +115,17 @@ def load_sales_fact(
     return start(lines, warehouse, "fact_sales", write, options)
 
 
+def _narrowed(lookups: direct.FactLookups, small_batch: DataFrame) -> direct.FactLookups:
+    def matching(table: DataFrame, key: str) -> DataFrame:
+        return table.join(F.broadcast(small_batch.select(key)), key, "semi")
+
+    return direct.FactLookups(
+        products=matching(lookups.products, "product_id"),
+        sellers=matching(lookups.sellers, "seller_id"),
+        orders=matching(lookups.orders, "order_id"),
+    )
+
+
 def seller_revenue_by_month(fact: DataFrame) -> DataFrame:
     """Lines, orders and revenue of each seller in each purchase month."""
     return fact.groupBy("seller_id", month_of("purchased_at").alias("month")).agg(

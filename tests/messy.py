@@ -25,7 +25,7 @@ CATEGORIES = ["cama", "mesa", "banho", "Cama", " mesa", "", "sem_nome"]
 STATUSES = ["delivered"] * 9 + ["Delivered", "approved", "shipped", "canceled", "unavailable"]
 AMOUNTS = ["10.00", "10.00", "10.01", "30.00", "33.33", "3.33", "0.00", "-5.55", "99999999.99"]
 METHODS = ["credit_card", "boleto", "voucher", "VOUCHER", " boleto", "", "transfer_" * 6]
-WORDS = ["ótimo", "O\N{COMBINING ACUTE ACCENT}TIMO", "péssimo", "não", "veio", "é", "2x", "😠", "bom!"]
+WORDS = "ótimo O\N{COMBINING ACUTE ACCENT}TIMO péssimo não veio é 2x 😠 bom!".split()
 PLACES = {
     "01001": (-23.55, -46.63),
     "1001": (-23.56, -46.64),
@@ -62,7 +62,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     def order(number: int) -> dict:
         bought = purchase_time()
         promised = datetime.combine(bought, datetime.min.time()) + timedelta(days=pick([1, 8]))
-        delay = timedelta(hours=pick([-200, -30, -1.2, 0, 0, 6, 72, 168]), microseconds=pick([0, 0, 1]))
+        delay = timedelta(hours=pick([-200, -30, -1.2, 0, 0, 6, 72, 168]))
+        delay += timedelta(microseconds=pick([0, 0, 1]))
         return dict(
             order_id=key("o", 130),
             customer_id=key("c", 64),
@@ -75,7 +76,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         )
 
     def update(number: int) -> dict:
-        changed = datetime(2017, 10, 12, 0, 30) + timedelta(hours=pick([0, 1, 24, 72, 73, 96, 144, 200]))
+        hours = pick([0, 1, 24, 72, 73, 96, 144, 200])
+        changed = datetime(2017, 10, 12, 0, 30) + timedelta(hours=hours)
         received = changed + timedelta(hours=pick([0, 1, 24, 25, 300]))
         status = pick(["approved", "approved", "delivered", "delivered", *STATUSES[8:]])
         change = dict(update_id=number, changed_at=changed, received_at=received)

@@ -29,7 +29,8 @@ def judge_archive(archive: list[dict]) -> Iterator[Verdict]:
         match = re.fullmatch(r"([a-z_]+)-.*\.csv", record["file_name"])
         table = match and f"raw_{match[1]}"
         if table in schemas.RAW and record["record_text"]:
-            origin = [record[name] for name in ("drop_date", "file_name", "header_line", "record_text")]
+            names = ("drop_date", "file_name", "header_line", "record_text")
+            origin = [record[name] for name in names]
             yield Verdict(table, *origin, *_judge(table, *origin[2:]))
 
 
@@ -57,7 +58,8 @@ def _value(field: StructField, text: str):
         return None
     if field.dataType == schemas.TIME:
         try:
-            return datetime.strptime(text, {10: "%Y-%m-%d", 19: "%Y-%m-%d %H:%M:%S"}.get(len(text), ""))
+            layout = {10: "%Y-%m-%d", 19: "%Y-%m-%d %H:%M:%S"}.get(len(text), "")
+            return datetime.strptime(text, layout)
         except ValueError:
             if "timestamp" in field.name or "date" in field.name:
                 return None

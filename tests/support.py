@@ -66,7 +66,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in schemas.SOURCES.items():
         rows = [typed(schema, row) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

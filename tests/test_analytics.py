@@ -24,7 +24,7 @@ def test_large_overlapping_baskets_are_counted_exactly(spark, tmp_path, as_if_la
 
 
 def test_one_huge_basket_counts_without_forming_its_five_billion_pairs(spark):
-    catalogue = spark.range(100_000).select(F.col("id"), F.col("id").cast("string").alias("product_id"))
+    catalogue = spark.range(100_000).withColumn("product_id", F.col("id").cast("string"))
     huge = catalogue.withColumn("order_id", F.lit("huge"))
     couples = catalogue.withColumn("order_id", F.floor(F.col("id") / 2).cast("string"))
     pairs = products.bought_together(huge.union(couples))
@@ -32,15 +32,19 @@ def test_one_huge_basket_counts_without_forming_its_five_billion_pairs(spark):
 
 
 def test_payments_are_allocated_to_the_cent(spark):
-    orders = {"thirds": ("10.00", [1, 1, 1]), "refund": ("-0.01", [5, 5]), "free": ("1.00", [None, -4, 0])}
+    orders = {
+        "thirds": ("10.00", [1, 1, 1]),
+        "refund": ("-0.01", [5, 5]),
+        "free": ("1.00", [None, -4, 0]),
+    }
     lines = [
         dict(order_id=name, order_item_id=number, total_payment=paid, total_value=value)
         for name, (paid, values) in orders.items()
         for number, value in enumerate(values)
     ]
-    allocated = payments.allocation(frame(spark, "fact_sales", lines)).orderBy("order_id", "order_item_id")
+    allocated = sorted(payments.allocation(frame(spark, "fact_sales", lines)).collect())
     amounts = "0.33 0.34 0.33 -0.01 0.00 3.33 3.34 3.33"
-    assert [row.allocated_payment for row in allocated.collect()] == list(map(Decimal, amounts.split()))
+    assert [row.allocated_payment for row in allocated] == list(map(Decimal, amounts.split()))
 
 
 def test_a_leaders_previous_rank_may_lie_far_down(spark):
@@ -48,7 +52,7 @@ def test_a_leaders_previous_rank_may_lie_far_down(spark):
     february = [dict(seller_id=name, purchased_at="2022-02-09", price=5) for name in ("s250", "t")]
     april = [dict(seller_id="s250", purchased_at="2022-04-09", price=5)]
     leaders = sellers.monthly_leaders(frame(spark, "fact_sales", january + february + april))
-    later = leaders.where(F.month("month") > 1).select(F.month("month"), "seller_id", "previous_rank")
+    later = leaders.where("month(month) > 1").select(F.month("month"), "seller_id", "previous_rank")
     assert_same_rows(later, [(2, "s250", 251), (2, "t", None), (4, "s250", None)])
 
 

@@ -9,15 +9,15 @@ from tests.support import assert_same_rows, frame
 
 # A storefront with a single sale, made up for these tests.
 EXPORTS = {
-    "orders-1.csv": "order_id,customer_id,order_status,order_purchase_timestamp,"
+    "shop_orders.csv": "order_id,customer_id,order_status,order_purchase_timestamp,"
     "order_delivered_customer_date,order_estimated_delivery_date\n"
     "o,c,delivered,2022-01-01,2022-01-03,2022-01-05\n",
-    "order_items-1.csv": "order_id,order_item_id,product_id,seller_id,price\no,1,p,s,12.34\n",
-    "customers-1.csv": "customer_id,customer_state\nc, sp\n",
-    "products-1.csv": "product_id\np\n",
-    "our_sellers.csv": "seller_id\ns\n",
+    "shop_order_items.csv": "order_id,order_item_id,product_id,seller_id,price\no,1,p,s,12.34\n",
+    "shop_customers.csv": "customer_id,customer_state\nc, sp\n",
+    "shop_products.csv": "product_id\np\nq,surplus\n",
+    "merchants-1.csv": "seller_id\ns\n",
 }
-ROUTE = ["--route", "raw_sellers=*_sellers.csv"]
+ROUTE = ["--names", "*_{source}.csv", "--route", "raw_sellers=merchants-*.csv"]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,8 @@ def test_queries_and_sql_read_the_stored_tables(spark, run, refreshed, tmp_path,
     report = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(report, [("SP", "Sudeste", 1, 1, Decimal("12.34"), 2)])
 
-    run("sql", refreshed, "SELECT price * quarter FROM dw.fact_sales JOIN dw.dim_time USING (time_id)")
+    statement = "SELECT price * quarter FROM dw.fact_sales JOIN dw.dim_time USING (time_id)"
+    run("sql", refreshed, statement)
     assert "12.34" in capsys.readouterr().out
 
 
@@ -59,6 +60,16 @@ def test_publishing(spark, run, refreshed):
     with embedded_database(spark) as database:
         run("publish", refreshed, database.url)
         assert database.read("agg_monthly_revenue").first().revenue == Decimal("12.34")
+        run("publish", refreshed, database.url, "--tables", "dim_region")
+        assert database.read("dim_region").count() == 27
+
+
+def test_exports_can_be_examined_without_loading_them(run, landing, warehouse, capsys):
+    run("validate", warehouse.path, landing, *ROUTE)
+    assert "extra_fields" in capsys.readouterr().out
+    run("compare", warehouse.path, landing, *ROUTE)
+    assert "removed_keys" in capsys.readouterr().out
+    assert warehouse.table_names() == ["rejected_landing_records"]
 
 
 def test_stages_one_by_one_and_then_an_update(spark, run, landing, warehouse, tmp_path, capsys):
@@ -72,6 +83,8 @@ def test_stages_one_by_one_and_then_an_update(spark, run, landing, warehouse, tm
     run("update", warehouse.path, tmp_path / "changes")
     assert warehouse.read("agg_seller_performance").isEmpty()
 
+    run("compact", warehouse.path)
+    assert warehouse.table("raw_orders").version().changes == []
     run("unused", warehouse.path)
     assert "/dw/fact_sales/data/" in capsys.readouterr().out
 

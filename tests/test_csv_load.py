@@ -73,7 +73,8 @@ def test_streamed_files_equal_a_plain_reading(spark, sample_dir, verdicts):
 
 
 def test_an_empty_archive_loads_nothing(spark, empty_dir):
-    assert_same_rows(queries.extract_load(spark, empty_dir), [(t, None, 0, 0, 0) for t in schemas.RAW])
+    nothing = [(table, None, 0, 0, 0) for table in schemas.RAW]
+    assert_same_rows(queries.extract_load(spark, empty_dir), nothing)
     for query in (queries.csv_load_orders, queries.csv_rejected_records, stream_landing_ingest):
         assert query(spark, empty_dir).isEmpty()
 
@@ -126,7 +127,8 @@ def test_how_values_are_read(spark, tmp_path, table, column, cases):
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "split"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_record_shapes(spark, tmp_path, line_end, whole_file_bytes):
-    lines = ['\N{BYTE ORDER MARK}review_score,"review_id"', "5,a", "", "4", "3,b,", "x,c,d", ",", "x,e"]
+    header = '\N{BYTE ORDER MARK}review_score,"review_id"'
+    lines = [header, "5,a", "", "4", "3,b,", "x,c,d", ",", "x,e"]
     land(tmp_path, "order_reviews-1.csv", line_end.join(lines) + line_end)
     rows = parse(spark, tmp_path, "raw_order_reviews", whole_file_bytes=whole_file_bytes)
     assert_same_rows(
@@ -208,7 +210,8 @@ def test_an_archive_is_restored_whatever_its_names_and_sizes(spark, tmp_path):
     records = [("seller_id,seller_city", f"s{number},lins") for number in range(200)]
     records += [("seller_city,seller_id", 'x,"two\nlines"'), ("seller_city,seller_id", "")]
     archive = [
-        dict(record_id=n, drop_date="2022-10-01", file_name=name, header_line=head, record_text=text)
+        dict(record_id=n, drop_date="2022-10-01", file_name=name)
+        | dict(header_line=head, record_text=text)
         for n, (head, text) in enumerate(records)
     ]
     landing.restore(frame(spark, "landing_records", archive), str(tmp_path / "out"), part_bytes=500)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_mart.analytics import estimates, queries
-from tests.support import read_table, rows_of_definition
+from tests.support import read_table, rows_of_definition, run_sql
 
 
 @pytest.fixture(params=["large_dir", "messy_dir", "empty_dir"])
@@ -56,7 +56,7 @@ def test_delivery_percentiles(spark, data_dir):
 
 
 def test_rolling_buyers(spark, data_dir):
-    buyer_of = {r["customer_id"]: r["buyer_id"] for r in rows_of_definition(data_dir, "account_buyers")}
+    buyer_of = dict(run_sql(data_dir, "SELECT customer_id, buyer_id FROM account_buyers").rows)
     daily = defaultdict(list)
     for line in rows_of_definition(data_dir, "fact_sales"):
         if line["customer_id"] in buyer_of:

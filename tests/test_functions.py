@@ -31,7 +31,8 @@ def test_rounded_ratio_rounds_the_exact_quotient_half_away_from_zero(spark, plac
 
 def test_ratios_are_null_for_a_zero_denominator(spark):
     one, zero = F.lit(1), F.lit(0)
-    assert evaluate(spark, numeric.percentage(one, zero), numeric.fraction(one, zero)) == (None, None)
+    ratios = numeric.percentage(one, zero), numeric.fraction(one, zero)
+    assert evaluate(spark, *ratios) == (None, None)
 
 
 def test_times_in_a_daylight_saving_gap_are_not_shifted(spark):
@@ -64,9 +65,10 @@ def test_is_one_of_handles_null_and_ancient_dates(spark):
 
 
 def test_spelling_key_and_terms(spark):
-    texts = ["\tsão  joão-d'el rei 2\N{NO-BREAK SPACE}", "É O\N{COMBINING ACUTE ACCENT}TIMO", "--", None]
+    texts = ["\tsão  joão-d'el rei 2\N{NO-BREAK SPACE}", "É O\N{COMBINING ACUTE ACCENT}TIMO"]
+    texts += ["--", None]
     rows = literal_rows(spark, [(value,) for value in texts], schemas.columns(text=TEXT))
-    assert list(map(tuple, rows.select(text.spelling_key("text"), text.terms("text")).collect())) == [
+    assert rows.select(text.spelling_key("text"), text.terms("text")).collect() == [
         ("sao joao d el rei 2", ["são", "joão", "rei"]),
         ("E OTIMO", ["ótimo"]),
         ("", []),

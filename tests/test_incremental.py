@@ -101,7 +101,8 @@ def test_an_append_leaves_stored_rows_alone_and_can_be_retried(corrected):
     with stop_before_publishing("fact_sales"):
         fact.append_new_lines(warehouse, changed_orders)
 
-    assert_same_rows(fact.append_new_lines(warehouse, changed_orders).select("order_id"), [("jun",)])
+    added = fact.append_new_lines(warehouse, changed_orders)
+    assert_same_rows(added.select("order_id"), [("jun",)])
     assert fact.append_new_lines(warehouse, changed_orders).isEmpty()
     assert files < set(table.read().inputFiles())
     months = table.read().select("order_id", F.month("time_id"))
@@ -111,7 +112,8 @@ def test_an_append_leaves_stored_rows_alone_and_can_be_retried(corrected):
 def test_a_status_run_may_span_many_slices(spark, tmp_path, as_if_large):
     statuses = ["approved"] * 3 + [None] * 400 + ["shipped", "approved"] * 30
     updates = [
-        dict(update_id=n, order_id="o", order_status=status, changed_at=at(f"2022-10-{1 + n // 99:02}"))
+        dict(update_id=n, order_id="o", order_status=status)
+        | dict(changed_at=at(f"2022-10-{1 + n // 99:02}"))
         for n, status in enumerate(statuses)
     ]
     data_dir = write_tables(tmp_path, order_updates=updates)

@@ -53,13 +53,20 @@ def test_category_falls_back_from_translation_to_original_to_unknown(spark):
     categories = {"twice": "cama", "untranslated": "mesa", "empty": "", "none": None}
     raw = [dict(product_id=key, product_category_name=name) for key, name in categories.items()]
     words = [("cama", "bed"), ("cama", "cot"), (None, "nothing"), ("Mesa", "table")]
-    translations = [dict(zip(schemas.RAW["raw_category_translation"].names, pair)) for pair in words]
+    names = schemas.RAW["raw_category_translation"].names
+    translations = [dict(zip(names, pair)) for pair in words]
     staged = staging.products(
         frame(spark, "raw_products", raw), frame(spark, "raw_category_translation", translations)
     )
     assert_same_rows(
         staged.select("product_id", "category_en"),
-        [("twice", "bed"), ("twice", "cot"), ("untranslated", "mesa"), ("empty", ""), ("none", "unknown")],
+        [
+            ("twice", "bed"),
+            ("twice", "cot"),
+            ("untranslated", "mesa"),
+            ("empty", ""),
+            ("none", "unknown"),
+        ],
     )
 
 
@@ -89,7 +96,8 @@ def test_which_review_of_an_order_is_kept(spark):
         ("tied", "r6", 5, "2017-01-01"),
     ]
     names = ["order_id", "review_id", "review_score", "review_creation_date"]
-    staged = staging.reviews(frame(spark, "raw_order_reviews", [dict(zip(names, row)) for row in rows]))
+    raw = frame(spark, "raw_order_reviews", [dict(zip(names, row)) for row in rows])
+    staged = staging.reviews(raw)
     kept = [("latest", "r2"), ("undated", "r5"), ("tied", "r6")]
     assert_same_rows(staged.select("order_id", "review_id"), kept)
 
@@ -99,7 +107,8 @@ def test_payments_are_summed_per_order(spark):
     rows += [("a", None, None, -1), ("b", None, None, None)]
     names = ["order_id", "payment_type", "payment_installments", "payment_value"]
     raw = frame(spark, "raw_order_payments", [dict(zip(names, row)) for row in rows])
-    assert_same_rows(staging.payments(raw), [("a", "credit_card+voucher", 19, 3), ("b", None, None, None)])
+    expected = [("a", "credit_card+voucher", 19, 3), ("b", None, None, None)]
+    assert_same_rows(staging.payments(raw), expected)
 
 
 def test_weeks_are_iso_weeks_and_sunday_is_day_zero(stage_orders):
@@ -107,7 +116,10 @@ def test_weeks_are_iso_weeks_and_sunday_is_day_zero(stage_orders):
     orders = stage_orders(*({"order_purchase_timestamp": day} for day in days))
     assert_same_rows(
         star.time_dimension(orders),
-        [(date(2016, 1, day), 2016, 1, 1, 53, weekday) for day, weekday in [(1, 5), (2, 6), (3, 0)]],
+        [
+            (date(2016, 1, day), 2016, 1, 1, 53, weekday)
+            for day, weekday in [(1, 5), (2, 6), (3, 0)]
+        ],
     )
 
 
@@ -127,7 +139,9 @@ def test_the_fact_is_the_same_from_staging_and_straight_from_raw(spark, messy_di
 def test_means_skip_unreviewed_orders_and_round_halves_up(fact_of):
     scores = [4] * 7 + [5, 0]
     january = [dict(review_score=score, delivery_days=12.25, price=1) for score in scores]
-    february = dict(purchased_at="2017-02-28 23:59", review_score=0, delivery_days=-1.05, is_on_time=False)
+    february = dict(
+        purchased_at="2017-02-28 23:59", review_score=0, delivery_days=-1.05, is_on_time=False
+    )
     assert_same_rows(
         reports.monthly_revenue(fact_of(*january, february)),
         [
@@ -140,7 +154,8 @@ def test_means_skip_unreviewed_orders_and_round_halves_up(fact_of):
 def test_a_state_outside_the_regions_keeps_its_row(spark, fact_of):
     fact = fact_of(*({"customer_state": state} for state in ("SP", "XX", None)))
     report = reports.state_revenue(fact, star.region_dimension(spark))
-    assert_same_rows(report.select("state", "region"), [("SP", "Sudeste"), ("XX", None), (None, None)])
+    expected = [("SP", "Sudeste"), ("XX", None), (None, None)]
+    assert_same_rows(report.select("state", "region"), expected)
 
 
 def test_the_payment_report_counts_an_order_once(fact_of):
@@ -148,28 +163,37 @@ def test_the_payment_report_counts_an_order_once(fact_of):
     cards = [dict(payment_type="credit_card", total_payment=5, max_installments=n) for n in (2, 3)]
     assert_same_rows(
         reports.payment_analysis(fact_of(large, large, large, *cards, dict(total_payment=99))),
-        [("boleto", 1, 30, 1, Decimal("33.3")), ("credit_card", 2, 10, Decimal("2.5"), Decimal("66.7"))],
+        [
+            ("boleto", 1, 30, 1, Decimal("33.3")),
+            ("credit_card", 2, 10, Decimal("2.5"), Decimal("66.7")),
+        ],
     )
 
 
 def test_the_median_delivery_time_is_interpolated(fact_of):
-    fact = fact_of(*(dict(delivery_days=days, is_on_time=days < 5) for days in (1.0, 2.0, 4.0, 10.0)))
+    fact = fact_of(*(dict(delivery_days=n, is_on_time=n < 5) for n in (1.0, 2.0, 4.0, 10.0)))
     assert_same_rows(reports.delivery_analysis(fact), [(None, Decimal("4.3"), 1, 10, 3, 75, 4)])
 
 
 def test_reports_are_displayed_with_null_as_the_greatest_value(fact_of):
     prices = {"low": 1, "none": None, "high": 9}
     fact = fact_of(*(dict(category_en=name, price=price) for name, price in prices.items()))
-    report = reports.in_reading_order("agg_category_performance", reports.category_performance(fact))
+    categories = reports.category_performance(fact)
+    report = reports.in_reading_order("agg_category_performance", categories)
     assert [row.category for row in report.collect()] == ["none", "high", "low"]
 
 
 @pytest.mark.parametrize(
-    "price, value, status", [("2.50", 3, "PASS"), ("0.01", 0, "PASS"), ("-2.50", -3, "FAIL"), (None, None, "FAIL")]
+    "price, value, status",
+    [("2.50", 3, "PASS"), ("0.01", 0, "PASS"), ("-2.50", -3, "FAIL"), (None, None, "FAIL")],
 )
 def test_closing_checks(fact_of, price, value, status):
     fact = fact_of(dict(price=price), dict(order_id=None))
     assert_same_rows(
         closing.closing_checks(fact, reports.monthly_revenue(fact), min_fact_rows=1),
-        [("fact_sales_count", 2, "PASS"), ("null_order_id", 1, "FAIL"), ("max_monthly_revenue", value, status)],
+        [
+            ("fact_sales_count", 2, "PASS"),
+            ("null_order_id", 1, "FAIL"),
+            ("max_monthly_revenue", value, status),
+        ],
     )

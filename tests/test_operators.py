@@ -14,7 +14,7 @@ from retail_mart.operators.frames import literal_rows
 from retail_mart.operators.joins import lookup, with_key_in
 from retail_mart.operators.nearest import nearest_sites
 from retail_mart.operators.quantiles import quantile, twice_median, with_positions
-from retail_mart.operators.ranking import least_per_key
+from retail_mart.operators.ranking import least_per_key, least_whole_row_per_key
 from retail_mart.operators.running import SLICE, running_totals, sliced
 from retail_mart.operators.series import fill_gaps
 from retail_mart.schemas import BIGINT, DATE, DOUBLE, TEXT, TIME
@@ -51,9 +51,11 @@ def test_with_key_in_keeps_each_matching_row_once(spark):
 
 
 def test_least_per_key_keeps_one_whole_row_with_nulls_last(spark):
-    rows = [("k", None, "a"), ("k", "é", "b"), ("k", "z", None), ("k", "z", "y"), (None, None, None)]
-    least = least_per_key(rows_of(spark, rows, key=TEXT, x=TEXT, y=TEXT), ["key"])
-    assert_same_rows(least, [("k", "z", "y"), (None, None, None)])
+    copies = [("k", None, "a"), ("k", "é", "b"), ("k", "z", None), ("k", "z", "y")]
+    rows = rows_of(spark, [*copies, (None, None, None)], key=TEXT, x=TEXT, y=TEXT)
+    expected = [("k", "z", "y"), (None, None, None)]
+    assert_same_rows(least_per_key(rows, ["key"], ["x", "y"]), expected)
+    assert_same_rows(least_whole_row_per_key(rows, ["key"]), expected)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -88,7 +90,8 @@ def test_quantiles_are_exact(spark, as_if_large):
         for key, values in groups.items()
     ]
 
-    counts = rows_of(spark, numbers, key=TEXT, n=BIGINT, value=BIGINT).groupBy("key", "value").count()
+    rows = rows_of(spark, numbers, key=TEXT, n=BIGINT, value=BIGINT)
+    counts = rows.groupBy("key", "value").count()
     picks = [twice_median("value"), *(quantile("value", level) for level in ("0", "0.9", "1"))]
     placed = with_positions(counts, ["key"], "value", "count")
     assert_same_rows(placed.groupBy("key").agg(*picks), expected)
@@ -103,7 +106,8 @@ def test_connected_components_follow_long_chains_and_hubs(spark):
     expected = [(node, 1000) for node in range(1001, 1300)]
     expected += [(node, 2000) for node in range(2001, 2100)] + [(2, 1), (3, 1)]
 
-    assert_same_rows(connected_components(rows_of(spark, edges, a=BIGINT, b=BIGINT), "a", "b"), expected)
+    links = rows_of(spark, edges, a=BIGINT, b=BIGINT)
+    assert_same_rows(connected_components(links, "a", "b"), expected)
 
 
 def test_nearest_sites_equal_a_brute_force_search(spark):

@@ -47,7 +47,7 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(spark, small_skew_limits):
     assert not is_split(rows.join(table, "key"))
 
 
-def test_the_fact_splits_a_hot_product_seller_and_order(spark, large_dir, tmp_path, small_skew_limits):
+def test_the_fact_splits_each_kind_of_hot_key(spark, large_dir, tmp_path, small_skew_limits):
     tables = Tables(spark, large_dir)
     hot = tables["raw_order_items"].dropna().first()
     line = F.monotonically_increasing_id()
@@ -70,7 +70,8 @@ def test_the_fact_splits_a_hot_product_seller_and_order(spark, large_dir, tmp_pa
 
 def test_a_broadcast_is_hinted_only_below_the_limit(spark, as_if_large):
     def is_broadcast(limit: int) -> bool:
-        return "Broadcast" in plan_of(spark.range(9).join(broadcast_if_small(spark.range(99), limit), "id"))
+        measured = broadcast_if_small(spark.range(99), limit)
+        return "Broadcast" in plan_of(spark.range(9).join(measured, "id"))
 
     assert is_broadcast(10_000) and not is_broadcast(100)
 
@@ -80,16 +81,17 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir, configure):
     plan = plan_of(QUERIES["fact_sales"](spark, sample_dir))
     assert "EqualTo(order_status,delivered)" in plan
     assert plan.count("FileScan") == len(RAW)
-    for unused in ("review_comment_message", "shipping_limit_date", "customer_city", "product_weight_g"):
+    for unused in ("review_comment", "shipping_limit_date", "customer_city", "product_weight_g"):
         assert unused not in plan
 
 
 @pytest.mark.parametrize(
     "name, unread",
     [
-        ("agg_monthly_revenue", ["payment_value"]),
-        ("agg_payment_analysis", ["review_creation_date"]),
-        ("agg_state_revenue", ["payment_value", "review_creation_date"]),
+        ("agg_category_performance", ["payment_value"]),
+        ("agg_monthly_revenue", ["payment_value", "name_english"]),
+        ("agg_payment_analysis", ["review_creation_date", "name_english"]),
+        ("agg_state_revenue", ["payment_value", "review_creation_date", "name_english"]),
     ],
 )
 def test_a_report_skips_the_tables_it_has_no_use_for(spark, sample_dir, name, unread):
@@ -99,4 +101,10 @@ def test_a_report_skips_the_tables_it_has_no_use_for(spark, sample_dir, name, un
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(QUERIES["stg_reviews"](spark, sample_dir)))
+    plan = plan_of(QUERIES["stg_reviews"](spark, sample_dir))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["dim_customer", "dim_seller", "stg_reviews", "stg_payments"])
+def test_one_row_per_key_takes_one_shuffle(spark, sample_dir, name):
+    assert plan_of(QUERIES[name](spark, sample_dir)).count("Exchange") == 1

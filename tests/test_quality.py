@@ -1,13 +1,16 @@
-from collections import Counter
-
-import pytest
+from collections import Counter, defaultdict
+from datetime import date
 
 from retail_mart import schemas
 from retail_mart.plans.recipes import Tables
 from retail_mart.quality import queries
+from retail_mart.quality.exports import export_changes
+from retail_mart.quality.keys import NATURAL_KEYS
 from retail_mart.quality.reconciliation import reconcile_lines, reconcile_payments
 from retail_mart.quality.values import price_outliers
-from tests.support import assert_same_rows, frame, read_table, run_sql
+from retail_mart.sources.landing import LandingFolder
+from tests.plain_csv import judge_archive
+from tests.support import assert_same_rows, frame, read_table, run_sql, write_tables
 
 
 def test_the_column_profile_equals_plain_counting(spark, any_dir):
@@ -17,7 +20,8 @@ def test_the_column_profile_equals_plain_counting(spark, any_dir):
         for field in schema:
             values = Counter(row[field.name] for row in rows)
             nulls = values.pop(None, 0)
-            longest = max(map(len, values), default=None) if field.dataType == schemas.TEXT else None
+            is_text = field.dataType == schemas.TEXT
+            longest = max(map(len, values), default=None) if is_text else None
             commonest = max(values.values(), default=0)
             expected.append((table, field.name, len(rows), nulls, len(values), commonest, longest))
     assert len(expected) == 47
@@ -48,7 +52,8 @@ def test_payments_may_be_off_by_one_cent(spark):
     findings = reconcile_payments(
         frame(spark, "raw_order_items", items), frame(spark, "raw_order_payments", payments)
     )
-    assert_same_rows(findings.select("order_id", "finding"), [("over", "overpaid"), ("under", "underpaid")])
+    expected = [("over", "overpaid"), ("under", "underpaid")]
+    assert_same_rows(findings.select("order_id", "finding"), expected)
 
 
 def test_a_price_at_exactly_three_times_the_median_is_no_outlier(spark):
@@ -56,3 +61,55 @@ def test_a_price_at_exactly_three_times_the_median_is_no_outlier(spark):
     lines = [dict(order_item_id=n, product_id="p", price=price) for n, price in enumerate(prices)]
     outliers = price_outliers(frame(spark, "raw_order_items", lines * 2))
     assert_same_rows(outliers.select("order_item_id", "direction"), [(0, "low"), (5, "high")])
+
+
+def test_conflicting_records_equal_a_plain_comparison(spark, any_dir):
+    expected = []
+    for table, key in NATURAL_KEYS.items():
+        copies = defaultdict(list)
+        for row in read_table(any_dir, table):
+            copies[tuple(row[name] for name in key)].append(row)
+        for values, rows in copies.items():
+            differing = [name for name in rows[0] if len({row[name] for row in rows}) > 1]
+            if differing and None not in values:
+                expected.append((table, ",".join(map(str, values)), len(rows), ",".join(differing)))
+    assert_same_rows(queries.conflicting_records(spark, any_dir), expected)
+
+
+def test_rows_conflict_even_if_only_a_null_or_a_border_has_moved(spark, tmp_path):
+    addresses = {"null": [("x", None), (None, "x")], "border": [("ab", "c"), ("a", "bc")]}
+    sellers = [
+        dict(seller_id=name, seller_city=city, seller_state=state)
+        for name, copies in addresses.items()
+        for city, state in copies
+    ]
+    found = queries.key_violations(spark, write_tables(tmp_path, raw_sellers=sellers))
+    assert found.where("table_name = 'raw_sellers'").first().conflicting_keys == 2
+
+
+def test_export_changes_equal_a_plain_comparison(spark, sample_dir):
+    exports = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
+    for verdict in judge_archive(read_table(sample_dir, "landing_records")):
+        key = verdict.row and tuple(verdict.row[name] for name in NATURAL_KEYS[verdict.table])
+        if key and None not in key:
+            exports[verdict.table][verdict.drop_date][key].add(tuple(verdict.row.values()))
+    expected = []
+    for table, drops in exports.items():
+        if len(drops) > 1:
+            dates = sorted(drops)[-2:]
+            then, now = (drops[day] for day in dates)
+            same = Counter(then[key] == now[key] for key in then.keys() & now.keys())
+            added, removed = len(now.keys() - then.keys()), len(then.keys() - now.keys())
+            expected.append((table, *dates, added, removed, same[False], same[True]))
+    assert expected
+    assert_same_rows(queries.export_changes(spark, sample_dir), expected)
+
+
+def test_an_export_that_was_cut_short_shows_as_removed_keys(spark, tmp_path):
+    # Exports made up for this test. The first is undated.
+    (tmp_path / "2022-11-01").mkdir()
+    (tmp_path / "sellers-1.csv").write_text("seller_id,seller_city\na,x\nb,x\nc,x\nd,x\n")
+    (tmp_path / "2022-11-01/sellers-1.csv").write_text("seller_city,seller_id\nx,a\nx,a\ny,b\nx,e")
+    (tmp_path / "2022-11-01/orders-1.csv").write_text("order_id\nonly once\n")
+    changes = export_changes(LandingFolder(spark, str(tmp_path)))
+    assert_same_rows(changes, [("raw_sellers", None, date(2022, 11, 1), 1, 2, 1, 1)])

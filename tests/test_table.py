@@ -79,6 +79,16 @@ def test_upsert_replaces_all_rows_of_a_key_and_can_delete(spark, table, pairs):
     assert_same_rows(table.read(), expected)
 
 
+def test_compaction_joins_appended_pieces_once(table, pairs):
+    for number in range(3):
+        table.append(pairs(("a", number)), batch=number)
+    compacted = table.compact()
+    assert (len(compacted.folders), compacted.notes) == (1, {"batch": 2})
+    assert table.compact() == compacted
+    assert len(table.superseded_versions()) == len(table.unused_folders()) == 3
+    assert_same_rows(table.read(), [("a", 0), ("a", 1), ("a", 2)])
+
+
 def test_many_upserts_are_merged_without_rewriting_the_table(table, pairs, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_CHANGE_FOLDERS", 2)
     table.replace(pairs(("kept", 0), ("counter", 0)))
@@ -87,7 +97,8 @@ def test_many_upserts_are_merged_without_rewriting_the_table(table, pairs, monke
         table.upsert(pairs(("counter", number), (f"k{number}", 0)), ["key"])
     assert table.version().folders == base
     assert len(table.version().changes) == 2
-    assert_same_rows(table.read(), [("kept", 0), ("counter", 4), *((f"k{n}", 0) for n in range(1, 5))])
+    added = [(f"k{number}", 0) for number in range(1, 5)]
+    assert_same_rows(table.read(), [("kept", 0), ("counter", 4), *added])
 
 
 def test_replacing_months_touches_only_those_months(spark, tmp_path):
@@ -128,6 +139,7 @@ def test_views_show_stored_attached_and_empty_tables(spark, warehouse, pairs, me
     assert spark.table("reporting.agg_empty").isEmpty()
     assert_same_rows(spark.table("live.live_pairs"), [("a", 1)])
     assert_same_rows(spark.table("raw.sellers"), warehouse.read("raw_sellers"))
+    assert warehouse.table("live_pairs").version().number == 1
 
 
 def session_stub(master: str, **settings):
