@@ -124,7 +124,8 @@ def _publish(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a live table current from the files that arrive in a folder."""
-    _start_stream(args.job, args.inbox, warehouse, StreamOptions(args.every)).awaitTermination()
+    options = StreamOptions(every=args.every, forget_after=args.forget_after)
+    _start_stream(args.job, args.inbox, warehouse, options).awaitTermination()
 
 
 def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -242,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("inbox", help="the landing folder, or one Parquet folder per table")
     streaming.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    streaming.add_argument("--forget-after", help="such as '7 days': how long change ids are kept")
 
     command(_query).add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     command(_sql).add_argument("statement")

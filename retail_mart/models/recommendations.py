@@ -1,19 +1,23 @@
-"""Products to recommend, from the categories a buyer favours and what others buy in them.
+"""Products to recommend, from what goes with a buyer's products and from their categories.
 
-Most buyers have bought too little for collaborative filtering, but they do return to categories.
-The model sees a purchase as choosing a shelf and then a product by its popularity on that shelf.
-Each category is a shelf, weighted by the products the buyer owns from it, and the whole catalogue
-is one more. A product's score is its probability of being the next purchase.
+Most buyers have bought too little for matrix factorization. Two simpler signals work, and a product
+scores by the stronger one:
 
-A buyer who owns n products of a shelf finds its ten best others among the first n + 10. So the
-best products overall are found exactly, from a number of candidates linear in the purchases.
+- Companions. Products that often follow each other in orders go together. Only neighbouring lines
+  are paired, so the work is linear however large an order is.
+- Shelves. Each category is a shelf, weighted by the products the buyer owns from it, and the whole
+  catalogue is one more. A product gets that weight times its share of the shelf's buyers.
+
+A buyer who owns n products of a shelf finds its ten best others among the first n + 10. So the best
+products overall are found exactly, from a number of candidates linear in the purchases.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_mart.concurrency import side_by_side
 from retail_mart.functions.numeric import fraction, or_zero
 from retail_mart.models import training
 from retail_mart.models.training import HOLD_OUT_FROM, Evaluated
@@ -21,13 +25,18 @@ from retail_mart.operators.joins import lookup, with_key_in
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.ranking import top_per_key
 from retail_mart.operators.running import running_totals
-from retail_mart.schemas import TEXT
+from retail_mart.schemas import BIGINT, FACT_KEY, TEXT
 from retail_mart.sources.table import Table
 
 PER_BUYER = 10
 
 # The whole catalogue, the shelf named null, weighs as much as this many owned products.
-CATALOGUE_WEIGHT = 2.0
+CATALOGUE_WEIGHT = 8.0
+
+# A companion makes up at least this share of a product's neighbours, so there are fewer than 20.
+# Every product is taken to have a few more neighbours than were seen, which damps coincidences.
+COMPANION_SHARE = 0.05
+UNSEEN_NEIGHBOURS = 5
 
 _PLACES_PER_TASK = 4096
 _PURCHASE = ["buyer_id", "product_id"]
@@ -41,19 +50,38 @@ def recommend_products(
     Reports the share of returning buyers who later bought one, beside that of the bestsellers.
     """
     is_past = training.before("purchased_at", hold_out_from).alias("is_past")
-    purchases = materialize(sales.select(*_PURCHASE, "category_en", is_past).distinct())
-    owned, later = purchases.where("is_past"), purchases.where(~F.col("is_past"))
+    lines = materialize(sales.select(*FACT_KEY, *_PURCHASE, "category_en", is_past))
+    past = lines.where("is_past")
+    owned = materialize(past.select(*_PURCHASE, "category_en").distinct())
     shelves = materialize(_shelves(owned))
-    table.replace(_best_unowned(_interests(owned), shelves, owned))
 
-    later = materialize(with_key_in(later, owned, "buyer_id"))
-    owned = with_key_in(owned, later, "buyer_id")
-    bestsellers = _best_unowned(_interests(owned).where(F.isnull("shelf")), shelves, owned)
-    return training.report(
-        table.read(),
-        folder,
-        hit_rate=_hit_rate(table.read(), later),
-        baseline_hit_rate=_hit_rate(bestsellers, later),
+    companions = lookup(owned, _companions(past), "product_id").select(
+        "buyer_id", F.col("companion").alias("product_id"), "score"
+    )
+    candidates = _from_shelves(_on_both_shelves(owned), shelves).unionByName(companions)
+    table.replace(_best_unowned(candidates, owned))
+
+    later = lines.where(~F.col("is_past")).select(_PURCHASE).distinct()
+    return training.report(table.read(), folder, **_hit_rates(table.read(), shelves, owned, later))
+
+
+def _companions(lines: DataFrame) -> DataFrame:
+    """Each product's companions, with their share of its neighbours as `score`."""
+    number = F.col("order_item_id").cast(BIGINT)
+    earlier = lines.select("order_id", (number + 1).alias("line"), F.col("product_id").alias("a"))
+    following = lines.select("order_id", number.alias("line"), F.col("product_id").alias("b"))
+    neighbours = materialize(
+        earlier.join(following, ["order_id", "line"])
+        .where(F.col("a") != F.col("b"))
+        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "companion"))
+        .groupBy("product_id", "companion")
+        .count()
+    )
+    totals = neighbours.groupBy("product_id").agg(F.sum("count").alias("total"))
+    return (
+        lookup(neighbours, totals, "product_id")
+        .withColumn("score", fraction("count", F.col("total") + UNSEEN_NEIGHBOURS))
+        .where(F.col("score") >= COMPANION_SHARE)
     )
 
 
@@ -80,13 +108,9 @@ def _shelves(owned: DataFrame) -> DataFrame:
     )
 
 
-def _interests(owned: DataFrame) -> DataFrame:
-    """How many products each buyer owns from each shelf, and in all."""
-    counts = _on_both_shelves(owned).groupBy("buyer_id", "shelf").agg(F.count("*").alias("owns"))
-    return counts.withColumn("owns_in_all", F.max("owns").over(Window.partitionBy("buyer_id")))
-
-
-def _best_unowned(interests: DataFrame, shelves: DataFrame, owned: DataFrame) -> DataFrame:
+def _from_shelves(shelved_purchases: DataFrame, shelves: DataFrame) -> DataFrame:
+    """For each buyer, enough leading products of each of their shelves, with a `score`."""
+    interests = shelved_purchases.groupBy("buyer_id", "shelf").agg(F.count("*").alias("owns"))
     depth = F.col("owns") + PER_BUYER
     first_places = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))
     last_in_task = F.least(F.col("first_place") + (_PLACES_PER_TASK - 1), depth)
@@ -96,10 +120,12 @@ def _best_unowned(interests: DataFrame, shelves: DataFrame, owned: DataFrame) ->
         .repartition("buyer_id", "first_place")
         .withColumn("place", F.explode(F.sequence("first_place", last_in_task)))
     )
-    weight = F.col("owns") * or_zero("category_share") + CATALOGUE_WEIGHT * F.col("catalogue_share")
-    candidates = lookup(places, shelves, ["shelf", "place"], nulls_match=True).select(
-        *_PURCHASE, (weight / (F.col("owns_in_all") + CATALOGUE_WEIGHT)).alias("score")
-    )
+    score = F.col("owns") * or_zero("category_share") + CATALOGUE_WEIGHT * F.col("catalogue_share")
+    found = lookup(places, shelves, ["shelf", "place"], nulls_match=True)
+    return found.select(*_PURCHASE, score.alias("score"))
+
+
+def _best_unowned(candidates: DataFrame, owned: DataFrame) -> DataFrame:
     unowned = (
         candidates.unionByName(owned.select(_PURCHASE), allowMissingColumns=True)
         .groupBy(*_PURCHASE)
@@ -111,7 +137,18 @@ def _best_unowned(interests: DataFrame, shelves: DataFrame, owned: DataFrame) ->
     return best.select("buyer_id", "product_rank", "product_id", "score")
 
 
-def _hit_rate(recommendations: DataFrame, later: DataFrame) -> float | None:
-    matched = later.join(recommendations, _PURCHASE, "left")
-    buyers = matched.groupBy("buyer_id").agg((F.count("score") > 0).cast("int").alias("hit"))
-    return buyers.agg(F.avg("hit")).first()[0]
+def _hit_rates(
+    recommended: DataFrame, shelves: DataFrame, owned: DataFrame, later: DataFrame
+) -> dict[str, float | None]:
+    later = materialize(with_key_in(later, owned, "buyer_id"))
+    owned = with_key_in(owned, later, "buyer_id")
+    in_catalogue = owned.withColumn("shelf", F.lit(None).cast(TEXT))
+    bestsellers = _best_unowned(_from_shelves(in_catalogue, shelves), owned)
+
+    def hit_rate(lists: DataFrame) -> float | None:
+        matched = later.join(lists, _PURCHASE, "left")
+        buyers = matched.groupBy("buyer_id").agg((F.count("score") > 0).cast("int").alias("hit"))
+        return buyers.agg(F.avg("hit")).first()[0]
+
+    ours, baseline = side_by_side(later.sparkSession, hit_rate, [recommended, bestsellers])
+    return {"hit_rate": ours, "baseline_hit_rate": baseline}

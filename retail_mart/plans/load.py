@@ -54,31 +54,36 @@ def _load_export(
         return
 
     folder = table.new_folder()
-    counts = _write_by_verdict(landing.read([export]), schema, folder)
-    bad = table.scan([f"{folder}/accepted=false"] if counts["rejected"] else [], QUARANTINE)
+    seen = _write_by_verdict(landing.read([export]), schema, folder)
+    bad = table.scan([f"{folder}/accepted=false"] if seen["rejected"] else [], QUARANTINE)
     warehouse.table(quarantine_of(export.table)).replace(bad)
-    good = [f"{folder}/accepted=true"] if counts["accepted"] else []
+    good = [f"{folder}/accepted=true"] if seen["accepted"] else []
     table.attach(good, schema, source=source, drop_date=drop_date, files=export.files)
     log.info(
         "Loaded %s: %d rows from %d files, %d rejected, columns %s",
         export.table,
-        counts["accepted"],
+        seen["accepted"],
         export.files,
-        counts["rejected"],
+        seen["rejected"],
         ", ".join(schema.names),
     )
+    if seen["odd_header"] is not None:
+        log.warning("A file of %s lacks or adds columns: %s", export.table, seen["odd_header"])
 
 
-def _write_by_verdict(records: DataFrame, schema: StructType, folder: str) -> dict[str, int]:
+def _write_by_verdict(records: DataFrame, schema: StructType, folder: str) -> dict:
     """Parse, count and write the records in one pass, the sound and the bad in a folder each."""
-    counts = Observation()
+    seen = Observation()
     observed = records.observe(
-        counts, F.count_if(accepted()).alias("accepted"), F.count("reason").alias("rejected")
+        seen,
+        F.count_if(accepted()).alias("accepted"),
+        F.count("reason").alias("rejected"),
+        F.min(F.when(~F.col("header_fits"), F.col("header_line"))).alias("odd_header"),
     )
     evidence = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in QUARANTINE.names]
     judged = observed.selectExpr(*schema.names, *evidence, "reason IS NULL AS accepted")
     judged.write.partitionBy("accepted").parquet(folder)
-    return counts.get
+    return seen.get
 
 
 def load_totals(warehouse: Warehouse) -> DataFrame:

@@ -8,8 +8,9 @@ string functions, which also keeps the exact text of each record for quarantine.
 Commas separate fields. Double quotes enclose commas, line breaks and doubled quotes. A backslash is
 an ordinary character. Lines end in LF or CR LF.
 
-Both readers return the `origin` columns, `header_line`, `record_text`, the schema's columns, and
-`reason`, which is null for a sound record. `origin` may use the column `path`.
+Both readers return the `origin` columns, which may use the column `path`; `header_line`;
+`header_fits`, whether it names just the declared columns; `record_text`; the schema's columns; and
+`reason`, which is null for a sound record.
 """
 
 from collections.abc import Mapping
@@ -122,6 +123,7 @@ def _with_layout(files: DataFrame, schema: StructType, origin: Mapping[str, Colu
         files.withColumns({**origin, "header_line": header_line})
         .withColumn("names", _fields("header_line"))
         .selectExpr("*", f"array({positions}) AS positions", "size(names) AS width")
+        .selectExpr("*", f"array_min(positions) >= 0 AND width = {len(schema)} AS header_fits")
     )
 
 
@@ -131,7 +133,7 @@ def _parse(records: DataFrame, schema: StructType, origin: list[str]) -> DataFra
     Empty fields, missing trailing fields and columns that the header lacks are null. Surplus
     fields give the reason 'extra_fields', and a value that doesn't fit its column 'bad_value'.
     """
-    kept = [*origin, "header_line", "record_text"]
+    kept = [*origin, "header_line", "header_fits", "record_text"]
     texts = [f"get(fields, positions[{n}]) AS text_{name}" for n, name in enumerate(schema.names)]
     reason = F.when(F.col("has_surplus"), "extra_fields").when(_has_bad_value(schema), "bad_value")
     return (

@@ -5,7 +5,7 @@ import pytest
 
 from retail_mart.session import build_session
 from retail_mart.sources.warehouse import Warehouse
-from tests.messy import messy_tables
+from tests.messy import extreme_tables, messy_tables
 from tests.support import AS_IF_LARGE, write_tables
 
 
@@ -51,6 +51,11 @@ def messy_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables(seed=11))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -8,6 +8,8 @@ test session's zone skipped on 2017-10-15.
 import random
 from datetime import datetime, timedelta
 
+from retail_mart import schemas
+
 CITIES = [
     "São Paulo",
     "  SAO PAULO ",
@@ -37,6 +39,19 @@ PLACES = {
     "123456": (5.5, -33.0),
 }
 
+# For each type, values at the edge of what it can hold.
+EXTREMES = {
+    schemas.TEXT: ["", " ", "\0", "a,b", "\N{REPLACEMENT CHARACTER}", "😀", "'\"\\", "x" * 40_000],
+    schemas.INT: [-(2**31), 2**31 - 1],
+    schemas.MONEY: ["-99999999.99", "99999999.99", "0.01"],
+    schemas.MEASURE: ["99999999999999.9999", "0.0001"],
+    schemas.DOUBLE: [float("inf"), -0.0, 0.0, 1e-300],
+    schemas.TIME: [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 1, 1, 2, 3, 4)],
+}
+
+# Daily series span all purchases, so these stay within a lifetime.
+EXTREME_PURCHASES = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2040, 2, 29)]
+
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     chance = random.Random(seed)
@@ -175,3 +190,20 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         raw_geolocation=rows(90, point),
         order_updates=rows(200, update, never_null=("update_id", "changed_at", "received_at")),
     )
+
+
+def extreme_tables(seed: int) -> dict[str, list[dict]]:
+    """Messy tables in which one value in twenty is at the edge of its type."""
+    chance = random.Random(seed)
+
+    def strained(table: str, row: dict) -> dict:
+        chosen = [field for field in schemas.SOURCES[table] if chance.random() < 0.05]
+        pools = {field.name: EXTREMES.get(field.dataType) for field in chosen}
+        if "order_purchase_timestamp" in pools:
+            pools["order_purchase_timestamp"] = EXTREME_PURCHASES
+        return row | {name: chance.choice(pool) for name, pool in pools.items() if pool}
+
+    tables = messy_tables(seed)
+    tables = {name: [strained(name, row) for row in rows] for name, rows in tables.items()}
+    updates = {update["update_id"]: update for update in tables["order_updates"]}
+    return tables | {"order_updates": list(updates.values())}

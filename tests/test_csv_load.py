@@ -174,6 +174,8 @@ def test_each_table_takes_its_own_latest_drop(spark, tmp_path, warehouse, caplog
     land(folder, "2022-10-01/products-1.csv", "product_id\ngone\n")
     land(folder, "2022-11-01/orders-a b+%.csv", "order_id\nnew\nnew\n")
     land(folder, "2022-11-01/products-2.csv", "product_id\n")
+    whole_header = "product_category_name_english,product_category_name"
+    land(folder, "2022-11-01/category_translation-1.csv", f"{whole_header}\nbed,cama\n")
     for ignored in ("sellers-2.csv.tmp", "Sellers-2.csv", "sellers.csv", "orderXitems-1.csv"):
         land(folder, f"2022-11-01/{ignored}", "seller_id\nignored\n")
     warehouse.table("raw_customers").replace(frame(spark, "raw_customers", [{"customer_id": "c"}]))
@@ -190,6 +192,8 @@ def test_each_table_takes_its_own_latest_drop(spark, tmp_path, warehouse, caplog
     assert totals["raw_order_items"] == [None, 0, 0, 0]
     assert "no files for raw_sellers" in caplog.text
     assert "no files for raw_orders" not in caplog.text
+    assert "raw_orders lacks or adds columns: order_id" in caplog.text
+    assert "raw_category_translation lacks" not in caplog.text
     assert_same_rows(
         warehouse.read("rejected_sellers"),
         [(date(2022, 10, 1), "sellers-1.csv", "seller_id", "bad,surplus", "extra_fields")],
