@@ -7,7 +7,6 @@ from retail_mart.analytics.reviews import LOW_SCORE
 from retail_mart.functions.columns import present
 from retail_mart.functions.numeric import fraction, money_sum
 from retail_mart.functions.timestamps import days_between, duration
-from retail_mart.operators.joins import lookup
 from retail_mart.operators.quantiles import quantile, with_positions
 from retail_mart.operators.ranking import least_per_key
 from retail_mart.plans.reports import total_items, total_orders
@@ -99,16 +98,18 @@ def freight_by_weight(fact: DataFrame, products: DataFrame) -> DataFrame:
     weights = products.where(F.col("weight_g") > 0).select(
         "product_id", (F.col("weight_g") / 1000).alias("weight_kg")
     )
+    same_state = (F.col("seller_state") == F.col("customer_state")).alias("same_state")
+    kilograms = F.sum(F.col("weight_kg").cast("double") * F.col("total_items"))
     return (
-        lookup(fact.where(present("price", "freight_value")), weights, "product_id")
-        .groupBy(
-            F.ceil("weight_kg").cast("long").alias("weight_band_kg"),
-            (F.col("seller_state") == F.col("customer_state")).alias("same_state"),
-        )
+        fact.where(present("price", "freight_value"))
+        .groupBy("product_id", same_state)
+        .agg(total_items(), F.sum("freight_value").alias("freight"), F.sum("price").alias("price"))
+        .join(weights, "product_id")
+        .groupBy(F.ceil("weight_kg").cast("long").alias("weight_band_kg"), "same_state")
         .agg(
-            total_items(),
-            money_sum("freight_value").alias("freight"),
-            fraction(F.sum("freight_value"), F.sum("weight_kg")).alias("freight_per_kg"),
-            fraction(F.sum("freight_value"), F.sum("price")).alias("freight_to_price"),
+            F.sum("total_items").alias("total_items"),
+            money_sum("freight").alias("freight"),
+            fraction(F.sum("freight"), kilograms).alias("freight_per_kg"),
+            fraction(F.sum("freight"), F.sum("price")).alias("freight_to_price"),
         )
     )

@@ -7,9 +7,7 @@ from retail_mart.analytics.orders import order_milestones
 from retail_mart.functions.columns import present
 from retail_mart.functions.numeric import fraction, money_sum_or_zero, rounded_ratio
 from retail_mart.functions.timestamps import month_of
-from retail_mart.operators.joins import lookup
 from retail_mart.operators.running import running_totals
-from retail_mart.plans.reports import total_orders
 from retail_mart.schemas import FACT_KEY, MONEY_TOTAL
 
 
@@ -17,13 +15,21 @@ def method_mix(raw_payments: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Per purchase month and single payment method: its share of payments and its installments."""
     dated = order_milestones(raw_orders).where(present("purchased_at"))
     methods = (
-        lookup(raw_payments.where(present("payment_type")), dated, "order_id")
-        .groupBy(month_of("purchased_at").alias("month"), "payment_type")
+        raw_payments.where(present("order_id", "payment_type"))
+        .groupBy("order_id", "payment_type")
         .agg(
             F.count("*").alias("payments"),
-            total_orders(),
-            money_sum_or_zero("payment_value").alias("amount"),
-            F.avg("payment_installments").alias("avg_installments"),
+            F.sum("payment_value").alias("amount"),
+            F.sum("payment_installments").alias("installments"),
+            F.count("payment_installments").alias("plans"),
+        )
+        .join(dated, "order_id")
+        .groupBy(month_of("purchased_at").alias("month"), "payment_type")
+        .agg(
+            F.sum("payments").alias("payments"),
+            F.count("*").alias("total_orders"),
+            money_sum_or_zero("amount").alias("amount"),
+            fraction(F.sum("installments"), F.sum("plans")).alias("avg_installments"),
         )
     )
     of_month = F.sum("payments").over(Window.partitionBy("month"))

@@ -9,6 +9,7 @@ from retail_mart.functions.numeric import fraction, or_zero
 from retail_mart.operators.joins import lookup
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.ranking import top_per_key
+from retail_mart.operators.skew import find_hot_keys
 
 TILE_PRODUCTS = 256
 
@@ -49,12 +50,13 @@ def bought_together(raw_items: DataFrame, tile_products: int = TILE_PRODUCTS) ->
         .distinct()
     )
     baskets = members.groupBy("order_id").agg(F.count("*").alias("size"))
-    sized = lookup(members, baskets, "order_id")
+    hot = find_hot_keys(order_id=members, product_id=members)
+    sized = hot.join(members, baskets, "order_id")
     products = sized.groupBy("product_id").agg(
         F.count("*").alias("orders"), F.max(F.struct("size", "order_id")).alias("largest")
     )
     prefix = (
-        lookup(sized, products.where(F.col("orders") > 1), "product_id")
+        hot.join(sized, products.where(F.col("orders") > 1), "product_id")
         .where(F.col("order_id") != F.col("largest.order_id"))
         .select("order_id", "size", F.struct("largest", "product_id", "orders").alias("product"))
     )

@@ -25,7 +25,8 @@ def lookup(
     the same key meets neither condition, so the hot key stays in one task. A null-safe comparison
     partitions on an expression of the key, which no neighbouring step shares, and so meets both.
 
-    Nothing is hinted: Spark broadcasts `table` only when it finds it small enough.
+    Nothing is hinted: Spark broadcasts `table` only when it finds it small enough. This needs no
+    look at the rows; where one is cheap, `skew.find_hot_keys` balances better.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not nulls_match:

@@ -1,26 +1,75 @@
-"""Finding out, ahead of a shuffle, whether its key would overload one task."""
+"""Measuring hot keys ahead of a join, and salting just those.
 
-from pyspark.sql import DataFrame
+Adaptive execution sees skew only in bytes, and the rows of one key compress very well. Where the
+rows are stored it is cheap to count them instead. A join without hot keys then keeps its plain
+form, in which it shares shuffles with its neighbours.
+"""
+
+from collections import Counter, defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_mart.functions.columns import present
+from retail_mart.operators.frames import union_all
 from retail_mart.session import shuffle_partitions
 
-# A bucket is hot when it holds this many times the rows of the average bucket.
-HOT_FACTOR = 2
+# Keys are counted per hash bucket, which leaves little to shuffle and a bounded number to collect.
+BUCKETS_PER_TASK = 32
+MOST_BUCKETS = 65_536
+
+_SALT = "_salt"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """For each column that has hot values, the number of `parts` to cut each value's rows into."""
+
+    parts: Mapping[str, Column] = field(default_factory=dict)
+
+    def __contains__(self, key: str) -> bool:
+        return key in self.parts
+
+    def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join. Each part of a hot key gets a copy of its matches."""
+        if key not in self:
+            return rows.join(table, key, how)
+        # Unlike a hash this spreads exact copies, and unlike chance it is the same on a retry.
+        salted = rows.withColumn(_SALT, F.spark_partition_id() % self.parts[key])
+        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.parts[key] - 1)))
+        return salted.join(copied, [key, _SALT], how).drop(_SALT)
+
 
-# With fewer buckets even a dominant key would not stand out; more would only add to the shuffle.
-FEWEST_BUCKETS = 8
-MOST_BUCKETS = 16_384
+def find_hot_keys(**rows_by_key: DataFrame) -> HotKeys:
+    """Scan each named column of its rows for values, null included, that would overfill a task."""
+    tasks = shuffle_partitions(next(iter(rows_by_key.values())).sparkSession)
+    buckets = min(tasks * BUCKETS_PER_TASK, MOST_BUCKETS)
+    bucket_of = {key: f"pmod(xxhash64({key}), {buckets})" for key in rows_by_key}
+    hashed = union_all(
+        rows.selectExpr(f"'{key}' AS key", f"{bucket_of[key]} AS bucket")
+        for key, rows in rows_by_key.items()
+    )
+    sizes = defaultdict(Counter)
+    for key, bucket, size in hashed.groupBy("key", "bucket").count().collect():
+        sizes[key][bucket] = size
 
+    parts = {}
+    for key, of_key in sizes.items():
+        cases = [
+            f"WHEN {bucket_of[key]} IN ({', '.join(map(str, hot))}) THEN {count}"
+            for count, hot in _hot_buckets(of_key, 1 / tasks + 1 / buckets).items()
+        ]
+        if cases:
+            parts[key] = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+    return HotKeys(parts)
 
-def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether a shuffle on the non-null values of `key` would be badly balanced.
 
-    Runs one scan of that column, so pass stored rows. Rows are counted per hash bucket rather
-    than per key, which leaves next to nothing to shuffle and at most `MOST_BUCKETS` to collect.
-    """
-    buckets = min(max(shuffle_partitions(rows.sparkSession), FEWEST_BUCKETS), MOST_BUCKETS)
-    counted = rows.where(present(key)).groupBy(F.pmod(F.hash(key), buckets)).count()
-    sizes = [size for _, size in counted.collect()]
-    return max(sizes, default=0) * buckets > HOT_FACTOR * sum(sizes)
+def _hot_buckets(sizes: Counter, fair_share: float) -> dict[int, list[int]]:
+    """The buckets above their fair share, by the power of two that cuts them below half of it."""
+    fair_rows = max(sizes.total() * fair_share, 1)
+    by_parts = defaultdict(list)
+    for bucket, size in sorted(sizes.items()):
+        if size > fair_rows:
+            by_parts[1 << int(2 * size / fair_rows).bit_length()].append(bucket)
+    return by_parts

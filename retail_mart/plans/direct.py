@@ -10,8 +10,10 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_mart.operators.skew import has_hot_key
+from retail_mart.functions.columns import present
+from retail_mart.operators.skew import HotKeys, find_hot_keys
 from retail_mart.plans import staging, star
+from retail_mart.schemas import FACT_KEY
 
 # These follow from the ids here, so they never decide between copies. Leaving them out of the
 # comparison lets Spark skip them, and the work behind them, in jobs that don't use them.
@@ -37,23 +39,30 @@ class FactLookups(NamedTuple):
 def sales_fact(raw: RawTables) -> DataFrame:
     """The same rows as `star.sales_fact` gives on the staged tables."""
     items = raw["raw_order_items"]
-    return fact_of_lines(items, fact_lookups(raw), has_hot_key(items, "order_id"))
+    hot = hot_keys_of_lines(items, customer_id=raw["raw_orders"])
+    return fact_of_lines(items, fact_lookups(raw, hot), hot)
 
 
-def delivered_orders(raw: RawTables) -> DataFrame:
+def hot_keys_of_lines(raw_items: DataFrame, **others: DataFrame) -> HotKeys:
+    """Measure the ids that lines are joined on, and other tables' ids in the same pass."""
+    tables = dict.fromkeys(["order_id", "product_id", "seller_id"], raw_items) | others
+    return find_hot_keys(**{key: rows.where(present(key)) for key, rows in tables.items()})
+
+
+def delivered_orders(raw: RawTables, hot: HotKeys | None = None) -> DataFrame:
     """The staged orders, each with only the least of its customer's states, and without a city."""
     customers = _least_state(staging.customers(raw["raw_customers"]), "customer_id")
-    return staging.orders(raw["raw_orders"], customers)
+    return staging.orders(raw["raw_orders"], customers, hot)
 
 
-def fact_lookups(raw: RawTables) -> FactLookups:
+def fact_lookups(raw: RawTables, hot: HotKeys | None = None) -> FactLookups:
     """Everything the fact needs from the raw tables other than the lines."""
     products = staging.products(raw["raw_products"], raw["raw_category_translation"])
     return FactLookups(
         products=products.groupBy("product_id").agg(F.min("category_en").alias("category_en")),
         sellers=_least_state(staging.sellers(raw["raw_sellers"]), "seller_id"),
         orders=star.order_figures(
-            delivered_orders(raw),
+            delivered_orders(raw, hot),
             staging.reviews(raw["raw_order_reviews"]),
             staging.payments(raw["raw_order_payments"]),
             _ORDER_PREFERENCE,
@@ -61,10 +70,11 @@ def fact_lookups(raw: RawTables) -> FactLookups:
     )
 
 
-def fact_of_lines(raw_items: DataFrame, lookups: FactLookups, has_hot_order: bool) -> DataFrame:
+def fact_of_lines(raw_items: DataFrame, lookups: FactLookups, hot: HotKeys) -> DataFrame:
     """The fact rows that some raw order lines give."""
-    lines = staging.order_items(raw_items, lookups.products, lookups.sellers)
-    return star.fact_rows(lines, lookups.orders, has_hot_order, _LINE_PREFERENCE)
+    keyed = raw_items.where(present(*FACT_KEY))
+    lines = staging.order_items(keyed, lookups.products, lookups.sellers, hot)
+    return star.fact_rows(lines, lookups.orders, hot, _LINE_PREFERENCE)
 
 
 def _least_state(staged: DataFrame, key: str) -> DataFrame:

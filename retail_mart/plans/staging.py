@@ -3,6 +3,8 @@
 Staging removes exact repeats of customers, sellers and products but settles no conflicts. Rows
 that disagree about one id all stay, and multiply what joins to them, until the star schema picks
 one.
+
+The functions that join take the `hot` keys of their raw table, and measure them if not given.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from retail_mart.functions.numeric import money_sum
 from retail_mart.functions.timestamps import days_between
 from retail_mart.operators.joins import lookup
 from retail_mart.operators.ranking import first_per_key
+from retail_mart.operators.skew import HotKeys, find_hot_keys
 
 DELIVERED = "delivered"
 UNKNOWN_CATEGORY = "unknown"
@@ -71,10 +74,13 @@ def has_delivery_times() -> Column:
     )
 
 
-def orders(raw_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
+def orders(
+    raw_orders: DataFrame, staged_customers: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Delivered orders of known customers, with delivery time, punctuality and destination."""
-    delivered = raw_orders.where(is_delivered() & has_delivery_times())
-    located = lookup(delivered.withColumnsRenamed(ORDER_TIMES), staged_customers, "customer_id")
+    delivered = raw_orders.where(is_delivered() & has_delivery_times() & present("customer_id"))
+    hot = hot or find_hot_keys(customer_id=delivered)
+    located = hot.join(delivered.withColumnsRenamed(ORDER_TIMES), staged_customers, "customer_id")
     return located.select(
         "order_id",
         "customer_id",
@@ -91,11 +97,16 @@ def orders(raw_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
 
 
 def order_items(
-    raw_items: DataFrame, staged_products: DataFrame, staged_sellers: DataFrame
+    raw_items: DataFrame,
+    staged_products: DataFrame,
+    staged_sellers: DataFrame,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Order lines of known products and sellers, with total value, category and origin."""
-    with_product = lookup(raw_items, staged_products, "product_id")
-    return lookup(with_product, staged_sellers, "seller_id").select(
+    lines = raw_items.where(present("product_id", "seller_id"))
+    hot = hot or find_hot_keys(product_id=lines, seller_id=lines)
+    with_product = hot.join(lines, staged_products, "product_id")
+    return hot.join(with_product, staged_sellers, "seller_id").select(
         "order_id",
         "order_item_id",
         "product_id",

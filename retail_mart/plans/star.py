@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.columns import present
 from retail_mart.operators.frames import conform, literal_rows
-from retail_mart.operators.joins import lookup, with_key_in
+from retail_mart.operators.joins import with_key_in
 from retail_mart.operators.ranking import least_per_key, least_whole_row_per_key
-from retail_mart.operators.skew import has_hot_key
+from retail_mart.operators.skew import HotKeys, find_hot_keys
 from retail_mart.schemas import FACT_KEY, PRIMARY_KEYS, STAR
 
 COUNTRY = "Brazil"
@@ -84,7 +84,8 @@ def sales_fact(
 ) -> DataFrame:
     """One row per order and line number, with the order's delivery, review and payment."""
     orders = order_figures(staged_orders, staged_reviews, staged_payments)
-    return fact_rows(staged_items, orders, has_hot_key(staged_items, "order_id"))
+    hot = find_hot_keys(order_id=staged_items.where(present("order_id")))
+    return fact_rows(staged_items, orders, hot)
 
 
 def order_figures(
@@ -113,7 +114,7 @@ def order_figures(
 def fact_rows(
     staged_items: DataFrame,
     orders: DataFrame,
-    has_hot_order: bool,
+    hot: HotKeys,
     preference: Sequence[str] = LINE_PREFERENCE,
 ) -> DataFrame:
     """Join staged lines to the result of `order_figures`.
@@ -122,12 +123,12 @@ def fact_rows(
     each side first means that copies never multiply each other.
 
     Usually one shuffle by order serves the choice between copies, the join, and whatever the
-    caller then counts per order. If an order may be too large for one task, copies are instead
-    dropped before a shuffle by line, and a second shuffle feeds a join that can be split.
+    caller then counts per order. If an order is too large for one task, copies are instead
+    dropped before a shuffle by line, and a second shuffle feeds a salted join.
     """
     keyed = staged_items.where(present(*FACT_KEY)).withColumnRenamed("category", "category_en")
-    if has_hot_order:
-        joined = lookup(least_per_key(keyed, FACT_KEY, preference), orders, "order_id")
+    if "order_id" in hot:
+        joined = hot.join(least_per_key(keyed, FACT_KEY, preference), orders, "order_id")
     else:
         lines = least_per_key(keyed.repartition("order_id"), FACT_KEY, preference)
         joined = lines.join(orders.hint("merge"), "order_id")

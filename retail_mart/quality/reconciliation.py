@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.columns import present
 from retail_mart.functions.numeric import money_sum, money_sum_or_zero, or_zero
-from retail_mart.operators.joins import lookup
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.ranking import least_per_key
+from retail_mart.operators.skew import find_hot_keys
 from retail_mart.plans import staging
 from retail_mart.plans.direct import RawTables
 from retail_mart.schemas import FACT_KEY, MONEY_TOTAL
@@ -43,16 +43,24 @@ def reconcile_lines(raw: RawTables, quarantine: Table) -> DataFrame:
 
 def _with_outcome(raw: RawTables) -> DataFrame:
     """Each raw line with the first reason that keeps it from the fact, or null."""
-    orders = _flag_known(raw["raw_orders"], raw["raw_customers"], "customer_id", "has_customer")
+    items, orders = raw["raw_order_items"], raw["raw_orders"]
+    hot = find_hot_keys(order_id=items, product_id=items, seller_id=items, customer_id=orders)
+
+    def flag_known(rows: DataFrame, party: str) -> DataFrame:
+        key = f"{party}_id"
+        known = raw[f"raw_{party}s"].select(key).distinct().withColumn(f"has_{party}", F.lit(True))
+        return hot.join(rows, known, key, "left")
+
     is_staged = staging.is_delivered() & staging.has_delivery_times() & F.col("has_customer")
-    order_states = orders.groupBy("order_id").agg(
-        F.count_if(staging.is_delivered()).alias("delivered_rows"),
-        F.count_if(is_staged).alias("staged_rows"),
+    order_states = (
+        flag_known(orders, "customer")
+        .groupBy("order_id")
+        .agg(
+            F.count_if(staging.is_delivered()).alias("delivered_rows"),
+            F.count_if(is_staged).alias("staged_rows"),
+        )
     )
-
-    items = raw["raw_order_items"]
-    lines = _flag_known(items, raw["raw_products"], "product_id", "has_product")
-    lines = _flag_known(lines, raw["raw_sellers"], "seller_id", "has_seller")
+    lines = flag_known(flag_known(items, "product"), "seller")
     outcome = (
         F.when(~present(*FACT_KEY), "null_key")
         .when(F.isnull("has_product"), "unknown_product")
@@ -61,14 +69,10 @@ def _with_outcome(raw: RawTables) -> DataFrame:
         .when(F.col("delivered_rows") == 0, "not_delivered")
         .when(F.col("staged_rows") == 0, "incomplete_order")
     )
-    lines = lookup(lines, order_states, "order_id", "left")
+    lines = hot.join(lines, order_states, "order_id", "left")
     return lines.select(*items.columns, outcome.alias("outcome"))
 
 
-def _flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
-    return lookup(rows, parents.select(key).distinct().withColumn(flag, F.lit(True)), key, "left")
-
-
 def reconcile_payments(raw_items: DataFrame, raw_payments: DataFrame) -> DataFrame:
     """The orders whose payments differ from their prices plus freight by more than a cent.
 

@@ -10,6 +10,7 @@ from retail_mart.operators.joins import lookup
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.quantiles import twice_median, with_positions
 from retail_mart.operators.ranking import first_per_key
+from retail_mart.operators.skew import find_hot_keys
 from retail_mart.plans import staging
 from retail_mart.schemas import BIGINT
 
@@ -60,8 +61,10 @@ def price_outliers(raw_items: DataFrame, factor: int = 3, min_lines: int = 5) ->
     )
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    judged = lookup(lines, medians, "product_id").withColumn("direction", direction)
-    return judged.where(present("direction")).distinct()
+    hot = find_hot_keys(product_id=lines)
+    judged = hot.join(lines, medians, "product_id").withColumn("direction", direction)
+    outliers = judged.where(present("direction")).distinct()
+    return outliers.select(*lines.columns, "median_price", "direction")
 
 
 def city_spellings(customer_dimension: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType,
 from retail_mart.operators.joins import broadcast_if_small, lookup
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.running import running_totals
-from retail_mart.schemas import TEXT, TIME
+from retail_mart.schemas import INT, TEXT, TIME
 
 # What exports write for a missing number or time. In a text column these are ordinary text.
 NULL_MARKERS = ["NA", "NULL", "nan"]
@@ -30,11 +30,11 @@ NULL_MARKERS = ["NA", "NULL", "nan"]
 # An unreadable time becomes null, instead of rejecting its record, in columns with such a name.
 LENIENT_TIME_NAMES = ["timestamp", "date"]
 
-# How a value of each type must be written. The group is the part that gets cast.
+# How a value of each type must be written. Spark's casts alone would accept much more.
 VALUE_PATTERNS = {
-    IntegerType: r"\A([+-]?\d+)(?:\.0)?\z",
-    DecimalType: r"\A([+-]?(?:\d+\.?\d*|\.\d+))\z",
-    TimestampNTZType: r"\A((?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?)\z",
+    IntegerType: r"[+-]?\d+(?:\.0)?",
+    DecimalType: r"[+-]?(?:\d++\.?\d*+|\.\d+)",
+    TimestampNTZType: r"(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?",
 }
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -46,8 +46,10 @@ _SPLIT = ["path", "offset"]
 
 def read_whole(files: DataFrame, schema: StructType, origin: Mapping[str, Column]) -> DataFrame:
     """The records of small files from the `binaryFile` source. Needs no shuffle."""
-    records = F.regexp_extract_all(F.col("content").cast(TEXT), F.lit(_RECORD)).alias("records")
-    split = files.select(F.col("_metadata.file_path").alias("path"), records)
+    text = F.col("content").cast(TEXT)
+    with_quotes = F.regexp_extract_all(text, F.lit(_RECORD))
+    records = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, "\n"))
+    split = files.select(F.col("_metadata.file_path").alias("path"), records.alias("records"))
     described = _with_layout(split.withColumn("header", F.get("records", 0)), schema, origin)
     below_header = F.slice("records", 2, F.size("records"))
     return _parse(described.withColumn("text", F.explode(below_header)), schema, list(origin))
@@ -60,6 +62,7 @@ def read_split(lines: DataFrame, schema: StructType, origin: Mapping[str, Column
     not contain stray quotes. If no line has an odd number of quotes, every line is a record and
     none is shuffled. Otherwise the lines of each multi-line record are put together again.
     """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     # Where Spark splits a file depends on the cluster's size at the time, so it must happen once.
     lines = materialize(
         lines.select(
@@ -67,7 +70,7 @@ def read_split(lines: DataFrame, schema: StructType, origin: Mapping[str, Column
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("number"),
             F.col("value").alias("text"),
-            (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+            (quotes % 2).alias("odd"),
         )
     )
     splits = broadcast_if_small(_with_layout(_splits(lines), schema, origin))
@@ -121,7 +124,7 @@ def _with_layout(files: DataFrame, schema: StructType, origin: Mapping[str, Colu
     positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in schema.names)
     return (
         files.withColumns({**origin, "header_line": header_line})
-        .withColumn("names", _fields("header_line"))
+        .selectExpr("*", f"transform({_fields('header_line')}, x -> {_unquoted('x')}) AS names")
         .selectExpr("*", f"array({positions}) AS positions", "size(names) AS width")
         .selectExpr("*", f"array_min(positions) >= 0 AND width = {len(schema)} AS header_fits")
     )
@@ -134,33 +137,40 @@ def _parse(records: DataFrame, schema: StructType, origin: list[str]) -> DataFra
     fields give the reason 'extra_fields', and a value that doesn't fit its column 'bad_value'.
     """
     kept = [*origin, "header_line", "header_fits", "record_text"]
-    texts = [f"get(fields, positions[{n}]) AS text_{name}" for n, name in enumerate(schema.names)]
+    picked = [f"get(fields, positions[{n}]) AS field_{name}" for n, name in enumerate(schema.names)]
+    texts = [f"{_unquoted(f'field_{name}')} AS text_{name}" for name in schema.names]
     reason = F.when(F.col("has_surplus"), "extra_fields").when(_has_bad_value(schema), "bad_value")
     return (
         records.withColumn("record_text", F.rtrim("text", F.lit("\r")))
         .where("record_text != ''")
         # Through a generator, or a later filter would split the record anew for every column.
-        .withColumn("fields", F.explode(F.array(_fields("record_text"))))
-        .selectExpr(*kept, *texts, "size(fields) > width AS has_surplus")
+        .selectExpr("*", f"explode(array({_fields('record_text')})) AS fields")
+        .selectExpr(*kept, *picked, "size(fields) > width AS has_surplus")
+        .selectExpr("*", *texts)
         .selectExpr("*", *(f"{_value(field)} AS {field.name}" for field in schema))
         .withColumn("reason", reason)
         .selectExpr(*kept, *schema.names, "reason")
     )
 
 
-def _fields(line: str) -> Column:
-    """The fields of a record, without their quotes. Most records have none and are just split."""
+def _fields(line: str) -> str:
+    """The fields of a record, as written. Most records have no quotes and are just split."""
     with_quotes = f"regexp_extract_all({line} || ',', r'({_FIELD}),')"
-    inner = r"""replace(regexp_replace(field, r'\A"|"\z', ''), '""', '"')"""
-    unquoted = f"""transform({with_quotes}, field -> if(startswith(field, '"'), {inner}, field))"""
-    return F.expr(f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))""")
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+
+
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if({field} LIKE '"%"', {inner}, {field})"""
 
 
 def _value(field: StructField) -> str:
+    text = f"text_{field.name}"
     if field.dataType == TEXT:
-        return f"nullif(text_{field.name}, '')"
-    well_formed = f"regexp_extract(text_{field.name}, r'{VALUE_PATTERNS[type(field.dataType)]}')"
-    return f"try_cast({well_formed} AS {field.dataType.simpleString()})"
+        return f"nullif({text}, '')"
+    is_well_formed = rf"{text} RLIKE r'\A{VALUE_PATTERNS[type(field.dataType)]}\z'"
+    castable = f"substring_index({text}, '.', 1)" if field.dataType == INT else text
+    return f"if({is_well_formed}, try_cast({castable} AS {field.dataType.simpleString()}), NULL)"
 
 
 def _has_bad_value(schema: StructType) -> Column:

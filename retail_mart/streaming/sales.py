@@ -11,7 +11,7 @@ from retail_mart.functions.numeric import money_sum
 from retail_mart.functions.timestamps import month_of
 from retail_mart.operators.lineage import cached, materialize
 from retail_mart.operators.ranking import least_per_key
-from retail_mart.operators.skew import has_hot_key
+from retail_mart.operators.skew import HotKeys
 from retail_mart.plans import direct, reports, star
 from retail_mart.schemas import FACT_KEY, TEXT
 from retail_mart.sources import landing
@@ -105,9 +105,9 @@ def load_sales_fact(
 
     def write(rows: DataFrame, batch: int) -> None:
         if rows.count() <= SMALL_BATCH_LINES:
-            new = direct.fact_of_lines(rows, _narrowed(lookups, rows), has_hot_order=False)
+            new = direct.fact_of_lines(rows, _narrowed(lookups, rows), HotKeys())
         else:
-            new = direct.fact_of_lines(rows, lookups, has_hot_key(rows, "order_id"))
+            new = direct.fact_of_lines(rows, lookups, direct.hot_keys_of_lines(rows))
         rivals = fact.read(matching=rows.select(FACT_KEY))
         winners = least_per_key(new.unionByName(rivals), FACT_KEY, star.LINE_PREFERENCE)
         fact.upsert(winners, FACT_KEY)

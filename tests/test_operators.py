@@ -17,8 +17,9 @@ from retail_mart.operators.quantiles import quantile, twice_median, with_positio
 from retail_mart.operators.ranking import least_per_key, least_whole_row_per_key
 from retail_mart.operators.running import SLICE, running_totals, sliced
 from retail_mart.operators.series import fill_gaps
+from retail_mart.operators.skew import find_hot_keys
 from retail_mart.schemas import BIGINT, DATE, DOUBLE, TEXT, TIME
-from tests.support import assert_same_rows, at
+from tests.support import AS_IF_LARGE, assert_same_rows, at
 
 
 def rows_of(spark, rows, **types):
@@ -38,6 +39,27 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
+    rows = rows_of(spark, skewed_numbers(400), key=TEXT, position=BIGINT, value=BIGINT)
+    table = rows_of(spark, [("hot", 7), ("hot", 8), (None, 9), ("b", 0)], key=TEXT, y=BIGINT)
+    hot = find_hot_keys(key=rows, position=rows)
+    assert "key" in hot and "position" not in hot
+    assert_same_rows(hot.join(rows, table, "key", how), rows.join(table, "key", how))
+
+
+@pytest.mark.parametrize("hot_value", [0, None])
+def test_salting_spreads_exact_copies_without_adaptive_execution(spark, configure, hot_value):
+    configure(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"})
+    configure({"spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_value)).otherwise(F.col("id"))
+    rows = spark.range(0, 60_000, 1, 32).select(key.alias("id"))
+
+    joined = find_hot_keys(id=rows).join(rows, spark.range(60_000), "id", "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 6_000
+
+
 def test_lookup_can_match_nulls_without_mistaking_them_for_empty_text(spark):
     rows = rows_of(spark, [("",), (None,)], key=TEXT)
     table = rows_of(spark, [(None, 9)], key=TEXT, y=BIGINT)

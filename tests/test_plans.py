@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -64,8 +65,17 @@ def test_the_fact_splits_each_kind_of_hot_key(spark, large_dir, tmp_path, small_
 
     report = reports.monthly_revenue(direct.sales_fact(raw))
     report.collect()
-    split_keys = re.findall(r"Join\(skew=true\) \[coalesce\((\w+)", plan_of(report))
-    assert {"product_id", "seller_id", "order_id"} <= set(split_keys)
+    salted_keys = re.findall(r"hashpartitioning\((\w+)#\d+, _salt", plan_of(report))
+    assert set(salted_keys) == {"product_id", "seller_id", "order_id"}
+
+
+def test_without_a_hot_order_one_shuffle_by_order_serves_each_table(spark, large_dir, as_if_large):
+    plan = plan_of(QUERIES["fact_sales"](spark, large_dir))
+    shuffles = re.findall(r"hashpartitioning\((.*)\)", plan)
+    keys = Counter(tuple(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles)
+    assert keys["order_id",] == len(["lines", "orders", "reviews", "payments"])
+    assert keys["product_id",] == keys["seller_id",] == keys["customer_id",] == 2
+    assert not any("order_item_id" in key or "_salt" in key for key in keys)
 
 
 def test_a_broadcast_is_hinted_only_below_the_limit(spark, as_if_large):
