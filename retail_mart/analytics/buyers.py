@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from retail_mart.analytics.revenue import revenue
 from retail_mart.functions.columns import present
-from retail_mart.functions.numeric import fraction, money_sum_or_zero, or_zero
+from retail_mart.functions.numeric import fraction, money_sum_or_zero
 from retail_mart.functions.timestamps import calendar_months_between, month_of
 from retail_mart.operators.components import connected_components
 from retail_mart.operators.joins import lookup
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.quantiles import GROUP_SIZE, value_at, with_positions
+from retail_mart.operators.skew import find_hot_keys
 from retail_mart.plans.reports import total_orders
 from retail_mart.schemas import MONEY_TOTAL
 
@@ -121,23 +122,29 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     graph. Every account then follows its least person id into its group.
     """
     known = raw_customers.where(present("customer_id"))
-    least_person = F.min("customer_unique_id").alias("person")
-    accounts = materialize(known.groupBy("customer_id").agg(least_person))
-    links = lookup(known, accounts, "customer_id")
+    ids = known.select("customer_id", F.col("customer_unique_id").alias("person"))
+    hot = find_hot_keys(customer_id=ids, person=ids.where(present("person")))
+    accounts = materialize(ids.groupBy("customer_id").agg(F.min("person").alias("person")))
+    links = hot.join(known, accounts, "customer_id")
     roots = connected_components(links, "person", "customer_unique_id").toDF("person", "root")
 
-    linked = lookup(accounts.where(present("person")), roots, "person", "left")
-    members = linked.select("customer_id", F.coalesce("root", "person").alias("root"))
-    groups = (
-        members.groupBy("root")
+    persons = (
+        accounts.where(present("person"))
+        .groupBy("person")
         .agg(F.min("customer_id").alias("group_id"), F.count("*").alias("accounts"))
-        .join(roots.groupBy("root").count(), "root", "left")
-        .select("root", "group_id", "accounts", (or_zero("count") + 1).alias("person_ids"))
+        .join(roots, "person", "full")
+        .withColumn("root", F.coalesce("root", "person"))
     )
+    groups = persons.groupBy("root").agg(
+        F.min("group_id").alias("group_id"),
+        F.sum("accounts").alias("accounts"),
+        F.count("*").alias("person_ids"),
+    )
+    of_person = lookup(persons.select("person", "root"), groups, "root").drop("root")
     alone = accounts.where(F.isnull("person")).select(
         "customer_id",
         F.col("customer_id").alias("group_id"),
         F.lit(1).alias("accounts"),
         F.lit(0).alias("person_ids"),
     )
-    return lookup(members, groups, "root").drop("root").unionByName(alone)
+    return hot.join(accounts, of_person, "person").drop("person").unionByName(alone)

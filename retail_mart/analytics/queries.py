@@ -15,7 +15,7 @@ from retail_mart.analytics import (
     sellers,
 )
 from retail_mart.plans.direct import delivered_orders
-from retail_mart.plans.recipes import Tables
+from retail_mart.plans.tables import Tables
 from retail_mart.sources.warehouse import Warehouse
 
 

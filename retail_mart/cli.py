@@ -16,7 +16,7 @@ from retail_mart.catalog import QUERIES
 from retail_mart.incremental.feed import apply_order_changes
 from retail_mart.plans import load, refresh, reports, totals
 from retail_mart.plans.publish import PUBLISHED, publish
-from retail_mart.plans.recipes import Tables
+from retail_mart.plans.tables import Tables
 from retail_mart.quality import closing
 from retail_mart.quality.exports import export_changes
 from retail_mart.session import build_session

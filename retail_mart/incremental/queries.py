@@ -10,8 +10,8 @@ from retail_mart.incremental import fact
 from retail_mart.incremental.history import status_history
 from retail_mart.incremental.orders import upsert_orders
 from retail_mart.operators.batches import in_arrival_order
-from retail_mart.plans.recipes import Tables
 from retail_mart.plans.refresh import rebuild_table
+from retail_mart.plans.tables import Tables
 from retail_mart.schemas import FACT_KEY
 from retail_mart.sources.warehouse import Warehouse
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_mart.analytics.buyers import with_buyer
 from retail_mart.analytics.geography import prefix_positions
 from retail_mart.models import categories, delivery, depots, forecast, recommendations, reviews
-from retail_mart.plans.recipes import Tables
-from retail_mart.sources.scratch import new_folder
+from retail_mart.plans.tables import Tables
+from retail_mart.scratch import new_folder
 from retail_mart.sources.warehouse import Warehouse
 
 

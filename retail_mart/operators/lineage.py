@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from retail_mart.sources.scratch import shared_folder
+from retail_mart.scratch import shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart.plans import load, refresh, totals
 from retail_mart.plans.publish import publish
-from retail_mart.plans.recipes import Tables
+from retail_mart.plans.tables import Tables
 from retail_mart.sources.database import Database, embedded_database
 from retail_mart.sources.landing import ROUTES
 from retail_mart.sources.warehouse import Warehouse

@@ -1,15 +1,10 @@
 """How each table of the warehouse follows from the tables below it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_mart import schemas
-from retail_mart.concurrency import side_by_side
-from retail_mart.plans import direct, reports, staging, star
-from retail_mart.sources import landing, scratch
-from retail_mart.sources.files import literal_path
-from retail_mart.sources.warehouse import Warehouse
+from retail_mart.plans import reports, staging, star
 
 # For each table, the function that builds it and then the tables that function takes.
 RECIPES = {
@@ -48,54 +43,3 @@ def derive(spark: SparkSession, name: str, read: Callable[[str], DataFrame]) ->
     """Plan a table from the tables that `read` hands out. A fixed list takes the session."""
     build, *inputs = RECIPES[name]
     return build(*map(read, inputs)) if inputs else build(spark)
-
-
-class Tables:
-    """Every table by name: read if `location` stores it, else planned from the tables below.
-
-    `location` is a folder of extracts named like `raw_orders.parquet`, or a warehouse. Point
-    analyses at a refreshed warehouse and they scan its stored fact instead of rebuilding it.
-    """
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self._warehouse = Warehouse(spark, location)
-        self._folders = set(self._warehouse.table_folders())
-        self._frames: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self._open(name)
-        return self._frames[name]
-
-    def working_copy(self, *names: str) -> Warehouse:
-        """A new warehouse in the shared working folder, with the raw tables and the named ones.
-
-        Raw extracts are attached where they lie; only the other tables are written.
-        """
-        warehouse = Warehouse.in_scratch(self.spark)
-        written = {name: self[name] for name in [*filter(self._is_stored, schemas.RAW), *names]}
-        warehouse.attach_raw(self._warehouse.path, schemas.RAW.keys() - written.keys())
-        side_by_side(self.spark, lambda name: warehouse.table(name).replace(written[name]), written)
-        return warehouse
-
-    def restored_landing(self, routes: Mapping[str, str] = landing.ROUTES) -> landing.LandingFolder:
-        """The archive `landing_records` laid out as CSV files in the shared working folder."""
-        path = scratch.new_folder(self.spark, "landing")
-        landing.restore(landing.routed(self["landing_records"], routes), path)
-        return landing.LandingFolder(self.spark, path, routes)
-
-    def _is_stored(self, name: str) -> bool:
-        return name in self._folders and self._warehouse.table(name).exists()
-
-    def _open(self, name: str) -> DataFrame:
-        if self._is_stored(name):
-            return self._warehouse.read(name)
-        if name in schemas.SOURCES:
-            extract = literal_path(f"{self._warehouse.path}/{name}.parquet")
-            return self.spark.read.schema(schemas.SOURCES[name]).parquet(extract)
-        if name == "fact_sales":
-            return direct.sales_fact(self)
-        if name == "dim_time":
-            return star.time_dimension(direct.delivered_orders(self))
-        return derive(self.spark, name, self.__getitem__)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart import schemas
-from retail_mart.plans.recipes import Tables
+from retail_mart.plans.tables import Tables
 from retail_mart.quality import closing, columns, exports, keys, reconciliation, values
 from retail_mart.sources.warehouse import Warehouse
 

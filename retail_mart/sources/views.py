@@ -4,15 +4,18 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import StructType
 
+from retail_mart import scratch
 from retail_mart.operators.frames import no_rows_sql
-from retail_mart.sources import scratch
 from retail_mart.sources.files import Folder, literal_path
 from retail_mart.sources.table import Table
 from retail_mart.sources.warehouse import Warehouse, layer_of
 
+# Raw tables whose view is named in full after what the storefront exports.
+_VIEW_NAMES = {"raw_category_translation": "product_category_name_translation"}
+
 
 def name_in_layer(table: str) -> str:
-    return table.removeprefix("raw_")
+    return _VIEW_NAMES.get(table, table.removeprefix("raw_"))
 
 
 def register_views(warehouse: Warehouse, tables: Iterable[str] | None = None) -> list[str]:

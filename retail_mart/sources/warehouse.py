@@ -5,8 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_mart import schemas
-from retail_mart.sources import scratch
+from retail_mart import schemas, scratch
 from retail_mart.sources.files import Folder
 from retail_mart.sources.table import Table
 

@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_mart import scratch
 from retail_mart.operators.batches import in_arrival_order
-from retail_mart.plans.recipes import Tables
-from retail_mart.sources import landing, scratch
+from retail_mart.plans.tables import Tables
+from retail_mart.sources import landing
 from retail_mart.sources.warehouse import Warehouse
 from retail_mart.streaming import orders, reviews, sales, sessions
 from retail_mart.streaming.replay import replay

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from retail_mart.sources import scratch
+from retail_mart import scratch
 from retail_mart.sources.files import Folder, literal_path
 from retail_mart.streaming.sink import StreamOptions
 

@@ -13,7 +13,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from retail_mart.sources import scratch
+from retail_mart import scratch
 from retail_mart.sources.files import literal_path
 from retail_mart.sources.table import Table
 from retail_mart.sources.warehouse import Warehouse
@@ -86,7 +86,10 @@ def start(
 
 def is_behind(table: Table, batch: int) -> bool:
     """Whether the table has yet to take this batch. Write to it with `batch=batch`."""
-    return table.version().notes.get("batch", -1) < batch
+    taken = table.version().notes.get("batch", -1)
+    if taken > batch:
+        raise RuntimeError(f"{table.folder.path} is ahead of its stream, whose checkpoint was lost")
+    return taken < batch
 
 
 @contextmanager

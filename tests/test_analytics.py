@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from retail_mart.analytics import payments, products, sellers
-from retail_mart.plans.recipes import Tables
+from retail_mart.plans.tables import Tables
 from tests.support import assert_matches_definition, assert_same_rows, frame, write_tables
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from retail_mart.incremental import fact
 from retail_mart.incremental.history import status_history
 from retail_mart.incremental.orders import upsert_orders
-from retail_mart.plans.recipes import Tables
 from retail_mart.plans.refresh import rebuild_table
+from retail_mart.plans.tables import Tables
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,

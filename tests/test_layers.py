@@ -7,7 +7,7 @@ import pytest
 
 from retail_mart import schemas
 from retail_mart.plans import recipes, reports, staging, star
-from retail_mart.plans.recipes import Tables
+from retail_mart.plans.tables import Tables
 from retail_mart.quality import closing
 from tests.support import assert_same_rows, at, frame
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retail_mart.catalog import QUERIES
 from retail_mart.operators.joins import broadcast_if_small, lookup
 from retail_mart.plans import direct, reports
-from retail_mart.plans.recipes import Tables
+from retail_mart.plans.tables import Tables
 from retail_mart.schemas import RAW
 
 

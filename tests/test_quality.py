@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 from datetime import date
 
 from retail_mart import schemas
-from retail_mart.plans.recipes import Tables
+from retail_mart.plans.tables import Tables
 from retail_mart.quality import queries
 from retail_mart.quality.exports import export_changes
 from retail_mart.quality.keys import NATURAL_KEYS

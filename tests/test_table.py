@@ -5,10 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from retail_mart import schemas
+from retail_mart import schemas, scratch
 from retail_mart.operators.frames import literal_rows
 from retail_mart.schemas import BIGINT, BOOLEAN, DATE, TEXT
-from retail_mart.sources import scratch
 from retail_mart.sources import table as table_module
 from retail_mart.sources.files import Folder
 from retail_mart.sources.table import DELETED, MissingTable, Table
