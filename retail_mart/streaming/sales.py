@@ -58,7 +58,7 @@ def ingest_order_lines(
     holds_lines = landing.LandingFolder(spark, landing_path).feeds("raw_order_items")
     files = (
         spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .schema("path string, modificationTime timestamp_ltz, length bigint, content binary")
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .load(literal_path(folder.path))
         .where(holds_lines & (F.col("length") > 0))
