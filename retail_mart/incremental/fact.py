@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retail_mart import schemas
 from retail_mart.functions.timestamps import is_one_of, month_of
-from retail_mart.operators.joins import broadcast_if_small, lookup, with_key_in
+from retail_mart.operators.joins import broadcast_if_small, lookup
 from retail_mart.operators.lineage import materialize
 from retail_mart.plans import direct, reports
 from retail_mart.plans.refresh import rebuild_table
@@ -22,7 +22,7 @@ from retail_mart.sources.warehouse import Warehouse
 def append_new_lines(warehouse: Warehouse, changed_orders: DataFrame) -> DataFrame:
     """Add the fact rows whose key is not stored yet, and return them. Stored rows never change."""
     fact = warehouse.table("fact_sales")
-    order_ids = _order_ids(changed_orders)
+    order_ids = _ids(changed_orders, "order_id")
     stored_keys = lookup(fact.read(), order_ids, "order_id", "semi").select(FACT_KEY)
     candidates = _fact_rows_of(changed_orders, order_ids, warehouse)
     new_rows = materialize(candidates.join(stored_keys, FACT_KEY, "anti"))
@@ -37,24 +37,21 @@ def merge_changed_orders(warehouse: Warehouse, changed_orders: DataFrame) -> Dat
     each side in the structs `old` and `new`.
     """
     fact = warehouse.table("fact_sales")
-    order_ids = _order_ids(changed_orders)
+    order_ids = _ids(changed_orders, "order_id")
     # A scan of two columns finds the months that are worth reading in full.
     former_months = _months(lookup(fact.read(), order_ids, "order_id", "semi"), "time_id")
     old = lookup(fact.read(months=former_months), order_ids, "order_id", "semi")
     new = _fact_rows_of(changed_orders, order_ids, warehouse)
 
+    pairs = _packed(old, FACT_KEY, "old").join(_packed(new, FACT_KEY, "new"), FACT_KEY, "full")
+    pairs = materialize(pairs)
     kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    changes = materialize(
-        _packed(old, FACT_KEY, "old")
-        .join(_packed(new, FACT_KEY, "new"), FACT_KEY, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .withColumn("change_type", kind)
-    )
+    changes = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("change_type", kind)
 
     months = _months(changes, "old.time_id", "new.time_id")
     if months:
-        untouched = fact.read(months=months).join(changes, FACT_KEY, "anti")
-        current = changes.where(F.col("new").isNotNull()).select(*FACT_KEY, "new.*")
+        untouched = lookup(fact.read(months=months), order_ids, "order_id", "anti")
+        current = pairs.where(is_one_of(month_of("new.time_id"), months)).select(*FACT_KEY, "new.*")
         fact.replace_months(untouched.unionByName(current), months)
     return changes
 
@@ -85,16 +82,23 @@ def restate_monthly_revenue(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _order_ids(orders: DataFrame) -> DataFrame:
+def _ids(rows: DataFrame, key: str) -> DataFrame:
     """A night's changes usually fit a broadcast, and then the large tables are never shuffled."""
-    return broadcast_if_small(orders.select("order_id").distinct())
+    return broadcast_if_small(rows.select(key).distinct())
 
 
 def _fact_rows_of(orders: DataFrame, order_ids: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Build the fact from raw tables that are cut down to what these orders need."""
     raw = {name: warehouse.read(name) for name in schemas.RAW} | {"raw_orders": orders}
+
+    def keep(name: str, ids: DataFrame) -> None:
+        raw[name] = lookup(raw[name], ids, ids.columns, "semi")
+
     for name in ("raw_order_items", "raw_order_reviews", "raw_order_payments"):
-        raw[name] = lookup(raw[name], order_ids, "order_id", "semi")
-    raw["raw_customers"] = with_key_in(raw["raw_customers"], orders, "customer_id")
+        keep(name, order_ids)
+    raw["raw_order_items"] = materialize(raw["raw_order_items"])
+    keep("raw_products", _ids(raw["raw_order_items"], "product_id"))
+    keep("raw_customers", _ids(orders, "customer_id"))
     return direct.sales_fact(raw)
 
 

@@ -12,6 +12,9 @@ RECOMMENDED_SETTINGS = {
     # Join by hashing rather than sorting wherever each partition of one side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh plans over a hundred jobs. These three cut what each costs before it starts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -6,7 +6,7 @@ import pytest
 from retail_mart.session import build_session
 from retail_mart.sources.warehouse import Warehouse
 from tests.messy import extreme_tables, messy_tables
-from tests.support import AS_IF_LARGE, write_tables
+from tests.support import AS_IF_LARGE, sql_database, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,9 +17,7 @@ def spark():
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
         ),
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -31,6 +29,12 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def close_sql_databases():
+    yield
+    sql_database.cache_clear()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -122,7 +122,7 @@ class SqlResult(NamedTuple):
 def run_sql(data_dir: str, sql: str) -> SqlResult:
     """Run DuckDB on the source tables and the definitions, each computed once per data folder."""
     with _ONE_STATEMENT_AT_A_TIME:
-        database = _database(data_dir)
+        database = sql_database(data_dir)
         for name in definitions_behind(sql):
             database.execute(f"CREATE TABLE IF NOT EXISTS {name} AS {definitions()[name]}")
         result = database.sql(sql)
@@ -131,7 +131,7 @@ def run_sql(data_dir: str, sql: str) -> SqlResult:
 
 
 @cache
-def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+def sql_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in schemas.SOURCES:
         database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
