@@ -80,7 +80,7 @@ class LandingFolder:
     @cached_property
     def exports(self) -> list[Export]:
         """One entry per table and drop, oldest first, from the file listing alone."""
-        whole_file = F.regexp_replace("_metadata.file_path", r"/part=\d+/[^/]*\z", "")
+        whole_file = F.regexp_replace("_metadata.file_path", r"(/part=[^/]*?)\d+/[^/]*\z", "$1")
         tables = F.array(*(F.when(self.feeds(table), table) for table in self.routes))
         found = (
             self._files.select("*", "_metadata", F.explode(tables).alias("target"))
@@ -186,12 +186,12 @@ def restore(archive: DataFrame, path: str, part_bytes: int = WHOLE_FILE_BYTES //
     parts = F.ceil(F.sum(F.octet_length("record_text") + 1) / part_bytes).alias("parts")
     files = archive.groupBy(*file).agg(parts).withColumn("header", F.md5("header_line"))
 
-    layout = ["drop_date", "file_name", "header", "part"]
+    layout = ["drop_date", "file_name", "part"]
     is_first = F.row_number().over(Window.partitionBy(*layout).orderBy("record_id")) == 1
     text = F.concat_ws("\n", F.when(is_first, F.col("header_line")), "record_text")
     (
         lookup(archive, files, file)
-        .withColumn("part", F.pmod(F.xxhash64("record_id"), "parts"))
+        .withColumn("part", F.concat_ws("-", "header", F.pmod(F.xxhash64("record_id"), "parts")))
         .withColumn("value", text)
         .sortWithinPartitions(*layout, "record_id")
         .select(*layout, "value")
