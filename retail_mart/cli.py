@@ -26,7 +26,7 @@ from retail_mart.sources.views import name_in_layer, register_views
 from retail_mart.sources.warehouse import Warehouse
 from retail_mart.streaming import orders, reviews, sales, sessions
 from retail_mart.streaming.replay import parquet_stream
-from retail_mart.streaming.sink import StreamOptions
+from retail_mart.streaming.sink import FILES_PER_BATCH, StreamOptions
 
 # Credentials come from the environment, which keeps them out of process lists and shell history.
 CREDENTIALS = {"user": "RETAIL_MART_DB_USER", "password": "RETAIL_MART_DB_PASSWORD"}
@@ -124,8 +124,7 @@ def _publish(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a live table current from the files that arrive in a folder."""
-    options = StreamOptions(every=args.every, forget_after=args.forget_after)
-    _start_stream(args.job, args.inbox, warehouse, options).awaitTermination()
+    _start_stream(warehouse, args).awaitTermination()
 
 
 def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -167,16 +166,16 @@ def _route(text: str) -> tuple[str, str]:
     return table, pattern
 
 
-def _start_stream(
-    job: str, inbox: str, warehouse: Warehouse, options: StreamOptions
-) -> StreamingQuery:
+def _start_stream(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
     def arriving(table: str) -> DataFrame:
-        return parquet_stream(warehouse.spark, f"{inbox}/{table}", schemas.SOURCES[table])
+        folder, schema = f"{args.inbox}/{table}", schemas.SOURCES[table]
+        return parquet_stream(warehouse.spark, folder, schema, args.files_per_batch)
 
-    stored, target = Tables(warehouse.spark, warehouse.path), (warehouse, options)
-    match job:
+    stored = Tables(warehouse.spark, warehouse.path)
+    target = warehouse, StreamOptions(every=args.every, forget_after=args.forget_after)
+    match args.job:
         case "order-lines":
-            return sales.ingest_order_lines(inbox, *target)
+            return sales.ingest_order_lines(args.inbox, *target, args.files_per_batch)
         case "sales-fact":
             lookups = sales.prepared_lookups(stored)
             return sales.load_sales_fact(arriving("raw_order_items"), lookups, *target)
@@ -244,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("inbox", help="the landing folder, or one Parquet folder per table")
     streaming.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     streaming.add_argument("--forget-after", help="such as '7 days': how long change ids are kept")
+    streaming.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     command(_query).add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     command(_sql).add_argument("statement")

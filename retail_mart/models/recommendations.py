@@ -14,14 +14,14 @@ products overall are found exactly, from a number of candidates linear in the pu
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_mart.concurrency import side_by_side
 from retail_mart.functions.numeric import fraction, or_zero
 from retail_mart.models import training
 from retail_mart.models.training import HOLD_OUT_FROM, Evaluated
-from retail_mart.operators.joins import lookup, with_key_in
+from retail_mart.operators.joins import broadcast_if_small, lookup, with_key_in
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.ranking import top_per_key
 from retail_mart.operators.running import running_totals
@@ -38,7 +38,9 @@ CATALOGUE_WEIGHT = 8.0
 COMPANION_SHARE = 0.05
 UNSEEN_NEIGHBOURS = 5
 
-_PLACES_PER_TASK = 4096
+# A shelf is walked in stretches of this many places, which spreads a reseller over many tasks.
+_STRETCH = 64
+
 _PURCHASE = ["buyer_id", "product_id"]
 
 
@@ -109,19 +111,26 @@ def _shelves(owned: DataFrame) -> DataFrame:
 
 
 def _from_shelves(shelved_purchases: DataFrame, shelves: DataFrame) -> DataFrame:
-    """For each buyer, enough leading products of each of their shelves, with a `score`."""
+    """For each buyer, enough leading products of each of their shelves, with a `score`.
+
+    Everybody needs the front of a shelf, which is small enough to come to them. Only buyers who own
+    much of a shelf reach further back, and only those places are shuffled.
+    """
     interests = shelved_purchases.groupBy("buyer_id", "shelf").agg(F.count("*").alias("owns"))
     depth = F.col("owns") + PER_BUYER
-    first_places = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))
-    last_in_task = F.least(F.col("first_place") + (_PLACES_PER_TASK - 1), depth)
-    # Counting out the places in two steps spreads a reseller's long list over many tasks.
-    places = (
-        interests.withColumn("first_place", F.explode(first_places))
-        .repartition("buyer_id", "first_place")
-        .withColumn("place", F.explode(F.sequence("first_place", last_in_task)))
-    )
+
+    def products_from(first_place: Column, buyers: DataFrame, stock: DataFrame) -> DataFrame:
+        places = F.sequence(first_place, F.least(first_place + (_STRETCH - 1), depth))
+        wanted = buyers.withColumn("place", F.explode(places))
+        return lookup(wanted, stock, ["shelf", "place"], nulls_match=True)
+
+    fronts = broadcast_if_small(shelves.where(F.col("place") <= _STRETCH))
+    starts = F.explode(F.sequence(F.lit(_STRETCH + 1), depth, F.lit(_STRETCH)))
+    stretches = interests.where(depth > _STRETCH).withColumn("start", starts)
+    further = products_from(F.col("start"), stretches.repartition("buyer_id", "start"), shelves)
+    found = products_from(F.lit(1), interests, fronts).unionByName(further.drop("start"))
+
     score = F.col("owns") * or_zero("category_share") + CATALOGUE_WEIGHT * F.col("catalogue_share")
-    found = lookup(places, shelves, ["shelf", "place"], nulls_match=True)
     return found.select(*_PURCHASE, score.alias("score"))
 
 

@@ -9,18 +9,21 @@ from pyspark.sql.types import StructType
 
 from retail_mart import scratch
 from retail_mart.sources.files import Folder, literal_path
-from retail_mart.streaming.sink import StreamOptions
+from retail_mart.streaming.sink import FILES_PER_BATCH, StreamOptions
 
 # Every state partition costs a commit per batch, which only pays off from some size upwards.
 MIN_ROWS_PER_STATE_PARTITION = 50_000
 MAX_ROWS_PER_STATE_PARTITION = 5_000_000
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
     folder = Folder(spark, path)
     folder.make()
-    return spark.readStream.schema(schema).parquet(literal_path(folder.path))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(literal_path(folder.path))
 
 
 def replay(job: Callable[..., StreamingQuery], *feeds: Sequence[DataFrame]) -> None:

@@ -10,26 +10,28 @@ from retail_mart.concurrency import side_by_side
 from retail_mart.functions.numeric import money_sum
 from retail_mart.functions.timestamps import month_of
 from retail_mart.operators.lineage import cached, materialize
-from retail_mart.operators.ranking import least_per_key
 from retail_mart.operators.skew import HotKeys
-from retail_mart.plans import direct, reports, star
+from retail_mart.plans import direct, reports
 from retail_mart.schemas import FACT_KEY, TEXT
 from retail_mart.sources import landing
 from retail_mart.sources.files import Folder, literal_path
 from retail_mart.sources.warehouse import Warehouse
-from retail_mart.streaming.sink import StreamOptions, is_behind, start
+from retail_mart.streaming.sink import FILES_PER_BATCH, StreamOptions, is_behind, start
 
 LANDED_LINES = StructType(list(schemas.RAW["raw_order_items"])).add("file_name", TEXT)
 
-# The ids of a batch with no more lines than this, some 8 MB per column, may be broadcast.
+# Up to this size, the ids of a batch and of as many stored lines are broadcast: 16 MB per column.
 SMALL_BATCH_LINES = 200_000
 
+# What the fact keeps of a raw line, which is all that it takes to build the row again.
+_LINE = [*FACT_KEY, "product_id", "seller_id", "price", "freight_value"]
+
 
 def ingest_order_lines(
     landing_path: str,
     warehouse: Warehouse,
     options: StreamOptions = StreamOptions(),
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append each landed file of order lines to `live_order_items`, once.
 
@@ -96,20 +98,21 @@ def load_sales_fact(
 ) -> StreamingQuery:
     """Keep `live_fact_sales` equal to the fact of all order lines so far.
 
-    A line whose key is already stored competes with the stored row under the same preference as
-    in a full refresh. For a small batch the lookups are first narrowed to its keys, so that only
+    A line whose key is already stored competes with the stored line, through the same code as in a
+    full refresh. For a small batch the lookups are first narrowed to its keys, so that only
     the rows it matches are shuffled.
     """
     fact = warehouse.table("live_fact_sales")
     fact.create_if_absent(schemas.STAR["fact_sales"])
 
     def write(rows: DataFrame, batch: int) -> None:
+        rivals = fact.read(matching=rows.select(FACT_KEY))
+        copies = rows.select(_LINE).unionByName(rivals.select(_LINE))
         if rows.count() <= SMALL_BATCH_LINES:
-            new = direct.fact_of_lines(rows, _narrowed(lookups, rows), HotKeys())
+            copies = materialize(copies)
+            winners = direct.fact_of_lines(copies, _narrowed(lookups, copies), HotKeys())
         else:
-            new = direct.fact_of_lines(rows, lookups, direct.hot_keys_of_lines(rows))
-        rivals = fact.read(matching=rows.select(FACT_KEY))
-        winners = least_per_key(new.unionByName(rivals), FACT_KEY, star.LINE_PREFERENCE)
+            winners = direct.fact_of_lines(copies, lookups, direct.hot_keys_of_lines(rows))
         fact.upsert(winners, FACT_KEY)
 
     return start(lines, warehouse, "fact_sales", write, options)

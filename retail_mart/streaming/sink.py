@@ -29,6 +29,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is taken in batches of at most this many files, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 _ONE_START_AT_A_TIME = Lock()
 
 

@@ -1,8 +1,11 @@
+import re
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from retail_mart import cli
+from retail_mart.catalog import QUERIES
 from retail_mart.sources.database import embedded_database
 from retail_mart.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame
@@ -95,3 +98,8 @@ def test_every_stream_starts_and_creates_its_table(spark, run, messy_dir, tmp_pa
     run("stream", tmp_path / "warehouse", job, tmp_path / "inbox")
     names = Warehouse(spark, str(tmp_path / "warehouse")).table_names()
     assert any(name.startswith("live_") for name in names)
+
+
+def test_the_list_of_queries_is_up_to_date():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"(?m)^\| \[?`(\w+)`", page) == list(QUERIES)

@@ -12,11 +12,7 @@ from retail_mart.operators.joins import broadcast_if_small, lookup
 from retail_mart.plans import direct, reports
 from retail_mart.plans.tables import Tables
 from retail_mart.schemas import RAW
-
-
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan: as it finally ran if `rows` has been collected, else as first planned."""
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.support import plan_of
 
 
 @pytest.fixture
