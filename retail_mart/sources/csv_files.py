@@ -41,9 +41,16 @@ VALUE_PATTERNS = {
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 
+# Quotes with no comma or line end next to them neither open nor close a field.
+_INNER_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
+
 _SPLIT = ["path", "offset"]
 
 
+class UnclosedQuote(ValueError):
+    """A file's quotes don't pair up, so there is no telling where its records end."""
+
+
 def read_whole(files: DataFrame, schema: StructType, origin: Mapping[str, Column]) -> DataFrame:
     """The records of small files from the `binaryFile` source. Needs no shuffle."""
     text = F.col("content").cast(TEXT)
@@ -58,11 +65,10 @@ def read_whole(files: DataFrame, schema: StructType, origin: Mapping[str, Column
 def read_split(lines: DataFrame, schema: StructType, origin: Mapping[str, Column]) -> DataFrame:
     """The records of files of any size that were read line by line, in parallel splits.
 
-    A line break is inside a field when an odd number of quotes precede it, so these files must
-    not contain stray quotes. If no line has an odd number of quotes, every line is a record and
-    none is shuffled. Otherwise the lines of each multi-line record are put together again.
+    A line break is inside a field when an odd number of quotes precede it. If no line has an odd
+    number, every line is a record and none is shuffled. Otherwise the lines of each multi-line
+    record are put together again. Raises `UnclosedQuote` if a file ends inside a field.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     # Where Spark splits a file depends on the cluster's size at the time, so it must happen once.
     lines = materialize(
         lines.select(
@@ -70,16 +76,34 @@ def read_split(lines: DataFrame, schema: StructType, origin: Mapping[str, Column
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("number"),
             F.col("value").alias("text"),
-            (quotes % 2).alias("odd"),
+            _odd_quotes(F.col("value")).alias("odd"),
         )
     )
     splits = broadcast_if_small(_with_layout(_splits(lines), schema, origin))
-    if not splits.where("odd_lines > 0").isEmpty():
+    if _has_multi_line_records(splits):
         lines = _rejoined(lines, splits)
     records = lookup(lines, splits, _SPLIT).where("number != header_number")
     return _parse(records, schema, list(origin))
 
 
+def _odd_quotes(line: Column) -> Column:
+    """1 if the line leaves a field open or closes one that was open, else 0."""
+
+    def parity(text: Column) -> Column:
+        return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
+
+    return F.when(parity(line) == 1, parity(F.regexp_replace(line, _INNER_QUOTES, ""))).otherwise(0)
+
+
+def _has_multi_line_records(splits: DataFrame) -> bool:
+    files = splits.groupBy("path").agg(F.sum("odd_lines").alias("odd_lines"))
+    unclosed = F.when(F.col("odd_lines") % 2 == 1, F.col("path"))
+    odd_lines, broken_file = files.agg(F.sum("odd_lines"), F.min(unclosed)).first()
+    if broken_file:
+        raise UnclosedQuote(f"A quoted field in {broken_file} is never closed")
+    return bool(odd_lines)
+
+
 def _splits(lines: DataFrame) -> DataFrame:
     """Per split: its file's header, and the lines with an odd number of quotes in and before it."""
     file_so_far = Window.partitionBy("path").orderBy("offset")

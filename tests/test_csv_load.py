@@ -13,6 +13,7 @@ import pytest
 from retail_mart import schemas
 from retail_mart.plans import load, queries
 from retail_mart.sources import landing
+from retail_mart.sources.csv_files import UnclosedQuote
 from retail_mart.sources.landing import LandingFolder
 from retail_mart.streaming.queries import stream_landing_ingest
 from tests.plain_csv import judge_archive, latest_drop
@@ -161,12 +162,20 @@ def test_free_text_survives_a_round_trip(spark, tmp_path, configure, whole_file_
     assert_same_rows(parsed.where(landing.accepted()).select(*header), rows)
 
 
-def test_a_stray_quote_in_a_plain_field_stays_in_its_record(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "split"])
+def test_a_stray_quote_in_a_plain_field_stays_in_its_record(spark, tmp_path, whole_file_bytes):
     land(tmp_path, "sellers-1.csv", 'seller_id,seller_city\na,d"oeste\nb,lins\nc,d"agua\n')
-    rows = parse(spark, tmp_path, "raw_sellers").select("seller_id", "seller_city")
+    parsed = parse(spark, tmp_path, "raw_sellers", whole_file_bytes=whole_file_bytes)
+    rows = parsed.select("seller_id", "seller_city")
     assert_same_rows(rows, [("a", 'd"oeste'), ("b", "lins"), ("c", 'd"agua')])
 
 
+def test_a_large_file_that_ends_inside_a_field_is_refused(spark, tmp_path):
+    land(tmp_path, "sellers-1.csv", 'seller_id,seller_city\na,"lins\nb,bauru\n')
+    with pytest.raises(UnclosedQuote, match="sellers-1.csv"):
+        parse(spark, tmp_path, "raw_sellers", whole_file_bytes=0)
+
+
 def test_each_table_takes_its_own_latest_drop(spark, tmp_path, warehouse, caplog):
     folder = tmp_path / "2030-01-01" / "landing zone"
     land(folder, "2022-10-01/orders-1.csv", "order_id\nold\n")
