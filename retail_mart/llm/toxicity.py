@@ -2,9 +2,10 @@
 
 Both predict each character of a word from those before it, so a known insult is also recognised
 with a new ending. They back off to the same lower orders, made from the continuation counts of all
-examples. An n-gram has a count of its own in each class only if the classes differ significantly
-in it; a rare one's count is shared between them. The two models thus agree except after a few
-contexts, and only the log-likelihood ratios there need to be kept.
+examples. A word counts for the class in which it was seen only if one of its n-grams is
+significantly more frequent in toxic text. The counts of all other words, rare or neutral, are shared
+between the classes. The two models thus agree except after a few contexts, and only the
+log-likelihood ratios there need to be kept.
 """
 
 import string
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_mart.functions.numeric import or_zero
 from retail_mart.llm.arrays import (
     code_points,
     find_sorted,
@@ -31,14 +33,17 @@ from retail_mart.llm.arrays import (
 )
 from retail_mart.llm.examples import labelled_examples
 from retail_mart.llm.words import Words, split_words
-from retail_mart.operators.joins import lookup
+from retail_mart.operators.joins import lookup, with_key_in
 from retail_mart.operators.lineage import materialize
 
-ORDER = 6
+CLASSES = ("toxic", "ordinary")
+ORDER = 7
 DISCOUNT = 0.75
 
-# The G statistic from which an n-gram's classes differ: chance reaches it about once in 16,000.
-LEAST_EVIDENCE = 16.0
+# An n-gram tells the classes apart if a G-test shows it this many times as frequent in toxic text.
+# Chance gives the evidence about once in 10,000.
+LEAST_RATIO = 2.0
+LEAST_EVIDENCE = 14.0
 # Every text is taken to be this much longer, so that a few characters cannot decide a score.
 EXTRA_LENGTH = 200
 
@@ -93,13 +98,12 @@ def fit_toxicity(
     """Learn from the `text` of the documents that `labels` marks by `doc_id` as `toxic` 0 or 1.
 
     At most `per_class` documents of each class are read, and the models differ after at most
-    `most_contexts` contexts, those with the most evidence. Null labels are ignored, and of
-    conflicting ones toxic wins. Without examples of both classes every text scores 0.5.
+    `most_contexts` contexts, the most frequent. Null labels are ignored, and of conflicting ones
+    toxic wins. Without examples of both classes every text scores 0.5.
     """
     marks = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("label"))
     examples = labelled_examples(docs, marks, per_class)
-    counts = materialize(_ngram_counts(examples))
-    table = class_probabilities(counts, most_contexts).select(
+    table = class_probabilities(materialize(_word_counts(examples)), most_contexts).select(
         "ngram",
         "context",
         F.log(F.col("toxic") / F.col("ordinary")).alias("seen"),
@@ -126,43 +130,39 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def class_probabilities(counts: DataFrame, most_contexts: int) -> DataFrame:
-    """Both models where they differ, from rows of `ngram`, `count` and `toxic_count`.
+def class_probabilities(words: DataFrame, most_contexts: int) -> DataFrame:
+    """Both models where they differ, from each `word`'s counts `toxic` and `ordinary`.
 
     Returns each `ngram` of such a `context` with the probabilities `toxic` and `ordinary` of its
     last character, and the weights `toxic_backoff` and `ordinary_backoff` of the lower orders.
     """
+    sizes = words.agg(*((or_zero(F.sum(name)) + 1).alias(name) for name in CLASSES)).first()
+    counts = materialize(_ngram_counts(words))
+    own = materialize(_ngram_counts(_telling_words(words, counts, sizes.toxic / sizes.ordinary)))
+    contexts = own.groupBy(_context("ngram").alias("context")).agg(F.sum("toxic").alias("uses"))
+    contexts = contexts.orderBy(F.desc("uses"), "context").limit(most_contexts)
+    rows = (
+        counts.select("ngram", _context("ngram").alias("context"), _both().alias("count"))
+        .join(F.broadcast(contexts), "context", "semi")
+        .join(own, "ngram", "left")
+        .fillna(0, CLASSES)
+        .withColumn("pooled", F.col("count") - _both())
+    )
+
     siblings = Window.partitionBy("context")
-    count, toxic_count = F.col("count"), F.col("toxic_count")
-
-    def toxic_share(among: Column) -> Column:
-        toxic, both = (F.sum(F.when(among, n).otherwise(0)) for n in (toxic_count, count))
-        return (toxic.over(siblings) + 0.5) / (both.over(siblings) + 1)
-
-    rows = counts.withColumn("context", _context("ngram"))
-    rows = rows.withColumn("evidence", _g_statistic(toxic_count, count, toxic_share(F.lit(True))))
-    has_own_counts = F.col("evidence") >= LEAST_EVIDENCE
-    strongest = rows.where(has_own_counts).groupBy("context").agg(F.max("evidence").alias("most"))
-    strongest = strongest.orderBy(F.desc("most"), "context").limit(most_contexts)
-    rows = rows.join(F.broadcast(strongest), "context", "semi")
-    rows = rows.withColumn("share", toxic_share(~has_own_counts))
-
-    classes = {
-        "toxic": (toxic_count, F.col("share")),
-        "ordinary": (count - toxic_count, 1 - F.col("share")),
-    }
-    for name, (own, share) in classes.items():
-        total = F.sum(F.when(has_own_counts, own).otherwise(share * count)).over(siblings)
-        discounted = F.when(has_own_counts, F.greatest(own - DISCOUNT, F.lit(0.0)))
-        rows = rows.withColumn(name, discounted.otherwise(share * (count - DISCOUNT)) / total)
+    for name in CLASSES:
+        share = sizes[name] / sum(sizes)
+        total = F.sum(F.col(name) + share * F.col("pooled")).over(siblings)
+        discounted = _discounted(name) + share * _discounted("pooled")
+        rows = rows.withColumn(name, or_zero(F.try_divide(discounted, total)))
         rows = rows.withColumn(f"{name}_backoff", 1 - F.sum(name).over(siblings))
     rows = materialize(rows)
 
     rows = rows.join(_shared_backoff(counts, rows.select("ngram")), "ngram")
-    backoffs = [f"{name}_backoff" for name in classes]
+    backoffs = [f"{name}_backoff" for name in CLASSES]
     interpolated = (
         (F.col(name) + F.col(backoff) * F.col("shared")).alias(name)
-        for name, backoff in zip(classes, backoffs)
+        for name, backoff in zip(CLASSES, backoffs)
     )
     return rows.select("ngram", "context", *interpolated, *backoffs)
 
@@ -180,7 +180,7 @@ def _shared_backoff(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     total = F.sum("count").over(siblings)
     order = F.struct(
         F.length("suffix").alias("length"),
-        ((F.col("count") - DISCOUNT) / total).alias("own"),
+        (_discounted("count") / total).alias("own"),
         (DISCOUNT * F.count("*").over(siblings) / total).alias("backoff"),
         (1 / (F.count("*").over(siblings) + 1)).alias("uniform"),
     )
@@ -192,19 +192,32 @@ def _shared_backoff(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     return needed.groupBy("ngram").agg(shared.alias("shared"))
 
 
-def _ngram_counts(examples: DataFrame) -> DataFrame:
-    occurrences = examples.mapInArrow(_occurrences, "label boolean, word string, setting int")
-    words = (
-        occurrences.distinct()
-        .groupBy("word")
-        .agg(F.count("*").alias("count"), F.count_if("label").alias("toxic_count"))
+def _telling_words(words: DataFrame, counts: DataFrame, toxic_odds: float) -> DataFrame:
+    chance = F.lit(1 - 1 / (1 + LEAST_RATIO * toxic_odds))
+    telling = counts.where(F.col("toxic") > chance * _both()).where(
+        _g_statistic(F.col("toxic"), _both(), chance) >= LEAST_EVIDENCE
     )
+    words = words.withColumn("word_hash", F.xxhash64("word"))
+    holders = lookup(words.select("word_hash", _ngrams()), telling, "ngram", "semi")
+    return with_key_in(words, holders, "word_hash")
+
+
+def _ngram_counts(words: DataFrame) -> DataFrame:
+    ngrams = words.select(_ngrams(), *CLASSES)
+    return ngrams.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in CLASSES))
+
+
+def _ngrams() -> Column:
     padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
-    ngrams = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{ORDER}}}))."), 1)
+    return F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{ORDER}}}))."))).alias("ngram")
+
+
+def _word_counts(examples: DataFrame) -> DataFrame:
+    occurrences = examples.mapInArrow(_occurrences, "label boolean, word string, setting int")
     return (
-        words.withColumn("ngram", F.explode(ngrams))
-        .groupBy("ngram")
-        .agg(F.sum("count").alias("count"), F.sum("toxic_count").alias("toxic_count"))
+        occurrences.distinct()
+        .groupBy("word")
+        .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("ordinary"))
     )
 
 
@@ -233,6 +246,14 @@ def _context(ngram: str) -> Column:
     return F.left(ngram, F.length(ngram) - 1)
 
 
+def _both() -> Column:
+    return F.col("toxic") + F.col("ordinary")
+
+
+def _discounted(count: str) -> Column:
+    return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
+
+
 def _g_statistic(hits: Column, trials: Column, chance: Column) -> Column:
     def term(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
