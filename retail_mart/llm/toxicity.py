@@ -46,7 +46,10 @@ LEAST_RATIO = 2.0
 LEAST_EVIDENCE = 14.0
 # Every text is taken to be this much longer, so that a few characters cannot decide a score.
 EXTRA_LENGTH = 200
+# The share of labels that calibration expects to be mistakes.
+WRONG_LABELS = 0.01
 
+_CALIBRATION_STEPS = 40
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 # An occurrence counts once for this many preceding words, however often its passage was copied.
 _SETTING_WORDS = 3
@@ -277,28 +280,35 @@ def _per_text(measure: Callable[[pa.Array], np.ndarray]) -> Column:
 
 
 def _platt_scaling(ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic curve, by Newton steps that are halved until good."""
+    """The slope and intercept of a logistic curve that a few wrong labels do not flatten."""
     toxic, ordinary = is_toxic.sum(), len(is_toxic) - is_toxic.sum()
     if not toxic or not ordinary:
         return 0.0, 0.0
     # Softened targets keep the slope finite when the classes separate cleanly.
     targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
     inputs = np.column_stack([ratios, np.ones(len(ratios))])
-
-    def loss(weights: np.ndarray) -> float:
-        logits = inputs @ weights
-        return np.sum(np.logaddexp(0, logits) - targets * logits)
-
-    weights = np.zeros(2)
-    for _ in range(50):
-        chances = _logistic(inputs @ weights)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - chances))
-        while np.abs(step).max() > 1e-6 and loss(weights + step) > loss(weights):
-            step /= 2
-        weights += step
+    weights, trust = np.zeros(2), np.ones(len(ratios))
+    for _ in range(_CALIBRATION_STEPS):
+        weights = _newton_step(weights, inputs, targets, trust)
+        agreement = _logistic(np.where(is_toxic, 1, -1) * (inputs @ weights))
+        trust = agreement / (agreement + WRONG_LABELS * (1 - agreement))
     return float(weights[0]), float(weights[1])
 
 
+def _newton_step(
+    weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, trust: np.ndarray
+) -> np.ndarray:
+    def loss(candidate: np.ndarray) -> float:
+        logits = inputs @ candidate
+        return trust @ (np.logaddexp(0, logits) - targets * logits)
+
+    chances = _logistic(inputs @ weights)
+    curvature = inputs.T * (trust * chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
+    step = np.linalg.solve(curvature, inputs.T @ (trust * (targets - chances)))
+    while np.abs(step).max() > 1e-6 and loss(weights + step) > loss(weights):
+        step /= 2
+    return weights + step
+
+
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
