@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_mart.operators.joins import lookup
-from retail_mart.operators.lineage import materialize
+from retail_mart.operators.lineage import written
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -17,9 +17,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    links = written(links.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = written(_small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from retail_mart.scratch import shared_folder
+from retail_mart.scratch import new_folder, shared_folder
+from retail_mart.sources.files import literal_path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -14,6 +15,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which is read by column and has a known size.
+
+    A checkpoint inherits the planner's estimate of its size. Every join multiplies two estimates,
+    so in a loop they reach millions of digits and planning stalls.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors within the block. Lost partitions are recomputed."""
