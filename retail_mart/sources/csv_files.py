@@ -5,8 +5,7 @@ its own column order, it cannot tell an empty surplus field from a missing one,
 a file whose quoted fields span lines. So the files are read as text and taken apart with built-in
 string functions, which also keeps the exact text of each record for quarantine.
 
-Commas separate fields. Double quotes enclose commas, line breaks and doubled quotes. A backslash is
-an ordinary character. Lines end in LF or CR LF.
+`csv_records` has the grammar. A backslash is an ordinary character.
 
 Both readers return the `origin` columns, which may use the column `path`; `header_line`;
 `header_fits`, whether it names just the declared columns; `record_text`; the schema's columns; and
@@ -15,14 +14,13 @@ Both readers return the `origin` columns, which may use the column `path`; `head
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType, TimestampNTZType
 
-from retail_mart.operators.joins import broadcast_if_small, lookup
-from retail_mart.operators.lineage import materialize
-from retail_mart.operators.running import running_totals
+from retail_mart.operators.joins import lookup
 from retail_mart.schemas import INT, TEXT, TIME
+from retail_mart.sources.csv_records import FIELD, records_from_lines, records_of
 
 # What exports write for a missing number or time. In a text column these are ordinary text.
 NULL_MARKERS = ["NA", "NULL", "nan"]
@@ -37,109 +35,21 @@ VALUE_PATTERNS = {
     TimestampNTZType: r"(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?",
 }
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
-
-# Quotes with no comma or line end next to them neither open nor close a field.
-_INNER_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
-
-_SPLIT = ["path", "offset"]
-
-
-class UnclosedQuote(ValueError):
-    """A file's quotes don't pair up, so there is no telling where its records end."""
-
 
 def read_whole(files: DataFrame, schema: StructType, origin: Mapping[str, Column]) -> DataFrame:
-    """The records of small files from the `binaryFile` source. Needs no shuffle."""
-    text = F.col("content").cast(TEXT)
-    with_quotes = F.regexp_extract_all(text, F.lit(_RECORD))
-    records = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, "\n"))
-    split = files.select(F.col("_metadata.file_path").alias("path"), records.alias("records"))
-    described = _with_layout(split.withColumn("header", F.get("records", 0)), schema, origin)
-    below_header = F.slice("records", 2, F.size("records"))
-    return _parse(described.withColumn("text", F.explode(below_header)), schema, list(origin))
-
-
-def read_split(lines: DataFrame, schema: StructType, origin: Mapping[str, Column]) -> DataFrame:
-    """The records of files of any size that were read line by line, in parallel splits.
-
-    A line break is inside a field when an odd number of quotes precede it. If no line has an odd
-    number, every line is a record and none is shuffled. Otherwise the lines of each multi-line
-    record are put together again. Raises `UnclosedQuote` if a file ends inside a field.
-    """
-    # Where Spark splits a file depends on the cluster's size at the time, so it must happen once.
-    lines = materialize(
-        lines.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("number"),
-            F.col("value").alias("text"),
-            _odd_quotes(F.col("value")).alias("odd"),
-        )
-    )
-    splits = broadcast_if_small(_with_layout(_splits(lines), schema, origin))
-    if _has_multi_line_records(splits):
-        lines = _rejoined(lines, splits)
-    records = lookup(lines, splits, _SPLIT).where("number != header_number")
+    """The records of small files from the `binaryFile` source, in one pass and with no shuffle."""
+    parts = F.split(F.col("content").cast(TEXT), "\n", 2)
+    split = files.select(F.col("_metadata.file_path").alias("path"), parts.alias("parts"))
+    described = _with_layout(split.withColumn("header", F.get("parts", 0)), schema, origin)
+    records = described.withColumn("text", F.explode(records_of(F.get("parts", 1))))
     return _parse(records, schema, list(origin))
 
 
-def _odd_quotes(line: Column) -> Column:
-    """1 if the line leaves a field open or closes one that was open, else 0."""
-
-    def parity(text: Column) -> Column:
-        return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
-
-    return F.when(parity(line) == 1, parity(F.regexp_replace(line, _INNER_QUOTES, ""))).otherwise(0)
-
-
-def _has_multi_line_records(splits: DataFrame) -> bool:
-    files = splits.groupBy("path").agg(F.sum("odd_lines").alias("odd_lines"))
-    unclosed = F.when(F.col("odd_lines") % 2 == 1, F.col("path"))
-    odd_lines, broken_file = files.agg(F.sum("odd_lines"), F.min(unclosed)).first()
-    if broken_file:
-        raise UnclosedQuote(f"A quoted field in {broken_file} is never closed")
-    return bool(odd_lines)
-
-
-def _splits(lines: DataFrame) -> DataFrame:
-    """Per split: its file's header, and the lines with an odd number of quotes in and before it."""
-    file_so_far = Window.partitionBy("path").orderBy("offset")
-    return (
-        lines.groupBy(*_SPLIT)
-        .agg(F.sum("odd").alias("odd_lines"), F.min(F.struct("number", "text")).alias("first"))
-        .select(
-            *_SPLIT,
-            F.first("first.text").over(file_so_far).alias("header"),
-            F.first("first.number").over(file_so_far).alias("header_number"),
-            "odd_lines",
-            (F.sum("odd_lines").over(file_so_far) - F.col("odd_lines")).alias("odd_before"),
-        )
-    )
-
-
-def _rejoined(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """One row per record, in the place of its first line."""
-    odd_so_far = F.sum("odd").over(Window.partitionBy(*_SPLIT).orderBy("number"))
-    continues = (F.col("odd_before") + odd_so_far - F.col("odd")) % 2
-    placed = lookup(lines, splits, _SPLIT).select(*lines.columns, continues.alias("continues"))
-    stands_alone = (F.col("continues") == 0) & (F.col("odd") == 0)
-
-    starts = {"record": 1 - F.col("continues")}
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "number", "text")))
-    multi_line = (
-        running_totals(placed.where(~stands_alone), ["path"], ["offset", "number"], starts)
-        .groupBy("path", "record")
-        .agg(
-            pieces[0]["offset"].alias("offset"),
-            pieces[0]["number"].alias("number"),
-            F.array_join(pieces["text"], "\n").alias("text"),
-        )
-        .drop("record")
-    )
-    return placed.where(stands_alone).select(multi_line.columns).unionByName(multi_line)
+def read_split(lines: DataFrame, schema: StructType, origin: Mapping[str, Column]) -> DataFrame:
+    """The same records as `read_whole` gives, for files of any size from the `text` source."""
+    headers, records = records_from_lines(lines)
+    described = _with_layout(headers, schema, origin)
+    return _parse(lookup(records, described, "path"), schema, list(origin))
 
 
 def _with_layout(files: DataFrame, schema: StructType, origin: Mapping[str, Column]) -> DataFrame:
@@ -179,7 +89,7 @@ def _parse(records: DataFrame, schema: StructType, origin: list[str]) -> DataFra
 
 def _fields(line: str) -> str:
     """The fields of a record, as written. Most records have no quotes and are just split."""
-    with_quotes = f"regexp_extract_all({line} || ',', r'({_FIELD}),')"
+    with_quotes = f"regexp_extract_all({line} || ',', r'({FIELD}),')"
     return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 

@@ -37,7 +37,8 @@ def routes_like(template: str) -> dict[str, str]:
 FILE_NAMES = "{source}-*.csv"
 ROUTES = routes_like(FILE_NAMES)
 
-# Files up to this size are read whole by one task. Larger or compressed ones are read by line.
+# Files up to this size are read whole by one task. Larger or compressed ones are read by line,
+# which gives the same records.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
 

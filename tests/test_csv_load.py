@@ -1,6 +1,7 @@
 """Loading landed CSV files. All file contents here, sound or corrupted, are made up."""
 
 import csv
+import gzip
 import logging
 import random
 from collections import Counter
@@ -9,11 +10,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_mart import schemas
 from retail_mart.plans import load, queries
 from retail_mart.sources import landing
-from retail_mart.sources.csv_files import UnclosedQuote
+from retail_mart.sources.csv_records import MOST_LINE_BREAKS
 from retail_mart.sources.landing import LandingFolder
 from retail_mart.streaming.queries import stream_landing_ingest
 from tests.plain_csv import judge_archive, latest_drop
@@ -170,10 +172,46 @@ def test_a_stray_quote_in_a_plain_field_stays_in_its_record(spark, tmp_path, who
     assert_same_rows(rows, [("a", 'd"oeste'), ("b", "lins"), ("c", 'd"agua')])
 
 
-def test_a_large_file_that_ends_inside_a_field_is_refused(spark, tmp_path):
-    land(tmp_path, "sellers-1.csv", 'seller_id,seller_city\na,"lins\nb,bauru\n')
-    with pytest.raises(UnclosedQuote, match="sellers-1.csv"):
-        parse(spark, tmp_path, "raw_sellers", whole_file_bytes=0)
+def read_in_three_ways(spark, folder: Path, bodies: list[str]) -> list:
+    """The records of the files, which must be the same whole, split and compressed."""
+    for number, body in enumerate(bodies):
+        content, name = f"seller_id,seller_city\n{body}", f"sellers-{number}.csv"
+        land(folder, name, content)
+        (folder / f"{name}.gz").write_bytes(gzip.compress(content.encode()))
+    ways = [{}, {"whole_file_bytes": 0}, {"routes": {"raw_sellers": "*.gz"}}]
+    whole, split, compressed = (
+        parse(spark, folder, "raw_sellers", **options)
+        .withColumn("file_name", F.substring_index("file_name", ".", 1))
+        .collect()
+        for options in ways
+    )
+    assert_same_rows(split, whole)
+    assert_same_rows(compressed, whole)
+    return whole
+
+
+def test_stray_quotes_swallow_no_record_at_any_file_size(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "6000"})
+    sound, longest = [f"s{n},lins" for n in range(900)], 'a,"' + "x\n" * MOST_LINE_BREAKS + '"'
+    files = [
+        ['a,tv de 32"', *sound],
+        ['a,tv de 32"', *sound, 'b,monitor 24"', "c,too,many"],
+        ['a,"never closed', *sound],
+        ['a,"never closed', *sound, 'b,"two\nlines"', 'c,"quoted"'],
+        [*sound, longest, '"x\n","\n"'],
+        ['a,"', *["x"] * MOST_LINE_BREAKS, 'too far"'],
+    ]
+    rows = read_in_three_ways(spark, tmp_path, ["\n".join(records) for records in files])
+    expected = [(f"sellers-{n}", text) for n, records in enumerate(files) for text in records]
+    assert Counter((row.file_name, row.record_text) for row in rows) == Counter(expected)
+    assert [row.record_text for row in rows if row.reason] == ["c,too,many"]
+
+
+def test_any_jumble_of_quotes_is_read_alike_at_any_file_size(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+    chance, pieces = random.Random(3), ['"', '"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "a"]
+    bodies = ["".join(chance.choices(pieces, k=size)) for size in (0, 3, 9, 30, 3000, 3000)]
+    read_in_three_ways(spark, tmp_path, [*bodies, '"\n' * 601])
 
 
 def test_each_table_takes_its_own_latest_drop(spark, tmp_path, warehouse, caplog):
