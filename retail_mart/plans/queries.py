@@ -169,6 +169,7 @@ def database_publish(
     """
     given = nullcontext(Database(spark, url, properties or {})) if url else None
     with given or embedded_database(spark) as database:
+        database.check()
         return publish(_reported_warehouse(spark, data_dir), database)
 
 
