@@ -6,6 +6,7 @@ import os
 import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,9 +150,10 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _unused(warehouse: Warehouse, args: Namespace) -> None:
-    """List the folders and version files that no current table uses. Run it while no job writes."""
+    """List the folders and version files that have been out of use for a while."""
+    min_age = timedelta(hours=args.min_age_hours)
     for table in map(warehouse.table, warehouse.table_folders()):
-        for path in table.unused_folders() + table.superseded_versions():
+        for path in table.unused_folders(min_age) + table.superseded_versions(min_age):
             print(path)
 
 
@@ -172,7 +174,7 @@ def _start_stream(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
         return parquet_stream(warehouse.spark, folder, schema, args.files_per_batch)
 
     stored = Tables(warehouse.spark, warehouse.path)
-    target = warehouse, StreamOptions(every=args.every, forget_after=args.forget_after)
+    target = warehouse, StreamOptions(every=args.every)
     match args.job:
         case "order-lines":
             return sales.ingest_order_lines(args.inbox, *target, args.files_per_batch)
@@ -189,8 +191,8 @@ def _start_stream(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
             feeds = arriving("order_updates"), arriving("raw_order_reviews")
             return reviews.match_delivery_reviews(*feeds, *target)
         case _:
-            customers = stored["raw_customers"]
-            return sessions.track_buyer_sessions(arriving("raw_orders"), customers, *target)
+            buyers = sessions.prepared_buyers(stored["raw_customers"])
+            return sessions.track_buyer_sessions(arriving("raw_orders"), buyers, *target)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -242,11 +244,12 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("inbox", help="the landing folder, or one Parquet folder per table")
     streaming.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
-    streaming.add_argument("--forget-after", help="such as '7 days': how long change ids are kept")
     streaming.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     command(_query).add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     command(_sql).add_argument("statement")
     command(_compact)
-    command(_unused)
+    command(_unused).add_argument(
+        "--min-age-hours", type=float, default=24, help="longer than any job runs: %(default)s"
+    )
     return parser

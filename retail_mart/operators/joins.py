@@ -49,5 +49,10 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     For a side whose size the planner overestimates, this spares the other side its shuffle.
     """
     rows = materialize(rows)
+    return F.broadcast(rows) if is_small(rows, limit) else rows
+
+
+def is_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether the rows, written as JSON, fit `limit` bytes. This computes them."""
     (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+    return (size or 0) <= limit

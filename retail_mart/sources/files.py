@@ -1,8 +1,10 @@
 """The few folder operations the warehouse needs, on any file system that Spark can read."""
 
 import re
+import time
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +37,20 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def last_change(self, name: str) -> float:
+        """When the file, or the folder or anything in it, was last written, in Unix seconds."""
+        entries, millis = [self._system.getFileStatus(self._child(name))], 0
+        while entries:
+            entry = entries.pop()
+            millis = max(millis, entry.getModificationTime())
+            if entry.isDirectory():
+                try:
+                    entries += self._system.listStatus(entry.getPath())
+                except Py4JJavaError:
+                    # A writer has just moved it.
+                    return time.time()
+        return millis / 1000
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

@@ -11,9 +11,11 @@ Nothing is ever changed or deleted in place. Each table takes one writer at a ti
 """
 
 import json
+import time
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +27,13 @@ from retail_mart.operators.frames import no_rows
 from retail_mart.operators.joins import lookup, with_key_in
 from retail_mart.operators.ranking import first_per_key
 from retail_mart.schemas import BIGINT, BOOLEAN
+from retail_mart.sources.changes import bucket_count, bucket_of, due_to_fold
 from retail_mart.sources.files import Folder, literal_path
 
 DELETED = "_deleted"
-MAX_CHANGE_FOLDERS = 16
 _WRITTEN_IN = "_version"
 _MONTH = "part_month"
+_BUCKET = "part_bucket"
 _VERSION_FILES = "version-*.json"
 
 
@@ -42,14 +45,14 @@ class MissingTable(LookupError):
 class Version:
     """What a table consists of. Number 0 stands for a table that was never written.
 
-    Rows in the `changes` folders override the rows in `folders` that have the same `key`. `notes`
-    are the writers' own records, such as the last batch applied, published with the rows.
+    Rows in the `changes` folders, listed with their row counts, override the rows in `folders` that
+    have the same `key`. `notes` are the writers' own records, such as the last batch applied.
     """
 
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
+    changes: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
@@ -64,11 +67,14 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.monthly_by = monthly_by
+        self._last_seen = 0
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Version 0 stands in where there is none."""
-        name = self.folder.last_name(_version_file(number) if number else _VERSION_FILES)
-        return Version(**json.loads(self.folder.read_text(name))) if name else Version()
+        name = _version_file(number or self._current_number())
+        if not self.folder.exists(name):
+            return Version()
+        return Version(**json.loads(self.folder.read_text(name)))
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -83,7 +89,7 @@ class Table:
 
         With a `schema`, columns the table lacks are null and a table never written is empty.
         `matching` has some of the key columns and picks the rows with those values. It applies
-        right at the scan, so the other rows of an upserted table are not shuffled.
+        right at the scan, so other rows are not shuffled and other buckets not even opened.
         """
         version = self.version()
         if schema is None and version.schema is None:
@@ -93,7 +99,7 @@ class Table:
         rows = _only(self.scan(folders, schema), matching)
         if not version.changes:
             return rows
-        changes = self._latest_changes(version, schema, matching)
+        changes = self._latest_changes(version.changes, version.key, schema, matching)
         kept = lookup(rows, changes.select(version.key), version.key, "anti", nulls_match=True)
         if months is not None:
             changes = changes.where(is_one_of(month_of(self.monthly_by), months))
@@ -140,13 +146,14 @@ class Table:
         """
         version = self.version()
         schema = rows.drop(DELETED).schema
-        changes = version.changes
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            changes = [self._write_folder(self._latest_changes(version, schema))]
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         stamped = rows.withColumn(_WRITTEN_IN, F.lit(version.number + 1).cast(BIGINT))
-        changes = [*changes, self._write_folder(stamped)]
+        changes = version.changes | self._write_changes(stamped, key)
+        while due := due_to_fold(changes):
+            folded = {name: changes.pop(name) for name in due}
+            latest = self._latest_changes(folded, key, schema)
+            changes |= self._write_changes(latest, key)
         self._publish(replace(version, changes=changes, key=list(key)), schema, notes)
 
     def compact(self) -> Version:
@@ -162,20 +169,29 @@ class Table:
         earlier, current = self.version(number), self._without_changes()
         return {_month(name) for name in set(earlier.folders) ^ set(current.folders)}
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier or failed writes, for whoever decides how long to keep them."""
-        version = self.version()
-        used = set(version.folders + version.changes)
+    def unused_folders(self, min_age: timedelta) -> list[str]:
+        """The folders that have been neither current nor written to for `min_age`.
+
+        If that is longer than any job runs, no reader or writer can still need them.
+        """
+        cutoff = time.time() - min_age.total_seconds()
+        recent = self.folder.names(_VERSION_FILES)[len(self.superseded_versions(min_age)) :]
+        versions = [Version(**json.loads(self.folder.read_text(name))) for name in recent]
+        used = {name for version in versions for name in (*version.folders, *version.changes)}
         unused = []
         for write in self.folder.names("data/*"):
             name = f"data/{write}"
-            parts = [f"{name}/{part}" for part in self.folder.names(f"{name}/*=*")]
-            unused += set(parts if used.intersection(parts) else [name]) - used
+            if name not in used and self.folder.last_change(name) <= cutoff:
+                parts = {f"{name}/{part}" for part in self.folder.names(f"{name}/*=*")}
+                unused += parts - used if parts & used else [name]
         return sorted(self.paths(unused))
 
-    def superseded_versions(self) -> list[str]:
-        """The version files before the current one."""
-        return self.paths(self.folder.names(_VERSION_FILES)[:-1])
+    def superseded_versions(self, min_age: timedelta) -> list[str]:
+        """The version files that a later one replaced at least `min_age` ago."""
+        cutoff = time.time() - min_age.total_seconds()
+        names = self.folder.names(_VERSION_FILES)
+        old = bisect_right(names, cutoff, key=self.folder.last_change)
+        return self.paths(names[: max(old - 1, 0)])
 
     def paths(self, folders: Sequence[str]) -> list[str]:
         """Full paths of the folders that a version lists. Attached ones are full already."""
@@ -191,12 +207,50 @@ class Table:
         version = self.version()
         return self.compact() if version.changes else version
 
+    def _current_number(self) -> int:
+        """The version files are listed once. After that it is enough to look for the next."""
+        if not self.folder.exists(_version_file(self._last_seen)):
+            last = self.folder.last_name(_VERSION_FILES) or _version_file(0)
+            self._last_seen = int(last.removeprefix("version-").removesuffix(".json"))
+        number = self._last_seen
+        while self.folder.exists(_version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _latest_changes(
-        self, version: Version, schema: StructType, matching: DataFrame | None = None
+        self,
+        changes: dict[str, int],
+        key: Sequence[str],
+        schema: StructType,
+        matching: DataFrame | None = None,
     ) -> DataFrame:
+        folders = self._folders_to_open(changes, key[0], matching)
         stamped = StructType(list(schema)).add(DELETED, BOOLEAN).add(_WRITTEN_IN, BIGINT)
-        changes = _only(self.scan(version.changes, stamped), matching)
-        return first_per_key(changes, version.key, [F.desc(_WRITTEN_IN)])
+        rows = _only(self.scan(folders, stamped), matching)
+        return rows if len(changes) == 1 else first_per_key(rows, key, [F.desc(_WRITTEN_IN)])
+
+    def _folders_to_open(
+        self, changes: dict[str, int], key: str, matching: DataFrame | None
+    ) -> list[str]:
+        counts = {name: bucket_count(rows) for name, rows in changes.items()}
+        touched = range(max(counts.values()))
+        if len(touched) > 1 and matching is not None and key in matching.columns:
+            touched = [bucket for (bucket,) in matching.select(bucket_of(key)).distinct().collect()]
+        folders = [name for name, buckets in counts.items() if buckets == 1]
+        for name in counts.keys() - folders:
+            wanted = {f"{_BUCKET}={bucket % counts[name]}" for bucket in touched}
+            folders += [f"{name}/{part}" for part in wanted & {*self.folder.names(f"{name}/*=*")}]
+        return folders
+
+    def _write_changes(self, rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
+        name = self._write_folder(rows)
+        stored = self.scan([name], rows.schema)
+        count = stored.count()
+        if (buckets := bucket_count(count)) > 1:
+            dealt = stored.withColumn(_BUCKET, bucket_of(key[0], buckets))
+            name = self._write_folder(dealt.hint("rebalance", _BUCKET), partitionBy=_BUCKET)
+        return {name: count} if count else {}
 
     def _write(self, rows: DataFrame) -> list[str]:
         if not self.monthly_by:

@@ -29,9 +29,9 @@ def track_order_states(
 ) -> StreamingQuery:
     """Keep `live_order_states`: each order's latest change, first change and number of changes."""
     latest = ["changed_at", "update_id", "order_status", "order_delivered_customer_date"]
-    changes = updates.where(present("order_id")).select("order_id", "received_at", *latest)
+    changes = updates.where(present("order_id")).select("order_id", *latest)
     states = (
-        _each_change_once(changes, options)
+        changes.dropDuplicates(["update_id"])
         .groupBy("order_id")
         .agg(
             F.max(F.struct(*latest)).alias("latest"),
@@ -83,7 +83,7 @@ def count_status_changes(
             sums = [F.sum(name).alias(name) for name in ("timely_updates", "late_updates")]
             counts.replace(hours.agg(*sums), batch=batch)
 
-    return start(_each_change_once(updates, options), warehouse, "status_counts", write, options)
+    return start(updates.dropDuplicates(["update_id"]), warehouse, "status_counts", write, options)
 
 
 def raise_dispatch_alerts(
@@ -126,15 +126,3 @@ def raise_dispatch_alerts(
         watch.replace(orders.where(~is_due & ~in_time), batch=batch, clock=clock.isoformat())
 
     return start(milestones, warehouse, "dispatch_alerts", write, options, mode="update")
-
-
-def _each_change_once(updates: DataFrame, options: StreamOptions) -> DataFrame:
-    if options.forget_after is None:
-        return updates.dropDuplicates(["update_id"])
-    # A second delivery is an exact copy, so one that the watermark has passed is dropped as well.
-    return (
-        updates.withColumn("received", F.col("received_at").cast("timestamp_ltz"))
-        .withWatermark("received", options.forget_after)
-        .dropDuplicates(["update_id", "received"])
-        .drop("received")
-    )

@@ -85,8 +85,8 @@ def stream_delivery_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_buyer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's orders grouped into shopping sessions."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.in_scratch(spark)
-    customers = tables["raw_customers"]
-    job = partial(sessions.track_buyer_sessions, raw_customers=customers, warehouse=warehouse)
+    buyers = sessions.prepared_buyers(tables["raw_customers"])
+    job = partial(sessions.track_buyer_sessions, buyers=buyers, warehouse=warehouse)
     replay(job, _feed(tables, "raw_orders"))
     return warehouse.read("live_buyer_sessions")
 

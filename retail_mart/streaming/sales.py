@@ -9,19 +9,27 @@ from retail_mart import schemas
 from retail_mart.concurrency import side_by_side
 from retail_mart.functions.numeric import money_sum
 from retail_mart.functions.timestamps import month_of
+from retail_mart.operators.joins import is_small
 from retail_mart.operators.lineage import cached, materialize
 from retail_mart.operators.skew import HotKeys
 from retail_mart.plans import direct, reports
 from retail_mart.schemas import FACT_KEY, TEXT
 from retail_mart.sources import landing
 from retail_mart.sources.files import Folder, literal_path
+from retail_mart.sources.table import Table
 from retail_mart.sources.warehouse import Warehouse
-from retail_mart.streaming.sink import FILES_PER_BATCH, StreamOptions, is_behind, start
+from retail_mart.streaming.sink import (
+    FILES_PER_BATCH,
+    StreamOptions,
+    is_behind,
+    keyed_snapshot,
+    start,
+)
 
 LANDED_LINES = StructType(list(schemas.RAW["raw_order_items"])).add("file_name", TEXT)
 
-# Up to this size, the ids of a batch and of as many stored lines are broadcast: 16 MB per column.
-SMALL_BATCH_LINES = 200_000
+# The id by which lines find their row in each of the fact's lookups.
+_LOOKUP_KEYS = {"products": "product_id", "sellers": "seller_id", "orders": "order_id"}
 
 # What the fact keeps of a raw line, which is all that it takes to build the row again.
 _LINE = [*FACT_KEY, "product_id", "seller_id", "price", "freight_value"]
@@ -84,51 +92,45 @@ def ingest_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def prepared_lookups(raw: direct.RawTables) -> direct.FactLookups:
-    """The static side of the fact, computed once from the raw tables as they stand now."""
+def prepared_lookups(raw: direct.RawTables) -> dict[str, Table]:
+    """The static side of the fact, stored once from the raw tables as they stand now."""
     lookups = direct.fact_lookups(raw)
-    return direct.FactLookups(*side_by_side(lookups.orders.sparkSession, materialize, lookups))
+
+    def store(name: str) -> tuple[str, Table]:
+        return name, keyed_snapshot(getattr(lookups, name), _LOOKUP_KEYS[name])
+
+    return dict(side_by_side(lookups.orders.sparkSession, store, _LOOKUP_KEYS))
 
 
 def load_sales_fact(
     lines: DataFrame,
-    lookups: direct.FactLookups,
+    lookups: dict[str, Table],
     warehouse: Warehouse,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keep `live_fact_sales` equal to the fact of all order lines so far.
 
     A line whose key is already stored competes with the stored line, through the same code as in a
-    full refresh. For a small batch the lookups are first narrowed to its keys, so that only
-    the rows it matches are shuffled.
+    full refresh. Of the fact and the lookups, a batch opens only the buckets of its keys.
     """
     fact = warehouse.table("live_fact_sales")
     fact.create_if_absent(schemas.STAR["fact_sales"])
 
     def write(rows: DataFrame, batch: int) -> None:
         rivals = fact.read(matching=rows.select(FACT_KEY))
-        copies = rows.select(_LINE).unionByName(rivals.select(_LINE))
-        if rows.count() <= SMALL_BATCH_LINES:
-            copies = materialize(copies)
-            winners = direct.fact_of_lines(copies, _narrowed(lookups, copies), HotKeys())
+        copies = materialize(rows.select(_LINE).unionByName(rivals.select(_LINE)))
+        if is_small(copies):
+            ids, hot = F.broadcast(copies), HotKeys()
         else:
-            winners = direct.fact_of_lines(copies, lookups, direct.hot_keys_of_lines(rows))
-        fact.upsert(winners, FACT_KEY)
+            ids, hot = copies, direct.hot_keys_of_lines(copies)
+        needed = {
+            name: lookups[name].read(matching=ids.select(key)) for name, key in _LOOKUP_KEYS.items()
+        }
+        fact.upsert(direct.fact_of_lines(copies, direct.FactLookups(**needed), hot), FACT_KEY)
 
     return start(lines, warehouse, "fact_sales", write, options)
 
 
-def _narrowed(lookups: direct.FactLookups, small_batch: DataFrame) -> direct.FactLookups:
-    def matching(table: DataFrame, key: str) -> DataFrame:
-        return table.join(F.broadcast(small_batch.select(key)), key, "semi")
-
-    return direct.FactLookups(
-        products=matching(lookups.products, "product_id"),
-        sellers=matching(lookups.sellers, "seller_id"),
-        orders=matching(lookups.orders, "order_id"),
-    )
-
-
 def seller_revenue_by_month(fact: DataFrame) -> DataFrame:
     """Lines, orders and revenue of each seller in each purchase month."""
     return fact.groupBy("seller_id", month_of("purchased_at").alias("month")).agg(

@@ -8,12 +8,12 @@ from retail_mart import schemas
 from retail_mart.analytics.buyers import buyer_of_account
 from retail_mart.functions.columns import present
 from retail_mart.functions.timestamps import duration, period_number
-from retail_mart.operators.joins import lookup, with_key_in
+from retail_mart.operators.joins import lookup
 from retail_mart.operators.lineage import cached
 from retail_mart.schemas import BIGINT, TEXT, TIME
-from retail_mart.sources.table import DELETED
+from retail_mart.sources.table import DELETED, Table
 from retail_mart.sources.warehouse import Warehouse
-from retail_mart.streaming.sink import StreamOptions, is_behind, start
+from retail_mart.streaming.sink import StreamOptions, is_behind, keyed_snapshot, start
 
 GAP_MINUTES = 30
 
@@ -21,9 +21,14 @@ PURCHASES = schemas.columns(buyer_id=TEXT, order_id=TEXT, purchased_at=TIME)
 SESSIONS = schemas.columns(buyer_id=TEXT, session_start=TIME, session_end=TIME, purchases=BIGINT)
 
 
+def prepared_buyers(raw_customers: DataFrame) -> Table:
+    """The person behind each account, stored once from the customers as they stand now."""
+    return keyed_snapshot(buyer_of_account(raw_customers), "customer_id")
+
+
 def track_buyer_sessions(
     orders: DataFrame,
-    raw_customers: DataFrame,
+    buyers: Table,
     warehouse: Warehouse,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
@@ -37,8 +42,8 @@ def track_buyer_sessions(
     sessions.create_if_absent(SESSIONS)
 
     def write(rows: DataFrame, batch: int) -> None:
-        buyers = buyer_of_account(with_key_in(raw_customers, rows, "customer_id"))
-        purchases = lookup(rows, buyers, "customer_id").select(PURCHASES.names).distinct()
+        accounts = buyers.read(matching=rows.select("customer_id"))
+        purchases = lookup(rows, accounts, "customer_id").select(PURCHASES.names).distinct()
         known = seen.read(PURCHASES, matching=rows.select("order_id", "purchased_at"))
         with cached(purchases.join(known, PURCHASES.names, "anti")) as unseen:
             if unseen.count() == 0:
@@ -48,7 +53,7 @@ def track_buyer_sessions(
                 stored = sessions.read(matching=unseen.select("buyer_id"))
                 changes = _changed_sessions(stored, unseen)
                 sessions.upsert(changes, ["buyer_id", "session_start"], batch=batch)
-            seen.append(unseen.hint("rebalance"))
+            seen.upsert(unseen.hint("rebalance"), ["order_id", "purchased_at", "buyer_id"])
 
     dated = orders.select(
         "customer_id", "order_id", F.col("order_purchase_timestamp").alias("purchased_at")

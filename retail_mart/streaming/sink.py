@@ -18,8 +18,8 @@ from retail_mart.sources.files import literal_path
 from retail_mart.sources.table import Table
 from retail_mart.sources.warehouse import Warehouse
 
-# Unless told otherwise no job drops late rows, so state only grows. RocksDB keeps it off the heap,
-# and its changelog keeps each commit as small as the batch.
+# No job drops late rows, so state only grows. RocksDB keeps it off the heap, and its changelog
+# keeps each commit as small as the batch.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,16 +41,10 @@ class StreamOptions:
 
     With `every`, such as "1 minute", it runs until stopped; without, until it has caught up.
     `state_partitions` overrides the session's shuffle partitions, and is fixed by the first run.
-
-    To count a change once, the order-state and status-count jobs remember every id. With
-    `forget_after`, such as "7 days", they forget those received that long before the newest, and
-    ignore such changes from then on. Choose it for a live feed from its first run, and never for a
-    backfill that is out of order.
     """
 
     every: str | None = None
     state_partitions: int | None = None
-    forget_after: str | None = None
 
 
 def start(
@@ -87,6 +81,13 @@ def start(
         return writer.start()
 
 
+def keyed_snapshot(rows: DataFrame, key: str) -> Table:
+    """A job's static side, one row per key, stored so that a batch reads only its own buckets."""
+    table = Table(rows.sparkSession, scratch.new_folder(rows.sparkSession, "snapshot"))
+    table.upsert(rows, [key])
+    return table
+
+
 def is_behind(table: Table, batch: int) -> bool:
     """Whether the table has yet to take this batch. Write to it with `batch=batch`."""
     taken = table.version().notes.get("batch", -1)

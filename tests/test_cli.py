@@ -87,8 +87,10 @@ def test_stages_one_by_one_and_then_an_update(spark, run, landing, warehouse, tm
     assert warehouse.read("agg_seller_performance").isEmpty()
 
     run("compact", warehouse.path)
-    assert warehouse.table("raw_orders").version().changes == []
+    assert warehouse.table("raw_orders").version().changes == {}
     run("unused", warehouse.path)
+    assert "/dw/fact_sales/" not in capsys.readouterr().out
+    run("unused", warehouse.path, "--min-age-hours", "0")
     assert "/dw/fact_sales/data/" in capsys.readouterr().out
 
 

@@ -1,4 +1,6 @@
-from datetime import date
+import os
+import time
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from retail_mart import schemas, scratch
 from retail_mart.operators.frames import literal_rows
 from retail_mart.schemas import BIGINT, BOOLEAN, DATE, TEXT
-from retail_mart.sources import table as table_module
+from retail_mart.sources import changes
 from retail_mart.sources.files import Folder
 from retail_mart.sources.table import DELETED, MissingTable, Table
 from retail_mart.sources.views import register_views
@@ -17,6 +19,7 @@ from tests.support import assert_same_rows
 PAIRS = schemas.columns(key=TEXT, value=BIGINT)
 DAYS = schemas.columns(day=DATE)
 JANUARY, FEBRUARY, MARCH = (date(2022, month, 1) for month in (1, 2, 3))
+AT_ONCE = timedelta(0)
 
 
 @pytest.fixture
@@ -74,7 +77,7 @@ def test_upsert_replaces_all_rows_of_a_key_and_can_delete(spark, table, pairs):
     expected = [("a", 10), ("c", 4), ("c", 4), ("d", 12), (None, 5)]
     assert_same_rows(table.read(), expected)
     compacted = table.compact()
-    assert (compacted.changes, compacted.notes) == ([], {"batch": 1})
+    assert (compacted.changes, compacted.notes) == ({}, {"batch": 1})
     assert_same_rows(table.read(), expected)
 
 
@@ -84,22 +87,53 @@ def test_compaction_joins_appended_pieces_once(table, pairs):
     compacted = table.compact()
     assert (len(compacted.folders), compacted.notes) == (1, {"batch": 2})
     assert table.compact() == compacted
-    assert len(table.superseded_versions()) == len(table.unused_folders()) == 3
+    assert len(table.superseded_versions(AT_ONCE)) == len(table.unused_folders(AT_ONCE)) == 3
     assert_same_rows(table.read(), [("a", 0), ("a", 1), ("a", 2)])
 
 
 def test_many_upserts_are_merged_without_rewriting_the_table(table, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(changes, "FOLD_AT_ONCE", 2)
     table.replace(pairs(("kept", 0), ("counter", 0)))
     base = table.version().folders
     for number in range(1, 5):
         table.upsert(pairs(("counter", number), (f"k{number}", 0)), ["key"])
     assert table.version().folders == base
-    assert len(table.version().changes) == 2
+    assert len(table.version().changes) == 3
     added = [(f"k{number}", 0) for number in range(1, 5)]
     assert_same_rows(table.read(), [("kept", 0), ("counter", 4), *added])
 
 
+def test_forty_batches_into_an_empty_table_never_rewrite_it_whole(spark, table, monkeypatch):
+    table.create_if_absent(spark.range(0).schema)
+    written = table.version().changes
+    monkeypatch.setattr(Folder, "last_name", lambda *_: pytest.fail("The versions were listed."))
+    for batch in range(1, 41):
+        table.upsert(spark.range(100 * batch - 100, 100 * batch, 1, 1), ["id"])
+        current = table.version().changes
+        rewritten = sum(rows for name, rows in current.items() if name not in written) - 100
+        assert rewritten <= 100 * batch * 0.6 and len(current) < 16
+        written |= current
+    assert sum(written.values()) < 2.5 * 4000
+    assert_same_rows(table.read(), spark.range(4000))
+
+
+def test_a_large_folder_is_not_folded_and_is_opened_only_where_needed(spark, table, monkeypatch):
+    monkeypatch.setattr(changes, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(changes, "FOLD_AT_ONCE", 2)
+    table.upsert(spark.range(1000).withColumn("value", F.lit(0)), ["id"])
+    (large,) = table.version().changes
+    for value in range(1, 5):
+        table.upsert(spark.range(1).withColumn("value", F.lit(value)), ["id"])
+
+    def buckets_opened(rows) -> int:
+        return len({Path(file).parent for file in rows.inputFiles() if large in file})
+
+    wanted = table.read(matching=spark.range(2))
+    assert_same_rows(wanted, [(0, 4), (1, 0)])
+    assert (buckets_opened(wanted), buckets_opened(table.read())) == (2, 16)
+    assert table.read().count() == 1000
+
+
 def test_replacing_months_touches_only_those_months(spark, tmp_path):
     table = Table(spark, str(tmp_path), monthly_by="day")
     table.replace(literal_rows(spark, [(date(2022, 1, 9),), (FEBRUARY,), (MARCH,)], DAYS))
@@ -109,7 +143,7 @@ def test_replacing_months_touches_only_those_months(spark, tmp_path):
     assert_same_rows(table.read(), [(date(2022, 1, 9),), (date(2022, 3, 2),)])
     assert_same_rows(table.read(months={JANUARY}), [(date(2022, 1, 9),)])
     assert table.months_changed_since(first.number) == {FEBRUARY, MARCH}
-    assert table.unused_folders() == table.paths(first.folders[1:])
+    assert table.unused_folders(AT_ONCE) == table.paths(first.folders[1:])
 
 
 def test_unused_folders_never_include_current_ones(table, pairs):
@@ -117,7 +151,23 @@ def test_unused_folders_never_include_current_ones(table, pairs):
     superseded = table.paths(table.version().folders)
     table.replace(pairs(("b", 2)))
     table.upsert(pairs(("c", 3)), ["key"])
-    assert table.unused_folders() == superseded
+    assert table.unused_folders(AT_ONCE) == superseded
+
+
+def test_neither_a_write_in_progress_nor_rows_just_replaced_count_as_unused(table, pairs, tmp_path):
+    table.replace(pairs(("a", 1)))
+    long_replaced = table.paths(table.version().folders)
+    table.replace(pairs(("b", 2)))
+    in_progress = Path(table.new_folder().removeprefix("file:")) / "_temporary" / "task" / "part"
+    in_progress.parent.mkdir(parents=True)
+    in_progress.touch()
+    for path in tmp_path.rglob("*"):
+        os.utime(path, (0, time.time() - 7200))
+
+    in_progress.touch()
+    table.replace(pairs(("c", 3)))
+    assert table.unused_folders(timedelta(hours=1)) == long_replaced
+    assert table.superseded_versions(timedelta(hours=1)) == table.paths(["version-0000000001.json"])
 
 
 def test_a_file_is_created_only_once(spark, tmp_path):
