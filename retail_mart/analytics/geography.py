@@ -9,6 +9,7 @@ from retail_mart.functions.geo import great_circle_km, padded_prefix
 from retail_mart.functions.numeric import fraction, or_zero
 from retail_mart.operators.joins import lookup, with_key_in
 from retail_mart.operators.nearest import nearest_sites
+from retail_mart.operators.skew import HotKeys
 from retail_mart.plans.reports import total_items
 
 # A box around Brazil, in degrees. Points outside it are errors.
@@ -66,13 +67,17 @@ def seller_positions(raw_sellers: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def with_distance(
-    fact: DataFrame, customers: DataFrame, raw_sellers: DataFrame, positions: DataFrame
+    fact: DataFrame,
+    customers: DataFrame,
+    raw_sellers: DataFrame,
+    positions: DataFrame,
+    hot: HotKeys,
 ) -> DataFrame:
     """Add `distance_km` from seller to customer, null where either cannot be placed."""
     position = F.struct("lat", "lng")
     origins = seller_positions(raw_sellers, positions).select("seller_id", position.alias("origin"))
     ends = customer_positions(customers, positions).select("customer_id", position.alias("end"))
-    located = lookup(lookup(fact, origins, "seller_id", "left"), ends, "customer_id", "left")
+    located = hot.join(hot.join(fact, origins, "seller_id", "left"), ends, "customer_id", "left")
     distance = great_circle_km("origin.lat", "origin.lng", "end.lat", "end.lng")
     return located.select(*fact.columns, distance.alias("distance_km"))
 

@@ -7,7 +7,8 @@ from retail_mart.analytics.orders import order_milestones
 from retail_mart.functions.columns import present
 from retail_mart.functions.numeric import fraction, money_sum_or_zero, rounded_ratio
 from retail_mart.functions.timestamps import month_of
-from retail_mart.operators.running import running_totals
+from retail_mart.operators.running import group_totals
+from retail_mart.operators.skew import HotKeys, find_hot_keys
 from retail_mart.schemas import FACT_KEY, MONEY_TOTAL
 
 
@@ -36,18 +37,20 @@ def method_mix(raw_payments: DataFrame, raw_orders: DataFrame) -> DataFrame:
     return methods.withColumn("payment_share", fraction("payments", of_month))
 
 
-def allocation(fact: DataFrame) -> DataFrame:
+def allocation(fact: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Spread each order's payment over its lines by their value, without losing a cent.
 
     Each line gets the difference between two rounded running amounts, so rounding errors cancel.
-    If no line of an order has a positive value, its lines share equally.
+    If no line of an order has a positive value, its lines share equally. The `hot` orders are
+    measured if not given.
     """
     line = [*FACT_KEY, "seller_id", "category_en"]
     paid = fact.where(present("total_payment")).select(
         *line, "total_payment", F.greatest("total_value", F.lit(0)).alias("value")
     )
-    summed = running_totals(
+    summed = group_totals(
         paid,
+        (hot or find_hot_keys(order_id=fact)).is_hot("order_id"),
         ["order_id"],
         ["order_item_id"],
         running={"value_so_far": "value", "lines_so_far": F.lit(1)},

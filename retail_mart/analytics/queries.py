@@ -42,9 +42,7 @@ def region_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales for every dashboard filter on year, customer state, seller state and category."""
-    tables = Tables(spark, data_dir)
-    star = ["fact_sales", "dim_time", "dim_customer", "dim_seller", "dim_product"]
-    return revenue.star_cube(*(tables[name] for name in star))
+    return revenue.star_cube(Tables(spark, data_dir).fact_with_dimension_values())
 
 
 def top_sellers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +85,8 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payment spread over its lines, to the cent."""
-    return payments.allocation(_fact(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return payments.allocation(tables["fact_sales"], tables.hot_keys())
 
 
 def review_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +156,7 @@ def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight, delivery time and punctuality in bands of 250 km from seller to customer."""
     tables, positions = Tables(spark, data_dir), dim_geolocation(spark, data_dir)
     inputs = (tables[name] for name in ("fact_sales", "dim_customer", "raw_sellers"))
-    return geography.distance_bands(geography.with_distance(*inputs, positions))
+    return geography.distance_bands(geography.with_distance(*inputs, positions, tables.hot_keys()))
 
 
 def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:

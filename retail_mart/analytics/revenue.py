@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.numeric import fraction, money_sum_or_zero
 from retail_mart.functions.timestamps import month_of
-from retail_mart.operators.joins import lookup
 from retail_mart.operators.series import fill_gaps, to_date
 from retail_mart.plans.reports import total_items, total_orders
 from retail_mart.schemas import MONEY_TOTAL
@@ -95,9 +94,7 @@ def region_rollup(fact: DataFrame, regions: DataFrame) -> DataFrame:
     return levels.select("level", *levels.drop("level").columns, share)
 
 
-def star_cube(
-    fact: DataFrame, days: DataFrame, customers: DataFrame, sellers: DataFrame, products: DataFrame
-) -> DataFrame:
+def star_cube(fact: DataFrame) -> DataFrame:
     """Sales for all 16 combinations of year, customer state, seller state and category.
 
     `rolled_up` has a bit for each attribute that is left out, 8 for year down to 1 for category.
@@ -105,14 +102,7 @@ def star_cube(
     other two need distinct counting, which copies each line four times rather than sixteen.
     """
     of_order, of_line = ["year", "customer_state"], ["seller_state", "category"]
-    lines = fact.select("order_id", "price", "time_id", "customer_id", "seller_id", "product_id")
-    for dimension, key, column, attribute in [
-        (days, "time_id", "year", "year"),
-        (customers, "customer_id", "state", "customer_state"),
-        (sellers, "seller_id", "state", "seller_state"),
-        (products, "product_id", "category_en", "category"),
-    ]:
-        lines = lookup(lines, dimension.select(key, F.col(column).alias(attribute)), key)
+    lines = fact.withColumns({"year": F.year("time_id"), "category": F.col("category_en")})
 
     order = ["order_id", *of_order]
     subsets = [[*order, *subset] for subset in (of_line, of_line[:1], of_line[1:], [])]

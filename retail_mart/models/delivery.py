@@ -24,8 +24,8 @@ from retail_mart.functions.numeric import or_zero
 from retail_mart.functions.timestamps import days_between
 from retail_mart.models import training
 from retail_mart.models.training import HOLD_OUT_FROM, Evaluated
-from retail_mart.operators.joins import lookup
 from retail_mart.operators.lineage import materialize
+from retail_mart.operators.skew import HotKeys, find_hot_keys
 
 # A seller's effect is shrunk as if it also had this many perfectly ordinary orders.
 SELLER_PRIOR_ORDERS = 3
@@ -43,12 +43,13 @@ def checkout_features(
     customers: DataFrame,
     raw_sellers: DataFrame,
     positions: DataFrame,
+    hot: HotKeys,
 ) -> DataFrame:
     """One row per order: what was known at purchase, and the outcomes `actual_days`, `is_late`."""
     promises = order_milestones(raw_orders).select("order_id", "estimated_delivery_at")
     orders = training.first_lines(fact).join(promises, "order_id")
     distance = or_zero("distance_km") / 1000
-    return with_distance(orders, customers, raw_sellers, positions).select(
+    return with_distance(orders, customers, raw_sellers, positions, hot).select(
         "order_id",
         "seller_id",
         "purchased_at",
@@ -107,7 +108,8 @@ class DeliveryModel:
         bounded = F.least(F.greatest(expected, F.lit(0.0)), F.lit(math.log1p(LONGEST_DAYS)))
         routed = self.route.transform(orders).select(*orders.columns, "log_route")
         return (
-            lookup(routed, self.sellers, "seller_id", "left")
+            find_hot_keys(seller_id=orders)
+            .join(routed, self.sellers, "seller_id", "left")
             .withColumn("log_expected", bounded)
             .withColumn("predicted_days", F.round(F.expm1("log_expected"), training.DECIMALS))
         )

@@ -75,4 +75,5 @@ def _checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     inputs = ["fact_sales", "raw_orders", "dim_customer", "raw_sellers"]
     positions = prefix_positions(tables["raw_geolocation"])
-    return delivery.checkout_features(*(tables[name] for name in inputs), positions)
+    frames = [tables[name] for name in inputs]
+    return delivery.checkout_features(*frames, positions, tables.hot_keys())

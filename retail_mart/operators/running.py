@@ -7,7 +7,7 @@ by the totals of the group's other slices.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_mart.functions.columns import ColumnOrName
@@ -70,3 +70,25 @@ def running_totals(
     # rows per shuffle partition.
     corrected = lookup(slices, F.broadcast(carried), [*keys, SLICE], "left", nulls_match=True)
     return corrected.withColumns(totals).drop(SLICE, "_slices", "_carry")
+
+
+def group_totals(
+    rows: DataFrame,
+    is_hot: Column | None,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    running: Mapping[str, ColumnOrName],
+    overall: Mapping[str, ColumnOrName] | None = None,
+) -> DataFrame:
+    """`running_totals` that slices only the groups for which `is_hot` holds.
+
+    The others take a plain window, which costs no shuffle if they are already together.
+    """
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.sum(value).over(so_far) for name, value in running.items()}
+    totals |= {name: F.sum(value).over(group) for name, value in (overall or {}).items()}
+    if is_hot is None:
+        return rows.withColumns(totals)
+    hot = running_totals(rows.where(is_hot), keys, order, running, overall)
+    return rows.where(~is_hot).withColumns(totals).unionByName(hot)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_mart.operators.frames import union_all
@@ -19,6 +19,10 @@ from retail_mart.session import shuffle_partitions
 BUCKETS_PER_TASK = 32
 MOST_BUCKETS = 65_536
 
+# However uneven its share, a key with no more rows than this setting overfills no task.
+ROWS_SETTING = "spark.retail_mart.hotKeyRows"
+DEFAULT_ROWS = 100_000
+
 _SALT = "_salt"
 
 
@@ -31,6 +35,10 @@ class HotKeys:
     def __contains__(self, key: str) -> bool:
         return key in self.parts
 
+    def is_hot(self, key: str) -> Column | None:
+        """Whether a row's value of the column is hot, or None if no value is."""
+        return self.parts[key] > 1 if key in self else None
+
     def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join. Each part of a hot key gets a copy of its matches."""
         if key not in self:
@@ -43,7 +51,8 @@ class HotKeys:
 
 def find_hot_keys(**rows_by_key: DataFrame) -> HotKeys:
     """Scan each named column of its rows for values, null included, that would overfill a task."""
-    tasks = shuffle_partitions(next(iter(rows_by_key.values())).sparkSession)
+    spark = next(iter(rows_by_key.values())).sparkSession
+    tasks, harmless_rows = task_limits(spark)
     buckets = min(tasks * BUCKETS_PER_TASK, MOST_BUCKETS)
     bucket_of = {key: f"pmod(xxhash64({key}), {buckets})" for key in rows_by_key}
     hashed = union_all(
@@ -56,18 +65,23 @@ def find_hot_keys(**rows_by_key: DataFrame) -> HotKeys:
 
     parts = {}
     for key, of_key in sizes.items():
+        fair_rows = max(of_key.total() * (1 / tasks + 1 / buckets), harmless_rows, 1)
         cases = [
             f"WHEN {bucket_of[key]} IN ({', '.join(map(str, hot))}) THEN {count}"
-            for count, hot in _hot_buckets(of_key, 1 / tasks + 1 / buckets).items()
+            for count, hot in _hot_buckets(of_key, fair_rows).items()
         ]
         if cases:
             parts[key] = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
     return HotKeys(parts)
 
 
-def _hot_buckets(sizes: Counter, fair_share: float) -> dict[int, list[int]]:
+def task_limits(spark: SparkSession) -> tuple[int, int]:
+    """The settings that decide what is hot: the number of tasks, and the rows any can take."""
+    return shuffle_partitions(spark), int(spark.conf.get(ROWS_SETTING, str(DEFAULT_ROWS)))
+
+
+def _hot_buckets(sizes: Counter, fair_rows: float) -> dict[int, list[int]]:
     """The buckets above their fair share, by the power of two that cuts them below half of it."""
-    fair_rows = max(sizes.total() * fair_share, 1)
     by_parts = defaultdict(list)
     for bucket, size in sorted(sizes.items()):
         if size > fair_rows:

@@ -36,11 +36,22 @@ class FactLookups(NamedTuple):
     orders: DataFrame
 
 
-def sales_fact(raw: RawTables) -> DataFrame:
+def sales_fact(raw: RawTables, hot: HotKeys | None = None) -> DataFrame:
     """The same rows as `star.sales_fact` gives on the staged tables."""
-    items = raw["raw_order_items"]
-    hot = hot_keys_of_lines(items, customer_id=raw["raw_orders"])
-    return fact_of_lines(items, fact_lookups(raw, hot), hot)
+    hot = hot or hot_keys(raw)
+    return fact_of_lines(raw["raw_order_items"], fact_lookups(raw, hot), hot)
+
+
+def fact_with_dimension_values(tables: RawTables, hot: HotKeys) -> DataFrame:
+    """The same rows as `star.with_dimension_values`, through the joins that build the fact."""
+    orders = staging.orders(tables["raw_orders"], tables["dim_customer"], hot)
+    lookups = FactLookups(tables["dim_product"], tables["dim_seller"], _figures(tables, orders))
+    return fact_of_lines(tables["raw_order_items"], lookups, hot)
+
+
+def hot_keys(raw: RawTables) -> HotKeys:
+    """Measure every id that the fact is joined on."""
+    return hot_keys_of_lines(raw["raw_order_items"], customer_id=raw["raw_orders"])
 
 
 def hot_keys_of_lines(raw_items: DataFrame, **others: DataFrame) -> HotKeys:
@@ -61,12 +72,7 @@ def fact_lookups(raw: RawTables, hot: HotKeys | None = None) -> FactLookups:
     return FactLookups(
         products=products.groupBy("product_id").agg(F.min("category_en").alias("category_en")),
         sellers=_least_state(staging.sellers(raw["raw_sellers"]), "seller_id"),
-        orders=star.order_figures(
-            delivered_orders(raw, hot),
-            staging.reviews(raw["raw_order_reviews"]),
-            staging.payments(raw["raw_order_payments"]),
-            _ORDER_PREFERENCE,
-        ),
+        orders=_figures(raw, delivered_orders(raw, hot)),
     )
 
 
@@ -77,6 +83,12 @@ def fact_of_lines(raw_items: DataFrame, lookups: FactLookups, hot: HotKeys) -> D
     return star.fact_rows(lines, lookups.orders, hot, _LINE_PREFERENCE)
 
 
+def _figures(raw: RawTables, orders: DataFrame) -> DataFrame:
+    reviews = staging.reviews(raw["raw_order_reviews"])
+    payments = staging.payments(raw["raw_order_payments"])
+    return star.order_figures(orders, reviews, payments, _ORDER_PREFERENCE)
+
+
 def _least_state(staged: DataFrame, key: str) -> DataFrame:
     """One row per id, shaped like a staged address. The fact has no use for the city."""
     states = staged.groupBy(key).agg(F.min("state").alias("state"))

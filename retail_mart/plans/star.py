@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.columns import present
 from retail_mart.operators.frames import conform, literal_rows
-from retail_mart.operators.joins import with_key_in
+from retail_mart.operators.joins import is_small, with_key_in
 from retail_mart.operators.ranking import least_per_key, least_whole_row_per_key
 from retail_mart.operators.skew import HotKeys, find_hot_keys
 from retail_mart.schemas import FACT_KEY, PRIMARY_KEYS, STAR
@@ -135,6 +135,23 @@ def fact_rows(
     return conform(joined, STAR["fact_sales"])
 
 
+def with_dimension_values(
+    fact: DataFrame, customers: DataFrame, sellers: DataFrame, products: DataFrame, hot: HotKeys
+) -> DataFrame:
+    """The fact with the states and category of the dimensions, which may differ from its own."""
+    for dimension, key, column, attribute in [
+        (customers, "customer_id", "state", "customer_state"),
+        (sellers, "seller_id", "state", "seller_state"),
+        (products, "product_id", "category_en", "category_en"),
+    ]:
+        values, lines = dimension.select(key, F.col(column).alias(attribute)), fact.drop(attribute)
+        if is_small(values):
+            fact = lines.join(F.broadcast(values), key)
+        else:
+            fact = hot.join(lines, values, key)
+    return conform(fact, STAR["fact_sales"])
+
+
 def unnumbered_lines(staged_items: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """Lines of delivered orders that cannot enter the fact because they have no line number."""
     unnumbered = staged_items.where(F.col("order_item_id").isNull())

@@ -1,17 +1,23 @@
 """Access to every table by name, whether a warehouse stores it or only raw extracts exist."""
 
 from collections.abc import Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart import schemas, scratch
 from retail_mart.concurrency import side_by_side
+from retail_mart.operators.skew import HotKeys, task_limits
 from retail_mart.plans import direct, star
 from retail_mart.plans.recipes import derive
 from retail_mart.sources import landing
 from retail_mart.sources.files import literal_path
 from retail_mart.sources.warehouse import Warehouse
 
+# The hot keys that each session has measured, by place, table versions and settings.
+# They steer plans only, so extracts that were replaced in place still give right results.
+_MEASURED: WeakKeyDictionary[SparkSession, dict[tuple, HotKeys]] = WeakKeyDictionary()
+
 
 class Tables:
     """Every table by name: read if `location` stores it, else planned from the tables below.
@@ -31,6 +37,24 @@ class Tables:
             self._frames[name] = self._open(name)
         return self._frames[name]
 
+    def hot_keys(self) -> HotKeys:
+        """The hot ids of the fact, measured once per version of the tables that it comes from."""
+        stored = self._is_stored("fact_sales")
+        lines, orders = ["fact_sales"] * 2 if stored else ["raw_order_items", "raw_orders"]
+        numbers = [self._warehouse.table(name).version().number for name in (lines, orders)]
+        version = (self._warehouse.path, *numbers, *task_limits(self.spark))
+        measured = _MEASURED.setdefault(self.spark, {})
+        if version not in measured:
+            measured[version] = direct.hot_keys_of_lines(self[lines], customer_id=self[orders])
+        return measured[version]
+
+    def fact_with_dimension_values(self) -> DataFrame:
+        """The fact with the states and category that the dimensions give."""
+        if not self._is_stored("fact_sales"):
+            return direct.fact_with_dimension_values(self, self.hot_keys())
+        names = ["fact_sales", "dim_customer", "dim_seller", "dim_product"]
+        return star.with_dimension_values(*(self[name] for name in names), self.hot_keys())
+
     def working_copy(self, *names: str) -> Warehouse:
         """A new warehouse in the shared working folder, with the raw tables and the named ones.
 
@@ -58,7 +82,7 @@ class Tables:
             extract = literal_path(f"{self._warehouse.path}/{name}.parquet")
             return self.spark.read.schema(schemas.SOURCES[name]).parquet(extract)
         if name == "fact_sales":
-            return direct.sales_fact(self)
+            return direct.sales_fact(self, self.hot_keys())
         if name == "dim_time":
             return star.time_dimension(direct.delivered_orders(self))
         return derive(self.spark, name, self.__getitem__)

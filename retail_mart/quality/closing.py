@@ -1,10 +1,10 @@
 """The counts, checks and summary that accompany every refresh."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_mart.functions.columns import pass_or_fail
-from retail_mart.functions.numeric import money_sum
+from retail_mart.functions.numeric import money_sum, or_zero
 from retail_mart.operators.frames import union_all
 from retail_mart.plans.direct import RawTables
 from retail_mart.schemas import BIGINT, MONEY_TOTAL
@@ -55,11 +55,24 @@ def _check(name: str, value: Column, passed: Column) -> Column:
 
 
 def run_summary(fact: DataFrame) -> DataFrame:
-    return fact.agg(
-        F.count("*").alias("total_order_items"),
-        F.count_distinct("order_id").alias("total_orders"),
+    """Lines, orders, revenue and sellers. Each order is counted once, under its first seller."""
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("seller_id")) == 1
+    sellers = (
+        fact.groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("lines"), F.sum("price").alias("price"))
+        .withColumn("counted_order", F.when(is_first, F.col("order_id")))
+        .groupBy("seller_id")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count("counted_order").alias("orders"),
+            F.sum("price").alias("price"),
+        )
+    )
+    return sellers.agg(
+        or_zero(F.sum("lines")).alias("total_order_items"),
+        or_zero(F.sum("orders")).alias("total_orders"),
         money_sum("price").alias("total_revenue"),
-        F.count_distinct("seller_id").alias("total_sellers"),
+        F.count("seller_id").alias("total_sellers"),
         F.current_timestamp().alias("completed_at"),
     )
 

@@ -2,14 +2,14 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from retail_mart.functions.columns import present
 from retail_mart.functions.numeric import money_sum, money_sum_or_zero, or_zero
-from retail_mart.operators.lineage import materialize
-from retail_mart.operators.ranking import least_per_key
-from retail_mart.operators.skew import find_hot_keys
+from retail_mart.operators.frames import literal_rows
+from retail_mart.operators.running import group_totals
+from retail_mart.operators.skew import HotKeys, find_hot_keys
 from retail_mart.plans import staging
 from retail_mart.plans.direct import RawTables
 from retail_mart.schemas import FACT_KEY, MONEY_TOTAL
@@ -26,25 +26,31 @@ def reconcile_lines(raw: RawTables, quarantine: Table) -> DataFrame:
 
     The lines that don't reach the fact replace the rows of `quarantine`, each with its outcome.
     """
-    # The id tells exact copies apart. Materializing fixes it before two branches rely on it.
-    lines = materialize(_with_outcome(raw).withColumn("line", F.monotonically_increasing_id()))
-    preference = [*_LINE_PREFERENCE, "line"]
-    loaded = least_per_key(lines.where(F.isnull("outcome")), FACT_KEY, preference)
-    lost = lines.join(loaded, "line", "anti").drop("line")
-    quarantine.replace(lost.fillna({"outcome": "repeated_key"}))
-
-    outcomes = quarantine.read().select("outcome", "price")
-    return (
-        outcomes.unionByName(loaded.select(F.lit("loaded").alias("outcome"), "price"))
+    items, orders = raw["raw_order_items"], raw["raw_orders"]
+    hot = find_hot_keys(order_id=items, product_id=items, seller_id=items, customer_id=orders)
+    # Copies that nothing else keeps from the fact have no outcome yet, and so come first.
+    preference = [F.col("outcome"), *map(F.asc_nulls_last, _LINE_PREFERENCE)]
+    ranked = group_totals(
+        _with_outcome(raw, hot), hot.is_hot("order_id"), FACT_KEY, preference, {"place": F.lit(1)}
+    )
+    is_loaded = F.isnull("outcome") & (F.col("place") == 1)
+    revenue = money_sum_or_zero(F.when(is_loaded, F.col("price")))
+    loaded = Observation()
+    lines = ranked.observe(loaded, F.count_if(is_loaded).alias("lines"), revenue.alias("revenue"))
+    quarantine.replace(lines.where(~is_loaded).drop("place").fillna({"outcome": "repeated_key"}))
+
+    lost = (
+        quarantine.read()
         .groupBy("outcome")
         .agg(F.count("*").alias("line_count"), money_sum_or_zero("price").alias("revenue"))
     )
+    kept = literal_rows(items.sparkSession, [("loaded", *loaded.get.values())], lost.schema)
+    return lost.unionByName(kept.where(F.col("line_count") > 0))
 
 
-def _with_outcome(raw: RawTables) -> DataFrame:
+def _with_outcome(raw: RawTables, hot: HotKeys) -> DataFrame:
     """Each raw line with the first reason that keeps it from the fact, or null."""
     items, orders = raw["raw_order_items"], raw["raw_orders"]
-    hot = find_hot_keys(order_id=items, product_id=items, seller_id=items, customer_id=orders)
 
     def flag_known(rows: DataFrame, party: str) -> DataFrame:
         key = f"{party}_id"

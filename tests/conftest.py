@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from retail_mart.operators.skew import ROWS_SETTING
 from retail_mart.session import build_session
 from retail_mart.sources.warehouse import Warehouse
 from tests.messy import extreme_tables, messy_tables
@@ -21,6 +22,8 @@ def spark():
         "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Without this no key of a tiny input would be hot, and no test would reach the salting.
+        ROWS_SETTING: "1",
         # A zone whose clocks used to skip midnight, so that any use of the zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -37,6 +40,8 @@ def close_sql_databases():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

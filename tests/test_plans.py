@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_mart.catalog import QUERIES
+from retail_mart.operators import skew
 from retail_mart.operators.joins import broadcast_if_small, lookup
 from retail_mart.plans import direct, reports
 from retail_mart.plans.tables import Tables
 from retail_mart.schemas import RAW
-from tests.support import plan_of
+from retail_mart.sources.table import Table
+from tests.support import assert_matches_definition, plan_of, read_table, write_tables
+
+
+def shuffle_keys(rows: DataFrame) -> Counter:
+    shuffles = re.findall(r"(?:hash|range)partitioning\((.*)\)", plan_of(rows))
+    return Counter(tuple(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles)
 
 
 @pytest.fixture
@@ -66,14 +73,57 @@ def test_the_fact_splits_each_kind_of_hot_key(spark, large_dir, tmp_path, small_
 
 
 def test_without_a_hot_order_one_shuffle_by_order_serves_each_table(spark, large_dir, as_if_large):
-    plan = plan_of(QUERIES["fact_sales"](spark, large_dir))
-    shuffles = re.findall(r"hashpartitioning\((.*)\)", plan)
-    keys = Counter(tuple(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles)
+    keys = shuffle_keys(QUERIES["fact_sales"](spark, large_dir))
     assert keys["order_id",] == len(["lines", "orders", "reviews", "payments"])
     assert keys["product_id",] == keys["seller_id",] == keys["customer_id",] == 2
     assert not any("order_item_id" in key or "_salt" in key for key in keys)
 
 
+@pytest.mark.parametrize("name, added", [("payment_allocation", 0), ("star_cube", 3)])
+def test_an_analysis_adds_few_shuffles_to_those_of_the_fact(
+    spark, large_dir, as_if_large, name, added
+):
+    result, fact = QUERIES[name](spark, large_dir), QUERIES["fact_sales"](spark, large_dir)
+    assert (shuffle_keys(result) - shuffle_keys(fact)).total() == added
+    assert "ExistingRDD" not in plan_of(result)
+
+
+def test_reconciliation_shuffles_lines_once_per_join(spark, sample_dir, as_if_large, monkeypatch):
+    written, replace = [], Table.replace
+    monkeypatch.setattr(Table, "replace", lambda *call: written.append(call[1]) or replace(*call))
+    QUERIES["fact_row_reconciliation"](spark, sample_dir)
+    joins = ["product_id", "seller_id", "order_id", "customer_id"]
+    assert shuffle_keys(*written) == {(key,): 2 for key in joins}
+    assert "ExistingRDD" not in plan_of(*written)
+
+
+def test_a_hot_order_is_still_split_and_summed_exactly(spark, messy_dir, tmp_path, as_if_large):
+    tables = {name: read_table(messy_dir, name) for name in RAW}
+    paid = QUERIES["payment_allocation"](spark, messy_dir).first().order_id
+    for number, line in enumerate(tables["raw_order_items"][::2]):
+        line.update(order_id=paid, order_item_id=number // 2)
+    data_dir = write_tables(tmp_path, **tables)
+
+    assert "_slice" in plan_of(QUERIES["payment_allocation"](spark, data_dir))
+    for name in ("payment_allocation", "fact_row_reconciliation", "star_cube"):
+        assert_matches_definition(QUERIES[name](spark, data_dir), data_dir, name)
+
+
+def test_a_stored_fact_meets_small_dimensions_without_a_shuffle(spark, messy_dir, as_if_large):
+    star = ["fact_sales", "dim_customer", "dim_seller", "dim_product"]
+    cube = QUERIES["star_cube"](spark, Tables(spark, messy_dir).working_copy(*star).path)
+    assert shuffle_keys(cube).total() == 3
+    assert_matches_definition(cube, messy_dir, "star_cube")
+
+
+def test_a_key_is_hot_only_if_it_would_overfill_a_task(spark, large_dir, configure):
+    configure({"spark.sql.shuffle.partitions": "20000", skew.ROWS_SETTING: str(skew.DEFAULT_ROWS)})
+    measured = Tables(spark, large_dir).hot_keys()
+    assert not measured.parts and Tables(spark, large_dir).hot_keys() is measured
+    a_third = spark.range(600_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    assert "id" in skew.find_hot_keys(id=a_third)
+
+
 def test_a_broadcast_is_hinted_only_below_the_limit(spark, as_if_large):
     def is_broadcast(limit: int) -> bool:
         measured = broadcast_if_small(spark.range(99), limit)
