@@ -3,8 +3,8 @@
 Most buyers have bought too little for matrix factorization. Two simpler signals work, and a product
 scores by the stronger one:
 
-- Companions. Products that often follow each other in orders go together. Only neighbouring lines
-  are paired, so the work is linear however large an order is.
+- Companions. A product goes with those that a good share of its orders also hold. The shared orders
+  are counted exactly, over all their lines.
 - Shelves. Each category is a shelf, weighted by the products the buyer owns from it, and the whole
   catalogue is one more. A product gets that weight times its share of the shelf's buyers.
 
@@ -17,6 +17,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_mart.analytics.products import bought_together
 from retail_mart.concurrency import side_by_side
 from retail_mart.functions.numeric import fraction, or_zero
 from retail_mart.models import training
@@ -25,18 +26,19 @@ from retail_mart.operators.joins import broadcast_if_small, lookup, with_key_in
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.ranking import top_per_key
 from retail_mart.operators.running import running_totals
-from retail_mart.schemas import BIGINT, FACT_KEY, TEXT
+from retail_mart.schemas import TEXT
 from retail_mart.sources.table import Table
 
 PER_BUYER = 10
 
+# The next three settings were chosen by the hit rate in the last four of the training months.
 # The whole catalogue, the shelf named null, weighs as much as this many owned products.
 CATALOGUE_WEIGHT = 8.0
 
-# A companion makes up at least this share of a product's neighbours, so there are fewer than 20.
-# Every product is taken to have a few more neighbours than were seen, which damps coincidences.
+# A companion is in at least two of a product's orders, and in this share of them. Every product
+# is taken to have this many more orders than were seen, which damps coincidences.
 COMPANION_SHARE = 0.05
-UNSEEN_NEIGHBOURS = 5
+UNSEEN_ORDERS = 1
 
 # A shelf is walked in stretches of this many places, which spreads a reseller over many tasks.
 _STRETCH = 64
@@ -52,7 +54,7 @@ def recommend_products(
     Reports the share of returning buyers who later bought one, beside that of the bestsellers.
     """
     is_past = training.before("purchased_at", hold_out_from).alias("is_past")
-    lines = materialize(sales.select(*FACT_KEY, *_PURCHASE, "category_en", is_past))
+    lines = materialize(sales.select("order_id", *_PURCHASE, "category_en", is_past))
     past = lines.where("is_past")
     owned = materialize(past.select(*_PURCHASE, "category_en").distinct())
     shelves = materialize(_shelves(owned))
@@ -68,21 +70,14 @@ def recommend_products(
 
 
 def _companions(lines: DataFrame) -> DataFrame:
-    """Each product's companions, with their share of its neighbours as `score`."""
-    number = F.col("order_item_id").cast(BIGINT)
-    earlier = lines.select("order_id", (number + 1).alias("line"), F.col("product_id").alias("a"))
-    following = lines.select("order_id", number.alias("line"), F.col("product_id").alias("b"))
-    neighbours = materialize(
-        earlier.join(following, ["order_id", "line"])
-        .where(F.col("a") != F.col("b"))
-        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "companion"))
-        .groupBy("product_id", "companion")
-        .count()
+    """Each product's companions, with the share of its orders that hold them as `score`."""
+    both_ways = F.stack(
+        F.lit(2), "product_a", "product_b", "orders_a", "product_b", "product_a", "orders_b"
     )
-    totals = neighbours.groupBy("product_id").agg(F.sum("count").alias("total"))
     return (
-        lookup(neighbours, totals, "product_id")
-        .withColumn("score", fraction("count", F.col("total") + UNSEEN_NEIGHBOURS))
+        bought_together(lines)
+        .select("shared_orders", both_ways.alias("product_id", "companion", "orders"))
+        .withColumn("score", fraction("shared_orders", F.col("orders") + UNSEEN_ORDERS))
         .where(F.col("score") >= COMPANION_SHARE)
     )
 
