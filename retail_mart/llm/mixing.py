@@ -138,7 +138,8 @@ def _targets(
     backwards = everyone.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("source"))
     level = F.try_divide(total - filled, F.sum(weight).over(backwards))
     target = F.least(cap, weight * or_zero(F.max("level").over(everyone)))
-    return sources.withColumn("level", level).select("source", "source_size", target.alias("target"))
+    sources = sources.withColumn("level", level)
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _source_quotas(targets: DataFrame, block_tokens: int) -> DataFrame:

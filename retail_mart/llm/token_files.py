@@ -156,7 +156,7 @@ def _write_partition(
                 if file.n_tokens >= file_tokens:
                     break
             file.finish()
-        yield pa.record_batch({"name": [name], "n_docs": [file.n_docs], "n_tokens": [file.n_tokens]})
+        yield pa.record_batch(dict(name=[name], n_docs=[file.n_docs], n_tokens=[file.n_tokens]))
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

@@ -3,8 +3,8 @@
 Both predict each character of a word from those before it, so a known insult is also recognised
 with a new ending. They back off to the same lower orders, made from the continuation counts of all
 examples. A word counts for the class in which it was seen only if one of its n-grams is
-significantly more frequent in toxic text. The counts of all other words, rare or neutral, are shared
-between the classes. The two models thus agree except after a few contexts, and only the
+significantly more frequent in toxic text. The counts of all other words, rare or neutral, are
+shared between the classes. The two models thus agree except after a few contexts, and only the
 log-likelihood ratios there need to be kept.
 """
 

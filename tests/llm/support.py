@@ -22,9 +22,12 @@ def table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFr
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], clashing: str = "") -> DataFrame:
-    """Rows of id and text, with a further column of the value "extra" for each clashing name."""
-    docs = table(spark, rows, "doc_id long, text string")
-    return docs.withColumns({name: F.lit("extra") for name in clashing.split()})
+    return with_extras(table(spark, rows, "doc_id long, text string"), clashing)
+
+
+def with_extras(rows: DataFrame, names: str) -> DataFrame:
+    """Add a column of the value "extra" under each name, to clash with an operator's own."""
+    return rows.withColumns({name: F.lit("extra") for name in names.split()})
 
 
 def made_up_words(chance: random.Random, count: int, letters: str = "abcdefghij") -> list[str]:

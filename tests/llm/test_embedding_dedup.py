@@ -2,11 +2,10 @@ from math import inf, nan
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from retail_mart.llm import embedding_dedup, queries
 from retail_mart.llm.embedding_dedup import embedding_classes, principal_axes
-from tests.llm.support import assert_matches_corpus_sql, classes_by_brute_force, table
+from tests.llm.support import assert_matches_corpus_sql, classes_by_brute_force, table, with_extras
 from tests.support import assert_same_rows
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -23,7 +22,8 @@ def test_clusters_around_the_threshold_equal_brute_force(spark, monkeypatch, dim
     monkeypatch.setattr(embedding_dedup, "BLOCK_VALUES", 40 * dimensions)
     chance = np.random.default_rng(dimensions)
     centres = chance.normal(size=(12, dimensions))[chance.zipf(1.5, 300) % 12]
-    vectors = (centres + chance.normal(size=centres.shape) * 0.24) * chance.uniform(0.1, 9, (300, 1))
+    vectors = centres + chance.normal(size=centres.shape) * 0.24
+    vectors *= chance.uniform(0.1, 9, (300, 1))
     vectors = np.concatenate([vectors, vectors[[0] * 30 + [1, 2]]])
     ids = (chance.permutation(len(vectors)) - 9).tolist()
 
@@ -40,9 +40,9 @@ def test_odd_vectors(spark, as_if_large):
 
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 0.0]] * 2
     alone = [*enumerate([*unusable, [1.0, 0.0, 0.0], [0.95 - 1e-12, -at_cosine(0.95)[1]]], 10)]
-    linked = [(1, [1e300, 0.0]), (2, [1e-300, 0.0]), (2, [1e-300, 0.0]), (3, at_cosine(0.95 + 1e-12))]
+    linked = [(1, [1e300, 0.0]), *[(2, [1e-300, 0.0])] * 2, (3, at_cosine(0.95 + 1e-12))]
     vectors = table(spark, [*linked, *alone, (None, [1.0, 0.0])], VECTORS)
-    result = embedding_classes(vectors.withColumns(dict.fromkeys(["key", "kept", "block"], F.lit(0))))
+    result = embedding_classes(with_extras(vectors, "key kept block"))
     expected = [(n, 3, 1, n == 1) for n, _ in linked] + [(n, 0, n, True) for n, _ in alone]
     assert_same_rows(result, expected)
 

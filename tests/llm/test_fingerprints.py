@@ -43,7 +43,8 @@ def test_likeness_is_the_share_of_common_nodes(spark):
     whole = "\n".join(PARAGRAPHS[:40])
     pairs = [(whole, "\n".join(PARAGRAPHS[cut : cut + 40])) for cut in (0, 1, 10, 30, 40)]
     pairs += [(None, ""), (PARAGRAPHS[0], PARAGRAPHS[0] + "s"), ("a\nb", "b\na")]
-    compared = compare_versions(table(spark, pairs, "text string, tree string"), new="tree").collect()
+    versions = table(spark, pairs, "text string, tree string")
+    compared = compare_versions(versions, new="tree").collect()
 
     for row, texts in zip(compared, pairs, strict=True):
         (root, nodes), (new_root, new_nodes) = map(plain_tree, texts)

@@ -48,7 +48,7 @@ def families(seed: int) -> list[tuple]:
     texts += [road[start : start + 50] for start in range(0, 150, 5)]
     texts += [passage + made_up_words(chance, chance.randrange(30)) for _ in range(60)]
     texts = [" ".join(words) for words in texts]
-    texts += ODD_TEXTS * 2 + ["A\tb", "a b ", "a b c", "É", "é", "a a a a a", "a a a a a a", "a a a a"]
+    texts += ODD_TEXTS * 2 + ["A\tb", "a b ", "a b c", "É", "é", *("a " * n for n in (4, 5, 6))]
     chance.shuffle(texts)
     return [*enumerate(texts, -5), (7, texts[12]), (7, "a b")]
 
@@ -66,7 +66,8 @@ def test_links_equal_brute_force(spark, monkeypatch, threshold, width, block_row
     monkeypatch.setattr(shingles, "_MOST_COMMON", most_common)
     rows = families(width)
     docs = documents(spark, [*rows, (None, "a b")], "key size column n_links")
-    assert_same_rows(jaccard_classes(docs, threshold, width), by_brute_force(rows, threshold, width))
+    classes = jaccard_classes(docs, threshold, width)
+    assert_same_rows(classes, by_brute_force(rows, threshold, width))
 
 
 def test_skipping_connected_blocks_changes_no_class(spark, as_if_large, monkeypatch):

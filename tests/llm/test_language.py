@@ -50,7 +50,8 @@ def test_whole_texts_and_odd_rows(spark):
 
     expected = dict.fromkeys([None, "", " \n", "12 + 3 😀"], "und")
     expected |= {"ΑΒΓ ΔΕΑ": "greek", "三四五": "han", "abc " * 30 + "αβγ δεα βαδ " * 20_000: "greek"}
-    found = identify_languages(documents(spark, [(None, t) for t in expected] * 2, "score best"), model)
+    docs = documents(spark, [(None, text) for text in expected] * 2, "score best")
+    found = identify_languages(docs, model)
     found = found.select("text", "lang_pred", F.col("score") > 0, "best")
     assert_same_rows(found, [(*pair, pair[1] != "und", "extra") for pair in expected.items()] * 2)
 
@@ -66,4 +67,5 @@ def test_without_examples_every_language_is_undetermined(spark):
     nothing = table(spark, [], LABELLED)
     model = fit_languages(nothing)
     assert identify_languages(nothing, model).collect() == []
-    assert_same_rows(identify_languages(documents(spark, [(1, "a")]), model), [(1, "a", "und", 0.0)])
+    found = identify_languages(documents(spark, [(1, "a")]), model)
+    assert_same_rows(found, [(1, "a", "und", 0.0)])

@@ -6,8 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_mart.llm import queries
-from retail_mart.llm.mixing import cycled_weights, mix_sources, repeat_copies, sainte_lague, word_count
-from tests.llm.support import ODD_TEXTS, assert_runs_no_python, documents, table, words_of
+from retail_mart.llm.mixing import (
+    cycled_weights,
+    mix_sources,
+    repeat_copies,
+    sainte_lague,
+    word_count,
+)
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_runs_no_python,
+    documents,
+    table,
+    with_extras,
+    words_of,
+)
 from tests.support import assert_same_rows, read_table
 
 SIZED = "doc_id long, source string, size long"
@@ -36,7 +49,8 @@ def assert_is_the_mix_of(rows: list[tuple], mixed: list) -> None:
     targets = plain_targets(sizes, {source: (5, 2, 1)[n % 3] for n, source in enumerate(order)})
     for row in mixed:
         size = row.size or 0
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * size and abs(row.copies * size - row.taken) <= size / 2
     assert all(abs(taken[source] - target) <= 16 for source, target in targets.items())
 
@@ -68,11 +82,11 @@ def test_a_hot_source_and_odd_rows_give_the_same_mix_on_every_run(spark, as_if_l
     sources = ["hot"] * 12 + ["Z", "a", "é", "😀", "￮", "", None]
     rows = [(n, chance.choice(sources), chance.choice([0, 1, 30, 200])) for n in range(2000)]
     rows += [rows[0], (None, "a", 9), (1, "a", None), (2, "wordless", 0), (3, "one", 40_000)]
-    docs = table(spark, rows, SIZED).withColumns(dict.fromkeys(["row", "shard", "taken"], F.lit("x")))
+    docs = with_extras(table(spark, rows, SIZED), "row shard taken")
 
     mixed = queries.mix_corpus(docs).collect()
     assert_is_the_mix_of(rows, mixed)
-    assert {(row.row, row.shard) for row in mixed} == {("x", "x")}
+    assert {(row.row, row.shard) for row in mixed} == {("extra", "extra")}
     assert_same_rows(queries.mix_corpus(docs.repartition(7)), mixed)
 
 

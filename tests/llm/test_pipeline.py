@@ -4,19 +4,18 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, made_up_words, table
+from tests.llm.support import ODD_TEXTS, made_up_words, table, with_extras
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
-CLASHING = ["row", "score", "predicted", "held_out", "n_lines", "size", "copies", "taken", "ids"]
+CLASHING = "row score predicted held_out n_lines size copies taken ids"
 FOOTER = "this footer stands under many of the documents"
 
 
 def write_corpus(spark, folder, texts: list[tuple], toxic: set[int]) -> str:
-    rows = [(n, text, None, ["a", "b", None][(n or 0) % 3], text and len(text) or None) for n, text in texts]
-    docs = table(spark, rows, COLUMNS).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    rows = [(n, text, None, ["a", "b", None][(n or 0) % 3], None) for n, text in texts]
+    docs = with_extras(table(spark, rows, COLUMNS), CLASHING)
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = table(spark, [(n, int(n in toxic)) for n, _ in texts], "doc_id long, toxic int")
     labels.write.parquet(f"{folder}/labels.parquet")
@@ -40,7 +39,7 @@ def stage_results(spark, tmp_path, monkeypatch):
 
 def test_every_stage_acts_on_what_the_one_before_kept(stage_results, plain_ids):
     chance, toxic = random.Random(12), set(range(0, 120, 5))
-    prose = [" ".join(made_up_words(chance, 60) + ["zorker"] * 3 * (n in toxic)) for n in range(120)]
+    prose = [" ".join(made_up_words(chance, 60)) + " zorker" * 3 * (n in toxic) for n in range(120)]
     texts = [(n, f"{text}\n{FOOTER}" if n <= 20 else text) for n, text in enumerate(prose)]
     texts += [(200, prose[1]), (201, prose[31] + " more"), texts[32], (None, "nobody's")]
     texts += enumerate(ODD_TEXTS, 300)
@@ -55,7 +54,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(stage_results, plain_ids):
     assert ids(cut) - ids(unique) == {200: 1, 201: 1, 32: 1}
     assert set(mixed) <= set(unique) and set(ids(mixed).values()) == {1, 2}
     assert len(mixed) == pytest.approx(1.5 * len(unique), rel=0.1)
-    assert {row[name] for row in mixed for name in CLASHING} == {"extra"}
+    assert {row[name] for row in mixed for name in CLASHING.split()} == {"extra"}
     assert ids(piece for piece in pieces if piece.piece == 0) == ids(mixed)
     assert sum(p.length for p in pieces) == sum(len(plain_ids(row.text)) + 1 for row in mixed)
 

@@ -41,7 +41,7 @@ def test_remembering_words_gives_the_ids_of_whole_texts(name):
     definition = Path(vocabulary_file(name)).read_text(encoding="utf-8")
     whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     encoder, column = Encoder(definition, end_id=7), pa.array(texts)
-    found = [ids for part in (column[:3000], column[3000:]) for ids in encoder.encode(part).tolist()]
+    found = encoder.encode(column[:3000]).tolist() + encoder.encode(column[3000:]).tolist()
     assert found == [as_bytes([*each.ids, 7]) for each in whole]
 
 
@@ -49,7 +49,8 @@ def test_remembering_words_gives_the_ids_of_whole_texts(name):
 @given(st.lists(st.tuples(st.integers(0, 32), st.integers(0, 700)), max_size=12), st.randoms())
 def test_any_ids_survive_coding_block_by_block(runs, chance):
     numbers = np.random.default_rng(chance.getrandbits(32))
-    ids = np.array([n for bits, count in runs for n in numbers.integers(0, 1 << bits, count)], ID_TYPE)
+    drawn = [n for bits, count in runs for n in numbers.integers(0, 1 << bits, count)]
+    ids = np.array(drawn, ID_TYPE)
     words, block_words = simple8b.encode(ids)
     assert np.array_equal(simple8b.decode(words), ids)
     blocks = np.split(ids, range(simple8b.BLOCK_IDS, len(ids), simple8b.BLOCK_IDS))
@@ -73,7 +74,8 @@ def test_a_rare_wide_id_escapes_instead_of_splitting_its_word():
 
 def test_odd_documents_survive_a_round_trip(spark, as_if_large, tmp_path, vocabulary, plain_ids):
     rows = [(-n * 2**40, text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(5, "b"), (5, "a"), (5, "b"), (None, "nobody's"), *((n, f"n {n}") for n in range(9, 99))]
+    rows += [(5, "b"), (5, "a"), (5, "b"), (None, "nobody's")]
+    rows += [(n, f"n {n}") for n in range(9, 99)]
     folder = str(tmp_path / "a [strange] 100% name")
     docs = documents(spark, rows, "ids start name")
     write_token_files(docs, folder, vocabulary, end_id=0)
@@ -82,7 +84,7 @@ def test_odd_documents_survive_a_round_trip(spark, as_if_large, tmp_path, vocabu
         write_token_files(docs, folder, vocabulary, end_id=0)
 
 
-def test_files_roll_over_and_can_be_read_anywhere(spark, configure, tmp_path, vocabulary, plain_ids):
+def test_files_roll_over_and_are_read_anywhere(spark, configure, tmp_path, vocabulary, plain_ids):
     configure({"spark.sql.shuffle.partitions": "1"})
     text = " ".join(made_up_words(random.Random(6), 200) * 100)
     ids, count = [*plain_ids(text), 0], 40

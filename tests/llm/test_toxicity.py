@@ -4,12 +4,17 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
-import pytest
 from pyspark.sql import functions as F
 
 from retail_mart.llm import queries
 from retail_mart.llm.examples import in_fold, labelled_examples
-from retail_mart.llm.toxicity import DISCOUNT, ORDER, class_probabilities, fit_toxicity, score_toxicity
+from retail_mart.llm.toxicity import (
+    DISCOUNT,
+    ORDER,
+    class_probabilities,
+    fit_toxicity,
+    score_toxicity,
+)
 from tests.llm.support import ODD_TEXTS, documents, made_up_words, table
 from tests.support import assert_same_rows, read_table
 
@@ -103,4 +108,5 @@ def test_without_examples_nothing_is_toxic(spark):
 def test_examples_are_bounded_per_label(spark):
     labels = spark.range(3000).selectExpr("id AS doc_id", "id < 4 AS label")
     examples = labelled_examples(labels.selectExpr("doc_id", "string(doc_id) AS text"), labels, 10)
-    assert_same_rows(examples.groupBy("label").agg(F.count_distinct("text")), [(True, 4), (False, 10)])
+    counts = examples.groupBy("label").agg(F.count_distinct("text"))
+    assert_same_rows(counts, [(True, 4), (False, 10)])
