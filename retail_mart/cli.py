@@ -18,7 +18,7 @@ from retail_mart.incremental.feed import apply_order_changes
 from retail_mart.plans import load, refresh, reports, totals
 from retail_mart.plans.publish import PUBLISHED, publish
 from retail_mart.plans.tables import Tables
-from retail_mart.quality import closing
+from retail_mart.quality import alerts, closing
 from retail_mart.quality.exports import export_changes
 from retail_mart.session import build_session
 from retail_mart.sources.database import BATCH_ROWS, MAX_CONNECTIONS, Database
@@ -64,6 +64,12 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return refresh.refresh(_landing(warehouse, args), warehouse, args.min_fact_rows, args.resume)
 
 
+def _catch_up(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Refresh for each night not yet handled, and record its checks and alerts."""
+    history = alerts.catch_up(_landing(warehouse, args), warehouse, args.min_fact_rows)
+    return history.orderBy(F.desc("drop_date"), "check_name")
+
+
 def _load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load the landed CSV exports into the raw layer."""
     load.load_raw(_landing(warehouse, args), warehouse, args.resume)
@@ -200,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, summary = run.__name__.lstrip("_"), run.__doc__
+        name, summary = run.__name__.lstrip("_").replace("_", "-"), run.__doc__
         parents = [common, *shared]
         sub = commands.add_parser(name, help=summary, description=summary, parents=parents)
         sub.set_defaults(run=run, strict=False)
@@ -225,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     checked.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
 
     command(_refresh, landed, resumable, checked)
+    command(_catch_up, landed, checked)
     command(_load, landed, resumable)
     command(_validate, landed)
     command(_compare, landed)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.columns import present
 from retail_mart.functions.numeric import or_zero
+from retail_mart.operators.joins import lookup
+from retail_mart.operators.lineage import materialize
 from retail_mart.operators.running import SLICE, sliced
 
 _IN_ORDER = ["changed_at", "update_id"]
@@ -35,6 +37,24 @@ def status_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def daily_status_counts(history: DataFrame) -> DataFrame:
+    """The `orders` in each status at the end of every `day` from the first change to the last.
+
+    A period adds one on its first day and takes it away on the day it ends, so the periods are
+    reduced to one number per day and status before any calendar is laid out.
+    """
+    ends = F.stack(F.lit(2), F.to_date("valid_from"), F.lit(1), F.to_date("valid_to"), F.lit(-1))
+    steps = history.select("order_status", ends.alias("day", "step")).where(present("day"))
+    steps = materialize(steps.groupBy("order_status", "day").agg(F.sum("step").alias("step")))
+
+    calendar = steps.agg(F.sequence(F.min("day"), F.max("day"))).scalar()
+    statuses = steps.select("order_status").distinct().withColumn("days", calendar)
+    grid = statuses.select("order_status", F.explode("days").alias("day"))
+    orders = F.sum(or_zero("step")).over(Window.partitionBy("order_status").orderBy("day"))
+    filled = lookup(grid, steps, ["order_status", "day"], "left", nulls_match=True)
+    return filled.select("day", "order_status", orders.alias("orders"))
+
+
 def _with_version(changes: DataFrame) -> DataFrame:
     """Number each order's runs of equal status, without sorting a whole order in one task.
 

@@ -6,13 +6,14 @@ Each starts from a new warehouse in the shared working folder and applies `order
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_mart.incremental import fact
-from retail_mart.incremental.history import status_history
+from retail_mart.incremental import fact, feed
+from retail_mart.incremental.history import daily_status_counts, status_history
 from retail_mart.incremental.orders import upsert_orders
 from retail_mart.operators.batches import in_arrival_order
-from retail_mart.plans.refresh import rebuild_table
+from retail_mart.plans import totals
+from retail_mart.plans.refresh import rebuild_layers, rebuild_table
 from retail_mart.plans.tables import Tables
-from retail_mart.schemas import FACT_KEY
+from retail_mart.schemas import FACT_KEY, RAW
 from retail_mart.sources.warehouse import Warehouse
 
 
@@ -58,6 +59,18 @@ def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     return fact.restate_monthly_revenue(warehouse)
 
 
+def apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed to every layer of a refreshed warehouse; returns all its control totals."""
+    tables = Tables(spark, data_dir)
+    warehouse = tables.working_copy(*RAW)
+    rebuild_layers(warehouse)
+    before = totals.row_counts(warehouse).withColumnRenamed("row_count", "rows_before")
+    feed.apply_order_changes(warehouse, tables["order_updates"])
+    figures = ["row_count", "distinct_ids", "fact_rows_matched", "order_total", "amount"]
+    compared = before.join(totals.all_totals(warehouse), "table_name")
+    return compared.select("layer", "table_name", "rows_before", *figures)
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the periods during which each order had each status."""
     history = Warehouse.in_scratch(spark).table("history_order_status")
@@ -65,6 +78,11 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def order_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of orders in each status at the end of every day."""
+    return daily_status_counts(order_status_history(spark, data_dir))
+
+
 def _fact_and_changes(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
     """A warehouse whose orders have taken the feed while its fact has not, and those orders."""
     tables = Tables(spark, data_dir)

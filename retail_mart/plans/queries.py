@@ -4,14 +4,15 @@
 warehouse in the cluster's shared working folder; to choose the place, call the job itself.
 """
 
-from collections.abc import Mapping
-from contextlib import nullcontext
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart.plans import load, refresh, totals
-from retail_mart.plans.publish import publish
+from retail_mart.plans.publish import publish, publish_star
 from retail_mart.plans.tables import Tables
+from retail_mart.schemas import STAR
 from retail_mart.sources.database import Database, embedded_database
 from retail_mart.sources.landing import ROUTES
 from retail_mart.sources.warehouse import Warehouse
@@ -167,10 +168,33 @@ def database_publish(
 
     Without a JDBC `url`, a database embedded in this process stands in.
     """
+    with _reached(spark, url, properties) as database:
+        return publish(_reported_warehouse(spark, data_dir), database)
+
+
+def database_star_keys(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace the star schema in a database; returns the keys and row counts that it reports.
+
+    Without a JDBC `url`, a database embedded in this process stands in.
+    """
+    with _reached(spark, url, properties) as database:
+        return publish_star(Tables(spark, data_dir).working_copy(*STAR), database)
+
+
+@contextmanager
+def _reached(
+    spark: SparkSession, url: str | None, properties: Mapping[str, str] | None
+) -> Iterator[Database]:
+    """The database, checked before anything is built for it."""
     given = nullcontext(Database(spark, url, properties or {})) if url else None
     with given or embedded_database(spark) as database:
         database.check()
-        return publish(_reported_warehouse(spark, data_dir), database)
+        yield database
 
 
 def _load_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

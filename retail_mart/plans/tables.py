@@ -66,10 +66,15 @@ class Tables:
         side_by_side(self.spark, lambda name: warehouse.table(name).replace(written[name]), written)
         return warehouse
 
-    def restored_landing(self, routes: Mapping[str, str] = landing.ROUTES) -> landing.LandingFolder:
-        """The archive `landing_records` laid out as CSV files in the shared working folder."""
-        path = scratch.new_folder(self.spark, "landing")
-        landing.restore(landing.routed(self["landing_records"], routes), path)
+    def restored_landing(
+        self, routes: Mapping[str, str] = landing.ROUTES, all_files: bool = False
+    ) -> landing.LandingFolder:
+        """The archive `landing_records` laid out as CSV files in the shared working folder.
+
+        Files that feed no table are left out unless `all_files` asks for them.
+        """
+        path, archive = scratch.new_folder(self.spark, "landing"), self["landing_records"]
+        landing.restore(archive if all_files else landing.routed(archive, routes), path)
         return landing.LandingFolder(self.spark, path, routes)
 
     def _is_stored(self, name: str) -> bool:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from retail_mart.functions.numeric import money_sum, or_zero
 from retail_mart.operators.frames import union_all
 from retail_mart.plans import recipes
-from retail_mart.schemas import BIGINT, MONEY_TOTAL, PRIMARY_KEYS
-from retail_mart.sources.warehouse import Warehouse
+from retail_mart.schemas import BIGINT, MONEY_TOTAL, PRIMARY_KEYS, RAW, STAR
+from retail_mart.sources.warehouse import Warehouse, layer_of
 
 # The money column by which each table is checked.
 AMOUNTS = {
@@ -67,6 +67,21 @@ def report_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def row_counts(warehouse: Warehouse) -> DataFrame:
+    """The `layer` and rows of every table of the four layers, as the tables stand now."""
+    names = [*RAW, *recipes.STAGING, *STAR, *recipes.REPORTS]
+    layers = {name: F.lit(layer_of(name)).alias("layer") for name in names}
+    return union_all(_summarize(name, warehouse.read(name), layers[name]) for name in names)
+
+
+def all_totals(warehouse: Warehouse) -> DataFrame:
+    """The totals of all four layers. A figure that a table's layer does not have is null."""
+    totals = union_all(_summarize(name, warehouse.read(name)) for name in RAW)
+    for layer in (staging_totals, star_totals, report_totals):
+        totals = totals.unionByName(layer(warehouse), allowMissingColumns=True)
+    return totals
+
+
 def _summarize(name: str, rows: DataFrame, *figures: Column) -> DataFrame:
     return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *figures)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart import schemas
 from retail_mart.plans.tables import Tables
-from retail_mart.quality import closing, columns, exports, keys, reconciliation, values
+from retail_mart.quality import alerts, closing, columns, exports, keys, reconciliation, values
 from retail_mart.sources.warehouse import Warehouse
 
 
@@ -22,6 +22,12 @@ def dq_checks(
     return closing.closing_checks(fact, monthly, min_fact_rows)
 
 
+def dq_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh after each archived drop in turn; returns every night's checks and alerts."""
+    landing = Tables(spark, data_dir).restored_landing(all_files=True)
+    return alerts.catch_up(landing, Warehouse.in_scratch(spark))
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders, revenue and sellers of the fact in one row, with the time of the run."""
     return closing.run_summary(Tables(spark, data_dir)["fact_sales"])

@@ -9,6 +9,7 @@ and both levels may be spelled the way Spark writes partitions: `drop_date=.../f
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -98,6 +99,19 @@ class LandingFolder:
         exports = [Export(*row) for row in found.collect()]
         return sorted(exports, key=lambda export: export.drop_date or date.min)
 
+    @cached_property
+    def nights(self) -> list[date]:
+        """The dates of all drops, oldest first, even of those whose files feed no table."""
+        drops = self._files.select(self._drop_of_file).distinct().collect()
+        return sorted(night for (night,) in drops if night)
+
+    def up_to(self, night: date) -> "LandingFolder":
+        """The folder as it was before any later drop had landed."""
+        then = copy(self)
+        then.nights = [earlier for earlier in self.nights if earlier <= night]
+        then.exports = [each for each in self.exports if (each.drop_date or date.min) <= night]
+        return then
+
     def exports_of(self, table: str) -> list[Export]:
         return [export for export in self.exports if export.table == table]
 

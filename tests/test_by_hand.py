@@ -219,6 +219,18 @@ def test_an_order_is_overdue_on_its_promised_day_and_closed_on_its_delivery_day(
     assert_same_rows(shop.ask("open_order_backlog"), expected)
 
 
+def test_a_status_counts_from_midnight_and_not_if_it_ends_on_its_first_day(shop):
+    changes = [(-TICK, "created"), (DAY, "approved"), (DAY + HOUR, None)]
+    shop.tables["order_updates"] = [
+        dict(update_id=number, order_id="o", changed_at=START + after, order_status=status)
+        for number, (after, status) in enumerate(changes)
+    ]
+    counts = {"created": (1, 1, 0), "approved": (0, 0, 0), None: (0, 0, 1)}
+    days = [MARCH - DAY, MARCH, MARCH + DAY]
+    expected = [(day, status, n) for status in counts for day, n in zip(days, counts[status])]
+    assert_same_rows(shop.ask("order_status_as_of"), expected)
+
+
 def test_cohorts_count_calendar_months_and_a_person_once(shop):
     for account, person, tick in [("a1", "a", -1), ("a2", "a", 0), ("a3", "a", 1), ("b", "b", -1)]:
         shop.party("customer", account, unique_id=person)
