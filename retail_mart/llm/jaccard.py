@@ -3,14 +3,14 @@
 With the columns in order from rare to common, a row's prefix is the columns from which on it has
 enough weight left to reach the threshold. The first common column of two linked rows lies in both
 prefixes, so rows without a prefix link with nothing. The others are grouped by the most popular
-column of their prefix, and a large group is cut into blocks. Two blocks are multiplied only if
-their groups share a prefix column and have sizes that allow a link.
+column of their prefix. A row is also a guest of every more popular group in which some row shares a
+prefix column with it and has a size that allows a link. Members and guests are cut into blocks, and
+each block of members is multiplied with all blocks of its group.
 
 Shingles and sets are compared by 64-bit hashes. Nothing else is approximate, and nothing is capped.
 """
 
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from retail_mart.llm.arrays import list_offsets, list_values, offsets_of, ranges, spans_of_size
 from retail_mart.llm.documents import BROADCAST_BYTES, boxed, unboxed
-from retail_mart.llm.links import TILE_LINKS, TileLinks, with_classes
+from retail_mart.llm.links import TILE_LINKS, TileLinks, sides_of, with_classes
 from retail_mart.llm.shingles import Incidence, incidence_matrix
 from retail_mart.operators.components import connected_components
 from retail_mart.operators.joins import broadcast_if_small, lookup
-from retail_mart.operators.lineage import materialize
+from retail_mart.operators.lineage import materialize, written
 from retail_mart.operators.ranking import first_per_key
 
 # A block has about this many rows, or fewer if together they would exceed BLOCK_CELLS.
@@ -58,10 +58,11 @@ def jaccard_classes(
         raise ValueError("The threshold must be above 0 and at most 1.")
     ratio = Fraction(threshold).limit_denominator(10_000)
     matrix = incidence_matrix(docs, width)
-    rows = _in_blocks(_grouped(materialize(_rows_with_prefix(matrix, ratio))))
+    rows = written(_grouped(materialize(_rows_with_prefix(matrix, ratio))))
     links = _all_links(rows, ratio) if count_links else _connecting_links(rows, ratio)
-    classes = with_classes(matrix.documents, "doc_id", links).withColumnRenamed("size", "n_shingles")
-    return classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
+    classes = with_classes(matrix.documents, "doc_id", links)
+    classes = classes.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -107,76 +108,89 @@ def _grouped(rows: DataFrame) -> DataFrame:
     """Give each row its `group`, and keep of its prefix what is in another row's prefix too."""
     prefixes = rows.select("key", F.explode("prefix").alias("column"))
     shared = prefixes.groupBy("column").count().where(F.col("count") > 1)
-    groups = lookup(prefixes, shared, "column").groupBy("key").agg(
-        F.max(F.struct("count", "column"))["column"].alias("group"),
-        F.collect_list("column").alias("prefix"),
+    groups = (
+        lookup(prefixes, shared, "column")
+        .groupBy("key")
+        .agg(F.max(_group("column")).alias("group"), F.collect_list("column").alias("prefix"))
     )
     return rows.drop("prefix").join(groups, "key").withColumn("connected", F.lit(False))
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Add the number of `blocks` of the row's group, and its own `block` among them."""
-    rows = materialize(rows)
-    load = F.greatest(F.size("columns") / BLOCK_CELLS, F.lit(1 / BLOCK_ROWS))
-    sizes = rows.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks"))
-    return materialize(lookup(rows, sizes, "group").withColumn("block", F.pmod("key", "blocks")))
+def _group(name: str) -> Column:
+    """Groups compare by popularity."""
+    return F.struct("count", F.col(name).alias("name"))
 
 
 def _all_links(rows: DataFrame, ratio: Fraction) -> DataFrame:
-    partners = lookup(rows.drop("prefix"), _partner_groups(rows, ratio), "group")
-    other_block = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
-    return _multiply(partners.withColumn("other_block", other_block), ratio)
+    guests = rows.drop("group").join(_visits(rows, ratio), "key")
+    placed = _in_blocks(rows, guests)
+    is_member = ~F.col("is_guest")
+    first = F.when(is_member & F.col("connected"), F.col("member_blocks")).otherwise(0)
+    last = F.col("member_blocks") + F.when(is_member, F.col("guest_blocks")).otherwise(0) - 1
+    return _multiply(placed.where(first <= last), F.sequence(first, last), ratio)
 
 
 def _connecting_links(rows: DataFrame, ratio: Fraction) -> DataFrame:
     """Enough links to give the same components as all links would.
 
-    Each block of a crowded group meets only the next one at first. Every large component that this
-    reveals becomes a `connected` group, which is not multiplied with itself.
+    Each block of a crowded group meets only its two neighbours at first. Every large component
+    that this reveals becomes a `connected` group, whose members meet only its guests.
     """
-    crowded = rows.where(F.col("blocks") >= CROWDED_BLOCKS)
+    crowded = rows.where(F.col("group.count") >= CROWDED_BLOCKS * BLOCK_ROWS)
     if crowded.isEmpty():
         return _all_links(rows, ratio)
-    neighbours = F.explode(F.array(F.col("block") - 1, F.col("block") + 1))
-    chain = crowded.withColumn("other_group", F.col("group")).withColumn("other_block", neighbours)
-    chained = materialize(_multiply(chain, ratio))
+    neighbours = F.array(F.col("block") - 1, F.col("block") + 1)
+    chained = materialize(_multiply(_in_blocks(crowded, crowded.limit(0)), neighbours, ratio))
     roots = connected_components(chained, "key", "least_key").toDF("key", "root")
     large = roots.groupBy("root").count().where(F.col("count") >= BLOCK_ROWS)
-    regrouped = lookup(rows, lookup(roots, large, "root", "semi"), "key", "left").withColumns(
-        {"group": F.coalesce("root", "group"), "connected": F.col("root").isNotNull()}
+    components = lookup(roots, large, "root").select("key", _group("root").alias("component"))
+    regrouped = lookup(rows, components, "key", "left").withColumns(
+        {"group": F.coalesce("component", "group"), "connected": F.isnotnull("component")}
     )
-    return chained.union(_all_links(_in_blocks(regrouped.drop("root", "blocks", "block")), ratio))
+    return chained.union(_all_links(written(regrouped.drop("component")), ratio))
 
 
-def _partner_groups(rows: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each `group` with every `other_group` that may hold a link for it, itself included."""
-    reach = (
-        rows.select("group", "blocks", "connected", "size", F.explode("prefix").alias("column"))
-        .groupBy("column", "group", "blocks", "connected")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+def _visits(rows: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each `key` with every more popular `group` that may hold a link for it."""
+    prefixes = rows.select("key", "size", "group", F.explode("prefix").alias("column"))
+    hosts = prefixes.groupBy("column", F.col("group").alias("host")).agg(
+        F.min("size").alias("least"), F.max("size").alias("most")
     )
-    other = reach.toDF("column", *(f"other_{name}" for name in reach.columns[1:]))
     return (
-        lookup(reach, other, "column")
-        .where(_reaches(F.col("most"), F.col("other_least"), ratio))
-        .where(_reaches(F.col("other_most"), F.col("least"), ratio))
-        .where(~F.col("connected") | (F.col("group") != F.col("other_group")))
-        .select("group", "other_group", "other_blocks")
+        lookup(prefixes, hosts, "column")
+        .where(F.col("host") > F.col("group"))
+        .where(_reaches(F.col("size"), F.col("least"), ratio))
+        .where(_reaches(F.col("most"), F.col("size"), ratio))
+        .select("key", F.col("host").alias("group"))
         .distinct()
     )
 
 
-def _multiply(rows: DataFrame, ratio: Fraction) -> DataFrame:
-    """Send each row to the tile of its own block and the other block that it names."""
-    own = F.array("group", "block")
-    other = F.array("other_group", "other_block")
-    sent = rows.select(
-        F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
-        (own <= other).alias("is_left"),
-        (own >= other).alias("is_right"),
-        *("key", "size", "copies", "columns", "weights"),
+def _in_blocks(members: DataFrame, guests: DataFrame) -> DataFrame:
+    """Give each row a `block` of its group: first come the `member_blocks`, then `guest_blocks`."""
+    is_guest = F.col("is_guest")
+    rows = members.withColumn("is_guest", F.lit(False))
+    rows = materialize(rows.unionByName(guests.withColumn("is_guest", F.lit(True))).drop("prefix"))
+    load = F.greatest(F.size("columns") / BLOCK_CELLS, F.lit(1 / BLOCK_ROWS))
+    sizes = rows.groupBy("group").agg(
+        F.ceil(F.sum(F.when(is_guest, 0).otherwise(load))).alias("member_blocks"),
+        F.ceil(F.sum(F.when(is_guest, load).otherwise(0))).alias("guest_blocks"),
+    )
+    guest_block = F.col("member_blocks") + F.pmod("key", "guest_blocks")
+    block = F.when(is_guest, guest_block).otherwise(F.pmod("key", "member_blocks"))
+    return lookup(rows, sizes, "group").withColumn("block", block)
+
+
+def _multiply(rows: DataFrame, other_blocks: Column, ratio: Fraction) -> DataFrame:
+    """Send each row to the tiles in which its own block meets the other blocks."""
+    sent = rows.withColumn("other", F.explode(other_blocks)).select(
+        "group",
+        F.least("block", "other").alias("left_block"),
+        F.greatest("block", "other").alias("right_block"),
+        *("block", "key", "size", "copies", "columns", "weights"),
     )
-    return sent.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, ratio), TILE_LINKS)
+    tiles = sent.groupBy("group", "left_block", "right_block")
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, ratio), TILE_LINKS)
 
 
 class _Block(NamedTuple):
@@ -200,9 +214,9 @@ def _link_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
     names, columns = np.unique(list_values(tile["columns"]), return_inverse=True)
     weights = np.zeros(len(names))
     weights[columns] = list_values(tile["weights"])
-    block = partial(_block, offsets=list_offsets(tile["columns"]), columns=columns, width=len(names))
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    overlaps = _product(block(left), block(right), weights)
+    offsets, (left, right) = list_offsets(tile["columns"]), sides_of(tile)
+    blocks = (_block(side, offsets, columns, len(names)) for side in (left, right))
+    overlaps = _product(*blocks, weights)
 
     sizes = tile["size"].to_numpy()
     # Jaccard t needs an overlap of t / (1 + t) of the two sizes together.
@@ -236,6 +250,7 @@ def _product(left: _Block, right: _Block, weights: np.ndarray) -> np.ndarray:
     for span in spans_of_size(pairs[sparse], _PAIRS_AT_ONCE):
         columns = np.repeat(sparse[span], left.counts[sparse[span]])
         partners = right.counts[columns]
-        cells = np.repeat(left.rows_of(sparse[span]), partners) * right.height + right.rows_of(columns)
+        left_rows = np.repeat(left.rows_of(sparse[span]), partners)
+        cells = left_rows * right.height + right.rows_of(columns)
         np.add.at(overlaps.ravel(), cells, np.repeat(weights[columns], partners))
     return overlaps

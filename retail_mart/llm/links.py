@@ -17,6 +17,12 @@ from retail_mart.operators.lineage import materialize
 TILE_LINKS = "key long, least_key long, links long"
 
 
+def sides_of(tile: pa.Table) -> list[np.ndarray]:
+    """The numbers of the rows whose `block` is the tile's `left_block` and its `right_block`."""
+    own = tile["block"].to_numpy()
+    return [np.flatnonzero(own == tile[f"{side}_block"][0].as_py()) for side in ("left", "right")]
+
+
 class TileLinks:
     """Gathers the links among the rows of a tile, which has the columns `key` and `copies`."""
 
