@@ -8,7 +8,6 @@ has adds to no overlap and is left out. Shingles that occur in exactly the same
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +31,7 @@ from retail_mart.llm.words import split_words
 from retail_mart.operators.lineage import materialize
 from retail_mart.session import shuffle_partitions
 
-# A task sorts the shingles of this much text at a time.
+# A task sorts the shingles of about this much text at a time.
 BUCKET_TEXT_BYTES = 16 * 1024 * 1024
 
 # Shingles that a probe of the corpus shows to be common stay with their rows, so that no task
@@ -83,11 +82,13 @@ def incidence_matrix(docs: DataFrame, width: int) -> Incidence:
         .withColumns({"n_rows": _COMMON_ROWS - F.col("column"), "weight": F.lit(1)})
     )
 
-    buckets = max(ceil(text_bytes / BUCKET_TEXT_BYTES), shuffle_partitions(docs.sparkSession))
+    tasks = shuffle_partitions(docs.sparkSession)
+    buckets = tasks * max(round(text_bytes / BUCKET_TEXT_BYTES / tasks), 1)
     scatter = partial(_scatter, width=width, common=common, buckets=buckets)
     cells = (
         texts.select("text")
-        .mapInArrow(scatter, "bucket long, shingles binary, keys binary")
+        .mapInArrow(scatter, "bucket int, shingles binary, keys binary")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_shared_columns, "key long, column long, n_rows long, weight long")
         .unionByName(common_cells)
@@ -173,7 +174,7 @@ def _scatter(
             starts = run_starts(bucket[order])
             parts = np.split(order, starts[1:])
             columns = {
-                "bucket": bucket[order[starts]].astype(np.int64),
+                "bucket": bucket[order[starts]].astype(np.int32),
                 "shingles": [shingles[part].tobytes() for part in parts],
                 "keys": [keys[part].tobytes() for part in parts],
             }
