@@ -29,6 +29,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def set_unless_given(spark: SparkSession, key: str, value: int | str) -> None:
+    """Replace Spark's default for the rest of the session, but never a choice of the user's."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

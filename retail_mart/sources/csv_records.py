@@ -12,6 +12,7 @@ from retail_mart.functions.numeric import or_zero
 from retail_mart.operators.joins import broadcast_if_small, lookup
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.running import running_totals
+from retail_mart.session import set_unless_given
 
 MOST_LINE_BREAKS = 10_000
 
@@ -59,8 +60,7 @@ def _numbered(source: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines with their number `line` in the file, and a summary of each split."""
     # Every scan must split the files alike, which by default depends on the cluster's size.
     spark = source.sparkSession
-    if spark.conf.get(_FEWEST_SPLITS, None) is None:
-        spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
+    set_unless_given(spark, _FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
 
     text = F.col("value")
     lines = source.select(
