@@ -2,9 +2,9 @@
 
 The units are whole lines or whole paragraphs. A passage pasted into the middle of a line matches
 neither, so excerpts are hashed as well. An excerpt runs from a break to the first break at least
-`min_words` later. Breaks are the ends of lines and sentences and, in any `BREAK_EVERY` words
-without one, the word with the least hash. They depend on nearby words only, so all copies of a
-passage of `min_words + 2 * BREAK_EVERY` words (by default 50) have an excerpt in common.
+`min_words` later. Of any `BREAK_EVERY` words one is a break: a line end, else a sentence end, else
+any word, the least hash deciding among equals. That depends on nearby words only, so all copies of
+a passage of `min_words + 2 * BREAK_EVERY` words (by default 50) have an excerpt in common.
 """
 
 from collections.abc import Iterator
@@ -14,20 +14,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_mart.llm.arrays import code_points, offsets_of, row_slices
 from retail_mart.llm.documents import TEXT_KEY, WHITESPACE, boxed_with, keyed_texts, unboxed
 from retail_mart.llm.words import split_words
-from retail_mart.operators.joins import lookup
-from retail_mart.operators.lineage import materialize
 
 BREAK_EVERY = 16
 
 _LINE_FEEDS_AFTER = {"line": 1, "paragraph": 2}
 _SENTENCE_MARKS = ".!?"
-_UNITS = "rank double, doc_id long, text_hash long, start int, stop int, digest binary"
+_UNITS = (
+    "rank double, doc_id long, text_hash long, start int, stop int, digest binary, is_later boolean"
+)
+_PLACE = (*TEXT_KEY, "start")
 
 
 def dedup_substrings(
@@ -47,8 +48,7 @@ def dedup_substrings(
     Every row comes back, so an empty table stays empty. Null and empty texts and rows without an
     id stay unchanged. Rows that repeat both id and text are one document and get the same result.
     """
-    spans = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
-    repeats = repeated_units(docs, unit, min_words, excerpts, rank).groupBy(*TEXT_KEY).agg(spans)
+    repeats = _covered_spans(repeated_units(docs, unit, min_words, excerpts, rank))
     cut_out = F.arrow_udf(_cut_out, "text string, removed array<struct<start: int, stop: int>>")
     has_repeats = F.col("spans").isNotNull()
     rows = boxed_with(docs, repeats).withColumn(
@@ -71,24 +71,32 @@ def repeated_units(
     excerpts: bool = True,
     rank: Column | None = None,
 ) -> DataFrame:
-    """Each later occurrence's `start` and `stop`, with the `first_doc_id` and `first_start`."""
+    """Each later occurrence's `start` and `stop`, and the `digest` that its copies share."""
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(np.inf))
     hashed = partial(
         _hashed_units, line_feeds=_LINE_FEEDS_AFTER[unit], min_words=min_words, excerpts=excerpts
     )
-    units = materialize(keyed_texts(docs, rank.alias("rank")).mapInArrow(hashed, _UNITS))
-    occurrence = F.struct("rank", *TEXT_KEY, "start")
-    firsts = (
-        units.groupBy("digest")
-        .agg(F.min(occurrence).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
-    return (
-        lookup(units, firsts, "digest")
-        .where(occurrence != F.col("first"))
-        .withColumns({"first_doc_id": F.col("first.doc_id"), "first_start": F.col("first.start")})
-        .select(*TEXT_KEY, "start", "stop", "first_doc_id", "first_start")
-    )
+    units = keyed_texts(docs, rank.alias("rank")).mapInArrow(hashed, _UNITS)
+    # What is already known to come later is scattered, so a digest meets one row per slice of text.
+    scattered = F.when(F.col("is_later"), F.xxhash64(*_PLACE))
+    in_order = Window.partitionBy("digest", scattered).orderBy("rank", *_PLACE)
+    is_first = F.struct(*_PLACE) == F.struct(*(F.first(name).over(in_order) for name in _PLACE))
+    later = units.withColumn("is_first", is_first).where(F.col("is_later") | ~F.col("is_first"))
+    return later.select(*_PLACE, "stop", "digest")
+
+
+def _covered_spans(units: DataFrame) -> DataFrame:
+    """The disjoint `spans` that each document's units cover.
+
+    With starts and stops sorted apart, there is a gap wherever a start exceeds the stop before it.
+    """
+    start, stop = F.col("start"), F.col("stop")
+    found = F.collect_set(F.struct(start, stop))
+    edges = (F.sort_array(found[name]).alias(name) for name in ("start", "stop"))
+    opening = F.filter(start, lambda at, n: (n == 0) | (at > F.get(stop, n - 1)))
+    closing = F.filter(stop, lambda at, n: (n == F.size(stop) - 1) | (at < F.get(start, n + 1)))
+    spans = F.arrays_zip(opening.alias("start"), closing.alias("stop"))
+    return units.groupBy(*TEXT_KEY).agg(*edges).select(*TEXT_KEY, spans.alias("spans"))
 
 
 def _hashed_units(
@@ -111,15 +119,15 @@ def _hashed_units(
 
         first, last = _whole_units(feeds_after >= line_feeds, min_words)
         if excerpts:
-            breaks = (feeds_after > 0) | np.isin(points[stops - 1], code_points(_SENTENCE_MARKS))
-            opening, closing = _excerpts(_with_forced_breaks(breaks, hashes), min_words)
+            ends_sentence = np.isin(points[stops - 1], code_points(_SENTENCE_MARKS))
+            opening, closing = _excerpts(_breaks(hashes, feeds_after > 0, ends_sentence), min_words)
             inside = owner[opening] == owner[closing]
             both = np.union1d(first << 32 | last, opening[inside] << 32 | closing[inside])
             first, last = np.divmod(both, 1 << 32)
 
         origin = text_starts[owner[first]]
         digests = [xxhash.xxh3_128_digest(hashes[a : b + 1]) for a, b in zip(first, last)]
-        yield (
+        yield _settled_locally(
             rows.select(["rank", *TEXT_KEY])
             .take(owner[first])
             .append_column("start", pa.array(starts[first] - origin, pa.int32()))
@@ -128,6 +136,17 @@ def _hashed_units(
         )
 
 
+def _settled_locally(units: pa.RecordBatch) -> pa.RecordBatch:
+    """Add whether a unit `is_later` than another in the batch, and drop copies of the firsts."""
+    order = pc.sort_indices(units, [(name, "ascending") for name in ("rank", *_PLACE)]).to_numpy()
+    digests = units["digest"].dictionary_encode().indices.to_numpy()
+    first = order[np.unique(digests[order], return_index=True)[1]][digests]
+    places = np.column_stack([units[name].to_numpy() for name in _PLACE])
+    is_later = (places != places[first]).any(axis=1)
+    units = units.append_column("is_later", pa.array(is_later))
+    return units.filter(is_later | (first == np.arange(len(units))))
+
+
 def _whole_units(ends_unit: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The first and last word of every unit that is long enough."""
     last = np.flatnonzero(ends_unit)
@@ -142,9 +161,9 @@ def _excerpts(breaks: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarra
     return first[reached < len(last)], last[reached[reached < len(last)]]
 
 
-def _with_forced_breaks(breaks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Mark each word that is the least of some `BREAK_EVERY` words, a break being least of all."""
-    order = np.where(breaks, 0, hashes)
+def _breaks(hashes: np.ndarray, ends_line: np.ndarray, ends_sentence: np.ndarray) -> np.ndarray:
+    """Mark each word that comes first in order among some `BREAK_EVERY` consecutive ones."""
+    order = np.where(ends_line, 0, np.where(ends_sentence, hashes >> 1, hashes | 1 << 63))
     least = _sliding(np.minimum, np.pad(order, BREAK_EVERY - 1))
     return order == _sliding(np.maximum, least)
 

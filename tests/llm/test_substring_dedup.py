@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,22 +17,26 @@ def without(text: str | None, spans) -> str | None:
     return text
 
 
-@pytest.mark.parametrize("unit, gap", [("line", r"[ \t\r]+"), ("paragraph", r"[ \t\r]*\n?[ \t\r]*")])
+@pytest.mark.parametrize(
+    "unit, gap", [("line", r"[ \t\r]+"), ("paragraph", r"[ \t\r]*\n?[ \t\r]*")]
+)
 def test_whole_units_equal_brute_force(spark, as_if_large, unit, gap):
     chance = random.Random(2)
     lines = [" ".join(made_up_words(chance, count, "aé😀")) for count in (1, 2, 3, 3, 4, 9)]
     lines += ["", "", " ", f" {lines[2].upper()}\r", lines[3].replace(" ", " \t")]
     rows = [(n, "\n".join(chance.choices(lines, k=chance.randint(1, 9)))) for n in range(120)]
 
-    firsts, expected = {}, []
+    firsts, expected = {}, defaultdict(list)
     for doc_id, text in rows:
         for found in re.finditer(rf"\S++(?:{gap}\S++)*", text):
             words = tuple(words_of(found[0].lower()))
             first = firsts.setdefault(words, (doc_id, found.start()))
             if len(words) >= 3 and first != (doc_id, found.start()):
-                expected.append((doc_id, *found.span(), *first))
+                expected[first].append([doc_id, *found.span()])
     repeats = repeated_units(documents(spark, rows), unit, min_words=3, excerpts=False)
-    assert_same_rows(repeats.drop("text_hash"), expected)
+    copies = F.sort_array(F.collect_list(F.array("doc_id", "start", "stop")))
+    groups = repeats.groupBy("digest").agg(copies).collect()
+    assert sorted(places for _, places in groups) == sorted(expected.values())
 
 
 def test_every_passage_of_fifty_words_is_caught_wherever_it_is_pasted(spark):
