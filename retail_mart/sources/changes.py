@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FOLD_AT_ONCE = 4
+
+# Readers work out a stored folder's buckets from these, so compact the tables before changing them.
 ROWS_PER_BUCKET = 1_000_000
 MOST_BUCKETS = 16_384
 
