@@ -15,6 +15,12 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def release_memory() -> None:
+    """Hand back what earlier tasks freed. A reused worker would keep the peaks of both pools."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive segments starts, and last where they end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -28,6 +34,7 @@ def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(columns: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The same whole texts in portions of about `limit` bytes. Null becomes the empty text."""
+    release_memory()
     for texts in columns:
         for span in _text_spans(texts, limit):
             yield texts[span].fill_null("")
@@ -37,6 +44,7 @@ def row_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in portions whose column `text` holds about `limit` bytes."""
+    release_memory()
     for batch in batches:
         for span in _text_spans(batch["text"], limit):
             yield batch[span]

@@ -8,7 +8,9 @@ an output is replaced by it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_mart.llm.arrays import SLICE_BYTES
 from retail_mart.operators.joins import broadcast_if_small
+from retail_mart.session import set_unless_given
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -25,6 +27,11 @@ def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
     )
 
 
+def use_small_batches(docs: DataFrame) -> None:
+    """Have Spark hand texts to Python a slice at a time. A batch is held several times over."""
+    set_unless_given(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(name, F.lit(""))
 

@@ -29,7 +29,7 @@ from retail_mart.llm.arrays import (
     text_slices,
     window_hashes,
 )
-from retail_mart.llm.documents import boxed, unboxed
+from retail_mart.llm.documents import boxed, unboxed, use_small_batches
 from retail_mart.llm.examples import labelled_examples
 
 UNDETERMINED = "und"
@@ -98,6 +98,7 @@ def fit_languages(
 
     Rows without a `doc_id`, a language or a letter teach nothing.
     """
+    use_small_batches(docs)
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     examples = labelled_examples(docs, labels, per_language).where(_has_letter())
     for_calibration = F.col("place") % _CALIBRATE_ON_EVERY == 0
@@ -133,6 +134,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best = pa.array(model.languages).take(chances.argmax(axis=1))
             yield pa.StructArray.from_arrays([best, chances.max(axis=1)], ["language", "score"])
 
+    use_small_batches(docs)
     rows = boxed(docs, F.when(_has_letter(), likeliest("text")).alias("best"))
     return unboxed(
         rows,

@@ -21,12 +21,13 @@ from retail_mart.llm.arrays import (
     find_sorted,
     list_column,
     offsets_of,
+    release_memory,
     row_slices,
     run_starts,
     scrambled,
     window_hashes,
 )
-from retail_mart.llm.documents import keyed_texts
+from retail_mart.llm.documents import keyed_texts, use_small_batches
 from retail_mart.llm.words import split_words
 from retail_mart.operators.lineage import materialize
 from retail_mart.session import shuffle_partitions
@@ -62,6 +63,7 @@ class _Common(NamedTuple):
 
 
 def incidence_matrix(docs: DataFrame, width: int) -> Incidence:
+    use_small_batches(docs)
     texts = keyed_texts(docs).select("doc_id", "text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     common = _common_shingles(texts, width, text_bytes)
@@ -183,13 +185,8 @@ def _scatter(
 
 def _shared_columns(bucket: pa.Table) -> pa.Table:
     """The cells of a bucket's shingles. A column is named by a hash of the rows that have it."""
-    shingles, keys = (
-        np.frombuffer(b"".join(part.as_buffer() for part in bucket[name]), np.int64)
-        for name in ("shingles", "keys")
-    )
-    in_order = np.sort(shingles)
-    repeated = pa.array(in_order[1:][in_order[1:] == in_order[:-1]])
-    entries = pa.table({"shingle": shingles, "key": keys}).filter(pc.is_in(shingles, repeated))
+    release_memory()
+    entries = _repeated_entries(bucket)
     entries = entries.group_by(["shingle", "key"], use_threads=False).aggregate([])
     entries = entries.sort_by("shingle")
 
@@ -201,3 +198,15 @@ def _shared_columns(bucket: pa.Table) -> pa.Table:
     shared = pa.table(cells).filter(cells["n_rows"] > 1)
     merged = shared.group_by(list(cells), use_threads=False).aggregate([([], "count_all")])
     return merged.rename_columns({"count_all": "weight"})
+
+
+def _repeated_entries(bucket: pa.Table) -> pa.Table:
+    def joined(name: str) -> np.ndarray:
+        return np.frombuffer(b"".join(part.as_buffer() for part in bucket[name]), np.int64)
+
+    def repeats(in_order: np.ndarray) -> pa.Array:
+        return pa.array(in_order[1:][in_order[1:] == in_order[:-1]])
+
+    shingles = joined("shingles")
+    is_repeated = pc.is_in(shingles, repeats(np.sort(shingles)))
+    return pa.table({"shingle": shingles, "key": joined("keys")}).filter(is_repeated)

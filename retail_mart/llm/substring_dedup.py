@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_mart.llm.arrays import code_points, offsets_of, row_slices
-from retail_mart.llm.documents import TEXT_KEY, WHITESPACE, boxed_with, keyed_texts, unboxed
+from retail_mart.llm.documents import (
+    TEXT_KEY,
+    WHITESPACE,
+    boxed_with,
+    keyed_texts,
+    unboxed,
+    use_small_batches,
+)
 from retail_mart.llm.words import split_words
 
 BREAK_EVERY = 16
@@ -72,6 +79,7 @@ def repeated_units(
     rank: Column | None = None,
 ) -> DataFrame:
     """Each later occurrence's `start` and `stop`, and the `digest` that its copies share."""
+    use_small_batches(docs)
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(np.inf))
     hashed = partial(
         _hashed_units, line_feeds=_LINE_FEEDS_AFTER[unit], min_words=min_words, excerpts=excerpts

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_mart.llm.arrays import offsets_of, row_slices, spans_of_size
-from retail_mart.llm.documents import keyed_texts
+from retail_mart.llm.documents import keyed_texts, use_small_batches
 from retail_mart.llm.simple8b import BLOCK_IDS, WORD_TYPE, decode, encode
 from retail_mart.llm.tokens import ID_TYPE, Encoder, shared_encoder
 from retail_mart.session import shuffle_partitions
@@ -56,6 +56,7 @@ def write_token_files(
     if target.exists(INDEX):
         raise FileExistsError(f"{target.path} already holds a tokenized corpus.")
     target.make()
+    use_small_batches(docs)
     write = partial(
         _write_partition,
         folder=target.path,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retail_mart.llm.arrays import list_column, offsets_of, text_slices
+from retail_mart.llm.documents import use_small_batches
 
 ID_TYPE = np.dtype("<u4")
 
@@ -36,6 +37,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 def with_token_ids(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """Add or replace `ids`: those of the whole `text` and then `end_id`. Null text is empty."""
+    use_small_batches(docs)
     worker_encoder = shared_encoder(docs.sparkSession, vocabulary, end_id)
 
     @F.arrow_udf("binary")

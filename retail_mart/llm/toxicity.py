@@ -31,6 +31,7 @@ from retail_mart.llm.arrays import (
     text_slices,
     window_hashes,
 )
+from retail_mart.llm.documents import use_small_batches
 from retail_mart.llm.examples import labelled_examples
 from retail_mart.llm.words import Words, split_words
 from retail_mart.operators.joins import lookup, with_key_in
@@ -104,6 +105,7 @@ def fit_toxicity(
     `most_contexts` contexts, the most frequent. Null labels are ignored, and of conflicting ones
     toxic wins. Without examples of both classes every text scores 0.5.
     """
+    use_small_batches(docs)
     marks = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("label"))
     examples = labelled_examples(docs, marks, per_class)
     table = class_probabilities(materialize(_word_counts(examples)), most_contexts).select(
@@ -129,6 +131,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     Each row is read on its own, so ids, repeats and an empty table make no difference. Null or
     empty text gets the score of a text without any evidence.
     """
+    use_small_batches(docs)
     scored = docs.withColumn("score", _per_text(model.scores))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
