@@ -87,6 +87,19 @@ def list_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def binary_column(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each segment of the values."""
+    byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, byte_offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def binary_values(column: pa.Array, dtype: np.dtype) -> np.ndarray:
+    """The bytes of all rows, read as numbers."""
+    (joined,) = pc.binary_join(list_column([0, len(column)], column), pa.scalar(b"", column.type))
+    return np.frombuffer(joined.as_buffer(), dtype)
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 

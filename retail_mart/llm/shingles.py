@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_mart.llm.arrays import (
+    binary_column,
+    binary_values,
     find_sorted,
     list_column,
     offsets_of,
@@ -172,15 +174,14 @@ def _scatter(
         bucket = (shingles % buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         order = order[(find_sorted(common.shingles, shingles) < 0)[order]]
-        if len(order):
-            starts = run_starts(bucket[order])
-            parts = np.split(order, starts[1:])
-            columns = {
-                "bucket": bucket[order[starts]].astype(np.int32),
-                "shingles": [shingles[part].tobytes() for part in parts],
-                "keys": [keys[part].tobytes() for part in parts],
-            }
-            yield pa.record_batch(columns)
+        starts = run_starts(bucket[order])
+        offsets = np.append(starts, len(order))
+        columns = {
+            "bucket": bucket[order[starts]].astype(np.int32),
+            "shingles": binary_column(offsets, shingles[order]),
+            "keys": binary_column(offsets, keys[order]),
+        }
+        yield pa.record_batch(columns)
 
 
 def _shared_columns(bucket: pa.Table) -> pa.Table:
@@ -202,7 +203,7 @@ def _shared_columns(bucket: pa.Table) -> pa.Table:
 
 def _repeated_entries(bucket: pa.Table) -> pa.Table:
     def joined(name: str) -> np.ndarray:
-        return np.frombuffer(b"".join(part.as_buffer() for part in bucket[name]), np.int64)
+        return np.concatenate([binary_values(chunk, np.int64) for chunk in bucket[name].chunks])
 
     def repeats(in_order: np.ndarray) -> pa.Array:
         return pa.array(in_order[1:][in_order[1:] == in_order[:-1]])

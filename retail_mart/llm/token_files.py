@@ -14,7 +14,7 @@ end with one entry more than there are blocks or documents.
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -26,7 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_mart.llm.arrays import offsets_of, row_slices, spans_of_size
+from retail_mart.llm.arrays import (
+    binary_column,
+    binary_values,
+    offsets_of,
+    row_slices,
+    spans_of_size,
+)
 from retail_mart.llm.documents import keyed_texts, use_small_batches
 from retail_mart.llm.simple8b import BLOCK_IDS, WORD_TYPE, decode, encode
 from retail_mart.llm.tokens import ID_TYPE, Encoder, shared_encoder
@@ -114,7 +120,7 @@ class _FileWriter:
         stream.write(MAGIC)
 
     def add(self, doc_ids: pa.Array, encoded: pa.BinaryArray) -> None:
-        added = np.frombuffer(b"".join(encoded.to_pylist()), ID_TYPE)
+        added = binary_values(encoded, ID_TYPE)
         self._doc_ids.append(doc_ids.to_numpy().copy())
         self._doc_lengths.append(pc.binary_length(encoded).to_numpy() // ID_TYPE.itemsize)
         self.n_docs += len(doc_ids)
@@ -172,7 +178,7 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
                     "doc_id": file.doc_ids[docs],
                     "start": entry["start"] + offsets[:-1],
                     "n_tokens": np.diff(offsets),
-                    "ids": [ids[a:b].tobytes() for a, b in pairwise(offsets - offsets[0])],
+                    "ids": binary_column(offsets - offsets[0], ids),
                 }
                 yield pa.record_batch(columns)
 
