@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from retail_mart.incremental.fact import merge_changed_orders, restate_monthly_revenue
-from retail_mart.incremental.orders import upsert_orders
+from retail_mart.incremental.orders import restage_orders, upsert_orders
 from retail_mart.plans.refresh import rebuild_table, write_reports
 from retail_mart.sources.warehouse import Warehouse
 
@@ -11,11 +11,12 @@ from retail_mart.sources.warehouse import Warehouse
 def apply_order_changes(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Leave every table as a full refresh would, and return the restated monthly report.
 
-    The order lines, by far the largest table, are neither staged nor joined again. The five other
-    reports count distinct orders over all time, so they take one more scan of the fact.
+    Only the changed orders are staged and joined to their lines again. The five other reports
+    count distinct orders over all time, so they take one more scan of the fact.
     """
     changed_orders = upsert_orders(warehouse, updates)
-    for name in ("stg_orders", "dim_time", "rejected_unnumbered_lines"):
+    restage_orders(warehouse, changed_orders)
+    for name in ("dim_time", "rejected_unnumbered_lines"):
         rebuild_table(warehouse, name)
     merge_changed_orders(warehouse, changed_orders)
     restated = restate_monthly_revenue(warehouse)

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.columns import present
 from retail_mart.operators.frames import conform
+from retail_mart.operators.joins import broadcast_if_small, lookup
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.ranking import first_per_key
+from retail_mart.plans import staging
 from retail_mart.schemas import ORDER_UPDATES, TRACKED_ORDERS
+from retail_mart.sources.table import DELETED
 from retail_mart.sources.warehouse import Warehouse
 
 
@@ -31,6 +34,16 @@ def upsert_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     return current
 
 
+def restage_orders(warehouse: Warehouse, changed_orders: DataFrame) -> None:
+    """Replace these orders' rows in `stg_orders`. One that is no longer delivered loses them."""
+    accounts = broadcast_if_small(changed_orders.select("customer_id").distinct())
+    customers = lookup(warehouse.read("stg_customers"), accounts, "customer_id", "semi")
+    staged = staging.orders(changed_orders, customers).withColumn(DELETED, F.lit(False))
+    cleared = changed_orders.select("order_id", F.lit(True).alias(DELETED))
+    changes = staged.unionByName(cleared, allowMissingColumns=True)
+    warehouse.table("stg_orders").upsert(changes, ["order_id"])
+
+
 def _quarantine_anonymous(warehouse: Warehouse, updates: DataFrame) -> None:
     quarantine = warehouse.table("rejected_order_updates")
     anonymous = updates.where(F.isnull("order_id"))

@@ -18,14 +18,13 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retail_mart.functions.timestamps import is_one_of, month_of
 from retail_mart.operators.frames import no_rows
 from retail_mart.operators.joins import lookup, with_key_in
-from retail_mart.operators.ranking import first_per_key
 from retail_mart.schemas import BIGINT, BOOLEAN
 from retail_mart.sources.changes import bucket_count, bucket_of, due_to_fold
 from retail_mart.sources.files import Folder, literal_path
@@ -140,9 +139,9 @@ class Table:
         self._publish(replace(version, folders=kept + self._write(rows)), rows.schema, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> None:
-        """Let each row replace the stored rows of its key, writing only the given rows.
+        """Let the given rows of each key replace its stored rows, writing only the given rows.
 
-        `rows` holds each key once. Where its optional column `DELETED` is true, the key goes.
+        A row in which the optional column `DELETED` is true replaces them too, but is never read.
         """
         version = self.version()
         schema = rows.drop(DELETED).schema
@@ -228,7 +227,10 @@ class Table:
         folders = self._folders_to_open(changes, key[0], matching)
         stamped = StructType(list(schema)).add(DELETED, BOOLEAN).add(_WRITTEN_IN, BIGINT)
         rows = _only(self.scan(folders, stamped), matching)
-        return rows if len(changes) == 1 else first_per_key(rows, key, [F.desc(_WRITTEN_IN)])
+        if len(changes) == 1:
+            return rows
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_WRITTEN_IN)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _folders_to_open(
         self, changes: dict[str, int], key: str, matching: DataFrame | None

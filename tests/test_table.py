@@ -81,6 +81,12 @@ def test_upsert_replaces_all_rows_of_a_key_and_can_delete(spark, table, pairs):
     assert_same_rows(table.read(), expected)
 
 
+def test_an_upsert_may_give_a_key_several_rows(table, pairs):
+    table.upsert(pairs(("a", 1), ("b", 2), ("b", 3)), ["key"])
+    table.upsert(pairs(("a", 4), ("a", 4), ("a", 5)), ["key"])
+    assert_same_rows(table.read(), [("a", 4), ("a", 4), ("a", 5), ("b", 2), ("b", 3)])
+
+
 def test_compaction_joins_appended_pieces_once(table, pairs):
     for number in range(3):
         table.append(pairs(("a", number)), batch=number)
