@@ -10,7 +10,8 @@ dominant direction spread over few such distances, and the work is then quadrati
 """
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import pairwise, product
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,15 @@ from pyspark.sql.types import StructType
 
 from retail_mart.llm.arrays import list_values
 from retail_mart.llm.documents import BROADCAST_BYTES
-from retail_mart.llm.links import TILE_LINKS, TileLinks, with_classes
+from retail_mart.llm.links import TILE_LINKS, TileLinks, sides_of, with_classes
 from retail_mart.operators.frames import no_rows
 from retail_mart.operators.joins import broadcast_if_small
 from retail_mart.operators.lineage import materialize
 from retail_mart.operators.running import running_totals
+from retail_mart.session import shuffle_partitions
 
-# A block holds this many components, and two blocks are compared in square tiles of TILE_ROWS.
-BLOCK_VALUES = 1 << 19
+# A block holds at most this many components. Two blocks are compared in square tiles of TILE_ROWS.
+BLOCK_VALUES = 1 << 21
 TILE_ROWS = 1024
 
 # The bound is tested after these shares of the dimensions.
@@ -58,9 +60,9 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     links = no_rows(vectors.sparkSession, StructType.fromDDL(TILE_LINKS))
     lengths = distinct.groupBy(F.size(embedding)).count().where(F.col("count") > 1)
-    for dimensions, _ in lengths.collect():
+    for dimensions, count in lengths.collect():
         comparable = distinct.where(F.size(embedding) == dimensions)
-        links = links.union(_links(comparable, dimensions, threshold))
+        links = links.union(_links(comparable, count, dimensions, threshold))
     classes = with_classes(materialize(items.drop("embedding")), "vec_id", links)
     return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
@@ -91,7 +93,7 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _links(vectors: DataFrame, dimensions: int, threshold: float) -> DataFrame:
+def _links(vectors: DataFrame, count: int, dimensions: int, threshold: float) -> DataFrame:
     axes = principal_axes(vectors, dimensions)
     first_axis = axes[:, 0]
 
@@ -101,7 +103,9 @@ def _links(vectors: DataFrame, dimensions: int, threshold: float) -> DataFrame:
 
     placed = vectors.withColumn("lead", along_first_axis("embedding"))
     placed = running_totals(placed, [], ["lead", "key"], {"place": F.lit(1)})
-    block_rows = max(BLOCK_VALUES // dimensions, TILE_ROWS)
+    # A vector is sent once per block, so blocks are as large as leaves every task a pair of them.
+    enough_blocks = isqrt(2 * shuffle_partitions(vectors.sparkSession))
+    block_rows = max(min(BLOCK_VALUES // dimensions, ceil(count / enough_blocks)), TILE_ROWS)
     blocks = materialize(placed.withColumn("block", F.expr(f"(place - 1) DIV {block_rows}")))
 
     reach = broadcast_if_small(_blocks_in_reach(blocks, threshold), BROADCAST_BYTES)
@@ -136,17 +140,9 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _compare_blocks(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     units = _unit_vectors(pair["embedding"])
-    turned = (units @ axes).astype(np.float32)
-    left, right = (
-        np.flatnonzero(pair["block"].to_numpy() == pair[side][0].as_py())
-        for side in ("left_block", "right_block")
-    )
+    steps = _steps((units @ axes).astype(np.float32))
+    left, right = sides_of(pair)
     one_block = np.array_equal(left, right)
-    stops = sorted({max(round(share * len(axes)), 1) for share in _STOPS})
-    steps = [
-        (turned[:, start:stop], np.linalg.norm(turned[:, stop:], axis=1))
-        for start, stop in zip([0, *stops], stops)
-    ]
 
     links = TileLinks(pair)
     for rows, columns in product(_tiles(left), _tiles(right)):
@@ -163,15 +159,30 @@ def _tiles(rows: np.ndarray) -> list[np.ndarray]:
     return np.split(rows, range(TILE_ROWS, len(rows), TILE_ROWS))
 
 
+def _steps(turned: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Left and right factors whose products add up to ever tighter bounds on the cosines.
+
+    Each step adds its own dimensions and the new suffix norms, and takes the earlier ones back.
+    """
+    stops = sorted({max(round(share * turned.shape[1]), 1) for share in _STOPS})
+    steps, earlier = [], np.zeros(len(turned), np.float32)
+    for start, stop in pairwise([0, *stops]):
+        own, norms = turned[:, start:stop], np.linalg.norm(turned[:, stop:], axis=1)
+        steps.append(tuple(np.column_stack([own, norms, sign * earlier]) for sign in (1, -1)))
+        earlier = norms
+    return steps
+
+
 def _within_bounds(
     rows: np.ndarray, columns: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]], least: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Shrink a tile step by step to the vectors that can still reach a cosine of `least`."""
-    products = np.zeros((len(rows), len(columns)), np.float32)
-    for dimensions, suffix_norms in steps:
-        products += dimensions[rows] @ dimensions[columns].T
-        possible = products + np.outer(suffix_norms[rows], suffix_norms[columns]) >= least
-        alive_rows, alive_columns = possible.any(axis=1), possible.any(axis=0)
-        rows, columns = rows[alive_rows], columns[alive_columns]
-        products = products[alive_rows][:, alive_columns]
+    bounds = None
+    for left, right in steps:
+        added = left[rows] @ right[columns].T
+        bounds = added if bounds is None else bounds + added
+        alive = bounds.max(axis=1, initial=-np.inf) >= least
+        rows, bounds = rows[alive], bounds[alive]
+        alive = bounds.max(axis=0, initial=-np.inf) >= least
+        columns, bounds = columns[alive], bounds[:, alive]
     return rows, columns
