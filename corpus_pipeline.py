@@ -4,6 +4,9 @@ Every stage takes a session, the documents that the stage before it kept, and th
 All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,9 @@ from retail_mart.llm.jaccard import drop_near_duplicates
 from retail_mart.llm.line_dedup import dedup_lines
 from retail_mart.llm.mixing import repeat_copies, word_count
 from retail_mart.llm.queries import corpus_table, mix_corpus, pack_corpus, rate_corpus
+from retail_mart.llm.stage_results import StageResults
 from retail_mart.scratch import new_folder
+from retail_mart.session import build_session
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +59,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    folder = new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the result of the last.
+
+    Each result is written under `output`, by default a new place in the shared folder. Run again
+    with the same `output`, a pipeline that was stopped goes on after its last finished stage.
+    """
+    results = StageResults(spark, output or new_folder(spark, "corpus"), corpus=sf_dir)
     docs = corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not results.has(name):
+            results.write(name, stage(spark, docs, sf_dir))
+        docs = results.read(name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and where they lie."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that all executors can write to")
+    given = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, given.corpus, given.output)
+    results = StageResults(spark, given.output, given.corpus)
+    for name, _ in STAGES:
+        print(name, results.read(name).count(), results.path(name), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

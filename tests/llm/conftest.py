@@ -3,6 +3,15 @@ from tokenizers import Tokenizer
 
 from retail_mart.llm.queries import VOCABULARY
 from retail_mart.llm.tokens import vocabulary_file
+from retail_mart.operators import joins
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    """Run a test also as on a corpus whose decisions are too large to broadcast."""
+    if request.param == "shuffled":
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(joins, "is_small", lambda *_: False)
 
 
 @pytest.fixture(scope="session")

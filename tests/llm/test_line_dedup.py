@@ -39,7 +39,7 @@ def test_the_query_equals_its_definition(spark, sample_dir):
     assert_runs_no_python(result)
 
 
-def test_odd_rows_and_a_hot_line_equal_brute_force(spark, as_if_large):
+def test_odd_rows_and_a_hot_line_equal_brute_force(spark, as_if_large, either_join):
     chance = random.Random(1)
     hot = "all rights reserved, " * 3
     lines = [f"{number:040}" for number in range(300)] + ["", "😀" * 39, "😀" * 40]

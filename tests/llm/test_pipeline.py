@@ -4,8 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
+from retail_mart.llm.queries import corpus_table
+from retail_mart.llm.stage_results import StageResults
 from tests.llm.support import ODD_TEXTS, made_up_words, table, with_extras
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -23,21 +26,21 @@ def write_corpus(spark, folder, texts: list[tuple], toxic: set[int]) -> str:
 
 
 @pytest.fixture
-def stage_results(spark, tmp_path, monkeypatch):
+def stage_results(spark, tmp_path):
     """Run the pipeline, and read back what each stage wrote."""
 
     def run(texts: list[tuple], toxic: set[int]) -> list:
-        monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: str(tmp_path / "stages"))
-        last = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, toxic))
-        earlier = [f"{tmp_path}/stages/{name}" for name, _ in corpus_pipeline.STAGES[:-1]]
-        *kept, given = map(spark.read.parquet, [*earlier, f"{tmp_path}/documents.parquet"])
-        assert all(docs.dtypes == given.dtypes for docs in kept)
+        corpus, output = write_corpus(spark, tmp_path, texts, toxic), str(tmp_path / "stages")
+        last = corpus_pipeline.run(spark, corpus, output)
+        results = StageResults(spark, output, corpus)
+        kept = [results.read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
+        assert all(docs.dtypes == corpus_table(spark, corpus).dtypes for docs in kept)
         return [docs.collect() for docs in (*kept, last)]
 
     return run
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(stage_results, plain_ids):
+def test_every_stage_acts_on_what_the_one_before_kept(stage_results, plain_ids, either_join):
     chance, toxic = random.Random(12), set(range(0, 120, 5))
     prose = [" ".join(made_up_words(chance, 60)) + " zorker" * 3 * (n in toxic) for n in range(120)]
     texts = [(n, f"{text}\n{FOOTER}" if n <= 20 else text) for n, text in enumerate(prose)]
@@ -61,3 +64,33 @@ def test_every_stage_acts_on_what_the_one_before_kept(stage_results, plain_ids):
 
 def test_an_empty_corpus_passes_through(stage_results):
     assert stage_results([], set()) == [[]] * 5
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def stage(name: str, condition: str) -> tuple:
+        def keep(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    corpus = write_corpus(spark, tmp_path, list(enumerate("abcde")), set())
+    output = str(tmp_path / "stages")
+    first, failing = stage("first", "doc_id > 0"), stage("second", "1 / (doc_id - 4) < 0")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, corpus, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id < 4")])
+    corpus_pipeline.main([corpus, output])
+    assert started == ["first", "second", "second"]
+    printed = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert printed == [["first", "4"], ["second", "3"]]
+
+
+def test_results_are_not_resumed_for_another_corpus(spark, tmp_path):
+    StageResults(spark, str(tmp_path), f"{tmp_path}/one")
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.run(spark, f"{tmp_path}/other", str(tmp_path))
