@@ -18,11 +18,3 @@ def present(*names: str) -> Column:
 def pass_or_fail(passed: Column) -> Column:
     """The status of a check. An unknown outcome fails."""
     return F.when(passed, "PASS").otherwise("FAIL")
-
-
-def fingerprint(*names: str) -> Column:
-    """A 64-bit hash of the columns, to shuffle in their place when only equality matters.
-
-    Two rows that differ, if only in where their nulls are, get the same one with odds of 2^-64.
-    """
-    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in names)})")

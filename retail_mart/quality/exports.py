@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_mart import schemas
-from retail_mart.functions.columns import fingerprint, present
+from retail_mart.functions.columns import present
 from retail_mart.operators.frames import no_rows, union_all
 from retail_mart.quality.keys import NATURAL_KEYS
 from retail_mart.schemas import BIGINT, DATE, TEXT
@@ -42,7 +42,7 @@ def _compare(landing: LandingFolder, previous: Export, latest: Export) -> DataFr
     return (
         landing.read([previous, latest])
         .where(accepted() & present(*key))
-        .groupBy(*key, fingerprint(*schemas.RAW[latest.table].names))
+        .groupBy(*schemas.RAW[latest.table].names)
         .agg(F.bool_or(~is_latest).alias("then"), F.bool_or(is_latest).alias("now"))
         .groupBy(*key)
         .agg(
