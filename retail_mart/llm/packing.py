@@ -4,6 +4,9 @@ Pieces are dealt to shards by a hash, and each shard is packed in one streaming
 space best fit (Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best is Better than
 First", 2001). A shard's pieces arrive in waves about as large as the number of open bins, longest
 first within a wave, so that short pieces come while the gaps they can fill are still open.
+
+The copies of a repeated document arrive one after the other. Each is kept out of the sequence that
+took the one before it, where a model would only learn to copy it.
 """
 
 from collections import defaultdict
@@ -33,10 +36,15 @@ class OpenBins:
         self._bitset = 0
         self._open = 0
         self._started = 0
+        self._last_free = 0
+
+    def place(self, length: int, apart: bool = False) -> tuple[int, int]:
+        """The sequence and offset of the next piece: the tightest gap, or else a new sequence.
 
-    def place(self, length: int) -> tuple[int, int]:
-        """The sequence and offset of the next piece: the tightest gap, or else a new sequence."""
-        if fitting := self._bitset >> length << length:
+        With `apart`, the sequence that took the piece before is passed over.
+        """
+        candidates = self._pass_over_last() if apart else self._bitset
+        if fitting := candidates >> length << length:
             sequence, free = self._take_fullest(fitting)
         else:
             if self._open == self._limit and length < self._capacity:
@@ -47,8 +55,17 @@ class OpenBins:
             self._with_free[left].append(sequence)
             self._bitset |= 1 << left
             self._open += 1
+        self._last_free = left
         return sequence, self._capacity - free
 
+    def _pass_over_last(self) -> int:
+        """Put the latest sequence behind one that is equally full, or else mask its bit."""
+        equally_full = self._with_free[self._last_free]
+        if len(equally_full) < 2:
+            return self._bitset & ~(1 << self._last_free)
+        equally_full[-2:] = reversed(equally_full[-2:])
+        return self._bitset
+
     def _take_fullest(self, candidates: int) -> tuple[int, int]:
         lowest_bit = candidates & -candidates
         free = lowest_bit.bit_length() - 1
@@ -71,8 +88,9 @@ def pack_documents(
 
     Without `keep_ids` only the pieces' lengths and checksums are shuffled and returned.
 
-    Every row is packed, whatever its `doc_id`, and a repeated row is packed again. Null or empty
-    text is just `end_id`. An empty table gives no pieces. Other columns are not returned.
+    Every row is packed, whatever its `doc_id`. A repeated row is packed again, and never into the
+    sequence of the copy before it. Null or empty text is just `end_id`. An empty table gives no
+    pieces. Other columns are not returned.
     """
     tokens = with_token_ids(docs.select("doc_id", "text"), vocabulary, end_id)
     pieces = cut_into_pieces(tokens, capacity)
@@ -106,9 +124,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int, waves: int) ->
     """Add `sequence_id` and `offset`. They depend on the pieces alone, not on their partitions."""
     identity = ["doc_id", "piece", "ids_crc32"]
     shards = ceil(waves / WAVES_PER_SHARD)
-    wave = F.pmod(F.xxhash64(*identity), F.lit(waves))
+    wave = F.pmod("draw", F.lit(waves))
     dealt = (
-        boxed(pieces, (wave % shards).alias("shard"), wave.alias("wave"), "length")
+        boxed(pieces, F.xxhash64(*identity).alias("draw"), "length")
+        .withColumns({"shard": wave % shards, "wave": wave})
         .repartition("shard")
         .sortWithinPartitions("shard", "wave", F.desc("length"), *(f"row.{n}" for n in identity))
     )
@@ -130,13 +149,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _place(
     batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int
 ) -> Iterator[pa.RecordBatch]:
-    current_shard, bins = None, None
+    current_shard, bins, last_draw = None, None, None
     for batch in batches:
         sequences, offsets = [], []
-        for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
+        columns = (batch[name].to_pylist() for name in ("shard", "length", "draw"))
+        for shard, length, draw in zip(*columns):
             if shard != current_shard:
                 current_shard, bins = shard, OpenBins(capacity, open_bins)
-            sequence, offset = bins.place(length)
+            sequence, offset = bins.place(length, apart=draw == last_draw)
+            last_draw = draw
             sequences.append(shard * _SEQUENCES_PER_SHARD + sequence)
             offsets.append(offset)
         yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets})

@@ -51,6 +51,23 @@ def test_the_bitset_decides_like_a_plain_list_of_bins(limit):
         filled[sequence] += length
 
 
+@pytest.mark.parametrize("limit", [1, 2, 10_000])
+def test_a_piece_kept_apart_takes_the_tightest_other_gap(limit):
+    chance, bins = random.Random(limit), OpenBins(capacity=16, limit=limit)
+    filled, last = defaultdict(int), None
+    for length in chance.choices(range(1, 17), k=600):
+        for apart in (False, True, True):
+            gaps = [16 - used for own, used in filled.items() if not (apart and own == last)]
+            tightest = min((gap for gap in gaps if gap >= length), default=16)
+
+            sequence, offset = bins.place(length, apart)
+            assert offset == filled[sequence] <= 16 - length
+            assert not (apart and sequence == last)
+            assert 16 - offset == tightest or len(filled) > limit
+            filled[sequence] += length
+            last = sequence
+
+
 def test_the_query_keeps_every_token_and_wastes_little(spark, sample_dir, plain_ids):
     rows = [(doc["doc_id"], doc["text"]) for doc in read_table(sample_dir, "documents")]
     pieces = queries.packed_sequences(spark, sample_dir).collect()
@@ -79,3 +96,10 @@ def test_odd_documents_in_several_shards(spark, as_if_large, vocabulary, plain_i
 
 def test_an_empty_table_gives_no_pieces(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary, end_id=2).collect() == []
+
+
+def test_a_document_taken_twice_never_shares_a_sequence_with_itself(spark, sample_dir):
+    docs = queries.corpus_table(spark, sample_dir)
+    pieces = queries.pack_corpus(docs.union(docs)).collect()
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
+    assert count_gapless_sequences(pieces, 1024) < 1.01 * sum(p.length for p in pieces) / 1024
