@@ -14,6 +14,7 @@ from retail_mart.llm.documents import boxed, unboxed
 from retail_mart.llm.jaccard import drop_near_duplicates
 from retail_mart.llm.line_dedup import dedup_lines
 from retail_mart.llm.mixing import repeat_copies, word_count
+from retail_mart.llm.packing import assemble_sequences
 from retail_mart.llm.queries import corpus_table, mix_corpus, pack_corpus, rate_corpus
 from retail_mart.llm.stage_results import StageResults
 from retail_mart.scratch import new_folder
@@ -58,6 +59,8 @@ STAGES = [
     ("best_fit_packing", pack_into_sequences),
 ]
 
+SEQUENCES = "sequences"
+
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the result of the last.
@@ -74,16 +77,28 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def write_sequences(results: StageResults) -> None:
+    """Add the token ids to a finished run: one row per sequence, as the last stage laid it out."""
+    if not results.has(SEQUENCES):
+        packed = pack_corpus(results.read("source_mix"), keep_ids=True)
+        results.write(SEQUENCES, assemble_sequences(packed))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run or resume the pipeline, and print each stage's number of rows and where they lie."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a folder that all executors can write to")
+    parser.add_argument("--ids", action="store_true", help="also write each sequence's token ids")
     given = parser.parse_args(arguments)
     spark = build_session()
     run(spark, given.corpus, given.output)
     results = StageResults(spark, given.output, given.corpus)
-    for name, _ in STAGES:
+    names = [name for name, _ in STAGES]
+    if given.ids:
+        write_sequences(results)
+        names.append(SEQUENCES)
+    for name in names:
         print(name, results.read(name).count(), results.path(name), sep="\t")
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from zlib import crc32
 
 import pytest
 from pyspark.errors import PySparkException
@@ -90,6 +91,23 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
     assert printed == [["first", "4"], ["second", "3"]]
 
 
+def test_written_sequences_hold_the_ids_of_the_placed_pieces(spark, tmp_path, monkeypatch):
+    chance = random.Random(13)
+    texts = [" ".join(made_up_words(chance, chance.randrange(500))) for _ in range(60)]
+    corpus = write_corpus(spark, tmp_path, list(enumerate(texts + ODD_TEXTS)), set())
+    output = str(tmp_path / "stages")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    corpus_pipeline.main([corpus, output, "--ids"])
+
+    results = StageResults(spark, output, corpus)
+    pieces = results.read("best_fit_packing").collect()
+    ids = {row.sequence_id: row.ids for row in results.read(corpus_pipeline.SEQUENCES).collect()}
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        own = ids[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert crc32(own) == piece.ids_crc32
+
+
 def test_results_are_not_resumed_for_another_corpus(spark, tmp_path):
     StageResults(spark, str(tmp_path), f"{tmp_path}/one")
     with pytest.raises(ValueError, match="holds results for"):
