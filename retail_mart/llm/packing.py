@@ -6,7 +6,8 @@ First", 2001). A shard's pieces arrive in waves about as large as the number of
 first within a wave, so that short pieces come while the gaps they can fill are still open.
 
 The copies of a repeated document arrive one after the other. Each is kept out of the sequence that
-took the one before it, where a model would only learn to copy it.
+took the one before it, where a model would only learn to copy it. More copies than a wave holds are
+counted first, and dealt to successive shards in runs of that size.
 """
 
 from collections import defaultdict
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from retail_mart.functions.numeric import or_zero
 from retail_mart.llm.documents import boxed, unboxed
 from retail_mart.llm.tokens import ID_TYPE, with_token_ids
 
@@ -94,8 +96,12 @@ def pack_documents(
     """
     tokens = with_token_ids(docs.select("doc_id", "text"), vocabulary, end_id)
     pieces = cut_into_pieces(tokens, capacity)
-    waves = max(ceil(docs.count() / open_bins), 1)
-    return pack_pieces(pieces if keep_ids else pieces.drop("ids"), capacity, open_bins, waves)
+    pieces = pieces if keep_ids else pieces.drop("ids")
+    rows, most_with_one_id = (
+        docs.groupBy("doc_id").count().agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
+    )
+    waves = max(ceil(rows / open_bins), 1)
+    return pack_pieces(pieces, capacity, open_bins, waves, most_with_one_id > open_bins)
 
 
 def cut_into_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
@@ -120,16 +126,24 @@ def cut_into_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int, waves: int) -> DataFrame:
-    """Add `sequence_id` and `offset`. They depend on the pieces alone, not on their partitions."""
-    identity = ["doc_id", "piece", "ids_crc32"]
+def pack_pieces(
+    pieces: DataFrame, capacity: int, open_bins: int, waves: int, count_copies: bool = True
+) -> DataFrame:
+    """Add `sequence_id` and `offset`. They depend on the pieces alone, not on their partitions.
+
+    `count_copies` costs a shuffle, and changes nothing unless a piece has over `open_bins` copies.
+    """
+    identity = ["row.doc_id", "row.piece", "row.ids_crc32"]
     shards = ceil(waves / WAVES_PER_SHARD)
-    wave = F.pmod("draw", F.lit(waves))
+    wave = (F.pmod("draw", F.lit(waves)) + F.col("run")) % waves
     dealt = (
-        boxed(pieces, F.xxhash64(*identity).alias("draw"), "length")
+        _runs_of_copies(boxed(pieces), open_bins, count_copies)
+        .withColumn("draw", F.xxhash64(*identity))
         .withColumns({"shard": wave % shards, "wave": wave})
         .repartition("shard")
-        .sortWithinPartitions("shard", "wave", F.desc("length"), *(f"row.{n}" for n in identity))
+        .withColumn("length", F.explode(F.array_repeat("row.length", "copies")))
+        .sortWithinPartitions("shard", "wave", F.desc("length"), *identity)
+        .select("row", "shard", "length", "draw")
     )
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     placed = dealt.mapInArrow(partial(_place, capacity=capacity, open_bins=open_bins), schema)
@@ -146,6 +160,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _runs_of_copies(rows: DataFrame, longest: int, count_copies: bool) -> DataFrame:
+    """Each `row` with the number of its `run`, from 0, and the `copies` in that run."""
+    if not count_copies:
+        return rows.withColumns({"run": F.lit(0), "copies": F.lit(1)})
+    remaining = F.posexplode(F.sequence("count", F.lit(1), F.lit(-longest)))
+    runs = rows.groupBy("row").count().select("row", remaining.alias("run", "copies"))
+    return runs.withColumn("copies", F.least("copies", F.lit(longest)).cast("int"))
+
+
 def _place(
     batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int
 ) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from zlib import crc32
 
@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from retail_mart.llm import queries
-from retail_mart.llm.packing import OpenBins, assemble_sequences, pack_documents
+from retail_mart.llm.packing import OpenBins, assemble_sequences, pack_documents, pack_pieces
 from retail_mart.llm.tokens import ID_TYPE
-from tests.llm.support import ODD_TEXTS, documents, made_up_words
+from tests.llm.support import ODD_TEXTS, documents, made_up_words, table
 from tests.support import assert_same_rows, read_table
 
 
@@ -103,3 +103,22 @@ def test_a_document_taken_twice_never_shares_a_sequence_with_itself(spark, sampl
     pieces = queries.pack_corpus(docs.union(docs)).collect()
     assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
     assert count_gapless_sequences(pieces, 1024) < 1.01 * sum(p.length for p in pieces) / 1024
+
+
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_is_a_third_of_the_table_is_spread(spark, vocabulary, plain_ids, hot_id):
+    rows = [*enumerate(made_up_words(random.Random(3), 680)), *[(hot_id, "over and over")] * 341]
+    docs = documents(spark, rows, "run copies count")
+    pieces = pack_documents(docs, vocabulary, end_id=2, capacity=16, open_bins=16).collect()
+
+    assert_same_rows([piece[:5] for piece in pieces], plain_pieces(rows, plain_ids, 16))
+    assert count_gapless_sequences(pieces, 16) < 1.15 * sum(p.length for p in pieces) / 16
+    shards = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(shards) == 8 and max(shards.values()) < 1.5 * len(pieces) / 8
+    assert_same_rows(pack_documents(docs.repartition(3), vocabulary, 2, 16, 16), pieces)
+
+
+def test_counting_a_few_copies_changes_no_place(spark):
+    rows = [(n, 0, 1 + n % 13, n) for n in range(100) for _ in range(1 + n % 4)]
+    pieces = table(spark, rows, "doc_id long, piece int, length long, ids_crc32 long")
+    assert_same_rows(*(pack_pieces(pieces, 16, 4, 63, counted) for counted in (True, False)))
