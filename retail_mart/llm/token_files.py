@@ -44,6 +44,7 @@ INDEX = "index"
 
 _NUMBER = np.dtype("<i8")
 _IDS_PER_READ = 1 << 20
+_ORDERING_CHARS = 64
 
 
 def write_token_files(
@@ -54,8 +55,9 @@ def write_token_files(
     A file is closed soon after `file_tokens` ids, and never inside a document. The folder must be
     one that pyarrow can reach from all executors, and must not hold a corpus yet.
 
-    Null or empty text is just `end_id`. Rows with one id are all written, in the order of their
-    texts, and rows without one are left out. An empty table gives an empty index.
+    Null or empty text is just `end_id`. Rows with one id are all written, ordered by how their
+    texts begin and then by a hash of the whole text. Rows without an id are left out. An empty
+    table gives an empty index.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
@@ -70,9 +72,7 @@ def write_token_files(
         file_tokens=file_tokens,
     )
     # Texts are sorted rather than their ids, which are larger.
-    texts = keyed_texts(docs).select("doc_id", "text")
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = in_order.mapInArrow(write, "name string, n_docs long, n_tokens long")
+    files = _in_corpus_order(docs).mapInArrow(write, "name string, n_docs long, n_tokens long")
     start = F.sum("n_tokens").over(Window.orderBy("name")) - F.col("n_tokens")
     files.withColumn("start", start).write.parquet(f"{target.path}/{INDEX}")
 
@@ -146,6 +146,17 @@ class _FileWriter:
         self._block_words.append(block_words)
 
 
+def _in_corpus_order(docs: DataFrame) -> DataFrame:
+    """Sort `doc_id` and `text` into ranges that may end within one id, and even among equal rows.
+
+    Equal rows are interchangeable, so parting them by where they were read changes no result.
+    """
+    order = ["doc_id", F.left("text", F.lit(_ORDERING_CHARS)), "text_hash"]
+    texts = keyed_texts(docs).withColumn("origin", F.spark_partition_id())
+    ranges = texts.repartitionByRange(*order, "origin")
+    return ranges.sortWithinPartitions(*order).select("doc_id", "text")
+
+
 def _write_partition(
     batches: Iterator[pa.RecordBatch],
     folder: str,

@@ -84,6 +84,28 @@ def test_odd_documents_survive_a_round_trip(spark, as_if_large, tmp_path, vocabu
         write_token_files(docs, folder, vocabulary, end_id=0)
 
 
+@pytest.mark.parametrize("different_texts", [1, 300])
+def test_an_id_with_half_of_the_rows_is_spread_over_the_files(
+    spark, as_if_large, tmp_path, vocabulary, plain_ids, different_texts
+):
+    rows = [(n, f"n {n}") for n in range(300)]
+    rows += [(150, f"again {n % different_texts}") for n in range(300)]
+    write_token_files(documents(spark, rows).repartition(20), str(tmp_path), vocabulary, end_id=0)
+    assert_same_rows(read_token_files(spark, str(tmp_path)), laid_out(rows, plain_ids))
+    files = spark.read.parquet(f"{tmp_path}/index").collect()
+    assert max(file.n_docs for file in files) < 0.3 * len(rows)
+
+
+def test_texts_that_begin_alike_keep_their_order_however_they_are_read(
+    spark, as_if_large, tmp_path, vocabulary
+):
+    docs = documents(spark, [(1, "the same beginning " * 9 + "x " * (n % 7)) for n in range(90)])
+    folders = {str(tmp_path / str(parts)): parts for parts in (1, 6)}
+    for folder, parts in folders.items():
+        write_token_files(docs.repartition(parts), folder, vocabulary, end_id=0)
+    assert_same_rows(*(read_token_files(spark, folder) for folder in folders))
+
+
 def test_files_roll_over_and_are_read_anywhere(spark, configure, tmp_path, vocabulary, plain_ids):
     configure({"spark.sql.shuffle.partitions": "1"})
     text = " ".join(made_up_words(random.Random(6), 200) * 100)
