@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from retail_mart import scratch
+from retail_mart.session import compressed
 from retail_mart.sources.files import Folder, literal_path
 from retail_mart.streaming.sink import FILES_PER_BATCH, StreamOptions
 
@@ -39,7 +40,7 @@ def replay(job: Callable[..., StreamingQuery], *feeds: Sequence[DataFrame]) -> N
     for delivery in zip_longest(*feeds):
         for inbox, batch in zip(inboxes, delivery):
             if batch is not None:
-                batch.write.mode("append").parquet(inbox)
+                compressed(batch).mode("append").parquet(inbox)
         job(*streams, options=options).awaitTermination()
 
 

@@ -9,7 +9,7 @@ from retail_mart import schemas
 from retail_mart.concurrency import side_by_side
 from retail_mart.functions.numeric import money_sum
 from retail_mart.functions.timestamps import month_of
-from retail_mart.operators.joins import is_small
+from retail_mart.operators.joins import broadcast_if_small, is_small
 from retail_mart.operators.lineage import cached, materialize
 from retail_mart.operators.skew import HotKeys
 from retail_mart.plans import direct, reports
@@ -97,7 +97,8 @@ def prepared_lookups(raw: direct.RawTables) -> dict[str, Table]:
     lookups = direct.fact_lookups(raw)
 
     def store(name: str) -> tuple[str, Table]:
-        return name, keyed_snapshot(getattr(lookups, name), _LOOKUP_KEYS[name])
+        at_most = raw[f"raw_{name}"].count()
+        return name, keyed_snapshot(getattr(lookups, name), _LOOKUP_KEYS[name], at_most)
 
     return dict(side_by_side(lookups.orders.sparkSession, store, _LOOKUP_KEYS))
 
@@ -111,22 +112,25 @@ def load_sales_fact(
     """Keep `live_fact_sales` equal to the fact of all order lines so far.
 
     A line whose key is already stored competes with the stored line, through the same code as in a
-    full refresh. Of the fact and the lookups, a batch opens only the buckets of its keys.
+    full refresh. Of the fact and the lookups, a small batch opens only the buckets of its keys.
+    A large one joins the lookups whole, as picking its rows first would shuffle them twice.
     """
     fact = warehouse.table("live_fact_sales")
     fact.create_if_absent(schemas.STAR["fact_sales"])
 
     def write(rows: DataFrame, batch: int) -> None:
-        rivals = fact.read(matching=rows.select(FACT_KEY))
-        copies = materialize(rows.select(_LINE).unionByName(rivals.select(_LINE)))
+        # Few keys come again, so finding them by the key columns alone spares the rest a shuffle.
+        known = fact.read(matching=rows.select(FACT_KEY)).select(FACT_KEY)
+        rivals = materialize(fact.read(matching=broadcast_if_small(known)).select(_LINE))
+        copies = rows.select(_LINE).unionByName(rivals)
         if is_small(copies):
-            ids, hot = F.broadcast(copies), HotKeys()
+            ids = {name: F.broadcast(copies).select(key) for name, key in _LOOKUP_KEYS.items()}
+            hot = HotKeys()
         else:
-            ids, hot = copies, direct.hot_keys_of_lines(copies)
-        needed = {
-            name: lookups[name].read(matching=ids.select(key)) for name, key in _LOOKUP_KEYS.items()
-        }
-        fact.upsert(direct.fact_of_lines(copies, direct.FactLookups(**needed), hot), FACT_KEY)
+            ids, hot = {}, direct.hot_keys_of_lines(copies)
+        needed = {name: lookups[name].read(matching=ids.get(name)) for name in _LOOKUP_KEYS}
+        built = direct.fact_of_lines(copies, direct.FactLookups(**needed), hot)
+        fact.upsert(built, FACT_KEY, expected_rows=rows.count())
 
     return start(lines, warehouse, "fact_sales", write, options)
 

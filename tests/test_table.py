@@ -140,6 +140,26 @@ def test_a_large_folder_is_not_folded_and_is_opened_only_where_needed(spark, tab
     assert table.read().count() == 1000
 
 
+@pytest.mark.parametrize("expected_rows, writes, buckets", [(300, 1, 4), (700, 1, 8), (100, 2, 4)])
+def test_expected_rows_go_straight_to_their_buckets(
+    spark, table, monkeypatch, expected_rows, writes, buckets
+):
+    monkeypatch.setattr(changes, "ROWS_PER_BUCKET", 100)
+    table.upsert(spark.range(0, 300, 1, 2), ["id"], expected_rows=expected_rows)
+    assert len(table.folder.names("data/*")) == writes
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == buckets
+    assert_same_rows(table.read(matching=spark.range(3)), [(0,), (1,), (2,)])
+    assert_same_rows(table.read(), spark.range(300))
+
+
+def test_files_are_zstandard_unless_the_session_names_a_codec(table, pairs, configure):
+    table.replace(pairs(("a", 1)))
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"zstd"}
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    table.replace(pairs(("a", 1)))
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"snappy"}
+
+
 def test_replacing_months_touches_only_those_months(spark, tmp_path):
     table = Table(spark, str(tmp_path), monthly_by="day")
     table.replace(literal_rows(spark, [(date(2022, 1, 9),), (FEBRUARY,), (MARCH,)], DAYS))
