@@ -14,7 +14,7 @@ from retail_mart.sources import changes
 from retail_mart.sources.files import Folder
 from retail_mart.sources.table import DELETED, MissingTable, Table
 from retail_mart.sources.views import register_views
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 PAIRS = schemas.columns(key=TEXT, value=BIGINT)
 DAYS = schemas.columns(day=DATE)
@@ -81,6 +81,13 @@ def test_upsert_replaces_all_rows_of_a_key_and_can_delete(spark, table, pairs):
     assert_same_rows(table.read(), expected)
 
 
+def test_a_few_changes_do_not_make_a_reader_shuffle_the_table(table, pairs, as_if_large):
+    table.replace(pairs(("a", 1), ("b", 2), (None, 3)))
+    table.upsert(pairs(("a", 4), (None, 5)), ["key"])
+    assert "hashpartitioning" not in plan_of(table.read())
+    assert_same_rows(table.read(), [("a", 4), ("b", 2), (None, 5)])
+
+
 def test_an_upsert_may_give_a_key_several_rows(table, pairs):
     table.upsert(pairs(("a", 1), ("b", 2), ("b", 3)), ["key"])
     table.upsert(pairs(("a", 4), ("a", 4), ("a", 5)), ["key"])
