@@ -13,7 +13,7 @@ from retail_mart import schemas
 from retail_mart.functions.timestamps import is_one_of, month_of
 from retail_mart.operators.joins import broadcast_if_small, lookup
 from retail_mart.operators.lineage import materialize
-from retail_mart.plans import direct, reports
+from retail_mart.plans import direct, marks, reports
 from retail_mart.plans.refresh import rebuild_table
 from retail_mart.schemas import FACT_KEY
 from retail_mart.sources.warehouse import Warehouse
@@ -38,9 +38,12 @@ def merge_changed_orders(warehouse: Warehouse, changed_orders: DataFrame) -> Dat
     """
     fact = warehouse.table("fact_sales")
     order_ids = _ids(changed_orders, "order_id")
-    # A scan of two columns finds the months that are worth reading in full.
-    former_months = _months(lookup(fact.read(), order_ids, "order_id", "semi"), "time_id")
-    old = lookup(fact.read(months=former_months), order_ids, "order_id", "semi")
+    # A scan of two columns finds the months that are worth reading in full, and the changed orders
+    # that have rows there. Without the new orders, these are far likelier to fit a broadcast.
+    days = fact.read().select("order_id", "time_id")
+    stored = materialize(lookup(days, order_ids, "order_id", "semi").distinct())
+    stored_ids = _ids(stored, "order_id")
+    old = lookup(fact.read(months=_months(stored, "time_id")), stored_ids, "order_id", "semi")
     new = _fact_rows_of(changed_orders, order_ids, warehouse)
 
     pairs = _packed(old, FACT_KEY, "old").join(_packed(new, FACT_KEY, "new"), FACT_KEY, "full")
@@ -50,9 +53,11 @@ def merge_changed_orders(warehouse: Warehouse, changed_orders: DataFrame) -> Dat
 
     months = _months(changes, "old.time_id", "new.time_id")
     if months:
-        untouched = lookup(fact.read(months=months), order_ids, "order_id", "anti")
+        untouched = lookup(fact.read(marks.MARKED_FACT, months), stored_ids, "order_id", "anti")
         current = pairs.where(is_one_of(month_of("new.time_id"), months)).select(*FACT_KEY, "new.*")
-        fact.replace_months(untouched.unionByName(current), months)
+        # The untouched rows already lie in files by month, so they need no shuffle.
+        rows = untouched.unionByName(marks.marked(current, current))
+        fact.replace_months(rows, months, regroup=False)
     return changes
 
 
@@ -69,7 +74,7 @@ def restate_monthly_revenue(warehouse: Warehouse) -> DataFrame:
         rebuild_table(warehouse, "agg_monthly_revenue")
     elif stale := fact.months_changed_since(built_from):
         kept = before.where(~is_one_of("month", stale))
-        recomputed = reports.monthly_revenue(fact.read(months=stale))
+        recomputed = reports.monthly_revenue(marks.read_for_reports(fact, stale))
         report.replace(kept.unionByName(recomputed), inputs={"fact_sales": fact.version().number})
 
     same = F.col("old").eqNullSafe(F.col("new"))

@@ -8,10 +8,12 @@ from retail_mart.incremental.history import status_history
 from retail_mart.incremental.orders import upsert_orders
 from retail_mart.plans.refresh import rebuild_table
 from retail_mart.plans.tables import Tables
+from retail_mart.sources.table import Table
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     at,
+    plan_of,
     stop_before_publishing,
     write_tables,
 )
@@ -94,6 +96,20 @@ def test_a_merge_rewrites_only_the_months_that_differ(corrected):
     )
 
 
+def test_a_merge_shuffles_only_the_rows_of_changed_orders(corrected, as_if_large, monkeypatch):
+    plans, write = [], Table._write_folder
+
+    def record(table, rows, **options):
+        plans.append(plan_of(rows))
+        return write(table, rows, **options)
+
+    monkeypatch.setattr(Table, "_write_folder", record)
+    fact.merge_changed_orders(*corrected)
+    (plan,) = plans
+    unshuffled, shuffled = plan.split("- Exchange ")
+    assert "FileScan" in unshuffled and "FileScan" not in shuffled
+
+
 def test_an_append_leaves_stored_rows_alone_and_can_be_retried(corrected):
     warehouse, changed_orders = corrected
     table = warehouse.table("fact_sales")
