@@ -43,6 +43,9 @@ UNSEEN_ORDERS = 1
 # A shelf is walked in stretches of this many places, which spreads a reseller over many tasks.
 _STRETCH = 64
 
+# Candidates far outnumber the rows they grow from, so tasks are sized by them and not by bytes.
+_CANDIDATES_PER_TASK = 500_000
+
 _PURCHASE = ["buyer_id", "product_id"]
 
 
@@ -62,8 +65,8 @@ def recommend_products(
     companions = lookup(owned, _companions(past), "product_id").select(
         "buyer_id", F.col("companion").alias("product_id"), "score"
     )
-    candidates = _from_shelves(_on_both_shelves(owned), shelves).unionByName(companions)
-    table.replace(_best_unowned(candidates, owned))
+    named = companions.unionByName(_unscored(owned))
+    table.replace(_recommended(_on_both_shelves(owned), shelves, named))
 
     later = lines.where(~F.col("is_past")).select(_PURCHASE).distinct()
     return training.report(table.read(), folder, **_hit_rates(table.read(), shelves, owned, later))
@@ -105,13 +108,60 @@ def _shelves(owned: DataFrame) -> DataFrame:
     )
 
 
-def _from_shelves(shelved_purchases: DataFrame, shelves: DataFrame) -> DataFrame:
+def _unscored(owned: DataFrame) -> DataFrame:
+    """Among a buyer's candidates, a null `score` marks a product that they own."""
+    return owned.select(*_PURCHASE, F.lit(None).cast("double").alias("score"))
+
+
+def _recommended(shelved_purchases: DataFrame, shelves: DataFrame, named: DataFrame) -> DataFrame:
+    """Each buyer's best products among those of their shelves and the `named` candidates.
+
+    Most buyers need only the fronts of their shelves, and are settled within one task. Resellers,
+    who reach further back, may have too many candidates for that.
+    """
+    interests = materialize(
+        shelved_purchases.groupBy("buyer_id", "shelf").agg(F.count("*").alias("owns"))
+    )
+    fronts = broadcast_if_small(shelves.where(F.col("place") <= _STRETCH))
+    deep = interests.where(F.col("owns") + PER_BUYER > _STRETCH)
+    resellers = broadcast_if_small(deep.select("buyer_id").distinct())
+
+    def among_resellers(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, resellers, "buyer_id", how, nulls_match=True)
+
+    few = _from_fronts(among_resellers(interests, "anti"), fronts, among_resellers(named, "anti"))
+    many = _from_shelves(among_resellers(interests, "semi"), fronts, shelves)
+    many = many.unionByName(among_resellers(named, "semi"))
+    return _best_unowned(few).unionByName(_best_unowned(many))
+
+
+def _from_fronts(interests: DataFrame, fronts: DataFrame, named: DataFrame) -> DataFrame:
+    """The leading products of each buyer's shelves beside the `named` ones, partitioned by buyer.
+
+    Rows are shuffled before each interest grows into a dozen candidates, and never afterwards.
+    """
+    depth = F.col("owns") + PER_BUYER
+    (candidates,) = interests.agg(or_zero(F.sum(depth))).first()
+    cores = interests.sparkSession.sparkContext.defaultParallelism
+    wanted = (
+        interests.unionByName(named, allowMissingColumns=True)
+        .repartition(max(cores, candidates // _CANDIDATES_PER_TASK), "buyer_id")
+        .withColumn("place", F.explode_outer(F.sequence(F.lit(1), depth)))
+    )
+    stock = fronts.withColumnRenamed("product_id", "shelved_id")
+    found = lookup(wanted, stock, ["shelf", "place"], "left", nulls_match=True)
+    return found.where(F.isnull("place") | F.isnotnull("catalogue_share")).select(
+        "buyer_id",
+        F.coalesce("product_id", "shelved_id").alias("product_id"),
+        F.coalesce("score", _shelf_score()).alias("score"),
+    )
+
+
+def _from_shelves(interests: DataFrame, fronts: DataFrame, shelves: DataFrame) -> DataFrame:
     """For each buyer, enough leading products of each of their shelves, with a `score`.
 
-    Everybody needs the front of a shelf, which is small enough to come to them. Only buyers who own
-    much of a shelf reach further back, and only those places are shuffled.
+    The front of a shelf is small enough to come to them. Only the places behind it are shuffled.
     """
-    interests = shelved_purchases.groupBy("buyer_id", "shelf").agg(F.count("*").alias("owns"))
     depth = F.col("owns") + PER_BUYER
 
     def products_from(first_place: Column, buyers: DataFrame, stock: DataFrame) -> DataFrame:
@@ -119,20 +169,20 @@ def _from_shelves(shelved_purchases: DataFrame, shelves: DataFrame) -> DataFrame
         wanted = buyers.withColumn("place", F.explode(places))
         return lookup(wanted, stock, ["shelf", "place"], nulls_match=True)
 
-    fronts = broadcast_if_small(shelves.where(F.col("place") <= _STRETCH))
     starts = F.explode(F.sequence(F.lit(_STRETCH + 1), depth, F.lit(_STRETCH)))
     stretches = interests.where(depth > _STRETCH).withColumn("start", starts)
     further = products_from(F.col("start"), stretches.repartition("buyer_id", "start"), shelves)
     found = products_from(F.lit(1), interests, fronts).unionByName(further.drop("start"))
+    return found.select(*_PURCHASE, _shelf_score().alias("score"))
+
 
-    score = F.col("owns") * or_zero("category_share") + CATALOGUE_WEIGHT * F.col("catalogue_share")
-    return found.select(*_PURCHASE, score.alias("score"))
+def _shelf_score() -> Column:
+    return F.col("owns") * or_zero("category_share") + CATALOGUE_WEIGHT * F.col("catalogue_share")
 
 
-def _best_unowned(candidates: DataFrame, owned: DataFrame) -> DataFrame:
+def _best_unowned(candidates: DataFrame) -> DataFrame:
     unowned = (
-        candidates.unionByName(owned.select(_PURCHASE), allowMissingColumns=True)
-        .groupBy(*_PURCHASE)
+        candidates.groupBy(*_PURCHASE)
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where(~F.col("is_owned"))
     )
@@ -145,9 +195,11 @@ def _hit_rates(
     recommended: DataFrame, shelves: DataFrame, owned: DataFrame, later: DataFrame
 ) -> dict[str, float | None]:
     later = materialize(with_key_in(later, owned, "buyer_id"))
-    owned = with_key_in(owned, later, "buyer_id")
+    returning = broadcast_if_small(later.select("buyer_id").distinct())
+    recommended = lookup(recommended, returning, "buyer_id", "semi")
+    owned = materialize(lookup(owned.select(_PURCHASE), returning, "buyer_id", "semi"))
     in_catalogue = owned.withColumn("shelf", F.lit(None).cast(TEXT))
-    bestsellers = _best_unowned(_from_shelves(in_catalogue, shelves), owned)
+    bestsellers = _recommended(in_catalogue, shelves, _unscored(owned))
 
     def hit_rate(lists: DataFrame) -> float | None:
         matched = later.join(lists, _PURCHASE, "left")
